@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN")
 
 
+def is_present(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """Whether the text is a value rather than a token for a missing one; null for null.
+
+    ``isin`` would generate code for every token, and over 19 columns that outgrows what the JIT compiler accepts.
+    """
+    return ~F.array_contains(F.lit(list(tokens)), text)
+
+
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text unchanged, or null where it stands for a missing value."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(is_present(text, tokens), text)
 
 
 def parse_flag(text: Column) -> Column:

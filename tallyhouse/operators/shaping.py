@@ -23,13 +23,24 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
-    """Keep later filters on a costly column from computing it again.
+def once(value: Column) -> Column:
+    """A column that later filters will not compute again. A projection may have only one such column.
 
     Catalyst pushes a filter below a projection by copying the column's whole expression into it. It cannot
-    do so through a generator, and this one returns each row as it is.
+    do so through a generator, and this one gives exactly one row per row.
     """
-    return rows.withColumn(column, F.explode(F.array(column)))
+    return F.explode(F.array(value))
+
+
+def on_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
+    """Repartition a Parquet scan ahead of costly work per row, but only if it would leave most cores idle.
+
+    That happens with few files of few row groups. Finding out reads no column, only the files' footers.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
+        return scan
+    return scan.repartition(cores, *row_id)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:

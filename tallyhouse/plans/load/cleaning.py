@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import BadInputError
 from tallyhouse.functions.money import amount_overflows, parse_amount
-from tallyhouse.functions.text import MISSING_TOKENS, exceeds_length, parse_flag
+from tallyhouse.functions.text import MISSING_TOKENS, exceeds_length, is_present, parse_flag
 from tallyhouse.functions.timestamps import parse_timestamp
-from tallyhouse.operators.shaping import as_rows, evaluate_once
+from tallyhouse.operators.shaping import as_rows, once
 from tallyhouse.operators.staging import stage
 from tallyhouse.schema import (
     AMOUNT_COLUMNS,
@@ -49,9 +49,9 @@ DEFAULT_DIALECT = Dialect()
 
 # These expressions take hundreds of calls into the JVM to build, and every job and micro-batch needs the same.
 @cache
-def is_present(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
-    """Whether the raw column holds something other than a missing value."""
-    return F.col(name).isNotNull() & ~F.col(name).isin(*dialect.missing_tokens)
+def has_value(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
+    """True where the raw column holds something other than a missing value."""
+    return is_present(F.col(name), dialect.missing_tokens)
 
 
 @cache
@@ -64,12 +64,7 @@ def typed_value(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
         value = parse_amount(value, dialect.thousands, dialect.decimal_mark)
     elif EXPORT_TYPES[name] == "boolean":
         value = parse_flag(value)
-    return F.when(is_present(name, dialect), value)
-
-
-def is_unreadable(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
-    """Whether the raw column holds a value that cannot be read as its type."""
-    return typed_value(name, dialect).isNull() & is_present(name, dialect)
+    return F.when(has_value(name, dialect), value)
 
 
 def is_too_long(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
@@ -88,21 +83,21 @@ def parse_export(
     a row's faults and is empty text for a sound row. ``raw`` keeps a faulty row's original values.
     Unreadable values and malformed records are always faults; overlong text and missing values are on request.
     """
-    typed_columns = [name for name, kind in EXPORT_TYPES.items() if kind != "string"]
-    faults = {f"unreadable {name}": is_unreadable(name, dialect) for name in typed_columns}
-    faults |= {f"missing {name}": ~is_present(name, dialect) for name in required}
+    converted = [name for name, kind in EXPORT_TYPES.items() if kind != "string"]
+    faults = {"malformed": F.col(MALFORMED).isNotNull()} if MALFORMED in export.columns else {}
+    faults |= {f"unreadable {name}": _is_unreadable(name, dialect) for name in converted}
+    faults |= {f"missing {name}": _typed(name).isNull() for name in required}
     if check_lengths:
         faults |= {f"too long {name}": is_too_long(name, dialect) for name in EXPORT_TEXT_LIMITS}
-    if MALFORMED in export.columns:
-        faults = {"malformed": F.col(MALFORMED).isNotNull()} | faults
 
-    parsed = export.select(
+    problems = F.concat_ws(",", *(F.when(found, fault) for fault, found in faults.items()))
+    checked = _with_typed(export, EXPORT_COLUMNS, dialect).withColumn("problems", once(problems))
+    return checked.select(
         *(name for name in export.columns if name not in EXPORT_TYPES),
-        *(typed_value(name, dialect).alias(LEDGER_NAMES.get(name, name)) for name in EXPORT_COLUMNS),
-        F.concat_ws(",", *(F.when(found, fault) for fault, found in faults.items())).alias("problems"),
-        F.struct(*EXPORT_COLUMNS).alias("raw"),
+        *(_typed(name).alias(LEDGER_NAMES.get(name, name)) for name in EXPORT_COLUMNS),
+        "problems",
+        F.when(F.col("problems") != "", F.struct(*EXPORT_COLUMNS)).alias("raw"),
     )
-    return evaluate_once(parsed, "problems").withColumn("raw", F.when(F.col("problems") != "", F.col("raw")))
 
 
 def sound_rows(parsed: DataFrame) -> DataFrame:
@@ -149,13 +144,9 @@ def convert_columns(
 
     ``report`` receives ``src_pos``, ``column_name`` and ``raw_value`` of each value that could not be read.
     """
-    converted = stage(
-        export.select(
-            "src_pos",
-            *(typed_value(name, dialect).alias(name) for name in names),
-            F.struct(*(F.when(is_unreadable(name, dialect), F.col(name)).alias(name) for name in names)).alias("raw"),
-        )
-    )
+    unreadable = F.struct(*(F.when(_is_unreadable(name, dialect), F.col(name)).alias(name) for name in names))
+    values = [_typed(name).alias(name) for name in names]
+    converted = stage(_with_typed(export, names, dialect).select("src_pos", *values, unreadable.alias("raw")))
     failures = {name: F.col("raw")[name] for name in names}
     listed = as_rows({"column_name": name, "raw_value": text} for name, text in failures.items())
     report.replace(converted.select("src_pos", listed).where("raw_value IS NOT NULL"))
@@ -175,5 +166,18 @@ def parse_locale_amounts(spark: SparkSession, data_dir: str, output: str | None
     return convert_columns(Dataset(spark, data_dir).export, AMOUNT_COLUMNS, report)
 
 
+def _with_typed(export: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Put the typed values beside the raw ones, in a projection of their own so that each is parsed once."""
+    return export.withColumns({f"_typed_{name}": typed_value(name, dialect) for name in names})
+
+
+def _typed(name: str) -> Column:
+    return F.col(f"_typed_{name}")
+
+
+def _is_unreadable(name: str, dialect: Dialect) -> Column:
+    return _typed(name).isNull() & has_value(name, dialect)
+
+
 def _origin_columns(rows: DataFrame) -> list[str]:
     return [name for name in ("src_pos", "file_name", "line_no", MALFORMED) if name in rows.columns]

@@ -31,6 +31,7 @@ from tallyhouse.schema import (
     STAR_TABLES,
     TableSpec,
 )
+from tallyhouse.sources.csv_files import MALFORMED
 from tallyhouse.sources.dataset import Dataset, account_events
 from tallyhouse.sources.tables import Table, fingerprint, output_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -85,12 +86,14 @@ def load_export(
     Unreadable rows go to the quarantine, and events that the warehouse already holds are skipped. If the
     warehouse keeps daily balances, they are restated. Running again, after a stop or not, ends in the same tables.
     """
+    if MALFORMED not in export.columns:
+        export = export.withColumn(MALFORMED, F.lit(None).cast("string"))
     facts = warehouse.table(FACTS)
     with scratch_scope():
         parsed = stage(parse_export(export, dialect))
         batch = batch or fingerprint(parsed.drop("src_pos"))
         if batch not in facts.batches():
-            warehouse.quarantine("later_rows").append(faulty_rows(parsed), batch)
+            warehouse.quarantine("rows").append(faulty_rows(parsed), batch)
             facts.append(_extend_dimensions_and_key(warehouse, sound_rows(parsed)), batch)
         return _finish_batch(warehouse, batch)
 

@@ -33,7 +33,8 @@ def account_clusters(events: DataFrame, clusters: int = 5) -> DataFrame:
     The traits span orders of magnitude, so accounts are compared by their standardized logarithms.
     """
     traits = stage(account_traits(events))
-    if traits.isEmpty():
+    if traits.drop("dim_account_id").distinct().limit(2).count() < 2:
+        # Spark's k-means fails unless it finds two different points.
         return traits.withColumn("cluster_id", F.lit(0))
 
     logarithms = {name: F.log1p(F.abs(F.col(name).cast("double"))) for name in traits.columns[1:]}

@@ -11,7 +11,7 @@ from tallyhouse.functions.money import combined_flows, flows
 from tallyhouse.functions.timestamps import has_year_last
 from tallyhouse.operators.constraints import key_violations, orphans
 from tallyhouse.operators.ordering import last_known_before, running
-from tallyhouse.operators.shaping import as_rows, evaluate_once, union_all
+from tallyhouse.operators.shaping import as_rows, once, union_all
 from tallyhouse.plans.load.cleaning import Dialect, is_too_long, readable_rows, typed_value
 from tallyhouse.plans.load.star import ACCOUNT_VARIANT, client_dimension
 from tallyhouse.schema import (
@@ -92,11 +92,11 @@ def doubtful_dates(export: DataFrame) -> DataFrame:
     column = "balance_event_date"
     readings = export.select(
         "src_pos",
-        typed_value(column).alias("month_first"),
+        once(typed_value(column)).alias("month_first"),
         F.when(has_year_last(F.col(column)), typed_value(column, Dialect(day_first=True))).alias("day_first"),
     )
     is_ambiguous = F.col("month_first") != F.col("day_first")
-    dated = evaluate_once(readings, "month_first").where("month_first IS NOT NULL")
+    dated = readings.where("month_first IS NOT NULL")
     dated = dated.withColumn("certain", F.when(is_ambiguous, None).otherwise(F.col("month_first")))
 
     miss = {name: F.abs(F.col(name) - F.col("neighbour_time")) for name in ("month_first", "day_first")}
@@ -130,7 +130,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find export values that do not fit the warehouse's declared column sizes."""
-    return oversized_values(Dataset(spark, data_dir).export)
+    return oversized_values(Dataset(spark, data_dir).export_scan)
 
 
 def check_account_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import null_if_missing, spelling_pattern
 from tallyhouse.operators.shaping import as_rows, group_by_task, one_row
 from tallyhouse.operators.staging import stage
-from tallyhouse.plans.load.cleaning import is_present, typed_value
+from tallyhouse.plans.load.cleaning import has_value, typed_value
 from tallyhouse.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, EXPORT_TYPES, TIMESTAMP_COLUMNS
 from tallyhouse.sources.dataset import Dataset
 
@@ -24,7 +24,7 @@ def column_health(export: DataFrame) -> DataFrame:
     """Each column's cleaned type and how many of its values are usable, missing and unreadable, in one pass."""
     counts = export.agg(
         F.count("*").alias("n_rows"),
-        *(F.count_if(is_present(name)).alias(f"present_{name}") for name in EXPORT_COLUMNS),
+        *(F.count_if(has_value(name)).alias(f"present_{name}") for name in EXPORT_COLUMNS),
         *(F.count(typed_value(name)).alias(f"usable_{name}") for name in EXPORT_COLUMNS),
     )
     return counts.select(
@@ -56,7 +56,7 @@ def distinct_counts(export: DataFrame) -> DataFrame:
 
 def estimated_distinct_counts(export: DataFrame) -> DataFrame:
     """``distinct_counts`` from HyperLogLog sketches, which shuffles no values, with the exact ``n_present``."""
-    values = {name: F.when(is_present(name), F.col(name)) for name in EXPORT_COLUMNS}
+    values = {name: F.when(has_value(name), F.col(name)) for name in EXPORT_COLUMNS}
     partial = _sketch_groups(export).agg(
         *(F.count(value).alias(f"n_{name}") for name, value in values.items()),
         *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in values.items()),
@@ -91,7 +91,7 @@ def frequent_values(export: DataFrame, share: float = 0.01) -> DataFrame:
 def key_counts(export: DataFrame, keys: Sequence[str] = GRAIN_COLUMNS) -> DataFrame:
     """``n_events`` per combination of raw key values, leaving out rows in which one of them is missing."""
     for key in keys:
-        export = export.where(is_present(key))
+        export = export.where(has_value(key))
     return export.groupBy(*keys).agg(F.count("*").alias("n_events"))
 
 
@@ -152,7 +152,7 @@ def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal the export's grain by counting events per raw account, name, birth date and registration date."""
-    return key_counts(Dataset(spark, data_dir).export)
+    return key_counts(Dataset(spark, data_dir).export_scan)
 
 
 def profile_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,23 +162,23 @@ def profile_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every export column, as a cheap profile of a huge export."""
-    return estimated_distinct_counts(Dataset(spark, data_dir).export)
+    return estimated_distinct_counts(Dataset(spark, data_dir).export_scan)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the dominant values of every export column, such as busy accounts and placeholders."""
-    return frequent_values(Dataset(spark, data_dir).export, share)
+    return frequent_values(Dataset(spark, data_dir).export_scan, share)
 
 
 def client_lookup(spark: SparkSession, data_dir: str, name: str = "Quorrel Vandisk Payments") -> DataFrame:
     """Pull one client's raw events out of the export for a spot check."""
-    return events_of_client(Dataset(spark, data_dir).export, name)
+    return events_of_client(Dataset(spark, data_dir).export_scan, name)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """Preview the first rows of the export in source order, then sort only those by client."""
     shown = ["src_pos", "substring", "client_name", "balance_event_date", "available_balance_delta"]
-    return preview(Dataset(spark, data_dir).export.select(*shown), rows)
+    return preview(Dataset(spark, data_dir).export_scan.select(*shown), rows)
 
 
 def spot_check_sample(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.errors import BadInputError
 from tallyhouse.functions.csv_fields import split_fields, unquote
 from tallyhouse.operators.ordering import PLACE_BITS, number_rows, place_in_partition
-from tallyhouse.operators.shaping import evaluate_once, one_row
+from tallyhouse.operators.shaping import once, one_row
 from tallyhouse.operators.staging import stage
 from tallyhouse.schema import EXPORT_COLUMNS
 
@@ -84,7 +84,7 @@ def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMN
     """
     filled = lines.where(F.col("line_text") != "")
     body = filled.join(_headers(filled, columns), "file_name").where(F.col("line_no") > F.col("_header_no"))
-    body = evaluate_once(body.withColumn("_fields", split_fields(F.col("line_text"))), "_fields")
+    body = body.withColumn("_fields", once(split_fields(F.col("line_text"))))
     well_formed = F.array_size("_fields") == F.col("_width")
     picked = body.select(
         "file_name",

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schema
+from tallyhouse.operators.shaping import on_all_cores
 from tallyhouse.operators.staging import in_parallel, scratch_path
 from tallyhouse.schema import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,14 +35,20 @@ class Dataset:
         self.data_dir = str(data_dir).rstrip("/")
 
     @property
-    def export(self) -> DataFrame:
-        """The raw export: ``src_pos`` and the 19 columns as text."""
+    def export_scan(self) -> DataFrame:
+        """The raw export, ``src_pos`` and the 19 columns as text, for jobs that do little more than read it."""
         return self._parquet("ledger_export", schema.EXPORT_DDL)
 
+    @property
+    def export(self) -> DataFrame:
+        """The raw export, partitioned so that all cores can help to parse it."""
+        return on_all_cores(self.export_scan, "src_pos")
+
     @property
     def export_lines(self) -> DataFrame:
         """Delivered CSV files, one row per line."""
-        return self._parquet("export_lines", "file_name string, line_no bigint, line_text string")
+        lines = self._parquet("export_lines", "file_name string, line_no bigint, line_text string")
+        return on_all_cores(lines, "file_name", "line_no")
 
     @property
     def staged_facts(self) -> DataFrame:

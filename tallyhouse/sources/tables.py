@@ -48,8 +48,8 @@ class Table:
         return bool(self._finished())
 
     def batches(self) -> set[str]:
-        """The names under which writes have finished."""
-        return {commit.batch for commit in self._finished() if commit.batch}
+        """The names under which writes have finished since the table was last replaced."""
+        return {commit.batch for commit in self._since("replace") if commit.batch}
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content, and return it read back."""
@@ -68,7 +68,7 @@ class Table:
         if batch in self.batches():
             return
         if sum(commit.mode == "upsert" for commit in self._current()) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self._write(self.read(), "compact", "")
         self._write(self._conform(rows), "upsert", batch)
 
     def read(self) -> DataFrame:
@@ -86,7 +86,7 @@ class Table:
 
     def read_batches(self, *batches: str) -> DataFrame:
         """The rows that were written under these batch names."""
-        return self._scan([commit for commit in self._finished() if commit.batch in batches]).drop("commit")
+        return self._scan([commit for commit in self._since("replace") if commit.batch in batches]).drop("commit")
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, for a retention policy to expire once no reader needs them."""
@@ -125,7 +125,7 @@ class Table:
         return reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
     def _started(self) -> list[_Commit]:
-        pattern = re.compile(rf"commit=(\d+)-(replace|append|upsert)-?({_BATCH_NAME})")
+        pattern = re.compile(rf"commit=(\d+)-(replace|compact|append|upsert)-?({_BATCH_NAME})")
         matches = map(pattern.fullmatch, self._folder.children())
         return [_Commit(match[0], int(match[1]), match[2], match[3]) for match in matches if match]
 
@@ -135,10 +135,13 @@ class Table:
         self._known_finished.update(folder for folder in unknown if self._folder.contains(f"{folder}/_SUCCESS"))
         return [commit for commit in started if commit.folder in self._known_finished]
 
-    def _current(self) -> list[_Commit]:
-        """The finished writes that make up the table: the last replacement and all that followed."""
+    def _since(self, *modes: str) -> list[_Commit]:
+        """The last finished write in one of these modes and all that followed; all writes if there is none."""
         commits = self._finished()
-        return commits[max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
+        return commits[max((at for at, commit in enumerate(commits) if commit.mode in modes), default=0) :]
+
+    def _current(self) -> list[_Commit]:
+        return self._since("replace", "compact")
 
 
 def fingerprint(rows: DataFrame) -> str:

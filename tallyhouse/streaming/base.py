@@ -71,7 +71,8 @@ class StreamJob(ABC):
             raise TargetExistsError(f"{self.folder} has seen a stream already; a replay would count rows twice")
         with scratch_scope():
             inbox = scratch_path(self.spark, "inbox")
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(inbox)
+            rows_per_file = ceil(rows.count() / batches / self.spark.sparkContext.defaultParallelism)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
             n_files = len(self.spark.read.schema(rows.schema).parquet(inbox).inputFiles())
             self.start(arriving_files(self.spark, inbox, rows.schema, ceil(n_files / batches))).awaitTermination()
         return self.result()

@@ -114,25 +114,25 @@ class ClientUpserts(StreamJob):
 
 def stream_ingest_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the export as a stream into a typed ledger table, exactly once, and return its events."""
-    ledger = LedgerIngest(spark, output).replay(Dataset(spark, data_dir).export)
+    ledger = LedgerIngest(spark, output).replay(Dataset(spark, data_dir).export_scan)
     return ledger.select("src_pos", "account_id", "account_holder", "balance_event_date", *AMOUNT_COLUMNS, "acc_currency_code")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the export and pass each event on once, although some are delivered again in other spellings."""
-    return EventDeduplication(spark, output).replay(Dataset(spark, data_dir).export)
+    return EventDeduplication(spark, output).replay(Dataset(spark, data_dir).export_scan)
 
 
 def stream_fund_movement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the export and keep daily inflow and outflow per currency up to date."""
-    return FundMovement(spark, output).replay(Dataset(spark, data_dir).export)
+    return FundMovement(spark, output).replay(Dataset(spark, data_dir).export_scan)
 
 
 def stream_latest_balance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the export and serve each account's most recent reported balance, whatever arrives late."""
-    return LatestBalance(spark, output).replay(Dataset(spark, data_dir).export)
+    return LatestBalance(spark, output).replay(Dataset(spark, data_dir).export_scan)
 
 
 def stream_upsert_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the export and maintain a current client dimension with stable ids."""
-    return ClientUpserts(spark, output).replay(Dataset(spark, data_dir).export)
+    return ClientUpserts(spark, output).replay(Dataset(spark, data_dir).export_scan)

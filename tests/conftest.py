@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session
+from tests.awkward_data import awkward_tables, write_tables
+
+# Thousands of short stages never repay the optimizing compiler.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_JIT}",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # Small tables are still cut into several partitions and slices, as large ones would be.
@@ -42,3 +46,18 @@ def many_slices(spark):
 def test_data():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def typical_dir(test_data):
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return str(write_tables(tmp_path_factory.mktemp("empty"), {}))

@@ -4,14 +4,19 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import EXPORT_COLUMNS, EXPORT_DDL
+from tallyhouse.sources.tables import Table
 
 EVENT_DDL = (
     "transaction_id bigint, dim_account_id bigint, event_date timestamp_ntz, "
@@ -115,9 +120,9 @@ def duckdb_over(data_dir):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    """The same columns, types and rows, in any order. Doubles are compared to 12 decimals."""
+    """An Arrow table has the statement's columns, types and rows, in any order. Doubles are compared to 12 decimals."""
     connection = duckdb_over(data_dir)
-    connection.register("actual", result.toArrow())
+    connection.register("actual", result)
     connection.execute(f"CREATE TABLE expected AS {sql}")
     actual, expected = ([row[:2] for row in connection.execute(f"DESCRIBE {name}").fetchall()] for name in ("actual", "expected"))
     assert actual == expected
@@ -128,3 +133,22 @@ def assert_matches_sql(result, sql, data_dir):
         for one, other in (("actual", "expected"), ("expected", "actual"))
     )
     assert not surplus and not lacking, f"unexpected rows: {surplus}\nmissing rows: {lacking}"
+
+
+class SimulatedStop(Exception):
+    """Stands in for whatever ends a run halfway."""
+
+
+@contextmanager
+def stopping_at(table_name, after_writes=0):
+    """Stop at a write to this table, leaving files behind that are not marked as finished."""
+    write, seen = Table._write, count()
+
+    def interrupted(table, *args, **kwargs):
+        write(table, *args, **kwargs)
+        if Path(table.path).name == table_name and next(seen) == after_writes:
+            (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
+            raise SimulatedStop(table_name)
+
+    with mock.patch.object(Table, "_write", interrupted), pytest.raises((SimulatedStop, StreamingQueryException), match=table_name):
+        yield
