@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_jobs
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.operators.staging import stage
 from tallyhouse.plans.load import build, deliveries, merges, publish, star
 from tallyhouse.plans.load.cleaning import DEFAULT_DIALECT, Dialect, parse_export
 from tallyhouse.plans.quality import profiling
 from tallyhouse.plans.reports import kpis
 from tallyhouse.schema import EXPORT_DDL, FACTS, STAR_TABLES
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, fit_shuffles_to
 from tallyhouse.sources.csv_files import read_export, read_lines
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.jdbc import Database
@@ -53,6 +54,7 @@ _HELP = {
     "export_stream": f"one of {', '.join(EXPORT_STREAMS)}",
     "fact_stream": f"one of {', '.join(FACT_STREAMS)}",
 }
+_INPUT_PATHS = {"export", "csv_path", "csv_folder", "inbox", "data_dir", "warehouse"}
 _CHOICES = {"export_stream": EXPORT_STREAMS, "fact_stream": FACT_STREAMS}
 _CONVERTERS: dict[str, Callable[[str], Any]] = {
     "int": int,
@@ -65,9 +67,10 @@ _CONVERTERS: dict[str, Callable[[str], Any]] = {
 def profile(spark: SparkSession, export: str, multiline: bool = True) -> dict[str, DataFrame]:
     """Show an export's first rows, the health of its columns and the spellings that it uses."""
     rows = _open_export(spark, export, multiline)
+    columns = profiling.column_health(rows).join(profiling.distinct_counts(rows), "column_name")
     return {
         "First rows": profiling.preview(rows).orderBy("head_position"),
-        "Columns": profiling.column_health(rows).join(profiling.distinct_counts(rows), "column_name").orderBy("position"),
+        "Columns": columns.orderBy("position"),
         "Spellings": profiling.spellings(rows).orderBy("n_rows", ascending=False),
     }
 
@@ -87,7 +90,9 @@ def first_load(
     dialect: Dialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Build a warehouse from a CSV export."""
-    return build.build_from_csv(spark, csv_path, warehouse, overwrite=overwrite, strict=strict, multiline=multiline, dialect=dialect)
+    return build.build_from_csv(
+        spark, csv_path, warehouse, overwrite=overwrite, strict=strict, multiline=multiline, dialect=dialect
+    )
 
 
 def later_load(
@@ -115,11 +120,12 @@ def file_balances(spark: SparkSession, csv_folder: str, target: str, dialect: Di
 def indicators(spark: SparkSession, data_dir: str, as_of: date | None = None) -> dict[str, DataFrame]:
     """Show a warehouse's four key indicators, as of today unless a date is given."""
     data = Dataset(spark, data_dir)
+    timeline = stage(kpis.account_timeline(data.facts, data.dates))
     return {
-        "Time to first event": kpis.time_to_first_event(data.accounts, data.facts, data.dates),
+        "Time to first event": kpis.time_to_first_event(data.accounts, timeline),
         "Fund movement": kpis.fund_movement(data.facts),
-        "Longest inactivity": kpis.longest_inactivity(data.facts, data.dates),
-        "Inactivity rank": kpis.inactivity_ranking(data.accounts, data.facts, data.dates, as_of),
+        "Longest inactivity": kpis.longest_inactivity(timeline),
+        "Inactivity rank": kpis.inactivity_ranking(data.accounts, timeline, as_of),
     }
 
 
@@ -156,7 +162,12 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
 
 
 def stream_exports(
-    spark: SparkSession, export_stream: str, inbox: str, folder: str, interval: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    export_stream: str,
+    inbox: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Keep a table current from raw export rows that arrive as Parquet files."""
     job = EXPORT_STREAMS[export_stream](spark, folder)
@@ -203,8 +214,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         spelling = {field.name: arguments.pop(field.name) for field in fields(Dialect)}
         arguments["dialect"] = Dialect(**spelling | {"missing_tokens": tuple(spelling["missing_tokens"])})
 
+    spark = SparkSession.getActiveSession() or build_session()
+    fit_shuffles_to(spark, *(path for name, path in arguments.items() if name in _INPUT_PATHS))
     try:
-        result = command(SparkSession.getActiveSession() or build_session(), **arguments)
+        result = command(spark, **arguments)
     except TallyhouseError as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1

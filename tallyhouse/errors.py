@@ -15,3 +15,7 @@ class TargetExistsError(TallyhouseError):
 
 class MissingTableError(TallyhouseError):
     """A stored table was asked for that has never been written."""
+
+
+class UnfinishedBuildError(TallyhouseError):
+    """A warehouse holds tables of two different builds, whose keys do not belong together."""

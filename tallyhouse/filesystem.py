@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -22,6 +22,11 @@ class Folder:
     def contains(self, relative_path: str) -> bool:
         return self._files.exists(self._new_path(self._path, relative_path))
 
+    def size(self) -> int:
+        """The bytes in all files under the path, which may hold wildcards; 0 if there are none."""
+        matches = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
 
 class ScratchFolder(Folder):
     """A folder that this run creates for itself, and therefore the only kind that it ever removes."""
@@ -38,3 +43,8 @@ class ScratchFolder(Folder):
         """Remove the folder now rather than when the application ends."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def count_files(scan: DataFrame) -> int:
+    """``len(scan.inputFiles())`` without fetching every name from the JVM."""
+    return len(scan._jdf.inputFiles())

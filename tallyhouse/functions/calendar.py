@@ -60,7 +60,7 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
 
 def each_day(first: Column | str, last: Column | str) -> Column:
     """A generator for ``select`` that gives one row per day from ``first`` to ``last``, both included."""
-    return F.explode(F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date))
+    return F.explode(F.sequence(first, last))
 
 
 def weekday_name(weekday: Column) -> Column:

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
 from tallyhouse.schema import MONEY, MONEY_INTEGER_DIGITS, MONEY_TOTAL
 
 
@@ -50,6 +51,8 @@ def combined_flows() -> list[Column]:
 
 def _plain_number(text: Column, thousands: str, decimal_mark: str) -> Column:
     """The amount as Spark spells numbers, or null. Its cast alone would also let exponents and tabs pass."""
-    digits = F.replace(F.trim(text), F.lit(thousands), F.lit(""))
-    well_spelled = digits.rlike(rf"^[+-]?+[0-9]++(?:{re.escape(decimal_mark)}[0-9]++)?+\z")
-    return F.when(well_spelled, F.replace(digits, F.lit(decimal_mark), F.lit(".")))
+    well_spelled = rf"^[+-]?+[0-9]++(?:{re.escape(decimal_mark)}[0-9]++)?+\z"
+    return let(
+        F.replace(F.trim(text), F.lit(thousands), F.lit("")),
+        lambda digits: F.when(digits.rlike(well_spelled), F.replace(digits, F.lit(decimal_mark), F.lit("."))),
+    )

@@ -13,11 +13,12 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN")
 
 
 def is_present(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Whether the text is a value rather than a token for a missing one; null for null.
-
-    ``isin`` would generate code for every token, and over 19 columns that outgrows what the JIT compiler accepts.
-    """
-    return ~F.array_contains(F.lit(list(tokens)), text)
+    """Whether the text is a value rather than a token for a missing one; null for null."""
+    if not tokens or any("," in token for token in tokens):
+        return F.when(text.isNotNull(), ~text.isin(*tokens))
+    # One call, where isin generates code for every token; over 19 columns that is too much for the JIT compiler.
+    longest = max(len(token.encode()) for token in tokens)
+    return (F.octet_length(text) > longest) | (F.find_in_set(text, F.lit(",".join(tokens))) == 0)
 
 
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
 from tallyhouse.functions.calendar import MONTH_NAMES
 from tallyhouse.schema import TIMESTAMP
 
@@ -39,16 +40,16 @@ def parse_timestamp(text: Column, day_first: bool = False) -> Column:
     day. Numbers may be separated by hyphens, slashes or dots. With the year last, the month comes first
     unless that is impossible or ``day_first`` is set. Two-digit years and zone offsets are refused, not guessed.
     """
-    year_last = _DAY_FIRST + _MONTH_FIRST if day_first else _MONTH_FIRST + _DAY_FIRST
-    abbreviations = ",".join(name[:3].lower() for name in MONTH_NAMES)
-    month = F.find_in_set(F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0)), F.lit(abbreviations))
-    with_month_number = F.replace(_as_iso(text, _NAMED_MONTH), F.lit("--"), F.concat(F.lit("-"), month, F.lit("-")))
-    iso = (
-        F.when(text.rlike(_compile([_ISO])[0]), text)
-        .when(text.rlike("^ *+[0-9]*+[ -]?+[A-Za-z]{3}"), with_month_number)
-        .otherwise(_as_iso(text, year_last + _YEAR_FIRST))
-    )
-    return iso.try_cast(TIMESTAMP)
+    numeric_layouts = (_DAY_FIRST + _MONTH_FIRST if day_first else _MONTH_FIRST + _DAY_FIRST) + _YEAR_FIRST
+
+    def read(value: Column) -> Column:
+        names_month = value.rlike("^ *+[0-9]*+[ -]?+[A-Za-z]{3}")
+        rewritten = F.when(names_month, _named_month_as_iso(value)).otherwise(_as_iso(value, numeric_layouts))
+        # A failing cast throws and catches, so text that matched no layout is not even tried.
+        matched = let(rewritten, lambda iso: F.when(~iso.startswith("-"), iso))
+        return F.when(value.rlike(_compile([_ISO])[0]), value).otherwise(matched).try_cast(TIMESTAMP)
+
+    return let(text, read)
 
 
 def has_year_last(text: Column) -> Column:
@@ -70,6 +71,12 @@ def _compile(layouts: Sequence[str]) -> tuple[str, str]:
 
 
 def _as_iso(text: Column, layouts: Sequence[str]) -> Column:
-    """Rewrite as ISO text. A value in none of the layouts loses all its fields, so that no cast accepts it."""
+    """Rewrite as ISO text. A value in none of the layouts loses all its fields and starts with a hyphen."""
     pattern, replacement = _compile(layouts)
     return F.regexp_replace(text, f"{pattern}|^(?s:.*+)", replacement)
+
+
+def _named_month_as_iso(text: Column) -> Column:
+    abbreviations = ",".join(name[:3].lower() for name in MONTH_NAMES)
+    month = F.find_in_set(F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0)), F.lit(abbreviations))
+    return F.replace(_as_iso(text, _NAMED_MONTH), F.lit("--"), F.concat(F.lit("-"), month, F.lit("-")))

@@ -20,8 +20,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import count_files
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import stage
+from tallyhouse.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -126,7 +128,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Meas
         running(events, ["account"], ["time", "id"], line=row_count(), balance=sum_through("delta"))
     """
     slices = _sorted_slices(rows, [*keys, *order])
-    return _add_measures(slices, slices, keys, measures).drop(_SLICE, _PLACE)
+    return _add_measures(_one_task_each(slices), slices, keys, measures).drop(_SLICE, _PLACE)
 
 
 def rank_rows(
@@ -142,7 +144,7 @@ def rank_rows(
     ``row_id`` tells a group's rows apart, so that even one enormous tie is spread over many slices.
     """
     slices = _sorted_slices(rows, [*keys, direction(value), row_id])
-    counted = _add_measures(slices, slices, keys, {"_in_group": row_count()})
+    counted = _add_measures(_one_task_each(slices), slices, keys, {"_in_group": row_count()})
     counted = _add_measures(counted, slices, [*keys, value], {"_in_tie": row_count()})
     return counted.select(*rows.columns, (F.col("_in_group") - F.col("_in_tie") + 1).alias(name))
 
@@ -154,7 +156,12 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 
 def _is_single(slices: DataFrame) -> bool:
     """Whether all rows fit into the first slice. Spark writes a file for that one and for each other with rows."""
-    return len(slices.inputFiles()) <= 1
+    return count_files(slices) <= 1
+
+
+def _one_task_each(slices: DataFrame) -> DataFrame:
+    """Tell the planner that the rows are partitioned by slice. Hashing would put several slices into one task."""
+    return slices.repartitionById(shuffle_partitions(slices.sparkSession), _SLICE)
 
 
 def _add_measures(rows: DataFrame, slices: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
@@ -163,7 +170,8 @@ def _add_measures(rows: DataFrame, slices: DataFrame, keys: Sequence[str], measu
     within_slice = Window.partitionBy(*group).orderBy(_PLACE)
     carried = {name: f"_carried_{name}" for name in measures}
 
-    summaries = slices.groupBy(*group).agg(*(measure.summary.alias(carried[name]) for name, measure in measures.items()))
+    aggregates = [measure.summary.alias(carried[name]) for name, measure in measures.items()]
+    summaries = slices.groupBy(*group).agg(*aggregates)
     carries = summaries.withColumns(
         {carried[name]: measure.carry(F.col(carried[name]), across_slices) for name, measure in measures.items()}
         | {"_neighbour": F.coalesce(F.lag(_SLICE).over(across_slices), F.lead(_SLICE).over(across_slices))}

@@ -9,6 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import count_files
+from tallyhouse.session import shuffle_partitions
+
 _SKETCH_MERGERS = 512
 
 
@@ -23,13 +26,13 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def once(value: Column) -> Column:
-    """A column that later filters will not compute again. A projection may have only one such column.
+def once(*named: Column) -> Column:
+    """A generator for ``select`` that gives these columns, and keeps later filters from computing them again.
 
-    Catalyst pushes a filter below a projection by copying the column's whole expression into it. It cannot
+    Catalyst pushes a filter below a projection by copying a column's whole expression into it. It cannot
     do so through a generator, and this one gives exactly one row per row.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*named)))
 
 
 def on_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
@@ -38,7 +41,7 @@ def on_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
     That happens with few files of few row groups. Finding out reads no column, only the files' footers.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
+    if count_files(scan) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
         return scan
     return scan.repartition(cores, *row_id)
 
@@ -48,7 +51,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would merge these into too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def group_by_task(rows: DataFrame, *keys: Column | str) -> GroupedData:

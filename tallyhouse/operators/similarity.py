@@ -36,25 +36,32 @@ def similar_pairs(rows: DataFrame, row_id: str, text: str, within: Sequence[str]
     """
     identity = [*within, text]
     texts = stage(rows.groupBy(*identity).agg(F.min(row_id).alias("text_id"), F.count("*").alias("copies")))
-    texts = texts.withColumn("n_lots", F.ceil(F.col("copies") / block_size))
-    described = texts.select(
-        F.struct("text_id", "n_lots").alias("ref"), F.struct(*within).alias("group"), F.col(text).alias("text"), "copies"
-    )
-    equal = described.where("copies > 1").select(F.col("ref").alias("a"), F.col("ref").alias("b"), F.lit(0).alias("distance"))
-    text_pairs = equal.unionByName(_near_texts(described.drop("copies"), block_size))
-
     # The copies of a text are dealt into lots, so that the pairs of a very common one come from many tasks.
+    texts = texts.withColumn("n_lots", F.ceil(F.col("copies") / block_size))
     members = lookup(rows, texts, identity, "inner").select(
         "text_id", F.pmod(F.xxhash64(row_id), "n_lots").alias("lot"), F.col(row_id).alias("member")
     )
-    halves = lookup(members, text_pairs.withColumn("text_id", F.col("a.text_id")), ["text_id"], "inner").select(
-        F.col("member").alias("partner"),
+
+    ref = F.struct("text_id", "n_lots")
+    equal = texts.where("copies > 1").select(ref.alias("a"), ref.alias("b"), F.lit(0).alias("distance"))
+    distinct = texts.select(ref.alias("ref"), F.struct(*within).alias("group"), F.col(text).alias("text"))
+    return _pair_members(equal.unionByName(_near_texts(distinct, block_size)), members)
+
+
+def _pair_members(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of texts into pairs of the rows that hold them: each member of ``a`` visits every lot of ``b``."""
+    visits = lookup(members, text_pairs.withColumn("text_id", F.col("a.text_id")), ["text_id"], "inner").select(
+        F.col("member").alias("visitor"),
         F.col("b.text_id").alias("text_id"),
         F.explode(F.sequence(F.lit(0), F.col("b.n_lots") - 1)).alias("lot"),
         "distance",
     )
-    pairs = spread(halves, "text_id", "lot").join(members, ["text_id", "lot"]).where("distance > 0 OR partner < member")
-    return pairs.select(F.least("partner", "member").alias("id_a"), F.greatest("partner", "member").alias("id_b"), "distance")
+    return (
+        spread(visits, "text_id", "lot")
+        .join(members, ["text_id", "lot"])
+        .where("distance > 0 OR visitor < member")
+        .select(F.least("visitor", "member").alias("id_a"), F.greatest("visitor", "member").alias("id_b"), "distance")
+    )
 
 
 def _near_texts(texts: DataFrame, block_size: int) -> DataFrame:

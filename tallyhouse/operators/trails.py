@@ -52,7 +52,8 @@ def _measure(steps: DataFrame, visits: DataFrame, longest: int) -> DataFrame:
     """
     links = visits.select(F.col("departure").alias("step"), F.col("arrival").alias("behind"))
     head = F.struct(F.col("behind").isNotNull().alias("in_loop"), "priority")
-    known = steps.join(links, "step", "left").select("step", "behind", head.alias("head"), F.lit(0).cast("bigint").alias("position"))
+    start = F.lit(0).cast("bigint")
+    known = steps.join(links, "step", "left").select("step", "behind", head.alias("head"), start.alias("position"))
     reach = 1
     while reach < longest:
         earlier = known.select(F.col("step").alias("behind"), F.struct("behind", "head", "position").alias("earlier"))
@@ -82,7 +83,8 @@ def _splice_loops(visits: DataFrame, placed: DataFrame) -> DataFrame | None:
 
     # The host's arrival enters the first guest, each guest's enters the next, and the last one's resumes the host.
     receiving = lookup(meetings.where("turn = host.turn"), guests.select("place").distinct(), ["place"], "left_semi")
-    queue = running(guests.unionByName(receiving), ["place"], [F.desc("head")], number=row_count(), handed=previous("arrival"))
+    queue = guests.unionByName(receiving)
+    queue = running(queue, ["place"], [F.desc("head")], number=row_count(), handed=previous("arrival"))
     arrival = F.when(F.col("number") == 1, F.col("host.arrival")).otherwise(F.col("handed"))
     relinked = queue.select("place", "turn", arrival.alias("arrival"), "departure")
     return lookup(visits, relinked.select("place", "turn"), ["place", "turn"], "left_anti").unionByName(relinked)

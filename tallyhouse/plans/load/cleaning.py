@@ -84,17 +84,20 @@ def parse_export(
     Unreadable values and malformed records are always faults; overlong text and missing values are on request.
     """
     converted = [name for name, kind in EXPORT_TYPES.items() if kind != "string"]
-    faults = {"malformed": F.col(MALFORMED).isNotNull()} if MALFORMED in export.columns else {}
-    faults |= {f"unreadable {name}": _is_unreadable(name, dialect) for name in converted}
-    faults |= {f"missing {name}": _typed(name).isNull() for name in required}
+    values = {name: _typed(name) if name in converted else typed_value(name, dialect) for name in EXPORT_COLUMNS}
+
+    flaws = {"malformed": F.col(MALFORMED).isNotNull() if MALFORMED in export.columns else F.lit(False)}
+    flaws |= {f"missing {name}": F.col(name).isNull() | ~has_value(name, dialect) for name in required}
     if check_lengths:
-        faults |= {f"too long {name}": is_too_long(name, dialect) for name in EXPORT_TEXT_LIMITS}
+        flaws |= {f"too long {name}": is_too_long(name, dialect) for name in EXPORT_TEXT_LIMITS}
+    inspected = export.withColumn("_flaws", F.array(*(F.when(found, flaw) for flaw, found in flaws.items())))
 
-    problems = F.concat_ws(",", *(F.when(found, fault) for fault, found in faults.items()))
-    checked = _with_typed(export, EXPORT_COLUMNS, dialect).withColumn("problems", once(problems))
+    unreadable = [F.when(_is_unreadable(name, dialect), f"unreadable {name}") for name in converted]
+    problems = F.concat_ws(",", "_flaws", *unreadable).alias("problems")
+    checked = _with_typed(inspected, converted, dialect).select("*", once(problems))
     return checked.select(
         *(name for name in export.columns if name not in EXPORT_TYPES),
-        *(_typed(name).alias(LEDGER_NAMES.get(name, name)) for name in EXPORT_COLUMNS),
+        *(value.alias(LEDGER_NAMES.get(name, name)) for name, value in values.items()),
         "problems",
         F.when(F.col("problems") != "", F.struct(*EXPORT_COLUMNS)).alias("raw"),
     )
@@ -167,8 +170,9 @@ def parse_locale_amounts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _with_typed(export: DataFrame, names: Sequence[str], dialect: Dialect) -> DataFrame:
-    """Put the typed values beside the raw ones, in a projection of their own so that each is parsed once."""
-    return export.withColumns({f"_typed_{name}": typed_value(name, dialect) for name in names})
+    """Put the typed values beside the raw ones, each parsed once whatever is done with it later."""
+    parsed = export.withColumns({f"_parsed_{name}": typed_value(name, dialect) for name in names})
+    return parsed.select(*export.columns, once(*(F.col(f"_parsed_{name}").alias(f"_typed_{name}") for name in names)))
 
 
 def _typed(name: str) -> Column:

@@ -48,7 +48,8 @@ def balances_from_lines(lines: DataFrame, target: str, dialect: Dialect = DEFAUL
         output_table(spark, target, "quarantine"),
         ["account_id", "balance_event_date", "available_balance_delta"],
     )
-    changes = daily_changes(ledger, account="account_id", time="balance_event_date")
+    events = ledger.where("account_id IS NOT NULL AND balance_event_date IS NOT NULL")
+    changes = daily_changes(events, account="account_id", time="balance_event_date")
     return output_table(spark, target, "daily_balances").replace(balances_by_day(changes, account="account_id"))
 
 

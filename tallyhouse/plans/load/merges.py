@@ -17,8 +17,16 @@ from tallyhouse.operators.joins import first_per_key, lookup, with_keys_in, with
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.staging import in_parallel, scratch_scope, stage
 from tallyhouse.plans.load import star
-from tallyhouse.plans.load.cleaning import DEFAULT_DIALECT, Dialect, faulty_rows, parse_export, readable_rows, sound_rows
-from tallyhouse.plans.reports.balances import balances_by_day, daily_changes, restate_balances
+from tallyhouse.plans.load.cleaning import (
+    DEFAULT_DIALECT,
+    Dialect,
+    faulty_rows,
+    parse_export,
+    readable_rows,
+    sound_rows,
+)
+from tallyhouse.plans.load.snapshot import catch_up_snapshot, refresh_snapshot
+from tallyhouse.plans.reports.balances import balances_by_day, daily_changes
 from tallyhouse.schema import (
     ACCOUNTS,
     ADDRESSES,
@@ -33,7 +41,7 @@ from tallyhouse.schema import (
 )
 from tallyhouse.sources.csv_files import MALFORMED
 from tallyhouse.sources.dataset import Dataset, account_events
-from tallyhouse.sources.tables import Table, fingerprint, output_table
+from tallyhouse.sources.tables import fingerprint, output_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -88,6 +96,7 @@ def load_export(
     """
     if MALFORMED not in export.columns:
         export = export.withColumn(MALFORMED, F.lit(None).cast("string"))
+    warehouse.check_build()
     facts = warehouse.table(FACTS)
     with scratch_scope():
         parsed = stage(parse_export(export, dialect))
@@ -95,7 +104,8 @@ def load_export(
         if batch not in facts.batches():
             warehouse.quarantine("rows").append(faulty_rows(parsed), batch)
             facts.append(_extend_dimensions_and_key(warehouse, sound_rows(parsed)), batch)
-        return _finish_batch(warehouse, batch)
+    catch_up_snapshot(warehouse)
+    return facts.read_batches(batch)
 
 
 def append_facts(warehouse: Warehouse, staged: DataFrame, batch: str | None = None) -> DataFrame:
@@ -103,6 +113,7 @@ def append_facts(warehouse: Warehouse, staged: DataFrame, batch: str | None = No
 
     A fact with a key that points to nothing goes to the quarantine with its ``broken_references`` and uses no id.
     """
+    warehouse.check_build()
     facts = warehouse.table(FACTS)
     batch = batch or fingerprint(staged)
     with scratch_scope():
@@ -112,16 +123,8 @@ def append_facts(warehouse: Warehouse, staged: DataFrame, batch: str | None = No
             numbered = number_rows(checked, [is_rejected, "load_pos"], FACTS.id_column, warehouse.next_id(FACTS))
             warehouse.quarantine("facts").append(numbered.where(is_rejected).drop(FACTS.id_column), batch)
             facts.append(numbered.where(~is_rejected).select(*FACTS.columns), batch)
-        return _finish_batch(warehouse, batch)
-
-
-def refresh_snapshot(snapshot: Table, new_events: DataFrame, batch: str) -> DataFrame:
-    """Merge further account events into stored daily balances, once, and return the new and restated days."""
-    if batch in snapshot.batches():
-        new_events = new_events.limit(0)
-    changes = stage(restate_balances(snapshot.read(), stage(daily_changes(new_events))))
-    snapshot.upsert(changes.drop("change"), batch)
-    return changes
+    catch_up_snapshot(warehouse)
+    return facts.read_batches(batch)
 
 
 def upsert_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -182,15 +185,6 @@ def _check_references(facts: DataFrame, dimensions: Sequence[DataFrame]) -> Data
     return mark_orphans(facts, {dimension.columns[0]: dimension for dimension in dimensions}, "broken_references")
 
 
-def _finish_batch(warehouse: Warehouse, batch: str) -> DataFrame:
-    """Return a stored batch of facts, after passing it on to the daily balances if the warehouse keeps them."""
-    appended = warehouse.table(FACTS).read_batches(batch)
-    snapshot = warehouse.table(DAILY_BALANCES)
-    if snapshot.exists() and batch not in snapshot.batches():
-        refresh_snapshot(snapshot, account_events(appended, warehouse.read(DATES)), batch)
-    return appended
-
-
 def _smallest_ids(dimension: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """One id for each combination of ``columns``; a stored dimension may hold a combination more than once."""
     return dimension.groupBy(*columns).agg(F.min(spec.id_column).alias(spec.id_column))

@@ -1,0 +1,53 @@
+"""The stored daily balances, kept in step with the stored facts.
+
+Fact ids only ever rise, so every write to a warehouse's snapshot is named after the first id that it does not
+cover yet. Catching up means applying the facts from that id on, however many loads they came in.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.staging import scratch_scope, stage
+from tallyhouse.plans.reports.balances import balances_by_day, daily_changes, restate_balances
+from tallyhouse.schema import DAILY_BALANCES, DATES, FACTS
+from tallyhouse.sources.dataset import account_events
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def rebuild_snapshot(warehouse: Warehouse) -> None:
+    """Replace the warehouse's daily balances with those of all the facts that it holds."""
+    changes = daily_changes(account_events(warehouse.read(FACTS), warehouse.read(DATES)))
+    coverage = f"{_coverage_prefix(warehouse)}{warehouse.next_id(FACTS)}"
+    warehouse.table(DAILY_BALANCES).replace(balances_by_day(changes), coverage)
+
+
+def catch_up_snapshot(warehouse: Warehouse) -> None:
+    """If the warehouse keeps daily balances, merge in the facts that they do not cover yet."""
+    snapshot = warehouse.table(DAILY_BALANCES)
+    if not snapshot.exists():
+        return
+    prefix = _coverage_prefix(warehouse)
+    covered = [int(batch.removeprefix(prefix)) for batch in snapshot.batches() if batch.startswith(prefix)]
+    if not covered:
+        rebuild_snapshot(warehouse)
+    elif (next_id := warehouse.next_id(FACTS)) > max(covered):
+        new_facts = warehouse.read(FACTS).where(F.col(FACTS.id_column) >= max(covered))
+        with scratch_scope():
+            refresh_snapshot(snapshot, account_events(new_facts, warehouse.read(DATES)), f"{prefix}{next_id}")
+
+
+def refresh_snapshot(snapshot: Table, new_events: DataFrame, batch: str) -> DataFrame:
+    """Merge further account events into stored daily balances, once, and return the new and restated days."""
+    if batch in snapshot.batches():
+        new_events = new_events.limit(0)
+    changes = stage(restate_balances(snapshot.read(), stage(daily_changes(new_events))))
+    snapshot.upsert(changes.drop("change"), batch)
+    return changes
+
+
+def _coverage_prefix(warehouse: Warehouse) -> str:
+    """Ids start again with every build, so a snapshot left by an earlier one covers nothing."""
+    return f"facts{warehouse.check_build()}-below-"

@@ -6,7 +6,8 @@ WITH bare AS (
     WHERE column_name IN ('available_balance_delta', 'available_balance') AND value IS NOT NULL
 ), measured AS (
     SELECT value, number, regexp_full_match(number, '[+-]?\d+(,\d+)?') AS well_spelled,
-           (TRY_CAST(regexp_extract(number, '\d+') || rpad(split_part(number, ',', 2), 3, '0') AS HUGEINT) + 5) // 10 AS cents
+           regexp_extract(number, '\d+') || rpad(split_part(number, ',', 2), 3, '0') AS thousandths,
+           (TRY_CAST(thousandths AS HUGEINT) + 5) // 10 AS cents
     FROM bare
 )
 SELECT value, well_spelled,

@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT * FROM clean_ledger ANTI JOIN check_column_limits USING (src_pos)
 ), dated AS (
-    SELECT *, max(balance_event_date::DATE) OVER (PARTITION BY account_id) - balance_event_date::DATE + 1 AS days_in_force
+    SELECT *,
+           max(balance_event_date::DATE) OVER (PARTITION BY account_id) - balance_event_date::DATE + 1 AS days_in_force
     FROM kept WHERE balance_event_date IS NOT NULL
 ), per_account AS (
     -- A delta is part of every closing balance from its own day to the account's last.

@@ -8,6 +8,7 @@ WITH sightings AS (
     SELECT * FROM sightings
     QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY name ORDER BY valid_from, src_pos DESC)
 )
-SELECT name, row_number() OVER history AS version_no, attributes.*, valid_from, lead(valid_from) OVER history AS valid_to
+SELECT name, row_number() OVER history AS version_no, attributes.*,
+       valid_from, lead(valid_from) OVER history AS valid_to
 FROM starts
 WINDOW history AS (PARTITION BY name ORDER BY valid_from, src_pos DESC)

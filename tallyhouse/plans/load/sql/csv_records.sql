@@ -11,5 +11,6 @@ WITH split AS (
            END AS fields
     FROM split
 )
-SELECT r.file_name, r.line_no, r.fields, h.fields AS header, coalesce(len(r.fields) = len(h.fields), false) AS well_formed
+SELECT r.file_name, r.line_no, r.fields, h.fields AS header,
+       coalesce(len(r.fields) = len(h.fields), false) AS well_formed
 FROM unquoted r JOIN unquoted h ON h.file_name = r.file_name AND h.is_header AND NOT r.is_header

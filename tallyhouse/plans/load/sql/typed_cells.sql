@@ -17,5 +17,6 @@ WITH kinds AS (
     LEFT JOIN timestamp_readings t ON t.value = c.value
     LEFT JOIN amount_readings a ON a.value = c.value
 )
-SELECT *, value IS NOT NULL AND data_type != 'string' AND moment IS NULL AND amount IS NULL AND flag IS NULL AS unreadable
+SELECT *, value IS NOT NULL AND data_type != 'string'
+          AND moment IS NULL AND amount IS NULL AND flag IS NULL AS unreadable
 FROM readings

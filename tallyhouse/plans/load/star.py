@@ -144,7 +144,12 @@ def model_shapes(parsed: DataFrame) -> DataFrame:
 
     Counting needs no keys, so one aggregation over grouping sets sizes all dimensions in a single pass.
     """
-    grains = {CLIENTS: CLIENT_VARIANT, ACCOUNTS: ACCOUNT_VARIANT, ADDRESSES: ADDRESS_VARIANT, DATES: ["balance_event_date"]}
+    grains = {
+        CLIENTS: CLIENT_VARIANT,
+        ACCOUNTS: ACCOUNT_VARIANT,
+        ADDRESSES: ADDRESS_VARIANT,
+        DATES: ["balance_event_date"],
+    }
     columns = list(dict.fromkeys(name for grain in grains.values() for name in grain))
     # The last column of a grain belongs to no other, so it tells the grouping sets apart.
     dimension = F.coalesce(*(F.when(F.grouping(grain[-1]) == 0, spec.name) for spec, grain in grains.items()))

@@ -17,7 +17,7 @@ from tallyhouse.plans.reports.statements import HISTORY_ORDER
 from tallyhouse.schema import AMOUNT_COLUMNS
 from tallyhouse.sources.dataset import Dataset
 
-# Scores are surprises in nats: a size four deviations out scores 8, and so does a time 3,000 times rarer than even.
+# Scores are surprises in nats: a size four deviations out scores 8, and a time 55 times rarer than even scores 4.
 UNUSUAL_AMOUNT = 8.0
 UNUSUAL_TIMING = 4.0
 # What hard evidence adds to the score: a misplaced decimal mark, or an event before the account existed.
@@ -35,26 +35,20 @@ def unusual_event_scores(events: DataFrame, accounts: DataFrame) -> DataFrame:
     ``finding`` names what stands out, if anything: a ``decimal_slip`` (the delta is 10, 100 or 1000 times, or that
     fraction of, what the reported balance moved by), ``before_registration``, ``unusual_amount`` or ``unusual_time``.
     """
+    described = _describe(events)
     delta = F.col("available_balance_delta")
-    history = events.select("dim_account_id", *HISTORY_ORDER, *AMOUNT_COLUMNS)
-    described = running(history, ["dim_account_id"], HISTORY_ORDER, balance_before=previous("available_balance"))
-    is_weekend = F.weekday(F.to_date("event_date")) >= 5
-    described = described.withColumns(
-        {
-            "size": F.log(F.abs(delta).cast("double")),
-            "slot": (F.hour("event_date") / 4).cast("int") + F.when(is_weekend, _SLOTS // 2).otherwise(0),
-        }
-    )
+    size_surprise = F.when(delta > 0, _size_surprise("in")).when(delta < 0, _size_surprise("out")).otherwise(0.0)
+    is_premature = F.col("event_date") < F.col("registration_date")
     scored = lookup(described, _habits(described, accounts), ["dim_account_id"]).withColumns(
         {
-            "amount_score": F.round(F.when(delta > 0, _size_surprise("in")).when(delta < 0, _size_surprise("out")).otherwise(0.0), 3),
+            "amount_score": F.round(size_surprise, 3),
             "timing_score": F.round(_slot_surprise(), 3),
-            "evidence": F.when(_is_decimal_slip(), "decimal_slip").when(
-                F.col("event_date") < F.col("registration_date"), "before_registration"
-            ),
+            "evidence": F.when(_is_decimal_slip(), "decimal_slip").when(is_premature, "before_registration"),
         }
     )
+
     amount, timing = F.col("amount_score"), F.col("timing_score")
+    score = amount + timing + F.when(F.col("evidence").isNotNull(), EVIDENCE_SCORE).otherwise(0.0)
     outlier = F.when(amount >= UNUSUAL_AMOUNT, "unusual_amount").when(timing >= UNUSUAL_TIMING, "unusual_time")
     return scored.select(
         "transaction_id",
@@ -63,7 +57,7 @@ def unusual_event_scores(events: DataFrame, accounts: DataFrame) -> DataFrame:
         delta,
         amount,
         timing,
-        F.round(amount + timing + F.when(F.col("evidence").isNotNull(), EVIDENCE_SCORE).otherwise(0.0), 3).alias("score"),
+        F.round(score, 3).alias("score"),
         F.coalesce("evidence", outlier).alias("finding"),
     )
 
@@ -74,15 +68,30 @@ def score_unusual_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_event_scores(data.account_events, data.accounts)
 
 
+def _describe(events: DataFrame) -> DataFrame:
+    """Add each event's ``balance_before``, its logarithmic ``size`` and its ``slot`` in the week."""
+    history = events.select("dim_account_id", *HISTORY_ORDER, *AMOUNT_COLUMNS)
+    chained = running(history, ["dim_account_id"], HISTORY_ORDER, balance_before=previous("available_balance"))
+    is_weekend = F.weekday(F.to_date("event_date")) >= 5
+    return chained.withColumns(
+        {
+            "size": F.log(F.abs("available_balance_delta").cast("double")),
+            "slot": (F.hour("event_date") / 4).cast("int") + F.when(is_weekend, _SLOTS // 2).otherwise(0),
+        }
+    )
+
+
 def _habits(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account: its ``registration_date``, its ``own`` counts and sums, and those of its currency (``peers``)."""
     sums = {f"slot_{slot}": F.count_if(F.col("slot") == slot) for slot in range(_SLOTS)} | {"n": F.count("*")}
     for direction, sign in (("in", 1), ("out", -1)):
         size = F.when(F.signum("available_balance_delta") == sign, F.col("size"))
-        sums |= {f"{direction}_n": F.count(size), f"{direction}_sum": F.sum(size), f"{direction}_squares": F.sum(size**2)}
+        moments = {"n": F.count(size), "sum": F.sum(size), "squares": F.sum(size**2)}
+        sums |= {f"{direction}_{name}": value for name, value in moments.items()}
 
     own = events.groupBy("dim_account_id").agg(*(value.alias(name) for name, value in sums.items()))
-    own = stage(own.join(accounts.select("dim_account_id", "acc_currency_code", "registration_date"), "dim_account_id", "left"))
+    details = accounts.select("dim_account_id", "acc_currency_code", "registration_date")
+    own = stage(own.join(details, "dim_account_id", "left"))
     # Every account weighs the same among its peers, or the busiest one would define what is normal.
     pooled = F.struct(*(F.sum(F.col(name) / F.col("n")).alias(name) for name in sums))
     peers = own.groupBy("acc_currency_code").agg(pooled.alias("peers"))
@@ -105,7 +114,8 @@ def _size_surprise(direction: str) -> Column:
 
 def _slot_surprise() -> Column:
     """The log of how much rarer than an even share the event's part of the week is for its account."""
-    own, peers = (F.array(*(f"{whose}.slot_{slot}" for slot in range(_SLOTS)))[F.col("slot")] for whose in ("own", "peers"))
+    own = F.get(F.array(*(f"own.slot_{slot}" for slot in range(_SLOTS))), "slot")
+    peers = F.get(F.array(*(f"peers.slot_{slot}" for slot in range(_SLOTS))), "slot")
     share = (own - 1 + _PRIOR_EVENTS * peers / F.col("peers.n")) / (F.col("own.n") - 1 + _PRIOR_EVENTS)
     return F.greatest(-F.log(share * _SLOTS), F.lit(0.0))
 

@@ -27,7 +27,8 @@ _SHRINKAGE = 1.0
 def daily_activity(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per ``event_day`` of a period, idle days included: its facts, its outflows' number and their sum."""
     is_outflow = F.col("available_balance_delta") < 0
-    in_period = (F.col("event_date") >= moment(first_day)) & (F.col("event_date") < moment(last_day + timedelta(days=1)))
+    time = F.col("event_date")
+    in_period = (time >= moment(first_day)) & (time < moment(last_day + timedelta(days=1)))
     active = (
         events.where(in_period)
         .groupBy(F.to_date("event_date").alias("event_day"))
@@ -48,7 +49,8 @@ def activity_forecast(events: DataFrame, start: date, days: int = 28) -> DataFra
     Outflow is forecast as a number of outflows times their usual size, so that one huge payment bends nothing.
     """
     daily = stage(daily_activity(events, start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=days - 1)))
-    past, n_facts, n_outflows, outflow = zip(*sorted(daily.where(F.col("event_day") < F.lit(start)).collect()), strict=True)
+    history = sorted(daily.where(F.col("event_day") < F.lit(start)).collect())
+    past, n_facts, n_outflows, outflow = zip(*history, strict=True)
     calendar = [*past, *(start + timedelta(days=ahead) for ahead in range(days))]
     forecasts = {
         "forecast_facts": _project(np.array(n_facts, float), calendar),

@@ -53,9 +53,13 @@ def likeliest_segments(behaviour: DataFrame) -> DataFrame:
         .limit(MAX_SEGMENTS)
     )
     model = segments.agg(F.collect_list(F.struct("*"))).scalar()
-    verdicts = F.transform("model", lambda segment: F.struct(_fit(segment, traits).alias("fit"), segment["label"].alias("label")))
-    best = F.array_max(F.filter(verdicts, lambda verdict: verdict["fit"].isNotNull()))
-    return clients.withColumn("model", model).select("client_id", "customer_segment", best["label"].alias("predicted_segment"))
+    verdicts = (
+        clients.withColumn("model", model)
+        .withColumn("segment", F.explode_outer("model"))
+        .select("client_id", "customer_segment", _fit(F.col("segment"), traits).alias("fit"), "segment.label")
+    )
+    best = F.max(F.when(F.col("fit").isNotNull(), F.struct("fit", "label")))
+    return verdicts.groupBy("client_id", "customer_segment").agg(best["label"].alias("predicted_segment"))
 
 
 def predict_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import to_micros
-from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.money import flows, or_zero
+from tallyhouse.operators.joins import lookup, without_keys_in
 from tallyhouse.operators.ordering import following, last_known_before, max_before, previous, row_count, running
 from tallyhouse.operators.staging import stage
 from tallyhouse.operators.trails import trace_trails
@@ -92,6 +92,27 @@ def opening_discrepancies(events: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
+def surplus_facts(events: DataFrame) -> DataFrame:
+    """Each event that repeats the account, time and amounts of one with a smaller id, its ``original_id``.
+
+    Reports count these copies, so their deltas are what balances and flows are overstated by.
+    """
+    identity = [ACCOUNT, "event_date", *AMOUNT_COLUMNS]
+    copies = events.groupBy(*identity).agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("n"))
+    repeats = lookup(events, stage(copies.where("n > 1")), identity, "inner").where("transaction_id > original_id")
+    return repeats.select("transaction_id", "original_id", *identity)
+
+
+def foreign_bookings(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and client: the facts booked in the name of a client who holds no account with that number."""
+    pairs = facts.groupBy(ACCOUNT, "client_id").agg(F.count("*").alias("n_facts"), *flows())
+    holders = accounts.select(ACCOUNT, "account_id", F.col("client_id").alias("holder_id"))
+    strangers = lookup(pairs, holders, [ACCOUNT], "inner").where("client_id != holder_id")
+    return without_keys_in(strangers, accounts.where("account_id IS NOT NULL"), ["account_id", "client_id"]).select(
+        ACCOUNT, "account_id", "holder_id", *pairs.columns[1:]
+    )
+
+
 def order_ties(events: DataFrame) -> DataFrame:
     """Order the events that share account and time so that each starts from the balance the one before reported.
 
@@ -163,6 +184,17 @@ def audit_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_discrepancies(data.account_events, latest_openings(data.initial_balances))
 
 
+def repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored facts that are copies of earlier ones under a new id."""
+    return surplus_facts(Dataset(spark, data_dir).account_events)
+
+
+def audit_account_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find money booked on an account in the name of someone who is not one of its holders."""
+    data = Dataset(spark, data_dir)
+    return foreign_bookings(data.facts, data.accounts)
+
+
 def order_tied_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the true order of an account's facts that share a timestamp, by following their reported balances."""
     return order_ties(Dataset(spark, data_dir).account_events)

@@ -1,10 +1,10 @@
-"""Checks to run before a load. Each returns what is wrong, so sound data gives no rows."""
+"""Checks to run before a load. They return their findings as rows and change nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import combined_flows, flows
@@ -14,6 +14,7 @@ from tallyhouse.operators.ordering import last_known_before, running
 from tallyhouse.operators.shaping import as_rows, once, union_all
 from tallyhouse.plans.load.cleaning import Dialect, is_too_long, readable_rows, typed_value
 from tallyhouse.plans.load.star import ACCOUNT_VARIANT, client_dimension
+from tallyhouse.plans.reports.dimensions import with_currency
 from tallyhouse.schema import (
     AMOUNT_COLUMNS,
     CLIENTS,
@@ -90,11 +91,8 @@ def doubtful_dates(export: DataFrame) -> DataFrame:
     An export is roughly in time order, so the nearest unambiguous date above a row hints at what was meant.
     """
     column = "balance_event_date"
-    readings = export.select(
-        "src_pos",
-        once(typed_value(column)).alias("month_first"),
-        F.when(has_year_last(F.col(column)), typed_value(column, Dialect(day_first=True))).alias("day_first"),
-    )
+    day_first = F.when(has_year_last(F.col(column)), typed_value(column, Dialect(day_first=True)))
+    readings = export.select("src_pos", once(typed_value(column).alias("month_first"), day_first.alias("day_first")))
     is_ambiguous = F.col("month_first") != F.col("day_first")
     dated = readings.where("month_first IS NOT NULL")
     dated = dated.withColumn("certain", F.when(is_ambiguous, None).otherwise(F.col("month_first")))
@@ -108,6 +106,26 @@ def doubtful_dates(export: DataFrame) -> DataFrame:
     )
 
 
+def amount_drift(stored: DataFrame, batch: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per currency, how far a batch's deltas are distributed differently from the stored ones.
+
+    Deltas are classed by sign and number of digits, so a misread decimal mark, which shifts all of them by two
+    classes, stands out. ``distance`` is the share of the batch that would have to change class for both to agree:
+    0 for equal distributions, 1 for disjoint ones, and null if either side has no facts.
+    """
+    currency, delta = "acc_currency_code", F.col("available_balance_delta")
+    size_class = F.signum(delta) * F.length(F.floor(F.abs(delta)).cast("string"))
+    sides = union_all(
+        facts.select("dim_account_id", size_class.alias("size_class"), F.lit(is_new).alias("is_new"))
+        for facts, is_new in ((stored, False), (batch, True))
+    )
+    classes = with_currency(sides, accounts).groupBy(currency, "size_class")
+    counts = classes.agg(F.count_if(~F.col("is_new")).alias("n_stored"), F.count_if("is_new").alias("n_batch"))
+    old, new = (F.try_divide(name, F.sum(name).over(Window.partitionBy(currency))) for name in ("n_stored", "n_batch"))
+    compared = counts.withColumn("distance", F.abs(new - old) / 2).groupBy(currency)
+    return compared.agg(*(F.sum(name).alias(name) for name in ("n_stored", "n_batch", "distance")))
+
+
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null and repeated keys in the export's client dimension and in the initial balances."""
     data = Dataset(spark, data_dir)
@@ -125,7 +143,9 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {spec: data.table(spec) for spec in STAR_TABLES}
     children = [(EXTRACT_NAMES[spec], tables[spec], spec.parents) for spec in STAR_TABLES if spec.parents]
     children.append(("staged_transactions", data.staged_facts, FACTS.parents))
-    return union_all(foreign_key_report(name, rows, [tables[spec] for spec in parents]) for name, rows, parents in children)
+    return union_all(
+        foreign_key_report(name, rows, [tables[spec] for spec in parents]) for name, rows, parents in children
+    )
 
 
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +158,12 @@ def check_account_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_fanout(readable_rows(Dataset(spark, data_dir).export))
 
 
+def check_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the sizes of the staged deltas with the stored ones, to catch a batch that was misread as a whole."""
+    data = Dataset(spark, data_dir)
+    return amount_drift(data.facts, data.staged_facts, data.accounts)
+
+
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that the export holds more than once, even under different spellings."""
     return repeated_events(readable_rows(Dataset(spark, data_dir).export))

@@ -19,12 +19,14 @@ def contact_groups(clients: DataFrame) -> DataFrame:
     ``group_id`` is the group's smallest client id. A client who shares nothing is a group of one.
     """
     channels = {"email": normalize_email(F.col("email")), "phone": normalize_phone(F.col("phone_number"))}
-    contacts = clients.select("client_id", as_rows({"channel": name, "contact": value} for name, value in channels.items()))
+    per_channel = as_rows({"channel": name, "contact": value} for name, value in channels.items())
+    contacts = clients.select("client_id", per_channel)
     edges = edges_by_shared_value(contacts.where("contact != ''"), "client_id", ["channel", "contact"])
     members = connected_components(edges).toDF("client_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = clients.join(members, "client_id", "left").select("client_id", F.coalesce("group_id", "client_id").alias("group_id"))
+    group_id = F.coalesce("group_id", "client_id").alias("group_id")
+    grouped = clients.join(members, "client_id", "left").select("client_id", group_id)
     return lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"])
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_if_missing, spelling_pattern
-from tallyhouse.operators.shaping import as_rows, group_by_task, one_row
+from tallyhouse.operators.shaping import as_rows, group_by_task, one_row, union_all
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.load.cleaning import has_value, typed_value
-from tallyhouse.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, EXPORT_TYPES, TIMESTAMP_COLUMNS
+from tallyhouse.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, EXPORT_TYPES, STAR_TABLES, TIMESTAMP_COLUMNS
 from tallyhouse.sources.dataset import Dataset
 
 GRAIN_COLUMNS = ("substring", "client_name", "birth_date", "registration_date")
@@ -20,6 +20,16 @@ GRAIN_COLUMNS = ("substring", "client_name", "birth_date", "registration_date")
 _SKETCH_BITS = 14
 
 
+def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``n_rows`` and ``n_columns`` of any tables, given by name."""
+    return union_all(
+        rows.agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns")
+        )
+        for name, rows in tables.items()
+    )
+
+
 def column_health(export: DataFrame) -> DataFrame:
     """Each column's cleaned type and how many of its values are usable, missing and unreadable, in one pass."""
     counts = export.agg(
@@ -56,12 +66,14 @@ def distinct_counts(export: DataFrame) -> DataFrame:
 
 def estimated_distinct_counts(export: DataFrame) -> DataFrame:
     """``distinct_counts`` from HyperLogLog sketches, which shuffles no values, with the exact ``n_present``."""
-    values = {name: F.when(has_value(name), F.col(name)) for name in EXPORT_COLUMNS}
-    partial = _sketch_groups(export).agg(
-        *(F.count(value).alias(f"n_{name}") for name, value in values.items()),
-        *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in values.items()),
+    hashes = export.select(*(F.when(has_value(name), F.xxhash64(name)).alias(name) for name in EXPORT_COLUMNS))
+    partial = _sketch_groups(hashes).agg(
+        *(F.count(name).alias(f"n_{name}") for name in EXPORT_COLUMNS),
+        *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in EXPORT_COLUMNS),
+    )
+    sketches = partial.select(
+        as_rows({"column_name": name, "n": F.col(f"n_{name}"), "sketch": F.col(name)} for name in EXPORT_COLUMNS)
     )
-    sketches = partial.select(as_rows({"column_name": name, "n": F.col(f"n_{name}"), "sketch": F.col(name)} for name in values))
     return sketches.groupBy("column_name").agg(
         F.sum("n").alias("n_present"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
     )
@@ -73,15 +85,17 @@ def frequent_values(export: DataFrame, share: float = 0.01) -> DataFrame:
     None of them is missed, none below half that share is returned, and ``approx_count`` is off by less than a
     quarter of the share.
     """
-    tracked, listed = F.lit(int(20 / share)), F.lit(int(2 / share))
-    sketch = {name: F.call_function("approx_top_k_accumulate", F.col(name), tracked) for name in EXPORT_COLUMNS}
-    partial = _sketch_groups(export).agg(F.count("src_pos").alias("n"), *(sketch[name].alias(name) for name in sketch))
-    merged = (
-        partial.select("n", as_rows({"column_name": name, "sketch": F.col(name)} for name in sketch))
+    tracked, listed = int(20 / share), int(2 / share)
+    partial = _sketch_groups(export).agg(
+        F.count("src_pos").alias("n"),
+        *(F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in EXPORT_COLUMNS),
+    )
+    items = (
+        partial.unpivot("n", EXPORT_COLUMNS, "column_name", "sketch")
         .groupBy("column_name")
-        .agg(F.sum("n").alias("n_rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+        .agg(F.sum("n").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .selectExpr("column_name", "n_rows", f"inline(approx_top_k_estimate(sketch, {listed}))")
     )
-    items = merged.select("column_name", "n_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)))
     is_frequent = F.col("count") >= F.col("n_rows") * share * 0.75
     return items.where(is_frequent & null_if_missing(F.col("item")).isNotNull()).select(
         "column_name", F.col("item").alias("value"), F.col("count").alias("approx_count")
@@ -135,6 +149,12 @@ def sample_by_key(rows: DataFrame, key: str, rate: float, seed: int) -> DataFram
     return rows.where(F.col(key).isNotNull() & (uniform < rate))
 
 
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows and columns of the five stored warehouse tables."""
+    data = Dataset(spark, data_dir)
+    return table_shapes({spec.name: data.table(spec) for spec in STAR_TABLES})
+
+
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each export column's cleaned type and how many of its values are usable, missing or unreadable."""
     return column_health(Dataset(spark, data_dir).export)

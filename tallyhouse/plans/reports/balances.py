@@ -28,9 +28,14 @@ def by_day(key: str = ACCOUNT) -> WindowSpec:
     return Window.partitionBy(key).orderBy("balance_date")
 
 
-def daily_changes(events: DataFrame, *aggregates: Column, account: str = ACCOUNT, time: str = "event_date") -> DataFrame:
-    """Per account and active day (``balance_date``): the net ``balance_delta`` and any further aggregates."""
-    days = events.dropna(subset=[account, time]).groupBy(account, F.to_date(time).alias("balance_date"))
+def daily_changes(
+    events: DataFrame, *aggregates: Column, account: str = ACCOUNT, time: str = "event_date"
+) -> DataFrame:
+    """Per account and active day (``balance_date``): the net ``balance_delta`` and any further aggregates.
+
+    Every event must have an account and a time.
+    """
+    days = events.groupBy(account, F.to_date(time).alias("balance_date"))
     return days.agg(total("available_balance_delta").alias("balance_delta"), *aggregates)
 
 
@@ -66,25 +71,34 @@ def balances_by_day(changes: DataFrame, openings: DataFrame | None = None, accou
 def restate_balances(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The days that further ``daily_changes`` insert into, or update in, a result of ``balances_by_day``.
 
-    The snapshot holds each day's net change and each account's opening, so no earlier fact is read again,
-    and only the accounts that changed are shuffled.
+    The snapshot holds each day's net change and each account's opening, so no earlier fact is read again. Only
+    the accounts that changed are taken from it, and their idle days collapse into one row before the shuffle.
     """
-    amounts = F.struct(*DAILY_BALANCES.attributes)
-    stored = with_keys_in(snapshot, changes, [ACCOUNT]).select(*DAILY_BALANCES.key, amounts.alias("stored"))
-    # Partitioned by account, the days meet their changes and are accumulated without another shuffle.
-    merged = spread(stored.unionByName(changes, allowMissingColumns=True), ACCOUNT)
-    days = merged.groupBy(*DAILY_BALANCES.key).agg(
-        total(F.coalesce("balance_delta", "stored.balance_delta")).alias("balance_delta"),
-        F.any_value("stored", True).alias("stored"),
+    day = F.col("balance_date")
+    old = _stored_changes(with_keys_in(snapshot, changes, [ACCOUNT]))
+    both = old.unionByName(changes.withColumnRenamed("balance_delta", "new"), allowMissingColumns=True)
+    days = (
+        spread(both, ACCOUNT)
+        .groupBy(ACCOUNT, day)
+        .agg(*(F.max(name).alias(name) for name in ("old", "new", "start")))
+        .withColumn("balance_delta", or_zero("old") + or_zero("new"))
     )
+
     whole_history = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = or_zero(F.first("stored.starting_balance", ignorenulls=True).over(whole_history))
-    closed = closing_balances(days).withColumn("closing_balance", F.col("closing_balance") + opening)
+    opening = or_zero(F.first("start", ignorenulls=True).over(whole_history))
+    stored_day = F.when(F.col("old").isNotNull(), day)
+    marks = {
+        "stored_from": F.min(stored_day).over(whole_history),
+        "stored_until": F.max(stored_day).over(whole_history),
+        "close_moved": F.sum("new").over(by_day()) != 0,
+        "delta_moved": F.col("new") != 0,
+    }
+    closed = closing_balances(days).withColumns(marks | {"closing_balance": F.col("closing_balance") + opening})
 
-    is_new = F.col("is_idle") | F.col("stored").isNull()
-    change = F.when(is_new, "inserted").when(amounts != F.col("stored"), "updated")
-    restated = _fill_idle_days(closed, ACCOUNT, "stored").select(*DAILY_BALANCES.columns, change.alias("change"))
-    return restated.where("change IS NOT NULL")
+    is_inserted = F.col("stored_from").isNull() | ~day.between(F.col("stored_from"), F.col("stored_until"))
+    is_updated = F.col("close_moved") | (F.col("delta_moved") & ~F.col("is_idle"))
+    change = F.when(is_inserted, "inserted").when(is_updated, "updated").alias("change")
+    return _fill_idle_days(closed, ACCOUNT, *marks).select(*DAILY_BALANCES.columns, change).dropna(subset="change")
 
 
 def account_months(events: DataFrame) -> DataFrame:
@@ -167,6 +181,20 @@ def daily_balances_with_openings(spark: SparkSession, data_dir: str) -> DataFram
     return balances_by_day(daily_changes(data.account_events), latest_openings(data.initial_balances))
 
 
+def daily_net_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum each account's deltas per active day: the daily balances without their idle days, and far smaller."""
+    return daily_changes(Dataset(spark, data_dir).account_events)
+
+
+def opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the balance that each account with facts starts from, and whether it was supplied or is the default 0."""
+    data = Dataset(spark, data_dir)
+    accounts = data.facts.select(ACCOUNT).dropna().distinct()
+    return accounts.join(latest_openings(data.initial_balances), ACCOUNT, "left").select(
+        ACCOUNT, or_zero("opening").alias("initial_balance"), F.isnotnull("opening").alias("is_supplied")
+    )
+
+
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each account's month: opening and closing balance, flows, lowest and average daily balance."""
     return account_months(Dataset(spark, data_dir).account_events)
@@ -184,6 +212,20 @@ def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdrafts(data.account_events, latest_openings(data.initial_balances))
 
 
+def _stored_changes(snapshot: DataFrame) -> DataFrame:
+    """What it takes to regenerate a snapshot: the days with an ``old`` change, and the first and last day without.
+
+    ``start`` on an account's earliest row is its opening balance.
+    """
+    delta, day = F.col("balance_delta"), F.col("balance_date")
+    collapsed = snapshot.groupBy(ACCOUNT, F.when(delta != 0, day)).agg(
+        F.array(F.min(day), F.max(day)).alias("ends"),
+        F.max(delta).alias("old"),
+        F.min_by("starting_balance", day).alias("start"),
+    )
+    return collapsed.select(ACCOUNT, F.explode(F.array_distinct("ends")).alias("balance_date"), "old", "start")
+
+
 def _fill_idle_days(held: DataFrame, account: str, *keep: str) -> DataFrame:
     """Repeat each row of ``closing_balances`` for every day on which it is held; the repeats are ``is_idle``."""
     days = held.withColumn("_starting", F.col("closing_balance") - F.col("balance_delta"))

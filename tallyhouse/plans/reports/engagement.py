@@ -18,6 +18,15 @@ from tallyhouse.sources.dataset import Dataset, with_event_date
 _SKETCH_BITS = 14
 
 
+def account_spans(events: DataFrame) -> DataFrame:
+    """Each account's first and latest event, and ``n_days``: the rows that it takes up in the daily balances."""
+    first, latest = F.min("event_date"), F.max("event_date")
+    n_days = F.datediff(F.to_date(latest), F.to_date(first)) + 1
+    return events.groupBy("dim_account_id").agg(
+        first.alias("first_event"), latest.alias("latest_event"), n_days.alias("n_days")
+    )
+
+
 def client_summaries(clients: DataFrame, accounts: DataFrame, facts: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per client: accounts, facts, flows and the time from first registration to first event."""
     holdings = accounts.groupBy("client_id").agg(
@@ -67,7 +76,8 @@ def onboarding_speed(accounts: DataFrame, clients: DataFrame, events: DataFrame)
     for name, percent in (("median_us", 50), ("p90_us", 90)):
         # Position ceil(n * p) from 1. A group without measurements lands on its first row, whose wait is null.
         number = F.col("first_number") + F.expr(f"greatest(n_measured * {percent} - 1, 0) div 100")
-        report = report.withColumn("number", number).join(numbered.select("number", F.col("wait").alias(name)), "number")
+        values = numbered.select("number", F.col("wait").alias(name))
+        report = report.withColumn("number", number).join(values, "number")
     return report.drop("number", "first_number")
 
 
@@ -122,6 +132,11 @@ def active_account_estimates(events: DataFrame, windows: Sequence[int] = (1, 7,
     return calendar.join(merged, "event_day", "left").fillna(0, list(estimates))
 
 
+def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each account's span of activity, which shows where a mistyped year would inflate the daily balances."""
+    return account_spans(Dataset(spark, data_dir).account_events)
+
+
 def client_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each client across all accounts: time to first action, activity and flows."""
     data = Dataset(spark, data_dir)

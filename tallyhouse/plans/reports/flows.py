@@ -41,8 +41,9 @@ def flows_by_period(facts: DataFrame, accounts: DataFrame, dates: DataFrame) ->
         .withColumns({"year": F.year("first_day"), "quarter": F.quarter("first_day"), "month": F.month("first_day")})
     )
     columns = ["acc_currency_code", "year", "quarter", "month"]
-    level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in ("month", "quarter", "year")), F.lit("currency"))
-    levels = months.groupingSets([columns[:depth] for depth in (4, 3, 2, 1)], *columns).agg(level.alias("level"), *totals)
+    finest = [F.when(F.grouping(name) == 0, name) for name in ("month", "quarter", "year")]
+    level = F.coalesce(*finest, F.lit("currency")).alias("level")
+    levels = months.groupingSets([columns[:depth] for depth in (4, 3, 2, 1)], *columns).agg(level, *totals)
     return levels.select("level", *columns, "n_facts", "positive_flows", "negative_flows")
 
 
@@ -119,6 +120,30 @@ def turnover_leaders(events: DataFrame, accounts: DataFrame, top: int = 10) -> D
     )
 
 
+def monthly_repeats(events: DataFrame, min_months: int = 3) -> DataFrame:
+    """Each run of at least ``min_months`` consecutive months in which an account moved one and the same amount.
+
+    These are salaries, rents and subscriptions. ``is_fixed_day`` marks runs that keep to one day of the month.
+    """
+    series, day = ["dim_account_id", "available_balance_delta"], F.to_date("event_date")
+    days = events.where("available_balance_delta != 0").groupBy(*series, day.alias("day")).count()
+    # Along consecutive months, the month less its rank stays the same.
+    month = F.year("day") * 12 + F.month("day")
+    runs = days.withColumn("run", month - F.dense_rank().over(Window.partitionBy(*series).orderBy(month)))
+    return (
+        runs.groupBy(*series, "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            (F.max(month) - F.min(month) + 1).alias("n_months"),
+            F.sum("count").alias("n_facts"),
+            (F.min(F.dayofmonth("day")) == F.max(F.dayofmonth("day"))).alias("is_fixed_day"),
+        )
+        .where(F.col("n_months") >= min_months)
+        .drop("run")
+    )
+
+
 def amount_quantiles(facts: DataFrame, accounts: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of the size of inflows and outflows per currency, within 0.1% in rank.
 
@@ -168,6 +193,11 @@ def top_accounts_by_turnover(spark: SparkSession, data_dir: str, top: int = 10)
     return turnover_leaders(data.account_events, data.accounts, top)
 
 
+def recurring_payments(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+    """Find the amounts that an account receives or pays month after month, and when each series began and ended."""
+    return monthly_repeats(Dataset(spark, data_dir).account_events, min_months)
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the size distribution of inflows and outflows in each currency."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,8 @@ WITH held AS (
     SELECT dim_account_id, balance_date, closing_balance AS balance FROM daily_balances
     UNION ALL
     SELECT dim_account_id,
-           unnest(generate_series(max(balance_date) + 1, (SELECT max(balance_date) FROM daily_balances), INTERVAL 1 DAY))::DATE,
+           unnest(generate_series(max(balance_date) + 1, (SELECT max(balance_date) FROM daily_balances),
+                                  INTERVAL 1 DAY))::DATE,
            arg_max(closing_balance, balance_date)
     FROM daily_balances GROUP BY dim_account_id
 )

@@ -11,5 +11,6 @@ WITH months AS (
 )
 SELECT dim_account_id, statement_month, n_days, opening AS opening_balance, coalesce(inflow, 0) AS positive_flows,
        coalesce(outflow, 0) AS negative_flows, closing AS closing_balance, min_balance,
-       ((sign(cents) * ((2 * abs(cents) + n_days) // (2 * n_days)))::DECIMAL(35, 0) * 0.01)::DECIMAL(38, 2) AS average_balance
+       ((sign(cents) * ((2 * abs(cents) + n_days) // (2 * n_days)))::DECIMAL(35, 0) * 0.01)::DECIMAL(38, 2)
+           AS average_balance
 FROM months LEFT JOIN flows USING (dim_account_id, statement_month)

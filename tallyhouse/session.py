@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.filesystem import Folder
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,8 +23,28 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Compressed input grows several times over in a shuffle, so this much of it makes a partition that fits in memory.
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fit_shuffles_to(spark: SparkSession, *paths: str) -> None:
+    """Size shuffles by the input under these paths, unless the session has been given a number of partitions.
+
+    Adaptive execution merges partitions that turn out small but never adds any, and Spark's default of 200 is far
+    too few for terabytes.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = sum(Folder(spark, path).size() for path in paths) // INPUT_BYTES_PER_PARTITION
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

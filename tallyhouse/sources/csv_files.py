@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import BadInputError
+from tallyhouse.functions.binding import let
 from tallyhouse.functions.csv_fields import split_fields, unquote
 from tallyhouse.operators.ordering import PLACE_BITS, number_rows, place_in_partition
 from tallyhouse.operators.shaping import once, one_row
@@ -84,15 +85,17 @@ def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMN
     """
     filled = lines.where(F.col("line_text") != "")
     body = filled.join(_headers(filled, columns), "file_name").where(F.col("line_no") > F.col("_header_no"))
-    body = body.withColumn("_fields", once(split_fields(F.col("line_text"))))
-    well_formed = F.array_size("_fields") == F.col("_width")
-    picked = body.select(
+
+    def pick(fields: Column) -> Column:
+        wanted = F.transform("_at", lambda position: unquote(F.get(fields, position)))
+        return F.when(F.array_size(fields) == F.col("_width"), wanted)
+
+    return body.select("*", once(let(split_fields(F.col("line_text")), pick).alias("_values"))).select(
         "file_name",
         "line_no",
-        *(F.when(well_formed, F.get("_fields", F.col("_at")[index])).alias(name) for index, name in enumerate(columns)),
-        F.when(well_formed, None).otherwise(F.col("line_text")).alias(MALFORMED),
+        *(F.col("_values")[index].alias(name) for index, name in enumerate(columns)),
+        F.when(F.col("_values").isNull(), F.col("line_text")).alias(MALFORMED),
     )
-    return picked.withColumns({name: unquote(F.col(name)) for name in columns})
 
 
 def in_source_order(records: DataFrame) -> DataFrame:

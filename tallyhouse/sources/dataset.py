@@ -33,6 +33,8 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._warehouse = Warehouse(spark, self.data_dir)
+        self._warehouse.check_build()
 
     @property
     def export_scan(self) -> DataFrame:
@@ -92,7 +94,7 @@ class Dataset:
         return account_events(self.facts, self.dates)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        stored = Warehouse(self.spark, self.data_dir).table(spec)
+        stored = self._warehouse.table(spec)
         return stored.read() if stored.exists() else self._parquet(EXTRACT_NAMES[spec], spec.ddl)
 
     def working_copy(self, specs: Sequence[TableSpec], output: str | None = None) -> Warehouse:

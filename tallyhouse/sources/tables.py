@@ -11,7 +11,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,10 +51,10 @@ class Table:
         """The names under which writes have finished since the table was last replaced."""
         return {commit.batch for commit in self._since("replace") if commit.batch}
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content, and return it read back."""
         self._schema = rows.schema
-        self._write(rows, "replace", "", partition_by)
+        self._write(rows, "replace", batch, partition_by)
         return self.read().select(*rows.columns)
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
@@ -74,15 +74,13 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         commits = self._current()
-        upserts = [commit for commit in commits[1:] if commit.mode == "upsert"]
-        rows = self._scan([commit for commit in commits if commit not in upserts])
-        if not upserts:
-            return rows.drop("commit")
-
-        self._require_key()
-        changes = self._scan(upserts).withColumn("_latest", F.max("commit").over(Window.partitionBy(*self.key)))
-        rows = lookup(rows, changes.select(*self.key, "_latest").distinct(), self.key).unionByName(changes)
-        return rows.where(F.col("_latest").isNull() | (F.col("commit") >= F.col("_latest"))).drop("commit", "_latest")
+        rows = self._scan(commits)
+        if upserts := [commit for commit in commits[1:] if commit.mode == "upsert"]:
+            self._require_key()
+            number = F.substring_index("commit", "-", 1).cast("int")
+            latest = self._scan(upserts).groupBy(*self.key).agg(F.max(number).alias("_latest"))
+            rows = lookup(rows, latest, self.key).where(F.col("_latest").isNull() | (number >= F.col("_latest")))
+        return rows.drop("commit", "_latest")
 
     def read_batches(self, *batches: str) -> DataFrame:
         """The rows that were written under these batch names."""

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import TargetExistsError
+from tallyhouse.errors import TargetExistsError, UnfinishedBuildError
 from tallyhouse.operators.shaping import one_row
 from tallyhouse.operators.staging import in_parallel
-from tallyhouse.schema import DAILY_BALANCES, LOAD_WAVES, STAR_TABLES, TableSpec
+from tallyhouse.schema import DAILY_BALANCES, FACTS, LOAD_WAVES, STAR_TABLES, TableSpec
 from tallyhouse.sources.tables import Table
 
+_BUILD = "_build-"
+
 
 class Warehouse:
     """A folder with one stored table per ``TableSpec``, and a quarantine for what loads set aside."""
@@ -44,13 +47,30 @@ class Warehouse:
         self.store({spec: empty_table(self.spark, spec) for spec in STAR_TABLES})
 
     def store(self, tables: Mapping[TableSpec, DataFrame]) -> None:
-        """Create or replace tables of the star with their declared schemas, parents before children."""
+        """Create or replace the five tables with their declared schemas, parents before children, as one build."""
+        build = f"{_BUILD}{uuid.uuid4().hex[:12]}"
         for wave in LOAD_WAVES:
-            writes = [partial(self.table(spec).replace, conform(tables[spec], spec)) for spec in wave if spec in tables]
+            writes = [partial(self.table(spec).replace, conform(tables[spec], spec), build) for spec in wave]
             in_parallel(self.spark, *writes)
 
+    def check_build(self) -> str:
+        """Fail if a build stopped after replacing only some tables, since keys hold only within a build.
+
+        Returns the name of the build that all tables stem from, which is empty if they were copied in one by one.
+        """
+        tables = [table for table in map(self.table, STAR_TABLES) if table.exists()]
+        builds = {next((name for name in table.batches() if name.startswith(_BUILD)), "") for table in tables}
+        if len(builds) > 1:
+            raise UnfinishedBuildError(f"a build of {self.path} stopped halfway; run it again")
+        return builds.pop() if builds else ""
+
+    def later_loads(self) -> set[str]:
+        """The batches of facts that were appended since the build."""
+        return {name for name in self.table(FACTS).batches() if not name.startswith(_BUILD)}
+
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names, as they are now."""
+        self.check_build()
         for spec in (*STAR_TABLES, DAILY_BALANCES):
             if self.table(spec).exists():
                 self.read(spec).createOrReplaceTempView(spec.name)

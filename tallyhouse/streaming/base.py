@@ -9,14 +9,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import TargetExistsError
-from tallyhouse.filesystem import Folder
+from tallyhouse.filesystem import Folder, count_files
 from tallyhouse.operators.staging import scratch_path, scratch_scope, stage
 from tallyhouse.sources.tables import Table
 
@@ -66,14 +68,23 @@ class StreamJob(ABC):
             return writer.start()
 
     def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:
-        """Backfill a new folder from a stored table, delivered as files in several batches, and return the result."""
+        """Backfill a new folder from a stored table, and return the result.
+
+        The rows arrive as files, in several batches that follow the table's first column, a position or an id.
+        """
         if Folder(self.spark, self.folder).contains("checkpoint"):
             raise TargetExistsError(f"{self.folder} has seen a stream already; a replay would count rows twice")
+        position = F.col(rows.columns[0])
+        n_rows, first, last = (value or 0 for value in rows.agg(F.count("*"), F.min(position), F.max(position)).first())
+        bounds = [first + (last + 1 - first) * part // batches for part in range(batches + 1)]
+        rows_per_file = ceil(n_rows / batches / self.spark.sparkContext.defaultParallelism)
+
         with scratch_scope():
             inbox = scratch_path(self.spark, "inbox")
-            rows_per_file = ceil(rows.count() / batches / self.spark.sparkContext.defaultParallelism)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-            n_files = len(self.spark.read.schema(rows.schema).parquet(inbox).inputFiles())
+            for low, high in pairwise(sorted(set(bounds))):
+                delivery = rows.where(position.between(low, high - 1))
+                delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+            n_files = count_files(self.spark.read.schema(rows.schema).parquet(inbox))
             self.start(arriving_files(self.spark, inbox, rows.schema, ceil(n_files / batches))).awaitTermination()
         return self.result()
 

@@ -105,7 +105,7 @@ class ClientUpserts(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         warehouse = Warehouse(self.spark, self.folder)
         if not warehouse.table(CLIENTS).exists():
-            warehouse.store({CLIENTS: empty_table(self.spark, CLIENTS)})
+            warehouse.table(CLIENTS).replace(empty_table(self.spark, CLIENTS))
         merge_clients(warehouse, rows)
 
     def result(self) -> DataFrame:
@@ -115,7 +115,9 @@ class ClientUpserts(StreamJob):
 def stream_ingest_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the export as a stream into a typed ledger table, exactly once, and return its events."""
     ledger = LedgerIngest(spark, output).replay(Dataset(spark, data_dir).export_scan)
-    return ledger.select("src_pos", "account_id", "account_holder", "balance_event_date", *AMOUNT_COLUMNS, "acc_currency_code")
+    return ledger.select(
+        "src_pos", "account_id", "account_holder", "balance_event_date", *AMOUNT_COLUMNS, "acc_currency_code"
+    )
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

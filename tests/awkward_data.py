@@ -27,9 +27,38 @@ TABLE_DDL = {
     "initial_balances": "dim_account_id bigint, initial_balance decimal(18,2), recorded_at timestamp_ntz",
 }
 
-NAMES = ["Ada Lind", "ada lind", "Ada Lind ", "Zoë", "Zoe\u0308", 'Bo "B" Ek', "Ek, Bo", "a\\", "line\nbreak", "😀", "\uffee"]
+NAMES = [
+    "Ada Lind",
+    "ada lind",
+    "Ada Lind ",
+    "Zoë",
+    "Zoe\u0308",
+    'Bo "B" Ek',
+    "Ek, Bo",
+    "a\\",
+    "line\nbreak",
+    "😀",
+    "\uffee",
+]
 ACCOUNT_NUMBERS = ["HOT"] * 4 + ["A-1", "a-1", "A-1 ", "007", "#7", "\ufeffB", "c\r\nd"]
-TEXTS = ["x", "X", " x", "x\t", '"', '""', ",", "\\", '\\"', "a\rb", "nul\0", " ", "na", "01067", "é" * 10, "y" + " " * 300]
+TEXTS = [
+    "x",
+    "X",
+    " x",
+    "x\t",
+    '"',
+    '""',
+    ",",
+    "\\",
+    '\\"',
+    "a\rb",
+    "nul\0",
+    " ",
+    "na",
+    "01067",
+    "é" * 10,
+    "y" + " " * 300,
+]
 CURRENCIES = ["EUR", "EUR", "eur", "USD"]
 SPELLED_TIMES = [
     "2024-03-10 02:30:00",
@@ -46,7 +75,15 @@ SPELLED_TIMES = [
     "2023-12-31",
     "2014-07-01",
 ]
-CORRUPTED_TIMES = ["02/30/2024", "1/2/85", "2024-03-01T10:00:00Z", "2024-03-01 24:00", " NA", "2024-03-01\n", "1677-12-31"]
+CORRUPTED_TIMES = [
+    "02/30/2024",
+    "1/2/85",
+    "2024-03-01T10:00:00Z",
+    "2024-03-01 24:00",
+    " NA",
+    "2024-03-01\n",
+    "1677-12-31",
+]
 SPELLED_AMOUNTS = ["0", "-0,004", "10,00", "10", "+1.0", "-10,005", "1.234,56", " -25,5 ", "9.999.999.999.999.999,99"]
 CORRUPTED_AMOUNTS = ["1,2,3", "€5", "1e3", "5,", ".", "9999999999999999,995", "1" * 60]
 AMOUNTS = ["0", "10", "10", "-10", "-25.50", "0.01", "-0.02", "1234.56", "-9999999999999999.99"]
@@ -124,13 +161,30 @@ def awkward_tables(seed=7):
 
     def fact(key):
         account = account_ids[0] if rng.random() < 1 / 3 else maybe(account_ids[:26] + unknown)
-        return (key, maybe(date_ids + unknown), account, maybe(client_ids[:20] + unknown), maybe(AMOUNTS), maybe(AMOUNTS, 0.3))
+        return (
+            key,
+            maybe(date_ids + unknown),
+            account,
+            maybe(client_ids[:20] + unknown),
+            maybe(AMOUNTS),
+            maybe(AMOUNTS, 0.3),
+        )
 
     def client(key):
         email = maybe(["", " ", "É@example.com", "é@example.com", " A@Example.com", "a@example.com"], 0.4)
         phone = maybe(["n/a", "555-0101", "(555) 0101", "555-0102", "555-0103"], 0.5)
         flags = [True, True, False]
-        return (key, maybe(NAMES), maybe(anchors[:2]), email, phone, maybe(flags), maybe(TEXTS), maybe(["", "Retail", "retail"]), maybe(flags))
+        return (
+            key,
+            maybe(NAMES),
+            maybe(anchors[:2]),
+            email,
+            phone,
+            maybe(flags),
+            maybe(TEXTS),
+            maybe(["", "Retail", "retail"]),
+            maybe(flags),
+        )
 
     return {
         "ledger_export": [(position, *export_values()) for position in ids(400)],
@@ -138,11 +192,19 @@ def awkward_tables(seed=7):
         "wh_clients": [client(key) for key in client_ids],
         "wh_addresses": [(key, maybe(client_ids + unknown), *(maybe(TEXTS) for _ in range(5))) for key in ids(40)],
         "wh_accounts": [
-            (key, maybe(ACCOUNT_NUMBERS), maybe(client_ids + unknown), maybe([*anchors, datetime(2030, 1, 1)]), maybe(CURRENCIES))
+            (
+                key,
+                maybe(ACCOUNT_NUMBERS),
+                maybe(client_ids + unknown),
+                maybe([*anchors, datetime(2030, 1, 1)]),
+                maybe(CURRENCIES),
+            )
             for key in account_ids
         ],
         "wh_dates": [(key, maybe(times), *[None] * 6) for key in date_ids],
         "wh_transactions": [fact(key) for key in ids(300)],
         "staged_transactions": [fact(key) for key in ids(40)],
-        "initial_balances": [(maybe(account_ids[:12] + unknown), maybe(AMOUNTS), maybe(anchors[:2], 0.3)) for _ in range(40)],
+        "initial_balances": [
+            (maybe(account_ids[:12] + unknown), maybe(AMOUNTS), maybe(anchors[:2], 0.3)) for _ in range(40)
+        ],
     }

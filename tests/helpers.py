@@ -124,14 +124,13 @@ def assert_matches_sql(result, sql, data_dir):
     connection = duckdb_over(data_dir)
     connection.register("actual", result)
     connection.execute(f"CREATE TABLE expected AS {sql}")
-    actual, expected = ([row[:2] for row in connection.execute(f"DESCRIBE {name}").fetchall()] for name in ("actual", "expected"))
-    assert actual == expected
-
-    columns = ", ".join(f'round("{name}", 12)' if kind == "DOUBLE" else f'"{name}"' for name, kind in expected)
-    surplus, lacking = (
-        connection.execute(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} ORDER BY ALL").fetchmany(3)
-        for one, other in (("actual", "expected"), ("expected", "actual"))
-    )
+    types = connection.execute("SELECT column_name, column_type FROM (DESCRIBE expected)").fetchall()
+    assert connection.execute("SELECT column_name, column_type FROM (DESCRIBE actual)").fetchall() == types
+
+    columns = ", ".join(f'round("{name}", 12)' if kind == "DOUBLE" else f'"{name}"' for name, kind in types)
+    actual, expected = (f"SELECT {columns} FROM {name}" for name in ("actual", "expected"))
+    surplus = connection.execute(f"{actual} EXCEPT ALL {expected} ORDER BY ALL").fetchmany(3)
+    lacking = connection.execute(f"{expected} EXCEPT ALL {actual} ORDER BY ALL").fetchmany(3)
     assert not surplus and not lacking, f"unexpected rows: {surplus}\nmissing rows: {lacking}"
 
 
@@ -148,7 +147,8 @@ def stopping_at(table_name, after_writes=0):
         write(table, *args, **kwargs)
         if Path(table.path).name == table_name and next(seen) == after_writes:
             (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
-            raise SimulatedStop(table_name)
+            raise SimulatedStop(f"stopped at {table_name}")
 
-    with mock.patch.object(Table, "_write", interrupted), pytest.raises((SimulatedStop, StreamingQueryException), match=table_name):
+    stopped = pytest.raises((SimulatedStop, StreamingQueryException), match=f"stopped at {table_name}")
+    with mock.patch.object(Table, "_write", interrupted), stopped:
         yield

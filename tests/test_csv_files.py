@@ -42,7 +42,12 @@ def test_an_export_survives_being_written_and_read(spark, awkward_dir, tmp_path)
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_are_found_by_name_and_short_records_are_marked(spark, tmp_path, multiline):
     reversed_record = ",".join(f'"{value}"' for value in reversed(EXPORT_ROW.values()))
-    lines = ["\N{BYTE ORDER MARK}" + ",".join([*reversed(EXPORT_COLUMNS), "note"]), reversed_record + ",x", "", "cut,line"]
+    lines = [
+        "\N{BYTE ORDER MARK}" + ",".join([*reversed(EXPORT_COLUMNS), "note"]),
+        reversed_record + ",x",
+        "",
+        "cut,line",
+    ]
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
     first, second = read_export(spark, str(tmp_path / "export.csv"), multiline).orderBy("src_pos").collect()
     assert {name: first[name] for name in EXPORT_COLUMNS} == EXPORT_ROW
@@ -75,7 +80,9 @@ def test_a_folder_scans_like_its_table_of_lines(spark, awkward_dir, tmp_path):
 
 def test_faulty_lines_are_quarantined_with_their_place_and_reason(spark, tmp_path):
     texts = [HEADER, record(), record(is_active="maybe"), record()[:-1]]
-    lines = frame(spark, "file_name string, line_no bigint, line_text string", [("f", *line) for line in enumerate(texts, 1)])
+    lines = frame(
+        spark, "file_name string, line_no bigint, line_text string", [("f", *line) for line in enumerate(texts, 1)]
+    )
     assert balances_from_lines(lines, str(tmp_path)).count() == 1
     quarantined = Table(spark, str(tmp_path / "quarantine")).read().orderBy("line_no")
     assert tuples(quarantined, "file_name", "line_no", "problems", "is_active", MALFORMED) == [

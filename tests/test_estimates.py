@@ -27,7 +27,10 @@ def exact(data_dir, sql):
 
 
 def test_distinct_counts(spark, data_dir):
-    truth = {name: counts for name, *counts in exact(data_dir, f"SELECT name, sum(n), count(*) FROM ({VALUE_COUNTS}) GROUP BY 1")}
+    truth = {
+        name: counts
+        for name, *counts in exact(data_dir, f"SELECT name, sum(n), count(*) FROM ({VALUE_COUNTS}) GROUP BY 1")
+    }
     estimates = tuples(profiling.approx_distinct_counts(spark, data_dir))
     assert len(estimates) == 19
     for name, n_present, estimate in estimates:
@@ -45,8 +48,10 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    sizes = """SELECT acc_currency_code, if(available_balance_delta > 0, 'in', 'out'), list_sort(list(abs(available_balance_delta)))
-               FROM wh_transactions LEFT JOIN wh_accounts USING (dim_account_id) WHERE available_balance_delta != 0 GROUP BY ALL"""
+    sizes = """SELECT acc_currency_code, if(available_balance_delta > 0, 'in', 'out'),
+                      list_sort(list(abs(available_balance_delta)))
+               FROM wh_transactions LEFT JOIN wh_accounts USING (dim_account_id)
+               WHERE available_balance_delta != 0 GROUP BY ALL"""
     groups = {(currency, direction): amounts for currency, direction, amounts in exact(data_dir, sizes)}
     estimates = {row[:3]: row[3:] for row in tuples(approx_amount_quantiles(spark, data_dir))}
     assert len(estimates) == len(groups) * len(PERCENTILES)
@@ -62,12 +67,15 @@ def test_amount_quantiles(spark, data_dir):
 def test_active_accounts(spark, data_dir):
     truth = exact(
         data_dir,
-        f"""WITH active AS (SELECT DISTINCT dim_account_id AS id, event_date::DATE AS day FROM ({plain_sql("account_events")}))
-            SELECT today, count(DISTINCT id) FILTER (day = today), count(DISTINCT id) FILTER (day > today - 7), count(DISTINCT id)
+        f"""WITH active AS (SELECT DISTINCT dim_account_id AS id, event_date::DATE AS day
+                            FROM ({plain_sql("account_events")}))
+            SELECT today, count(DISTINCT id) FILTER (day = today),
+                   count(DISTINCT id) FILTER (day > today - 7), count(DISTINCT id)
             FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS today FROM active)
             LEFT JOIN active ON day BETWEEN today - 29 AND today GROUP BY today ORDER BY today""",
     )
-    for (day, *estimates), (true_day, *counts) in zip(sorted(tuples(approx_active_accounts(spark, data_dir))), truth, strict=True):
+    found = sorted(tuples(approx_active_accounts(spark, data_dir)))
+    for (day, *estimates), (true_day, *counts) in zip(found, truth, strict=True):
         assert day == true_day and estimates == pytest.approx(counts, rel=0.04)
 
 

@@ -25,7 +25,9 @@ def test_timestamps_in_every_layout(spark):
             ["2024-03-01", "2024/3/1", "2024.03.1", "3/1/2024", "03-01-2024", "3.1.2024", "20240301", "  2024-3-1 "],
             at("2024-03-01"),
         ),
-        **dict.fromkeys(["March 1, 2024", "mar 01, 2024", "1 MARCH 2024", "1-Mar-2024", "1-March-2024"], at("2024-03-01")),
+        **dict.fromkeys(
+            ["March 1, 2024", "mar 01, 2024", "1 MARCH 2024", "1-Mar-2024", "1-March-2024"], at("2024-03-01")
+        ),
         "03/04/2024": at("2024-03-04"),
         "13/04/2024": at("2024-04-13"),
         "29.02.2024 7:05": at("2024-02-29 07:05"),
@@ -41,11 +43,12 @@ def test_timestamps_in_every_layout(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_timestamps_that_cannot_be_read_are_null(spark, ansi):
-    impossible = ["02/30/2024", "2023-02-29", "13/13/2024", "0/1/2024", "2024-13-01", "32.1.2024", "1677-12-31", "2262-01-01"]
-    bad_times = ["24:00", "10:60", "10:00:60", "10", "10:5", "10:00:00.", "10:00:00.1234567", "10:00Z", "10:00+02:00", "1:00 PM"]
-    misspelled = ["1/2/85", "2024-03/01", "2024-03", "2024031", "202403011", "Sept 1, 2024", "March 1 2024", "1-Mar 2024"]
-    odd = ["soon", "", " ", None, "2024-03-01\n", "\t2024-03-01", "2024-03-01t10:00", "2024-03-01T", "２０２４-03-01", "now"]
-    values = [*impossible, *(f"2024-03-01 {time}" for time in bad_times), *misspelled, *odd, "x\n2024-03-01", "9" * 5000]
+    bad_times = ["24:00", "10:60", "10:00:60", "10", "10:5", "10:00:00.", "10:00:00.1234567", "10:00Z", "10:00+02:00"]
+    values = [f"2024-03-01 {time}" for time in [*bad_times, "1:00 PM"]]
+    values += ["02/30/2024", "2023-02-29", "13/13/2024", "0/1/2024", "2024-13-01", "32.1.2024"]
+    values += ["1677-12-31", "2262-01-01", "1/2/85", "2024-03/01", "2024-03", "2024031", "202403011"]
+    values += ["Sept 1, 2024", "March 1 2024", "1-Mar 2024", "soon", "now", "", " ", None, "9" * 5000]
+    values += ["2024-03-01\n", "x\n2024-03-01", "\t2024-03-01", "2024-03-01t10:00", "2024-03-01T", "２０２４-03-01"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parse_timestamp, values) == dict.fromkeys(values)
 
@@ -91,7 +94,22 @@ def test_amounts_agree_with_decimal_arithmetic(spark):
 
 
 def test_misspelled_and_oversized_amounts_are_told_apart(spark):
-    misspelled = ["1,2,3", "€5,00", "1 234,56", "1e3", "12,00-", "−5,00", ",5", "5,", "-", ".", "5\n", "٥", ". 5", "x" * 30]
+    misspelled = [
+        "1,2,3",
+        "€5,00",
+        "1 234,56",
+        "1e3",
+        "12,00-",
+        "−5,00",
+        ",5",
+        "5,",
+        "-",
+        ".",
+        "5\n",
+        "٥",
+        ". 5",
+        "x" * 30,
+    ]
     oversized = ["12.345.678.901.234.567,00", "-9999999999999999,995", "1" * 17, "1" * 80]
     assert evaluate(spark, money.parse_amount, misspelled + oversized) == dict.fromkeys(misspelled + oversized)
     overflows = evaluate(spark, money.amount_overflows, [*misspelled, *oversized, "0" * 30 + "1"])
@@ -126,7 +144,8 @@ def test_csv_fields_agree_with_the_standard_library(spark):
     expected['"' + '""x' * 50_000 + '",'] = ['"x' * 50_000, ""]
     expected["," * 50_000] = [""] * 50_001
     expected |= dict.fromkeys(['"open', 'in"side', '"a"b,c', ' "a"', 'a,"b""'])
-    assert evaluate(spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquote), expected) == expected
+    found = evaluate(spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquote), expected)
+    assert found == expected
 
 
 def test_durations_and_calendars_ignore_the_session_zone(spark):

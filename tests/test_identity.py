@@ -77,7 +77,9 @@ def test_a_crowded_group_is_not_compared_pair_by_pair(spark, monkeypatch):
 @pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir"])
 def test_similar_client_names_against_brute_force(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    clients = tuples(Dataset(spark, data_dir).clients.dropna(subset=["birth_date", "name"]), "client_id", "birth_date", "name")
+    clients = tuples(
+        Dataset(spark, data_dir).clients.dropna(subset=["birth_date", "name"]), "client_id", "birth_date", "name"
+    )
     names = [(key, born, " ".join(filter(None, name.lower().split(" ")))) for key, born, name in clients]
     expected = all_near_pairs([row for row in names if row[2]])
     assert expected and sorted(tuples(similar_client_names(spark, data_dir))) == expected

@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.catalog import plain_sql
 from tallyhouse.errors import BadInputError, TargetExistsError
-from tallyhouse.plans.load import build, cleaning, merges, publish, star
+from tallyhouse.plans.load import build, cleaning, merges, publish, snapshot, star
 from tallyhouse.plans.reports import balances, kpis
 from tallyhouse.schema import ACCOUNTS, ADDRESSES, CLIENTS, DAILY_BALANCES, DATES, EXPORT_COLUMNS, FACTS, STAR_TABLES
 from tallyhouse.sources.csv_files import write_export
@@ -52,7 +52,9 @@ def test_unreadable_rows_are_quarantined_unchanged_or_refused(spark, tmp_path):
 
 
 def test_a_dialect_changes_how_values_are_read(spark):
-    raw = export(spark, {"country": "NA", "city": "-", "balance_event_date": "3/4/2024", "available_balance": "1,234.5"})
+    raw = export(
+        spark, {"country": "NA", "city": "-", "balance_event_date": "3/4/2024", "available_balance": "1,234.5"}
+    )
     dialect = cleaning.Dialect(missing_tokens=("-",), thousands=",", decimal_mark=".", day_first=True)
     ledger = cleaning.readable_rows(raw, dialect)
     assert tuples(ledger, "country", "city", "balance_event_date", "available_balance") == [
@@ -61,7 +63,14 @@ def test_a_dialect_changes_how_values_are_read(spark):
 
 
 def test_a_build_sets_aside_bad_rows_and_older_descriptions(spark, tmp_path):
-    changes = [{}, {}, {"email": "old@example.com"}, {"acc_currency_code": "USD"}, {"zip_code": "9" * 21}, {"is_active": "?"}]
+    changes = [
+        {},
+        {},
+        {"email": "old@example.com"},
+        {"acc_currency_code": "USD"},
+        {"zip_code": "9" * 21},
+        {"is_active": "?"},
+    ]
     summary = build.build_from_csv(spark, as_csv(spark, tmp_path / "csv", *changes), str(tmp_path / "warehouse"))
     assert ("fact_transactions", 4, 6, Decimal(40)) in tuples(summary)
 
@@ -77,7 +86,9 @@ def test_a_build_sets_aside_bad_rows_and_older_descriptions(spark, tmp_path):
 @pytest.mark.parametrize("change", [{"zip_code": "9" * 21}, {"email": "old@example.com"}, {"acc_currency_code": "USD"}])
 def test_a_strict_build_writes_nothing_if_a_row_is_bad_or_conflicting(spark, tmp_path, change):
     with pytest.raises(BadInputError):
-        build.build_from_csv(spark, as_csv(spark, tmp_path / "csv", {}, change), str(tmp_path / "warehouse"), strict=True)
+        build.build_from_csv(
+            spark, as_csv(spark, tmp_path / "csv", {}, change), str(tmp_path / "warehouse"), strict=True
+        )
     assert not (tmp_path / "warehouse").exists()
 
 
@@ -87,7 +98,9 @@ def test_a_stopped_build_is_repeated_but_a_finished_one_needs_overwrite(spark, t
         build.build_from_csv(spark, one_row, target)
     assert {row.n_rows for row in build.build_from_csv(spark, one_row, target).collect()} == {1}
 
-    two_rows = as_csv(spark, tmp_path / "two", {}, {"substring": "B", "client_name": "B", "balance_event_date": "20240101"})
+    two_rows = as_csv(
+        spark, tmp_path / "two", {}, {"substring": "B", "client_name": "B", "balance_event_date": "20240101"}
+    )
     with pytest.raises(TargetExistsError):
         build.build_from_csv(spark, two_rows, target)
     assert {row.n_rows for row in build.build_from_csv(spark, two_rows, target, overwrite=True).collect()} == {2}
@@ -116,10 +129,10 @@ def test_a_later_load_ends_in_the_same_tables_however_often_it_stops(spark, awkw
     data = Dataset(spark, awkward_dir)
     smooth, bumpy = (data.working_copy(STAR_TABLES) for _ in range(2))
     for warehouse in (smooth, bumpy):
-        build.rebuild_snapshot(warehouse)
+        snapshot.rebuild_snapshot(warehouse)
     appended = bag(merges.load_export(smooth, data.export))
 
-    for spec in (ACCOUNTS, FACTS, DAILY_BALANCES):
+    for spec in (ACCOUNTS, FACTS):
         with stopping_at(spec.name):
             merges.load_export(bumpy, data.export)
     for _ in range(2):
@@ -129,7 +142,8 @@ def test_a_later_load_ends_in_the_same_tables_however_often_it_stops(spark, awkw
     assert bag(smooth.read(FACTS)) == bag(data.facts) + appended
     assert bag(smooth.read(DAILY_BALANCES)) == rebuilt_balances(spark, smooth)
     unreadable = cleaning.faulty_rows(cleaning.parse_export(data.export))
-    assert bag(bumpy.quarantine("rows").read(), "src_pos", *EXPORT_COLUMNS) == bag(unreadable, "src_pos", *EXPORT_COLUMNS)
+    quarantined = bumpy.quarantine("rows").read()
+    assert bag(quarantined, "src_pos", *EXPORT_COLUMNS) == bag(unreadable, "src_pos", *EXPORT_COLUMNS)
     assert_matches_sql(
         smooth.read(ADDRESSES).exceptAll(data.addresses).drop("dim_address_id").toArrow(),
         f"""SELECT client_id, address, city, state_province, zip_code, country FROM ({plain_sql("merged_ledger")})
@@ -148,6 +162,18 @@ def test_an_export_is_loaded_again_after_the_warehouse_was_rebuilt_without_it(sp
         assert sorted(tuples(warehouse.read(DAILY_BALANCES), "closing_balance")) == [(10,), (10,), (20,)]
 
 
+def test_the_snapshot_catches_up_on_every_batch_exactly_once(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    warehouse = data.working_copy(STAR_TABLES)
+    first, second = data.staged_facts.where("load_pos < 2500"), data.staged_facts.where("load_pos >= 2500")
+    snapshot.rebuild_snapshot(warehouse)
+    with stopping_at(DAILY_BALANCES.name):
+        merges.append_facts(warehouse, first)
+    merges.append_facts(warehouse, second)
+    merges.append_facts(warehouse, first)
+    assert bag(warehouse.read(DAILY_BALANCES)) == rebuilt_balances(spark, warehouse)
+
+
 def test_dimension_merges_add_nothing_the_second_time(spark, awkward_dir, tmp_path):
     def merge_all():
         jobs = (merges.upsert_clients, merges.merge_accounts, merges.extend_dates)
@@ -178,7 +204,9 @@ def test_staged_facts_are_appended_once_and_rejects_name_their_broken_references
 def test_a_refreshed_snapshot_equals_a_rebuilt_one(spark, awkward_dir, tmp_path):
     with stopping_at(DAILY_BALANCES.name, after_writes=1):
         merges.refresh_daily_balances(spark, awkward_dir, output=str(tmp_path / "refreshed"))
-    changes = [merges.refresh_daily_balances(spark, awkward_dir, output=str(tmp_path / "refreshed")).count() for _ in range(2)]
+    changes = [
+        merges.refresh_daily_balances(spark, awkward_dir, output=str(tmp_path / "refreshed")).count() for _ in range(2)
+    ]
     assert changes[0] > 0 and changes[1] == 0
 
     merges.append_load(spark, awkward_dir, output=str(tmp_path / "appended"))
@@ -209,7 +237,9 @@ def test_running_again_replaces_the_stored_result(spark, typical_dir, awkward_di
     job(spark, typical_dir, output=str(tmp_path))
     job(spark, awkward_dir, output=str(tmp_path))
     stored = Table(spark, str(tmp_path / table)).read()
-    assert_matches_sql(stored.toArrow(), f"SELECT {', '.join(stored.columns)} FROM ({plain_sql(job.__name__)})", awkward_dir)
+    assert_matches_sql(
+        stored.toArrow(), f"SELECT {', '.join(stored.columns)} FROM ({plain_sql(job.__name__)})", awkward_dir
+    )
 
 
 def test_single_months_of_the_flat_ledger_can_be_read(spark, awkward_dir, tmp_path):

@@ -44,7 +44,8 @@ def test_dormancy_ranks_as_well_as_idle_time_and_beats_any_constant(spark, data)
 def test_dormancy_estimates_ignore_everything_after_the_cutoff(typical):
     cutoff, columns = date(2023, 10, 1), ("dim_account_id", "dormancy_probability")
     blind = typical.account_events.where("event_date < '2023-10-01'").repartition(3)
-    assert bag(dormancy.dormancy_risk(blind, cutoff), *columns) == bag(dormancy.dormancy_risk(typical.account_events, cutoff), *columns)
+    informed = dormancy.dormancy_risk(typical.account_events, cutoff)
+    assert bag(dormancy.dormancy_risk(blind, cutoff), *columns) == bag(informed, *columns)
 
 
 def test_dormancy_looks_at_exactly_ninety_days(spark):
@@ -64,7 +65,10 @@ def test_segments_are_predicted_well_above_the_commonest_label(spark, data):
 
 def test_a_clients_own_label_never_affects_its_prediction(spark):
     def predict(*labels):
-        rows = [(client, label, size) for client, (label, size) in enumerate(zip(labels, [1.0, 1.1, 1.2, 9.0, None], strict=True))]
+        rows = [
+            (client, label, size)
+            for client, (label, size) in enumerate(zip(labels, [1.0, 1.1, 1.2, 9.0, None], strict=True))
+        ]
         behaviour = frame(spark, "client_id bigint, customer_segment string, trait double", rows)
         return [predicted for *_, predicted in sorted(tuples(segments.likeliest_segments(behaviour)))]
 
@@ -85,9 +89,12 @@ def test_clusters_are_compact_and_converged(spark, data):
 
 
 def test_clusters_are_repeatable_and_cope_with_identical_accounts(spark, typical):
-    first, second = (clusters.account_clusters(rows) for rows in (typical.account_events, typical.account_events.repartition(3)))
+    first, second = (
+        clusters.account_clusters(rows) for rows in (typical.account_events, typical.account_events.repartition(3))
+    )
     assert bag(first) == bag(second)
-    twins = events(spark, *((account, day, delta, None) for account in (1, 2) for day, delta in (("2024-01-01 23:00", 5), ("2024-01-03", -2))))
+    history = [("2024-01-01 23:00", 5, None), ("2024-01-03", -2, None)]
+    twins = events(spark, *((account, *event) for account in (1, 2) for event in history))
     assert bag(clusters.account_clusters(twins).drop("dim_account_id")) == {(2, 5, -2, 2, 0): 2}
 
 
@@ -95,7 +102,8 @@ def test_the_forecast_beats_the_recent_mean(spark, data):
     result = forecast.forecast_daily_activity(spark, data.data_dir).toPandas()
     recent = forecast.daily_activity(data.events, date(2023, 10, 4), date(2023, 10, 31)).toPandas()
     assert sorted(result.event_day) == [date(2023, 11, day) for day in range(1, 29)]
-    assert result.actual_facts.sum() == data.events.where("event_date >= '2023-11-01' AND event_date < '2023-11-29'").count()
+    forecast_period = data.events.where("event_date >= '2023-11-01' AND event_date < '2023-11-29'")
+    assert result.actual_facts.sum() == forecast_period.count()
     assert result.forecast_facts.min() >= 0 >= result.forecast_outflow.max()
 
     # A few hundred payments are too few to show any rhythm in their amounts.
@@ -118,14 +126,21 @@ def test_planted_oddities_get_the_highest_scores(spark):
     for number, day in enumerate([datetime(2022, 12, 30, 10), *weekdays], start=1):
         moved = -5000 if number == 50 else -rng.randrange(40, 60)
         balance += moved
-        rows.append((1, day.replace(hour=2) if number == 150 else day, moved * 100 if number == 100 else moved, balance))
+        rows.append(
+            (1, day.replace(hour=2) if number == 150 else day, moved * 100 if number == 100 else moved, balance)
+        )
     rows += [(2, day, -rng.randrange(4000, 6000), None) for day in weekdays]
     ddl = "dim_account_id bigint, acc_currency_code string, registration_date timestamp_ntz"
     accounts = frame(spark, ddl, [(1, "EUR", "2023-01-01"), (2, "EUR", None)])
 
     scores = anomalies.unusual_event_scores(events(spark, *rows), accounts).orderBy(F.desc("score"))
     findings = tuples(scores, "transaction_id", "finding")
-    assert dict(findings[:4]) == {1: "before_registration", 50: "unusual_amount", 100: "decimal_slip", 150: "unusual_time"}
+    assert dict(findings[:4]) == {
+        1: "before_registration",
+        50: "unusual_amount",
+        100: "decimal_slip",
+        150: "unusual_time",
+    }
     assert len(findings) == len(rows) and not any(finding for _, finding in findings[4:])
 
 
@@ -134,8 +149,12 @@ def test_mistyped_amounts_stand_out_among_stored_events(typical):
     is_mistyped = F.pmod(F.xxhash64("transaction_id"), F.lit(100)) == 0
     delta = F.col("available_balance_delta")
     tampered = typical.account_events.where(delta != 0).withColumns(
-        {"available_balance_delta": F.when(is_mistyped, delta * 100).otherwise(delta), "available_balance": F.lit(None).cast("decimal(18,2)")}
+        {
+            "available_balance_delta": F.when(is_mistyped, delta * 100).otherwise(delta),
+            "available_balance": F.lit(None).cast("decimal(18,2)"),
+        }
     )
-    scored = anomalies.unusual_event_scores(tampered, typical.accounts).select("score", is_mistyped.alias("mistyped")).toPandas()
+    scored = anomalies.unusual_event_scores(tampered, typical.accounts)
+    scored = scored.select("score", is_mistyped.alias("mistyped")).toPandas()
     assert np.isfinite(scored.score).all()
     assert area_under_curve(scored.score.to_numpy(), scored.mistyped.to_numpy()) > 0.85

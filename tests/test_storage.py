@@ -5,11 +5,12 @@ from unittest import mock
 
 import pytest
 
-from tallyhouse.errors import MissingTableError, TallyhouseError, TargetExistsError
+from tallyhouse.errors import MissingTableError, TallyhouseError, TargetExistsError, UnfinishedBuildError
 from tallyhouse.filesystem import ScratchFolder
 from tallyhouse.operators import staging
 from tallyhouse.schema import FACTS, STAR_TABLES
 from tallyhouse.sources import tables
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Table, fingerprint
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import bag, frame, stopping_at, tuples
@@ -83,6 +84,18 @@ def test_a_created_warehouse_has_five_empty_tables_with_their_declared_types(spa
         warehouse.create()
 
 
+def test_a_half_replaced_warehouse_is_not_read(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create()
+    contents = {spec: warehouse.read(spec) for spec in STAR_TABLES}
+    with stopping_at(FACTS.name):
+        warehouse.store(contents)
+    with pytest.raises(UnfinishedBuildError):
+        Dataset(spark, str(tmp_path))
+    warehouse.store(contents)
+    assert Dataset(spark, str(tmp_path)).facts.isEmpty()
+
+
 def test_stages_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = staging.stage(spark.range(3))

@@ -54,7 +54,9 @@ def run_with_stops(deliveries, open_job, last_table, checkpoint):
 def test_fact_streams_resume(spark, awkward_dir, tmp_path, job_class, last_table, name):
     deliveries = Deliveries(spark, f"{awkward_dir}/wh_transactions.parquet", FACTS.ddl, tmp_path / "inbox")
     dates = Dataset(spark, awkward_dir).dates
-    job = run_with_stops(deliveries, lambda: job_class(spark, dates, str(tmp_path)), last_table, tmp_path / "checkpoint")
+    job = run_with_stops(
+        deliveries, lambda: job_class(spark, dates, str(tmp_path)), last_table, tmp_path / "checkpoint"
+    )
     assert_matches_sql(job.result().toArrow(), plain_sql(name), awkward_dir)
 
 
@@ -67,7 +69,12 @@ def deliveries(spark, awkward_dir, tmp_path):
     ("job_class", "last_table", "sql", "kept"),
     [
         (exports.LedgerIngest, "ledger", f"SELECT * EXCLUDE (client_id) FROM ({plain_sql('clean_ledger')})", "true"),
-        (exports.EventDeduplication, "events", plain_sql("stream_dedup_events"), "account_id NOTNULL AND balance_event_date NOTNULL"),
+        (
+            exports.EventDeduplication,
+            "events",
+            plain_sql("stream_dedup_events"),
+            "account_id NOTNULL AND balance_event_date NOTNULL",
+        ),
         (exports.FundMovement, "daily_flows", plain_sql("stream_fund_movement"), None),
         (exports.LatestBalance, "latest_balances", plain_sql("stream_latest_balance"), None),
     ],

@@ -11,11 +11,15 @@ from tests.helpers import duckdb_over, events, frame, tuples
 
 def test_shuffled_walks_become_single_trails(spark):
     rng = random.Random(8)
-    walks = [[rng.randrange(points) for _ in range(length)] for points in (2, 4, 9, 10**6) for length in (2, 3, 5, 9, 30) * 3]
+    walks = [
+        [rng.randrange(points) for _ in range(length)] for points in (2, 4, 9, 10**6) for length in (2, 3, 5, 9, 30) * 3
+    ]
     walks += [[*walk, walk[0]] for walk in walks[::4]]
     moves = [(group, *move) for group, walk in enumerate(walks) for move in pairwise(walk)]
     rng.shuffle(moves)
-    steps = frame(spark, "step bigint, g int, source int, target int", [(step, *move) for step, move in enumerate(moves)])
+    steps = frame(
+        spark, "step bigint, g int, source int, target int", [(step, *move) for step, move in enumerate(moves)]
+    )
 
     placed = defaultdict(list)
     for step, trail, position in tuples(trace_trails(steps.selectExpr("*", "step AS priority"), ["g"])):

@@ -109,7 +109,8 @@ def test_indicators_and_their_order(spark, data):
 
 def test_inactivity_is_measured_up_to_today_by_default(data):
     today = date.today()
-    idle = kpis.inactivity_ranking(data.accounts, data.facts, data.dates).first().since_latest_activity_us
+    timeline = kpis.account_timeline(data.facts, data.dates)
+    idle = kpis.inactivity_ranking(data.accounts, timeline).first().since_latest_activity_us
     assert idle in {micros(days=(day - date(2024, 3, 1)).days) for day in (today, date.today())}
 
 
@@ -143,7 +144,8 @@ def test_the_dry_run_prints_every_shape(spark, csv_path, capsys):
 
 def test_commands_over_an_export(spark, csv_path, capsys, tmp_path):
     assert "|balance_event_date|a9,9999|1|March1,2024|" in printed(capsys, "profile", csv_path, "--show", "50")
-    assert "|10.00|0.00|NULL|345600000000|1|" in printed(capsys, "kpi-report", csv_path, str(tmp_path / "a"), "--as-of", "2024-03-05")
+    report = printed(capsys, "kpi-report", csv_path, str(tmp_path / "a"), "--as-of", "2024-03-05")
+    assert "|10.00|0.00|NULL|345600000000|1|" in report
     assert "|export.csv|6|0|0|6|1993.81|" in printed(capsys, "load-files", csv_path, str(tmp_path / "b"))
     assert "|B-1|2024-03-02|1000.00|-50.25|949.75|" in printed(capsys, "file-balances", csv_path, str(tmp_path / "c"))
 
@@ -153,7 +155,10 @@ def test_commands_over_a_warehouse(spark, data, csv_path, capsys, tmp_path):
     assert "|9|" in printed(capsys, "sql", data.data_dir, "SELECT count(*) FROM mv_daily_balances")
     saved = str(tmp_path / "spells")
     printed(capsys, "run", "dormancy_spells", data.data_dir, "--as-of", "2024-03-05", "--days", "3", "--save", saved)
-    assert sorted(tuples(spark.read.parquet(saved), "dim_account_id", "idle_until")) == [(2, at("2024-03-02 09:00")), (3, None)]
+    assert sorted(tuples(spark.read.parquet(saved), "dim_account_id", "idle_until")) == [
+        (2, at("2024-03-02 09:00")),
+        (3, None),
+    ]
 
     assert cli.main(["build", csv_path, data.data_dir]) == 1
     assert "finished warehouse" in capsys.readouterr().err
