@@ -44,7 +44,7 @@ _HELP = {
     "warehouse": "the warehouse's folder",
     "data_dir": "a warehouse, or a folder of Parquet tables",
     "output": "the folder for what the job stores; without it, that is discarded at the end",
-    "multiline": "whether values may hold line breaks; if not, large files are read in parallel",
+    "multiline": "whether values may hold line breaks; if not, each file may have a header of its own",
     "overwrite": "replace a finished warehouse",
     "strict": "fail on a bad row instead of setting it aside",
     "batch": "a name under which the load is applied once; by default its content's fingerprint",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.joins import without_keys_in
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.staging import in_parallel, scratch_path, scratch_scope, stage
 from tallyhouse.plans.load.cleaning import (
     DEFAULT_DIALECT,
@@ -21,15 +22,16 @@ from tallyhouse.plans.load.cleaning import (
 )
 from tallyhouse.plans.reports.balances import balances_by_day, daily_changes
 from tallyhouse.schema import EXPORT_COLUMNS
-from tallyhouse.sources.csv_files import MALFORMED, in_source_order, list_files, read_lines, split_records
+from tallyhouse.sources.csv_files import MALFORMED, list_files, read_lines, split_records
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Table, output_table
 
 
 def scan_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
     """The well-formed records as a raw export, with file and line; malformed lines go to ``quarantine``."""
-    records = in_source_order(split_records(lines))
     is_malformed = F.col(MALFORMED).isNotNull()
+    # Malformed lines are numbered last, which leaves no gaps among the others.
+    records = number_rows(split_records(lines), [is_malformed, "file_name", "line_no"], "src_pos")
     quarantine.replace(records.where(is_malformed).select("file_name", "line_no", MALFORMED))
     values = [null_if_missing(F.col(name)).alias(name) for name in EXPORT_COLUMNS]
     return records.where(~is_malformed).select("file_name", "line_no", "src_pos", *values)

@@ -50,9 +50,9 @@ def merge_clients(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
 
     Of several stored clients with one name, the one with the smallest id is updated.
     """
-    newest = star.first_variants(ledger, star.CLIENT_VARIANT).withColumnRenamed("account_holder", "name")
+    newest = stage(star.first_variants(ledger, star.CLIENT_VARIANT).withColumnRenamed("account_holder", "name"))
     attributes = F.struct(*CLIENT_ATTRIBUTES)
-    stored = first_per_key(warehouse.read(CLIENTS), ["name"], "client_id")
+    stored = first_per_key(lookup(warehouse.read(CLIENTS), newest, ["name"], "left_semi"), ["name"], "client_id")
     compared = lookup(newest, stored.select("name", "client_id", attributes.alias("stored")), ["name"])
     changed = compared.where(~attributes.eqNullSafe(F.col("stored"))).drop("stored")
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import BadInputError
 from tallyhouse.functions.binding import let
-from tallyhouse.functions.csv_fields import split_fields, unquote
-from tallyhouse.operators.ordering import PLACE_BITS, number_rows, place_in_partition
+from tallyhouse.functions.csv_fields import closes_quote, opens_quote, split_fields, unquote
+from tallyhouse.operators import ordering
+from tallyhouse.operators.ordering import PLACE_BITS, number_rows, place_in_partition, running
 from tallyhouse.operators.shaping import once, one_row
 from tallyhouse.operators.staging import stage
 from tallyhouse.schema import EXPORT_COLUMNS
@@ -19,6 +20,10 @@ from tallyhouse.schema import EXPORT_COLUMNS
 # The text of a record that could not be split into its header's fields; null for a well-formed record.
 MALFORMED = "malformed_text"
 
+MAX_WHOLE_FILE_BYTES = 2**30
+# Two stray quotes further apart than this are reported as two malformed lines, not taken for one enormous value.
+MAX_LINES_PER_RECORD = 100_000
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -35,34 +40,43 @@ def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     Columns are found by their header names and stay text, so that postcodes keep their zeros. ``src_pos`` is
     unique and rises with the file name and the position in the file.
 
-    With ``multiline``, values may hold line breaks, but all files need the same header and each is read by one
-    task. Without it, each file may have a header of its own and is read in parallel however large it is.
+    With ``multiline``, quoted values may hold line breaks, and all files need the same complete header. Without
+    it, every line is a record, and each file may have a header of its own that lacks columns.
+
+    Spark's reader is the faster one, but gives each file with line breaks to a single task. It is used only if
+    no file is much larger than a task should be.
     """
-    if multiline:
+    if not multiline:
+        records = split_records(read_lines(spark, path))
+    elif _largest_file(spark, path) <= MAX_WHOLE_FILE_BYTES:
         return _read_whole_files(spark, path)
-    return in_source_order(split_records(read_lines(spark, path))).select("src_pos", *EXPORT_COLUMNS, MALFORMED)
+    else:
+        _complete_header(spark, path)
+        records = split_records(join_continued_lines(read_lines(spark, path, line_end="\n")))
+    return number_rows(records, ["file_name", "line_no"], "src_pos").select("src_pos", *EXPORT_COLUMNS, MALFORMED)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each file in a folder, with a path ``pattern`` that matches only it. None is opened."""
+    """Each file's ``file_name`` and ``length``, and a path ``pattern`` that matches only it. None is opened."""
     return (
         spark.read.format("binaryFile")
         .load(folder)
         .select(
             F.substring_index("path", "/", -1).alias("file_name"),
+            "length",
             F.regexp_replace("path", r"[*?{}\[\]\\]", r"\\$0").alias("pattern"),
         )
     )
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None = None) -> DataFrame:
     """Read files of one folder, or all of them, as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     Tasks read blocks of a file and know a line's place only within their own. The blocks' sizes, one row per
-    block, supply the rest.
+    block, supply the rest. Lines end in any of the usual ways, unless ``line_end`` names one.
     """
     lines = stage(
-        spark.read.text(paths).select(
+        spark.read.text(paths, lineSep=line_end).select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             place_in_partition().alias("_place"),
@@ -77,6 +91,27 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record whose quoted values hold line breaks, under the number of its first line.
+
+    The lines must still have their carriage returns, since those inside a value belong to it. Lines that turn
+    out not to form a record stay as they are, so a stray quote costs only its own line.
+    """
+    place = ["file_name", "line_no"]
+    covered_lines = F.explode(F.sequence("first_no", "last_no"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    joined = stage(
+        lines.join(stage(_quoted_spans(lines).withColumn("line_no", covered_lines)), place)
+        .groupBy("file_name", "first_no", "last_no")
+        .agg(_without_return(text).alias("line_text"))
+        .where(split_fields(F.col("line_text")).isNotNull())
+    )
+    single = lines.join(joined.select("file_name", covered_lines.alias("line_no")), place, "left_anti")
+    return single.withColumn("line_text", _without_return(F.col("line_text"))).unionByName(
+        joined.select("file_name", F.col("first_no").alias("line_no"), "line_text")
+    )
+
+
 def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
     """Split every line after its file's header into ``columns``, with ``file_name``, ``line_no`` and ``MALFORMED``.
 
@@ -98,18 +133,22 @@ def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMN
     )
 
 
-def in_source_order(records: DataFrame) -> DataFrame:
-    """Add ``src_pos``, which numbers the well-formed records from 1 by file name and line, and then the others."""
-    return number_rows(records, [F.col(MALFORMED).isNotNull(), "file_name", "line_no"], "src_pos")
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return list_files(spark, path).agg(F.max("length")).first()[0] or 0
 
 
-def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **_RFC_4180)
-    header = reader.csv(path).columns
+def _complete_header(spark: SparkSession, path: str) -> list[str]:
+    header = spark.read.csv(path, multiLine=True, **_RFC_4180).columns
     if absent := [name for name in EXPORT_COLUMNS if name not in header]:
         raise BadInputError(f"the header of {path} lacks {', '.join(absent)}")
+    return header
 
-    records = reader.schema(StructType([StructField(name, StringType()) for name in [*header, MALFORMED]])).csv(path)
+
+def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    all_text = StructType([StructField(name, StringType()) for name in [*_complete_header(spark, path), MALFORMED]])
+    records = spark.read.csv(
+        path, all_text, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **_RFC_4180
+    )
     # The scan's own file list ranks the files, which saves a pass over their content.
     ranked_files = F.posexplode(F.split(F.lit("\n".join(sorted(records.inputFiles()))), "\n"))
     files = one_row(spark).select(ranked_files.alias("_file_no", "_file"))
@@ -122,6 +161,41 @@ def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first_no`` and ``last_no`` of the lines that may form a record together.
+
+    Of such a record's lines, the first and the last have an odd number of quotes and no other does. So only
+    the lines with an odd number are sorted, and each that can open a record is paired with the next.
+    """
+    text = _without_return(F.col("line_text"))
+    n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    odd = lines.where(n_quotes.bitwiseAND(1) == 1).select(
+        "file_name", "line_no", opens_quote(text).alias("opens"), closes_quote(text).alias("closes")
+    )
+    neighbours = running(
+        odd,
+        ["file_name"],
+        ["line_no"],
+        number=ordering.row_count(),
+        after_opening=ordering.previous("opens"),
+        before_closing=ordering.following("closes"),
+        last_no=ordering.following("line_no"),
+    )
+    # A line may look like both an opening and a closing. Counting from the last that cannot close settles it.
+    fresh = F.when(F.col("closes") & F.col("after_opening"), None).otherwise(F.col("number"))
+    counted = running(
+        neighbours.withColumn("fresh", fresh), ["file_name"], ["line_no"], origin=ordering.last_known_before("fresh")
+    )
+    is_outside_quotes = (F.col("number") - F.coalesce("fresh", "origin")).bitwiseAND(1) == 0
+    is_short = F.col("last_no") - F.col("line_no") < MAX_LINES_PER_RECORD
+    spans = counted.where(is_outside_quotes & F.col("opens") & F.col("before_closing") & is_short)
+    return spans.select("file_name", F.col("line_no").alias("first_no"), "last_no")
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _headers(filled_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file: its header's line number and field count, and where each column stands (-1 if nowhere).
 

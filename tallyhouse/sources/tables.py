@@ -86,12 +86,15 @@ class Table:
         """The rows that were written under these batch names."""
         return self._scan([commit for commit in self._since("replace") if commit.batch in batches]).drop("commit")
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, for a retention policy to expire once no reader needs them."""
+    def obsolete_files(self) -> list[str]:
+        """Patterns for the data of superseded and stopped writes, to be expired once no reader needs it.
+
+        They spare the empty markers by which a batch that was compacted away is still recognized.
+        """
         current = self._current()
         newest = current[-1].number if current else 0
         stale = [commit for commit in self._started() if commit.number < newest and commit not in current]
-        return [f"{self.path}/{commit.folder}" for commit in stale]
+        return [f"{self.path}/{commit.folder}/[a-zA-Z]*" for commit in stale]
 
     def _require_key(self) -> None:
         if not self.key:

@@ -32,28 +32,38 @@ DISK_STATE = {
 
 
 class StreamJob(ABC):
-    """A stream whose checkpoint and tables lie in one folder. Starting it on that folder again resumes it."""
+    """A stream whose checkpoint and tables lie in one folder. Starting it on that folder again resumes it.
 
+    Its main table, ``target``, is called ``table_name`` and is upserted by ``key``.
+    """
+
+    table_name: str
+    key: Sequence[str] = ()
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = (folder or scratch_path(spark, "stream")).rstrip("/")
+        self._tables: dict[str, Table] = {}
+        self.target = self.table(self.table_name, self.key)
 
+    @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the work. Of an aggregation, each batch passes on the groups that it touched."""
-        return arrivals
 
-    @abstractmethod
     def store(self, rows: DataFrame, batch: str) -> None:
         """Apply one micro-batch of prepared rows to the tables."""
+        self.target.upsert(rows, batch)
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as it is now."""
+        """The main table as it is now."""
+        return self.target.read()
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key)
+        """One of the job's tables. It stays open, and so remembers its schema and its finished writes."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", key)
+        return self._tables[name]
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an ``interval`` such as ``"1 minute"``, keep running."""

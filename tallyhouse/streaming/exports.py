@@ -19,15 +19,14 @@ from tallyhouse.streaming.base import DISK_STATE, StreamJob
 class LedgerIngest(StreamJob):
     """Appends typed rows to the table ``ledger``, and unreadable ones to ``quarantine``."""
 
+    table_name = "ledger"
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return parse_export(arrivals)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.table("quarantine").append(faulty_rows(rows), batch)
-        self.table("ledger").append(sound_rows(rows), batch)
-
-    def result(self) -> DataFrame:
-        return self.table("ledger").read()
+        self.target.append(sound_rows(rows), batch)
 
 
 class EventDeduplication(StreamJob):
@@ -39,6 +38,7 @@ class EventDeduplication(StreamJob):
     an event that it has seen in only one batch is new. A faulty row passes through it as a key of its own.
     """
 
+    table_name = "events"
     settings = DISK_STATE
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -53,33 +53,26 @@ class EventDeduplication(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.table("quarantine").append(faulty_rows(rows.select("fault.*")), batch)
-        self.table("events").append(rows.where("fault IS NULL").select(*EVENT_IDENTITY), batch)
-
-    def result(self) -> DataFrame:
-        return self.table("events").read()
+        self.target.append(rows.where("fault IS NULL").select(*EVENT_IDENTITY), batch)
 
 
 class FundMovement(StreamJob):
     """Keeps ``daily_flows`` current: the events, inflow and outflow per currency and day, null being a value."""
 
+    table_name = "daily_flows"
     key = ("acc_currency_code", "event_day")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         events = readable_rows(arrivals).withColumn("event_day", F.to_date("balance_event_date"))
         return events.groupBy(*self.key).agg(F.count("*").alias("n_events"), *flows())
 
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self.table("daily_flows", self.key).upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.table("daily_flows", self.key).read()
-
 
 class LatestBalance(StreamJob):
     """Keeps ``latest_balances`` current: each account's report with the latest time, and of those the first."""
 
-    settings = DISK_STATE
+    table_name = "latest_balances"
     key = ("account_id",)
+    settings = DISK_STATE
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         reports = readable_rows(arrivals).dropna(subset=["account_id", "balance_event_date", "available_balance"])
@@ -87,29 +80,22 @@ class LatestBalance(StreamJob):
         recency = F.struct("balance_event_date", F.bitwise_not("src_pos"))
         return reports.groupBy(*self.key).agg(F.max_by(report, recency).alias("latest")).select(*self.key, "latest.*")
 
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self.table("latest_balances", self.key).upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.table("latest_balances", self.key).read()
-
 
 class ClientUpserts(StreamJob):
     """Keeps ``dim_clients`` current: each name with a lasting id and the attributes at its smallest ``src_pos``."""
 
+    table_name = CLIENTS.name
+    key = CLIENTS.key
     settings = DISK_STATE
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return first_per_key(readable_rows(arrivals).select("src_pos", *CLIENT_VARIANT), ["account_holder"], "src_pos")
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        warehouse = Warehouse(self.spark, self.folder)
-        if not warehouse.table(CLIENTS).exists():
-            warehouse.table(CLIENTS).replace(empty_table(self.spark, CLIENTS))
-        merge_clients(warehouse, rows)
-
-    def result(self) -> DataFrame:
-        return Warehouse(self.spark, self.folder).read(CLIENTS)
+        # The merge compares content, so a batch that is offered again changes nothing.
+        if not self.target.exists():
+            self.target.replace(empty_table(self.spark, CLIENTS))
+        merge_clients(Warehouse(self.spark, self.folder), rows)
 
 
 def stream_ingest_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -35,14 +35,13 @@ class FactStream(StreamJob):
 class DailyBalances(FactStream):
     """Keeps ``mv_daily_balances`` current, restating all later days when a late fact arrives."""
 
+    table_name = DAILY_BALANCES.name
+    key = DAILY_BALANCES.key
+
     def store(self, rows: DataFrame, batch: str) -> None:
-        snapshot = self.table(DAILY_BALANCES.name, DAILY_BALANCES.key)
         changes = daily_changes(rows)
-        days = restate_balances(snapshot.read(), changes) if snapshot.exists() else balances_by_day(changes)
-        snapshot.upsert(days.select(*DAILY_BALANCES.columns), batch)
-
-    def result(self) -> DataFrame:
-        return self.table(DAILY_BALANCES.name, DAILY_BALANCES.key).read()
+        days = restate_balances(self.target.read(), changes) if self.target.exists() else balances_by_day(changes)
+        self.target.upsert(days.select(*DAILY_BALANCES.columns), batch)
 
 
 class Inactivity(FactStream):
@@ -52,6 +51,9 @@ class Inactivity(FactStream):
     again; an account is then made up from its days, however many facts it has.
     """
 
+    table_name = "inactivity"
+    key = (ACCOUNT,)
+
     def store(self, rows: DataFrame, batch: str) -> None:
         account_day = [ACCOUNT, "event_day"]
         instants, days = self.table("instants"), self.table("days", account_day)
@@ -67,10 +69,7 @@ class Inactivity(FactStream):
             "latest_event",
             to_micros(F.col("longest_gap")).alias("max_inactivity_us"),
         )
-        self.table("inactivity", [ACCOUNT]).upsert(accounts, batch)
-
-    def result(self) -> DataFrame:
-        return self.table("inactivity", [ACCOUNT]).read()
+        self.target.upsert(accounts, batch)
 
 
 class ActivitySpells(FactStream):
@@ -79,12 +78,14 @@ class ActivitySpells(FactStream):
     A fact can bridge two spells, so all spells of a touched account are replaced together.
     """
 
+    table_name = "spells"
+    key = (ACCOUNT,)
+
     def __init__(self, spark: SparkSession, dates: DataFrame, folder: str | None = None, silence_days: int = 30):
         super().__init__(spark, dates, folder)
         self.silence_days = silence_days
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        spells = self.table("spells", [ACCOUNT])
         # No silence fits into a period of its own length, so each period's facts belong to one spell.
         pieces = rows.groupBy(ACCOUNT, day_bucket("event_date", self.silence_days).alias("period")).agg(
             F.min("event_date").alias("first_event"),
@@ -93,12 +94,9 @@ class ActivitySpells(FactStream):
             total("available_balance_delta").alias("net_change"),
         )
         pieces = pieces.drop("period")
-        if spells.exists():
-            pieces = pieces.unionByName(with_keys_in(spells.read(), rows, [ACCOUNT]))
-        spells.upsert(join_spells(pieces, timedelta(days=self.silence_days)), batch)
-
-    def result(self) -> DataFrame:
-        return self.table("spells", [ACCOUNT]).read()
+        if self.target.exists():
+            pieces = pieces.unionByName(with_keys_in(self.target.read(), rows, [ACCOUNT]))
+        self.target.upsert(join_spells(pieces, timedelta(days=self.silence_days)), batch)
 
 
 def join_spells(pieces: DataFrame, silence: timedelta) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading CSV files. Their content, damaged lines included, is made up for the tests."""
 
+import csv
 import gzip
+import random
 from itertools import groupby
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from tallyhouse.errors import BadInputError
 from tallyhouse.plans.load.deliveries import DeliveryStore, balances_from_lines, scan_folder, scan_lines
 from tallyhouse.schema import EXPORT_COLUMNS
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import MALFORMED, read_export, read_lines, write_export
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Table
@@ -29,7 +32,14 @@ def deliver(lines, folder, keep=lambda name: True):
     return str(folder)
 
 
-def test_an_export_survives_being_written_and_read(spark, awkward_dir, tmp_path):
+@pytest.fixture(params=["whole files", "split files"])
+def either_reader(request, monkeypatch):
+    """Read as usual, and as if the files were too large for one task each."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
+
+
+def test_an_export_survives_being_written_and_read(spark, awkward_dir, tmp_path, either_reader):
     export = Dataset(spark, awkward_dir).export
     path = str(tmp_path / "an export+%20é")
     write_export(export, path)
@@ -54,7 +64,7 @@ def test_columns_are_found_by_name_and_short_records_are_marked(spark, tmp_path,
     assert (first[MALFORMED], second[MALFORMED].strip()) == (None, "cut,line")
 
 
-def test_a_header_without_all_columns_is_refused(spark, tmp_path):
+def test_a_header_without_all_columns_is_refused(spark, tmp_path, either_reader):
     (tmp_path / "export.csv").write_text(HEADER.replace(",email", "") + "\n")
     with pytest.raises(BadInputError, match="lacks email"):
         read_export(spark, str(tmp_path))
@@ -70,6 +80,30 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert found == [*expected, ("packed.csv.gz", 1, "a"), ("packed.csv.gz", 2, ""), ("packed.csv.gz", 3, "b")]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, quoting):
+    rng = random.Random(11)
+    odd_values = ["\n", "a\n", "\nb", "a\r\n\r\nb", '"\n"', ',\n",', "a\rb", '"', "x\ny\nz"]
+    rows = [tuple(rng.choice(odd_values) if rng.random() < 0.08 else "v" for _ in EXPORT_COLUMNS) for _ in range(600)]
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file, quoting=quoting).writerows([EXPORT_COLUMNS, *rows])
+
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 4096)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert tuples(read_export(spark, str(tmp_path)).orderBy("src_pos"), *EXPORT_COLUMNS) == rows
+
+
+def test_stray_quotes_in_a_large_file_cost_only_their_own_lines(spark, tmp_path, monkeypatch):
+    lines = [HEADER, 'cut,"', record(city="a"), 'cut too,"', record(city="b\nc"), 'stray"quote', record(city="d")]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
+    read = read_export(spark, str(tmp_path)).orderBy("src_pos")
+    assert [city or malformed for city, malformed in tuples(read, "city", MALFORMED)] == [
+        *('cut,"', "a", 'cut too,"'),
+        *("b\nc", 'stray"quote', "d"),
+    ]
+
+
 def test_a_folder_scans_like_its_table_of_lines(spark, awkward_dir, tmp_path):
     lines = Dataset(spark, awkward_dir).export_lines
     one, other = (Table(spark, str(tmp_path / name)) for name in ("one", "other"))

@@ -1,5 +1,6 @@
 """Stored tables and staged results."""
 
+from glob import glob
 from pathlib import Path
 from unittest import mock
 
@@ -50,10 +51,15 @@ def test_an_upsert_replaces_all_earlier_rows_of_its_keys(spark, table, pairs):
 
 def test_piled_up_upserts_are_compacted_and_still_recognized(table, pairs, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    for number in (0, 1, 2, 3, 0):
+    for number in range(4):
         table.upsert(pairs((number % 3, f"v{number}")), f"batch-{number}")
-    assert sorted(tuples(table.read())) == [(0, "v3"), (1, "v1"), (2, "v2")]
-    assert len(table.obsolete_folders()) == 2
+    assert len(table.obsolete_files()) == 2
+    for expired in [file for pattern in table.obsolete_files() for file in glob(pattern)]:
+        Path(expired).unlink()
+
+    reopened = Table(table.spark, table.path, table.key)
+    reopened.upsert(pairs((0, "v0")), "batch-0")
+    assert sorted(tuples(reopened.read())) == [(0, "v3"), (1, "v1"), (2, "v2")]
 
 
 def test_a_stopped_write_is_invisible_and_earlier_readers_are_undisturbed(spark, table, pairs):

@@ -108,7 +108,7 @@ def test_streamed_clients_keep_their_ids(spark, awkward_dir, tmp_path, deliverie
 def test_a_replay_uses_several_batches_and_only_a_new_folder(spark, tmp_path):
     job, rows = exports.EventDeduplication(spark, str(tmp_path)), export(spark, *[{}] * 30)
     assert job.replay(rows).count() == 1
-    assert len(job.table("events").batches()) == 3
+    assert len(job.target.batches()) == 3
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     with pytest.raises(TargetExistsError):
         job.replay(rows)
