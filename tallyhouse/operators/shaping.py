@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import count_files
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import fixed_partitions
 
 _SKETCH_MERGERS = 512
 
@@ -51,7 +51,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would merge these into too few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *by)
 
 
 def group_by_task(rows: DataFrame, *keys: Column | str) -> GroupedData:

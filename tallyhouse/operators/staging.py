@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.filesystem import ScratchFolder
+from tallyhouse.session import is_local
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

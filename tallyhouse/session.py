@@ -48,3 +48,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to give a shuffle that adaptive execution will not merge.
+
+    That is the session's number if it was given one. Otherwise it is one per core, and on a cluster, which may
+    still be growing, at least Spark's default.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return shuffle_partitions(spark)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import TargetExistsError
 from tallyhouse.filesystem import Folder, count_files
 from tallyhouse.operators.staging import scratch_path, scratch_scope, stage
+from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.tables import Table
 
 # State that grows with the data belongs on disk rather than on the executors' heap.
@@ -74,7 +75,8 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _session_settings(arrivals.sparkSession, self.settings):
+        state_partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
+        with _session_settings(arrivals.sparkSession, {**state_partitions, **self.settings}):
             return writer.start()
 
     def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.session import build_session
 from tests.awkward_data import awkward_tables, write_tables
 
 # Thousands of short stages never repay the optimizing compiler.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
             # A zone with daylight saving, so that any result that depends on the session's zone is exposed.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -80,13 +80,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert found == [*expected, ("packed.csv.gz", 1, "a"), ("packed.csv.gz", 2, ""), ("packed.csv.gz", 3, "b")]
 
 
-@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, quoting):
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     rng = random.Random(11)
     odd_values = ["\n", "a\n", "\nb", "a\r\n\r\nb", '"\n"', ',\n",', "a\rb", '"', "x\ny\nz"]
     rows = [tuple(rng.choice(odd_values) if rng.random() < 0.08 else "v" for _ in EXPORT_COLUMNS) for _ in range(600)]
     with open(tmp_path / "export.csv", "w", newline="") as file:
-        csv.writer(file, quoting=quoting).writerows([EXPORT_COLUMNS, *rows])
+        csv.writer(file, quoting=csv.QUOTE_MINIMAL).writerows([EXPORT_COLUMNS, *rows[:300]])
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows(rows[300:])
 
     monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 4096)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
