@@ -12,16 +12,17 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_jobs
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.staging import stage
-from tallyhouse.plans.load import build, deliveries, merges, publish, star
+from tallyhouse.plans.load import build, deliveries, derived, merges, publish, star
 from tallyhouse.plans.load.cleaning import DEFAULT_DIALECT, Dialect, parse_export
 from tallyhouse.plans.quality import profiling
 from tallyhouse.plans.reports import kpis
-from tallyhouse.schema import EXPORT_DDL, FACTS, STAR_TABLES
+from tallyhouse.schema import DAILY_BALANCES, EXPORT_DDL, FACTS, STAR_TABLES, TIMED_FACTS
 from tallyhouse.session import build_session, fit_shuffles_to
 from tallyhouse.sources.csv_files import read_export, read_lines
 from tallyhouse.sources.dataset import Dataset
@@ -107,6 +108,15 @@ def later_load(
     return merges.load_export(Warehouse(spark, warehouse), _open_export(spark, export, multiline), batch, dialect)
 
 
+def materialize(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Store a warehouse's facts with their times, which speeds up its reports. Later loads keep them current."""
+    stored = Warehouse(spark, warehouse)
+    stored.check_build()
+    derived.store_timed_facts(stored)
+    derived.store_daily_balances(stored)
+    return profiling.table_shapes({spec.name: stored.read(spec) for spec in (TIMED_FACTS, DAILY_BALANCES)})
+
+
 def load_files(spark: SparkSession, csv_folder: str, target: str, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """Load the CSV files in a folder that have not been loaded yet, and show the manifest."""
     return deliveries.DeliveryStore(spark, target, dialect).load_folder(csv_folder)
@@ -120,7 +130,7 @@ def file_balances(spark: SparkSession, csv_folder: str, target: str, dialect: Di
 def indicators(spark: SparkSession, data_dir: str, as_of: date | None = None) -> dict[str, DataFrame]:
     """Show a warehouse's four key indicators, as of today unless a date is given."""
     data = Dataset(spark, data_dir)
-    timeline = stage(kpis.account_timeline(data.facts, data.dates))
+    timeline = stage(kpis.account_timeline(data.timed_facts))
     return {
         "Time to first event": kpis.time_to_first_event(data.accounts, timeline),
         "Fund movement": kpis.fund_movement(data.facts),
@@ -195,6 +205,7 @@ COMMANDS = {
     "dry-run": dry_run,
     "build": first_load,
     "load": later_load,
+    "materialize": materialize,
     "load-files": load_files,
     "file-balances": file_balances,
     "kpis": indicators,
@@ -218,7 +229,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     fit_shuffles_to(spark, *(path for name, path in arguments.items() if name in _INPUT_PATHS))
     try:
         result = command(spark, **arguments)
-    except TallyhouseError as error:
+    except (TallyhouseError, AnalysisException) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
 

@@ -25,7 +25,7 @@ from tallyhouse.plans.load.cleaning import (
     readable_rows,
     sound_rows,
 )
-from tallyhouse.plans.load.snapshot import catch_up_snapshot, refresh_snapshot
+from tallyhouse.plans.load.derived import catch_up, refresh_snapshot
 from tallyhouse.plans.reports.balances import balances_by_day, daily_changes
 from tallyhouse.schema import (
     ACCOUNTS,
@@ -104,7 +104,7 @@ def load_export(
         if batch not in facts.batches():
             warehouse.quarantine("rows").append(faulty_rows(parsed), batch)
             facts.append(_extend_dimensions_and_key(warehouse, sound_rows(parsed)), batch)
-    catch_up_snapshot(warehouse)
+    catch_up(warehouse)
     return facts.read_batches(batch)
 
 
@@ -123,7 +123,7 @@ def append_facts(warehouse: Warehouse, staged: DataFrame, batch: str | None = No
             numbered = number_rows(checked, [is_rejected, "load_pos"], FACTS.id_column, warehouse.next_id(FACTS))
             warehouse.quarantine("facts").append(numbered.where(is_rejected).drop(FACTS.id_column), batch)
             facts.append(numbered.where(~is_rejected).select(*FACTS.columns), batch)
-    catch_up_snapshot(warehouse)
+    catch_up(warehouse)
     return facts.read_batches(batch)
 
 

@@ -119,11 +119,16 @@ def amount_drift(stored: DataFrame, batch: DataFrame, accounts: DataFrame) -> Da
         facts.select("dim_account_id", size_class.alias("size_class"), F.lit(is_new).alias("is_new"))
         for facts, is_new in ((stored, False), (batch, True))
     )
-    classes = with_currency(sides, accounts).groupBy(currency, "size_class")
-    counts = classes.agg(F.count_if(~F.col("is_new")).alias("n_stored"), F.count_if("is_new").alias("n_batch"))
-    old, new = (F.try_divide(name, F.sum(name).over(Window.partitionBy(currency))) for name in ("n_stored", "n_batch"))
-    compared = counts.withColumn("distance", F.abs(new - old) / 2).groupBy(currency)
-    return compared.agg(*(F.sum(name).alias(name) for name in ("n_stored", "n_batch", "distance")))
+    per_account = sides.groupBy("dim_account_id", "size_class").agg(
+        F.count_if(~F.col("is_new")).alias("n_stored"), F.count_if("is_new").alias("n_batch")
+    )
+    counts = ("n_stored", "n_batch")
+    totals = [F.sum(name).alias(name) for name in counts]
+    classes = with_currency(per_account, accounts).groupBy(currency, "size_class").agg(*totals)
+
+    old, new = (F.try_divide(name, F.sum(name).over(Window.partitionBy(currency))) for name in counts)
+    shifted = classes.withColumn("shift", F.abs(new - old) / 2)
+    return shifted.groupBy(currency).agg(*totals, F.sum("shift").alias("distance"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import flows, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.staging import stage
-from tallyhouse.sources.dataset import Dataset, with_event_date
+from tallyhouse.sources.dataset import Dataset
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -27,20 +27,16 @@ def account_spans(events: DataFrame) -> DataFrame:
     )
 
 
-def client_summaries(clients: DataFrame, accounts: DataFrame, facts: DataFrame, dates: DataFrame) -> DataFrame:
+def client_summaries(clients: DataFrame, accounts: DataFrame, timed_facts: DataFrame) -> DataFrame:
     """One row per client: accounts, facts, flows and the time from first registration to first event."""
     holdings = accounts.groupBy("client_id").agg(
         F.count_distinct("account_id").alias("n_accounts"), F.min("registration_date").alias("first_registration")
     )
-    activity = (
-        with_event_date(facts, dates, "left")
-        .groupBy("client_id")
-        .agg(
-            F.count("*").alias("n_facts"),
-            *flows(),
-            F.min("event_date").alias("first_event"),
-            F.max("event_date").alias("latest_event"),
-        )
+    activity = timed_facts.groupBy("client_id").agg(
+        F.count("*").alias("n_facts"),
+        *flows(),
+        F.min("event_date").alias("first_event"),
+        F.max("event_date").alias("latest_event"),
     )
     return (
         clients.select("client_id")
@@ -140,7 +136,7 @@ def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each client across all accounts: time to first action, activity and flows."""
     data = Dataset(spark, data_dir)
-    return client_summaries(data.clients, data.accounts, data.facts, data.dates)
+    return client_summaries(data.clients, data.accounts, data.timed_facts)
 
 
 def onboarding_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhouse.operators.shaping import group_by_task
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.reports.dimensions import client_profiles, with_currency
 from tallyhouse.schema import MONEY
-from tallyhouse.sources.dataset import Dataset, with_event_date
+from tallyhouse.sources.dataset import Dataset
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
@@ -26,12 +26,10 @@ PERCENTILES = (1, 25, 50, 75, 95, 99)
 _SKETCH_SIZE = 8192
 
 
-def flows_by_period(facts: DataFrame, accounts: DataFrame, dates: DataFrame) -> DataFrame:
+def flows_by_period(timed_facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Flows per currency at each ``level``: month, quarter, year and currency. Unknown values form groups too."""
-    per_account = (
-        with_event_date(facts, dates, "left")
-        .groupBy("dim_account_id", month_start("event_date").alias("first_day"))
-        .agg(F.count("*").alias("n_facts"), *flows())
+    per_account = timed_facts.groupBy("dim_account_id", month_start("event_date").alias("first_day")).agg(
+        F.count("*").alias("n_facts"), *flows()
     )
     totals = [F.sum("n_facts").alias("n_facts"), *combined_flows()]
     months = (
@@ -168,7 +166,7 @@ def amount_quantiles(facts: DataFrame, accounts: DataFrame, percentiles: Sequenc
 def fund_movement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report inflows and outflows per currency by month, quarter, year and overall."""
     data = Dataset(spark, data_dir)
-    return flows_by_period(data.facts, data.accounts, data.dates)
+    return flows_by_period(data.timed_facts, data.accounts)
 
 
 def fund_movement_by_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,6 +150,8 @@ FACTS = TableSpec(
     },
     parents=(DATES, ACCOUNTS, CLIENTS),
 )
+# The facts with their time, stored on request so that reports need not join two tables of that size.
+TIMED_FACTS = TableSpec("mv_timed_facts", {**FACTS.declared_types, "event_date": TIMESTAMP, "has_date_row": "boolean"})
 DAILY_BALANCES = TableSpec(
     "mv_daily_balances",
     {

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.operators.shaping import on_all_cores
@@ -22,6 +23,8 @@ EXTRACT_NAMES = {
     schema.FACTS: "wh_transactions",
 }
 
+_IS_ACCOUNT_EVENT = "dim_account_id IS NOT NULL AND event_date IS NOT NULL"
+
 
 class Dataset:
     """A folder of input tables, each opened only when a job asks for it.
@@ -83,15 +86,23 @@ class Dataset:
     def facts(self) -> DataFrame:
         return self.table(schema.FACTS)
 
+    @property
+    def timed_facts(self) -> DataFrame:
+        """Every fact with its ``event_date``, if any. Only facts that are not stored that way need a join."""
+        missing = self._warehouse.facts_missing_from(schema.TIMED_FACTS)
+        if missing is None:
+            return timed_facts(self.facts, self.dates)
+        return self._warehouse.read(schema.TIMED_FACTS).unionByName(timed_facts(missing, self.dates))
+
     @property
     def events(self) -> DataFrame:
         """The facts that have a time, with that time as ``event_date``."""
-        return dated_facts(self.facts, self.dates)
+        return self.timed_facts.where("event_date IS NOT NULL")
 
     @property
     def account_events(self) -> DataFrame:
         """The facts that have both a time and an account."""
-        return account_events(self.facts, self.dates)
+        return self.timed_facts.where(_IS_ACCOUNT_EVENT)
 
     def table(self, spec: TableSpec) -> DataFrame:
         stored = self._warehouse.table(spec)
@@ -111,20 +122,16 @@ class Dataset:
         return self.spark.read.schema(ddl).parquet(f"{self.data_dir}/{name}.parquet")
 
 
-def with_event_date(facts: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each fact's ``event_date``, which may be null.
+def timed_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add each fact's ``event_date``, and ``has_date_row``, which is true if its date key is known and else null.
 
     The date dimension grows with the facts, so the join strategy is left to Spark, which also splits the
-    partitions of heavily used keys such as midnights.
+    partitions of heavily used keys such as midnights. A filter on either column makes it an inner join.
     """
-    return facts.join(dates.select("dim_date_id", "event_date"), "dim_date_id", how)
-
-
-def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The facts whose ``event_date`` is known, with that column."""
-    return with_event_date(facts, dates).where("event_date IS NOT NULL")
+    times = dates.select("dim_date_id", "event_date", F.lit(True).alias("has_date_row"))
+    return facts.join(times, "dim_date_id", "left").select(*facts.columns, "event_date", "has_date_row")
 
 
 def account_events(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The dated facts that belong to an account."""
-    return dated_facts(facts, dates).where("dim_account_id IS NOT NULL")
+    """The facts that have both a time and an account, with that time as ``event_date``."""
+    return timed_facts(facts, dates).where(_IS_ACCOUNT_EVENT)

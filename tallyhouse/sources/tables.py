@@ -47,6 +47,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._finished())
 
+    def version(self) -> int:
+        """A number that rises with every finished write; 0 before the first."""
+        return max((commit.number for commit in self._finished()), default=0)
+
     def batches(self) -> set[str]:
         """The names under which writes have finished since the table was last replaced."""
         return {commit.batch for commit in self._since("replace") if commit.batch}
@@ -86,13 +90,19 @@ class Table:
         """The rows that were written under these batch names."""
         return self._scan([commit for commit in self._since("replace") if commit.batch in batches]).drop("commit")
 
+    def appended_after(self, version: int) -> DataFrame | None:
+        """The rows added since a ``version``; None if the table has changed in any other way."""
+        later = [commit for commit in self._finished() if commit.number > version]
+        if any(commit.mode != "append" for commit in later):
+            return None
+        return self._scan(later).drop("commit") if later else self.read().limit(0)
+
     def obsolete_files(self) -> list[str]:
         """Patterns for the data of superseded and stopped writes, to be expired once no reader needs it.
 
         They spare the empty markers by which a batch that was compacted away is still recognized.
         """
-        current = self._current()
-        newest = current[-1].number if current else 0
+        current, newest = self._current(), self.version()
         stale = [commit for commit in self._started() if commit.number < newest and commit not in current]
         return [f"{self.path}/{commit.folder}/[a-zA-Z]*" for commit in stale]
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import TargetExistsError, UnfinishedBuildError
 from tallyhouse.operators.shaping import one_row
 from tallyhouse.operators.staging import in_parallel
-from tallyhouse.schema import DAILY_BALANCES, FACTS, LOAD_WAVES, STAR_TABLES, TableSpec
+from tallyhouse.schema import DAILY_BALANCES, FACTS, LOAD_WAVES, STAR_TABLES, TIMED_FACTS, TableSpec
 from tallyhouse.sources.tables import Table
 
 _BUILD = "_build-"
+_COVERS = "_facts-"
 
 
 class Warehouse:
@@ -53,16 +54,22 @@ class Warehouse:
             writes = [partial(self.table(spec).replace, conform(tables[spec], spec), build) for spec in wave]
             in_parallel(self.spark, *writes)
 
-    def check_build(self) -> str:
-        """Fail if a build stopped after replacing only some tables, since keys hold only within a build.
-
-        Returns the name of the build that all tables stem from, which is empty if they were copied in one by one.
-        """
+    def check_build(self) -> None:
+        """Fail if a build stopped after replacing only some tables, since keys hold only within a build."""
         tables = [table for table in map(self.table, STAR_TABLES) if table.exists()]
         builds = {next((name for name in table.batches() if name.startswith(_BUILD)), "") for table in tables}
         if len(builds) > 1:
             raise UnfinishedBuildError(f"a build of {self.path} stopped halfway; run it again")
-        return builds.pop() if builds else ""
+
+    def coverage(self) -> str:
+        """The batch name for a write that brings a derived table up to the facts as they are now."""
+        return f"{_COVERS}{self.table(FACTS).version()}"
+
+    def facts_missing_from(self, derived: TableSpec) -> DataFrame | None:
+        """The facts appended since a derived table was last written; None if it must be made afresh."""
+        names = [name for name in self.table(derived).batches() if name.startswith(_COVERS)]
+        covered = [int(name.removeprefix(_COVERS)) for name in names]
+        return self.table(FACTS).appended_after(max(covered)) if covered else None
 
     def later_loads(self) -> set[str]:
         """The batches of facts that were appended since the build."""
@@ -71,7 +78,7 @@ class Warehouse:
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names, as they are now."""
         self.check_build()
-        for spec in (*STAR_TABLES, DAILY_BALANCES):
+        for spec in (*STAR_TABLES, TIMED_FACTS, DAILY_BALANCES):
             if self.table(spec).exists():
                 self.read(spec).createOrReplaceTempView(spec.name)
 

@@ -22,7 +22,10 @@ from tallyhouse.streaming.base import StreamJob
 
 
 class FactStream(StreamJob):
-    """A stream of facts, of which those with an account and a time in ``dates`` count."""
+    """A stream of facts, of which those with an account and a time in ``dates`` count.
+
+    ``dates`` is static: restart the stream after the dimension has grown, before facts that use its new rows arrive.
+    """
 
     def __init__(self, spark: SparkSession, dates: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)

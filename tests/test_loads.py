@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.catalog import plain_sql
 from tallyhouse.errors import BadInputError, TargetExistsError
-from tallyhouse.plans.load import build, cleaning, merges, publish, snapshot, star
+from tallyhouse.plans.load import build, cleaning, derived, merges, publish, star
 from tallyhouse.plans.reports import balances, kpis
 from tallyhouse.schema import ACCOUNTS, ADDRESSES, CLIENTS, DAILY_BALANCES, DATES, EXPORT_COLUMNS, FACTS, STAR_TABLES
 from tallyhouse.sources.csv_files import write_export
@@ -129,7 +129,7 @@ def test_a_later_load_ends_in_the_same_tables_however_often_it_stops(spark, awkw
     data = Dataset(spark, awkward_dir)
     smooth, bumpy = (data.working_copy(STAR_TABLES) for _ in range(2))
     for warehouse in (smooth, bumpy):
-        snapshot.rebuild_snapshot(warehouse)
+        derived.store_daily_balances(warehouse)
     appended = bag(merges.load_export(smooth, data.export))
 
     for spec in (ACCOUNTS, FACTS):
@@ -166,7 +166,7 @@ def test_the_snapshot_catches_up_on_every_batch_exactly_once(spark, awkward_dir)
     data = Dataset(spark, awkward_dir)
     warehouse = data.working_copy(STAR_TABLES)
     first, second = data.staged_facts.where("load_pos < 2500"), data.staged_facts.where("load_pos >= 2500")
-    snapshot.rebuild_snapshot(warehouse)
+    derived.store_daily_balances(warehouse)
     with stopping_at(DAILY_BALANCES.name):
         merges.append_facts(warehouse, first)
     merges.append_facts(warehouse, second)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.catalog import named_jobs
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.load import derived
 from tallyhouse.plans.load.publish import flat_ledger
 from tallyhouse.plans.reports.balances import daily_changes
 from tallyhouse.plans.reports.statements import statement_lines
-from tallyhouse.sources.dataset import Dataset, account_events
-from tests.helpers import settings
+from tallyhouse.schema import DATES, FACTS
+from tallyhouse.sources.dataset import Dataset, account_events, timed_facts
+from tests.helpers import bag, settings
 
 # As on a cluster: no dimension is small enough to broadcast, and a dominant key's partition counts as oversized.
 LARGE_TABLES = {
@@ -53,7 +55,7 @@ def test_a_lookup_splits_a_dominant_key_even_between_two_groupings_by_it(spark,
 def test_joins_to_all_dimensions_split_a_dominant_key(spark, typical_dir, skewed_facts):
     data = Dataset(spark, typical_dir)
     with settings(spark, LARGE_TABLES):
-        wide = flat_ledger(skewed_facts, data.dates, data.accounts, data.clients, data.addresses)
+        wide = flat_ledger(timed_facts(skewed_facts, data.dates), data.accounts, data.clients, data.addresses)
         assert executed_plan(wide).count("skew=true") == 3
         assert "skew=true" in executed_plan(daily_changes(account_events(skewed_facts, data.dates)))
 
@@ -73,6 +75,7 @@ def test_statement_lines_of_a_dominant_account_come_from_many_tasks(spark, skewe
         ("client_lookup", r"PushedFilters: \[IsNotNull\(client_name\), EqualTo\(client_name"),
         ("kpi_fund_movement", r"ReadSchema: struct<available_balance_delta:decimal\(18,2\)>"),
         ("kpi_time_to_first_event", r"ReadSchema: struct<dim_date_id:bigint,event_date:timestamp_ntz>"),
+        ("kpi_longest_inactivity", r"Join \[dim_date_id.*Inner"),
         ("preview_rows", r"TakeOrderedAndProject\(limit=20"),
         ("top_accounts_by_turnover", r"WindowGroupLimit .* Partial"),
     ],
@@ -81,6 +84,25 @@ def test_work_is_cut_down_early(spark, typical_dir, job, expected):
     assert re.search(expected, executed_plan(named_jobs()[job](spark, typical_dir)))
 
 
+def test_stored_timed_facts_spare_the_join_and_are_never_stale(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    warehouse = data.working_copy([FACTS, DATES])
+    more_facts = data.staged_facts.withColumnRenamed("load_pos", "transaction_id")
+
+    def needs_join():
+        read = Dataset(spark, warehouse.path).timed_facts
+        assert bag(read) == bag(timed_facts(warehouse.read(FACTS), data.dates))
+        return "Join" in executed_plan(read)
+
+    derived.store_timed_facts(warehouse)
+    assert not needs_join()
+    for change in (warehouse.table(FACTS).append, warehouse.table(FACTS).replace):
+        change(more_facts)
+        assert needs_join()
+        derived.catch_up(warehouse)
+        assert not needs_join()
+
+
 def test_filters_on_the_typed_ledger_do_not_parse_again(spark, typical_dir):
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = executed_plan(named_jobs()["duplicate_events"](spark, typical_dir))

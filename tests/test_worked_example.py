@@ -109,7 +109,7 @@ def test_indicators_and_their_order(spark, data):
 
 def test_inactivity_is_measured_up_to_today_by_default(data):
     today = date.today()
-    timeline = kpis.account_timeline(data.facts, data.dates)
+    timeline = kpis.account_timeline(data.timed_facts)
     idle = kpis.inactivity_ranking(data.accounts, timeline).first().since_latest_activity_us
     assert idle in {micros(days=(day - date(2024, 3, 1)).days) for day in (today, date.today())}
 
@@ -151,6 +151,7 @@ def test_commands_over_an_export(spark, csv_path, capsys, tmp_path):
 
 
 def test_commands_over_a_warehouse(spark, data, csv_path, capsys, tmp_path):
+    assert "|mv_timed_facts|6|8|" in printed(capsys, "materialize", data.data_dir)
     assert "|2244.56|-250.75|" in printed(capsys, "kpis", data.data_dir)
     assert "|9|" in printed(capsys, "sql", data.data_dir, "SELECT count(*) FROM mv_daily_balances")
     saved = str(tmp_path / "spells")
