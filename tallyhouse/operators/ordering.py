@@ -166,6 +166,7 @@ def _one_task_each(slices: DataFrame) -> DataFrame:
 
 def _add_measures(rows: DataFrame, slices: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     group = [_SLICE, *keys]
+    # This window sees one summary per slice, so it is small even without keys.
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     within_slice = Window.partitionBy(*group).orderBy(_PLACE)
     carried = {name: f"_carried_{name}" for name in measures}

@@ -14,11 +14,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import previous, running
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.reports.statements import HISTORY_ORDER
-from tallyhouse.schema import AMOUNT_COLUMNS
+from tallyhouse.schema import AMOUNT_COLUMNS, TIMESTAMP
 from tallyhouse.sources.dataset import Dataset
 
-# Scores are surprises in nats: a size four deviations out scores 8, and a time 55 times rarer than even scores 4.
-UNUSUAL_AMOUNT = 8.0
+# Scores are surprises in nats: a size three deviations up scores 4.5, and a time 55 times rarer than even scores 4.
+UNUSUAL_AMOUNT = 4.5
 UNUSUAL_TIMING = 4.0
 # What hard evidence adds to the score: a misplaced decimal mark, or an event before the account existed.
 EVIDENCE_SCORE = 10.0
@@ -69,21 +69,26 @@ def score_unusual_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe(events: DataFrame) -> DataFrame:
-    """Add each event's ``balance_before``, its logarithmic ``size`` and its ``slot`` in the week."""
+    """Add each event's ``balance_before``, its logarithmic ``size`` and its ``slot`` in the week.
+
+    An event at exactly midnight was delivered without a time of day, and has no slot.
+    """
     history = events.select("dim_account_id", *HISTORY_ORDER, *AMOUNT_COLUMNS)
     chained = running(history, ["dim_account_id"], HISTORY_ORDER, balance_before=previous("available_balance"))
     is_weekend = F.weekday(F.to_date("event_date")) >= 5
+    slot = (F.hour("event_date") / 4).cast("int") + F.when(is_weekend, _SLOTS // 2).otherwise(0)
     return chained.withColumns(
         {
             "size": F.log(F.abs("available_balance_delta").cast("double")),
-            "slot": (F.hour("event_date") / 4).cast("int") + F.when(is_weekend, _SLOTS // 2).otherwise(0),
+            "slot": F.when(F.col("event_date") != F.to_date("event_date").cast(TIMESTAMP), slot),
         }
     )
 
 
 def _habits(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account: its ``registration_date``, its ``own`` counts and sums, and those of its currency (``peers``)."""
-    sums = {f"slot_{slot}": F.count_if(F.col("slot") == slot) for slot in range(_SLOTS)} | {"n": F.count("*")}
+    sums = {f"slot_{slot}": F.count_if(F.col("slot") == slot) for slot in range(_SLOTS)}
+    sums |= {"n": F.count("*"), "slotted": F.count("slot")}
     for direction, sign in (("in", 1), ("out", -1)):
         size = F.when(F.signum("available_balance_delta") == sign, F.col("size"))
         moments = {"n": F.count(size), "sum": F.sum(size), "squares": F.sum(size**2)}
@@ -101,7 +106,11 @@ def _habits(events: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _size_surprise(direction: str) -> Column:
-    """Half the squared distance, in deviations, of the event's size from the account's others in that direction."""
+    """Half the squared distance, in deviations, of the event's size from the account's others in that direction.
+
+    Sizes below the usual score less than 1, since every account pays tiny fees. An amount that was typed too
+    small shows as a decimal slip instead.
+    """
     size = F.col("size")
     n, total, squares = (F.col(f"own.{direction}_{name}") for name in ("n", "sum", "squares"))
     peer_n, peer_total, peer_squares = (F.col(f"peers.{direction}_{name}") for name in ("n", "sum", "squares"))
@@ -109,14 +118,16 @@ def _size_surprise(direction: str) -> Column:
     mean = (total - size + _PRIOR_EVENTS * F.try_divide(peer_total, peer_n)) / weight
     variance = (squares - size**2 + _PRIOR_EVENTS * F.try_divide(peer_squares, peer_n)) / weight - mean**2
     # Even an account that always moves one amount may vary it by a tenth without surprise.
-    return (size - mean) ** 2 / (2 * F.greatest(variance, F.lit(0.01)))
+    surprise = (size - mean) ** 2 / (2 * F.greatest(variance, F.lit(0.01)))
+    return F.when(size < mean, surprise / (1 + surprise)).otherwise(surprise)
 
 
 def _slot_surprise() -> Column:
     """The log of how much rarer than an even share the event's part of the week is for its account."""
     own = F.get(F.array(*(f"own.slot_{slot}" for slot in range(_SLOTS))), "slot")
     peers = F.get(F.array(*(f"peers.slot_{slot}" for slot in range(_SLOTS))), "slot")
-    share = (own - 1 + _PRIOR_EVENTS * peers / F.col("peers.n")) / (F.col("own.n") - 1 + _PRIOR_EVENTS)
+    peer_share = F.try_divide(peers, "peers.slotted")
+    share = (own - 1 + _PRIOR_EVENTS * peer_share) / (F.col("own.slotted") - 1 + _PRIOR_EVENTS)
     return F.greatest(-F.log(share * _SLOTS), F.lit(0.0))
 
 

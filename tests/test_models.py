@@ -120,6 +120,7 @@ def test_the_forecast_ignores_everything_after_its_start(typical):
 
 def test_planted_oddities_get_the_highest_scores(spark):
     # Two made-up accounts with steady habits, one of them in thousands, and four deliberately odd events.
+    # A small fee and an event without a time of day are not odd.
     rng = random.Random(10)
     weekdays = [day for day in (datetime(2023, 1, 2, 10) + timedelta(days) for days in range(400)) if day.weekday() < 5]
     rows, balance = [], 0
@@ -130,6 +131,7 @@ def test_planted_oddities_get_the_highest_scores(spark):
             (1, day.replace(hour=2) if number == 150 else day, moved * 100 if number == 100 else moved, balance)
         )
     rows += [(2, day, -rng.randrange(4000, 6000), None) for day in weekdays]
+    rows += [(2, weekdays[9], "-0.35", None), (2, weekdays[9].replace(hour=0), -5000, None)]
     ddl = "dim_account_id bigint, acc_currency_code string, registration_date timestamp_ntz"
     accounts = frame(spark, ddl, [(1, "EUR", "2023-01-01"), (2, "EUR", None)])
 
