@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs more distinct stages than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars, and a class loader per session would make every stream compile its stages afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
             # A zone with daylight saving, so that any result that depends on the session's zone is exposed.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.stage.maxConsecutiveAttempts": "50",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
