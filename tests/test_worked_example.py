@@ -1,5 +1,6 @@
 """Six events, newest first, from CSV file to indicators, with every result worked out by hand."""
 
+import uuid
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from tallyhouse import cli
 from tallyhouse.plans.load.build import build_from_csv
 from tallyhouse.plans.reports import kpis
 from tallyhouse.schema import DAILY_BALANCES
+from tallyhouse.sources.csv_files import read_export
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import at, tuples
@@ -163,3 +165,27 @@ def test_commands_over_a_warehouse(spark, data, csv_path, capsys, tmp_path):
 
     assert cli.main(["build", csv_path, data.data_dir]) == 1
     assert "finished warehouse" in capsys.readouterr().err
+
+
+def test_the_publish_command_takes_credentials_from_a_file(spark, data, capsys, tmp_path):
+    # These credentials are made up for the test, and the database lives only in its process.
+    login = tmp_path / "login.json"
+    login.write_text('{"user": "tester", "password": "made-up"}')
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    output = printed(capsys, "publish", data.data_dir, url, "--properties", str(login), "--enforce")
+    assert "|fact_transactions|6|0|NULL|1993.81|" in output
+
+
+def test_stream_commands_process_what_has_arrived(spark, data, csv_path, capsys, tmp_path):
+    export_inbox, fact_inbox = str(tmp_path / "exports"), str(tmp_path / "facts")
+    read_export(spark, csv_path).write.parquet(export_inbox)
+    data.facts.write.parquet(fact_inbox)
+    flows = printed(capsys, "stream-exports", "fund-movement", export_inbox, str(tmp_path / "flows"))
+    assert "|EUR|2024-02-27|2|1234.56|-200.50|" in flows
+    spells = printed(capsys, "stream-facts", "spells", fact_inbox, str(tmp_path / "spells"), data.data_dir)
+    assert "|1|2024-02-2912:00:00|2024-03-0209:00:00|2|949.75|" in spells
+
+
+def test_a_missing_input_is_reported_without_a_traceback(spark, capsys, tmp_path):
+    assert cli.main(["dry-run", str(tmp_path / "absent.csv")]) == 1
+    assert "absent.csv" in capsys.readouterr().err
