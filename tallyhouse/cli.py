@@ -51,6 +51,7 @@ _HELP = {
     "batch": "a name under which the load is applied once; by default its content's fingerprint",
     "properties": "a JSON file of connection properties, such as user and password",
     "enforce": "also declare references and text lengths",
+    "resume": "fill up the tables of a run that stopped, instead of creating them",
     "interval": 'keep running, with a batch every so often, such as "1 minute"',
     "export_stream": f"one of {', '.join(EXPORT_STREAMS)}",
     "fact_stream": f"one of {', '.join(FACT_STREAMS)}",
@@ -158,11 +159,12 @@ def to_database(
     properties: Mapping[str, str] | None = None,
     connections: int = 8,
     enforce: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
     """Create and fill the five tables in the database at a JDBC URL."""
     data = Dataset(spark, data_dir)
     tables = {spec: data.table(spec) for spec in STAR_TABLES}
-    return publish.publish(tables, Database(spark, url, properties, connections), enforce)
+    return publish.publish(tables, Database(spark, url, properties, connections), enforce, resume)
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
