@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.shaping import as_rows
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import Stages
 
 
 def edges_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -27,9 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest nodes themselves are not listed.
     """
-    links = stage(_pointing_down(edges))
+    passes = Stages(edges.sparkSession)
+    links = passes.advance(_pointing_down(edges))
     while not _forms_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links.withColumnRenamed("neighbour", "component")
 
 

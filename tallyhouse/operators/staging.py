@@ -32,10 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. It lasts until its ``scratch_scope`` or the application ends."""
+    return f"{_scratch_folder(spark).path}/{purpose}"
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(folder)
-    return f"{folder.path}/{purpose}"
+    return folder
 
 
 @contextmanager
@@ -58,7 +62,38 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     the true size when it decides what may be broadcast. The result belongs to ``spark``, by default the rows' session.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _written(rows, spark, _scratch_folder(spark))
+
+
+class Stages:
+    """The successive states of a loop, of which only the latest takes up storage."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``stage`` the rows, then remove the previous state. The rows may derive from it, but nothing else may."""
+        return self.advance_by(lambda: rows)
+
+    def advance_by(self, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """``advance`` to the step's result, and remove whatever the step staged on its way."""
+        folder = _scratch_folder(self._spark)
+        with scratch_scope():
+            staged = _written(step(*arguments), self._spark, folder)
+        self.release()
+        self._folder = folder
+        return staged
+
+    def release(self) -> None:
+        """Remove the latest state too."""
+        if self._folder:
+            self._folder.discard()
+        self._folder = None
+
+
+def _written(rows: DataFrame, spark: SparkSession, folder: ScratchFolder) -> DataFrame:
+    path = f"{folder.path}/stage"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
