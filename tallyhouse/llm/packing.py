@@ -29,14 +29,15 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.buffers import text_slices
 from tallyhouse.llm.rows import column
 from tallyhouse.llm.text import or_empty
-from tallyhouse.llm.tokens import ID_TYPE, Encoder, encodes_words_alone
+from tallyhouse.llm.tokens import ID_TYPE, Encoder, WordEncoder, encodes_words_alone
 from tallyhouse.session import fixed_partitions
 
 WINDOW = 1024
 LANE_BYTES = 16 * 2**20
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+_PIECE_FIELDS = "start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = ID_TYPE.itemsize
-_TEXT_BYTES_PER_STEP = 8 * 2**20
+_TEXT_BYTES_PER_STEP = 4 * 2**20
 _PIECES_PER_BATCH = 2048
 _BYTES_PER_ROW = 64
 _MAX_OPEN_TOKENS = 2**24
@@ -68,7 +69,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per piece: its document's id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
+    """Per piece: its document's id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
     A document is its tokens and then ``end_id``. It is cut into full windows and one remainder, so a document that
     fits a window stays whole. ``ids`` holds little-endian unsigned 32-bit integers. When a lane of about
@@ -181,15 +182,15 @@ def _closed(open_windows: dict[int, list[list[Piece]]], window: int, top_up: boo
 
 
 def _cut_into_pieces(texts: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
-    schema = StructType([texts.schema["doc"], *StructType.fromDDL("start long, length long, ids binary, doc_tokens long")])
+    schema = StructType([texts.schema["doc"], *StructType.fromDDL(_PIECE_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
-    by_word = encodes_words_alone(definition)
+    new_encoder = WordEncoder if encodes_words_alone(definition) else Encoder
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition, by_word)
+            encoder = encoder or new_encoder(definition)
             parts = text_slices(batch["text"], _TEXT_BYTES_PER_STEP)
             encoded = (ids + end for part in parts for ids in encoder.encode(part).to_pylist())
             for doc, ids in zip(batch["doc"].to_pylist(), encoded):

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from itertools import pairwise
+import os
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.buffers import flat_bytes, from_flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-_CACHE_BYTES = 128 * 2**20
+_CACHE_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 512
 
@@ -23,34 +25,53 @@ def encodes_words_alone(definition: str) -> bool:
     That holds for plain byte-level BPE, whose splitting pattern never joins a visible character to a following blank.
     """
     settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(added["rstrip"] or {" ", "\n"} & set(added["content"]) for added in settings["added_tokens"])
     )
 
 
 class Encoder:
-    """A tokenizer for one task. With ``by_word`` it encodes each distinct word once, which is several times faster."""
+    """A tokenizer for one task."""
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str):
+        # Spark has already given every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, without special tokens added. No text may be null."""
+        return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()], pa.large_binary())
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+
+
+class WordEncoder(Encoder):
+    """Gives the same ids several times faster, by encoding each distinct word once. See ``encodes_words_alone``."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        # A byte-level vocabulary spells each byte as one character.
+        sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
+        sizes |= {key: len(added.content.encode()) for key, added in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, without special tokens added. No text may be null."""
         data, text_bounds = flat_bytes(texts)
-        is_bound = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_bound[2:-1] = _ends_word(data)
+        is_bound = _word_bounds(data)
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
 
@@ -61,22 +82,26 @@ class Encoder:
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        unknown = [word for word in words if word not in self._known]
+        unknown = list(filterfalse(self._known.__contains__, words))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+        return pa.array(list(map(self._known.get, words)), pa.large_binary())
 
     def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
-
-
-def _ends_word(data: np.ndarray) -> np.ndarray:
-    """From the third byte on: is it a space or line feed after visible ASCII or a character from U+00C0 to U+07FF?"""
+        """Encode the words as running text, broken only where two would grow together, and part the ids by size."""
+        joined, bounds = b"".join(words), np.cumsum([0, *map(len, words)])
+        breaks = bounds[~_word_bounds(np.frombuffer(joined, np.uint8))[bounds]].tolist()
+        ids = self._ids([joined[start:end].decode() for start, end in pairwise(breaks)])
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right") * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
+        self._known_bytes += len(packed) + len(joined) + _BYTES_PER_ENTRY * len(words)
+
+
+def _word_bounds(data: np.ndarray) -> np.ndarray:
+    """Per offset, the end included: does a space or line feed follow visible ASCII or one of U+00C0 to U+07FF?"""
     before_last, last, byte = data[:-2], data[1:-1], data[2:]
     is_visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
-    return ((byte == 0x20) | (byte == 0x0A)) & is_visible
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[2:-1] = ((byte == 0x20) | (byte == 0x0A)) & is_visible
+    return is_bound
