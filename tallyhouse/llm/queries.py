@@ -9,13 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.classifier import score_documents, train_classifier
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.line_dedup import remove_repeated_runs
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality_rules import judge_quality
+from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.text import or_empty
+from tallyhouse.llm.url_filter import UrlRule, filter_urls, looks_like_spam
 from tallyhouse.operators.shaping import on_all_cores
 
+SHARDS = 40
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -56,6 +70,43 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, by a model that has not seen the labels of the third that is ``held_out``."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+    model = train_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_documents(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by how much of its host's content looks like spam."""
+    pages = on_all_cores(read_table(spark, data_dir, "pages"), "page_id")
+    return filter_urls(pages, looks_like_spam(F.col("html")), URL_RULES, carry=["page_id"])
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every document the licenses that it names or quotes."""
+    scanned = scan_licenses(_documents(spark, data_dir)).drop("notices")
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all documents into 40 shards of near-equal bytes, and give each one's place and checksum.
+
+    Balancing bytes moves every boundary when a shard is added, so there is no ``grown_shard`` to promise.
+    """
+    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        "size",
+        F.crc32(or_empty(F.col("text"))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and say where each piece went."""
     return piece_manifest(pack_documents(_documents(spark, data_dir)))
