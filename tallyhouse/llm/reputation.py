@@ -99,10 +99,12 @@ def _prior_strengths(levels: dict[str, DataFrame]) -> dict[str, float]:
     Members scatter around their parent's rate by chance, and beyond that in proportion to the correlation between
     two pages of one member. The surplus scatter gives that correlation, and the strength is its inverse less one.
     """
-    n, rate = F.col("n"), F.col("parent_bad") / F.col("parent_n")
-    by_chance = rate * (1 - rate) * (1 - n / F.col("parent_n"))
-    surplus = n * (F.col("bad") / n - rate) ** 2 - by_chance
-    terms = (surplus.alias("surplus"), (by_chance * (n - 1)).alias("evidence"))
+    n, rate = F.col("n"), F.try_divide("parent_bad", "parent_n")
+    by_chance = rate * (1 - rate) * (1 - F.try_divide(n, "parent_n"))
+    surplus = n * (F.try_divide("bad", n) - rate) ** 2 - by_chance
+    # However many pages a member has, it is a single draw, so its say levels off.
+    say = 1 / (1 + (n - 1) * _PRIOR_CORRELATION)
+    terms = ((say * surplus).alias("surplus"), (say * by_chance * (n - 1)).alias("evidence"))
     members = union_all(rows.where("n > 0").select(F.lit(name).alias("level"), *terms) for name, rows in levels.items())
     moments = {level: sums for level, *sums in members.groupBy("level").sum("surplus", "evidence").collect()}
 
