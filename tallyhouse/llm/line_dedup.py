@@ -68,7 +68,7 @@ def winnow(texts: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WO
 
     It holds the ``fingerprint``, the lines that an extension can reach as ``context``, and its ``place`` among them.
     """
-    lines = F.col("lines")
+    lines, longest = F.col("lines"), _longest_extension(min_lines)
 
     def minimum(start: Column) -> Column:
         window = F.slice(lines, start + 1, _window_length(lines, start, min_lines, min_words))
@@ -76,8 +76,8 @@ def winnow(texts: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WO
         return -F.array_min(ranked)["rightmost"]
 
     def in_context(pick: Column) -> Column:
-        place = F.least(pick, F.lit(min_lines - 1))
-        context = F.transform(F.slice(lines, pick - place + 1, place + min_lines), lambda line: line.dropFields("hash"))
+        place = F.least(pick, F.lit(longest - 1))
+        context = F.transform(F.slice(lines, pick - place + 1, place + longest), lambda line: line.dropFields("hash"))
         return F.struct(lines[pick]["hash"].alias("fingerprint"), context.alias("context"), place.alias("place"))
 
     picks = F.array_distinct(F.array_compact(F.transform(positions(F.size(lines)), minimum)))
@@ -114,10 +114,15 @@ def _is_run(lines: Column, min_lines: int, min_words: int) -> Column:
     return (F.size(lines) >= min_lines) | (words >= min_words)
 
 
+def _longest_extension(min_lines: int) -> int:
+    """Extensions of this many lines overlap, and so cover any longer repeat with the blank lines in it."""
+    return max(min_lines, 2)
+
+
 def _extensions(prints: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Every run of up to ``min_lines`` lines around each fingerprint."""
+    """Every run up to the longest extension around each fingerprint."""
     lines = F.col("lines")
-    room_right = F.least(F.size("context") - F.col("place"), min_lines - F.col("left"))
+    room_right = F.least(F.size("context") - F.col("place"), _longest_extension(min_lines) - F.col("left"))
     return (
         prints.withColumn("left", F.explode(positions(F.col("place") + 1)))
         .withColumn("right", F.explode(positions(room_right)))
