@@ -6,10 +6,10 @@ it decodes to. Decoding a word and all its one-bit neighbours gives one index or
 - Words two bits apart have a neighbour in common, and so share a nearby codeword.
 - Of words one bit apart, one has odd parity. If that one lists its nearby codewords, the other needs only its own.
 
-A fingerprint is cut into three segments. With at most three errors, either each segment has exactly one, or some
-segment has none while the next, in a circle, has at most two. Each of these four cases has a table of keys that
-combine its segments. Such keys have 33 to 36 bits, where a single codeword's 12 would put a 4096th of the corpus
-into each bucket. A fingerprint has 48 keys on average, and two unrelated ones share one about once in 50 million.
+A fingerprint is cut into two such words and a tail. Three errors can fall on these segments in only a few ways, and
+each way has a table of keys, made of the segments without error as they are and the codewords of others. Such keys
+have 30 bits or more, where a single codeword's 12 would put a 4096th of the corpus into each bucket. A fingerprint
+has 37 keys on average, and two unrelated ones share a key about once in 20 million times.
 """
 
 from __future__ import annotations
@@ -24,10 +24,21 @@ INDEX_BITS = 12
 _CHECK_BITS = WORD_BITS - INDEX_BITS
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
-# The lowest bit and the width of each segment.
-_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# The lowest bit and the width of each segment: the two words, and the two halves of the tail.
+_SEGMENTS = {"a": (0, 23), "b": (23, 23), "c": (46, 9), "d": (55, 9)}
 # For each table of keys, the errors that it tolerates in each segment that it uses.
-_TABLES = ({0: 0, 1: 2}, {1: 0, 2: 2}, {2: 0, 0: 2}, {0: 1, 1: 1, 2: 1})
+_TABLES = (
+    # One word has no error, and the other at most two.
+    {"a": 0, "b": 2},
+    {"b": 0, "a": 2},
+    # The tail has no error, and the first word at most two, or else all three.
+    {"c": 0, "d": 0, "a": 2},
+    {"c": 0, "d": 0, "b": 0},
+    # All that is left is one error in each word and one in the tail, which spares one of its halves.
+    {"c": 0, "a": 1, "b": 1},
+    {"d": 0, "a": 1, "b": 1},
+)
+_TABLES_FOR_TWO_ERRORS = _TABLES[:3]
 _ABSENT = -1
 
 
@@ -58,9 +69,9 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
 
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int = MAX_DISTANCE) -> tuple[np.ndarray, np.ndarray]:
     """The keys of signed 64-bit fingerprints, and beside each key the fingerprint that it belongs to."""
-    segments = [(fingerprints >> lowest) & ((1 << width) - 1) for lowest, width in _SEGMENTS]
+    segments = {name: (fingerprints >> lowest) & ((1 << width) - 1) for name, (lowest, width) in _SEGMENTS.items()}
     all_keys, all_owners = [], []
-    for number, table in enumerate(_TABLES if max_distance == MAX_DISTANCE else _TABLES[:-1]):
+    for number, table in enumerate(_TABLES if max_distance == MAX_DISTANCE else _TABLES_FOR_TWO_ERRORS):
         owners, keys = np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64)
         for segment, errors in table.items():
             parts = _key_parts(segments[segment], errors)[owners]

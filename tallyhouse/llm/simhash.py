@@ -103,7 +103,8 @@ def fingerprint_links(
             for buckets in slices(batch[0], batch[0].value_lengths(), _VALUES_PER_STEP):
                 yield pa.record_batch(list(_spanning_links(buckets, max_distance)), names=["node", "neighbour"])
 
-    dealt = spread(fingerprints.select("fingerprint"), "fingerprint")
+    # By the fingerprint itself, Spark would reuse the grouping before this step, whose tasks it merges.
+    dealt = spread(fingerprints.select("fingerprint"), F.xxhash64("fingerprint"))
     keyed = dealt.mapInArrow(with_keys, "key long, fingerprint long")
     shared = stage(lookup(keyed, keyed.groupBy("key").count().where("count > 1"), ["key"], "inner"))
 
