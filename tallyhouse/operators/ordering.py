@@ -15,14 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import count_files
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import stage, stage_measuring
 from tallyhouse.session import shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -43,13 +42,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
     The result is staged, so using it several times costs a scan each and always gives the same numbers.
     """
-    slices = _sorted_slices(rows, order)
-    first_numbers = [start]
-    if not _is_single(slices):
-        sizes = dict(slices.groupBy(_SLICE).count().collect())
-        first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=start)
-    first_number = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[F.col(_SLICE)]
-    return slices.withColumn(name, first_number + F.col(_PLACE)).drop(_SLICE, _PLACE)
+    slices, last_slice = _sorted_slices(rows, order)
+    number = F.col(_PLACE) + start
+    if last_slice:
+        # One row per slice, and so at most one per shuffle partition.
+        earlier = F.coalesce(F.sum("count").over(_before(Window.orderBy(_SLICE))), F.lit(0))
+        offsets = stage(slices.groupBy(_SLICE).count().select(_SLICE, earlier.alias("_offset")))
+        slices, number = slices.join(F.broadcast(offsets), _SLICE), number + F.col("_offset")
+    return slices.withColumn(name, number).drop(_SLICE, _PLACE, "_offset")
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Meas
         running(events, ["account"], ["time", "id"], line=row_count(), balance=sum_through("delta"))
     """
     slices = _sorted_slices(rows, [*keys, *order])
-    return _add_measures(_one_task_each(slices), slices, keys, measures).drop(_SLICE, _PLACE)
+    return _add_measures(_one_task_each(slices.rows), slices, keys, measures).drop(_SLICE, _PLACE)
 
 
 def rank_rows(
@@ -144,19 +144,20 @@ def rank_rows(
     ``row_id`` tells a group's rows apart, so that even one enormous tie is spread over many slices.
     """
     slices = _sorted_slices(rows, [*keys, direction(value), row_id])
-    counted = _add_measures(_one_task_each(slices), slices, keys, {"_in_group": row_count()})
+    counted = _add_measures(_one_task_each(slices.rows), slices, keys, {"_in_group": row_count()})
     counted = _add_measures(counted, slices, [*keys, value], {"_in_tie": row_count()})
     return counted.select(*rows.columns, (F.col("_in_group") - F.col("_in_tie") + 1).alias(name))
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stage(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()}))
+class _Slices(NamedTuple):
+    rows: DataFrame
+    last: int | None
 
 
-def _is_single(slices: DataFrame) -> bool:
-    """Whether all rows fit into the first slice. Spark writes a file for that one and for each other with rows."""
-    return count_files(slices) <= 1
+def _sorted_slices(rows: DataFrame, order: Order) -> _Slices:
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()})
+    return _Slices(*stage_measuring(placed, F.max(_SLICE)))
 
 
 def _one_task_each(slices: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _one_task_each(slices: DataFrame) -> DataFrame:
     return slices.repartitionById(shuffle_partitions(slices.sparkSession), _SLICE)
 
 
-def _add_measures(rows: DataFrame, slices: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _add_measures(rows: DataFrame, slices: _Slices, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     group = [_SLICE, *keys]
     # This window sees one summary per slice, so it is small even without keys.
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
@@ -172,13 +173,13 @@ def _add_measures(rows: DataFrame, slices: DataFrame, keys: Sequence[str], measu
     carried = {name: f"_carried_{name}" for name in measures}
 
     aggregates = [measure.summary.alias(carried[name]) for name, measure in measures.items()]
-    summaries = slices.groupBy(*group).agg(*aggregates)
+    summaries = slices.rows.groupBy(*group).agg(*aggregates)
     carries = summaries.withColumns(
         {carried[name]: measure.carry(F.col(carried[name]), across_slices) for name, measure in measures.items()}
         | {"_neighbour": F.coalesce(F.lag(_SLICE).over(across_slices), F.lead(_SLICE).over(across_slices))}
     )
     # Only a slice's first and last group can reach into another slice, which bounds the broadcast.
-    crosses_slices = F.lit(False) if _is_single(slices) else F.col("_neighbour").isNotNull()
+    crosses_slices = F.col("_neighbour").isNotNull() if slices.last else F.lit(False)
     carries = carries.where(crosses_slices).drop("_neighbour")
 
     values = {name: measure.finish(F.col(carried[name]), within_slice) for name, measure in measures.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -65,3 +66,13 @@ def group_by_task(rows: DataFrame, *keys: Column | str) -> GroupedData:
 def one_row(spark: SparkSession) -> DataFrame:
     """A row without columns, to select constants from. Unlike ``createDataFrame`` it needs no Python worker."""
     return spark.range(1, numPartitions=1).drop("id")
+
+
+def literal_array(values: Iterable[Any], element_type: str) -> Column:
+    """An array constant as a single literal, which stays cheap to plan however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], fields: str) -> DataFrame:
+    """A small table of constants. Unlike ``createDataFrame``, reading it needs no Python worker."""
+    return one_row(spark).select(F.inline(literal_array(records, f"struct<{fields}>")))

@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.filesystem import ScratchFolder
@@ -65,6 +65,16 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return _written(rows, spark, _scratch_folder(spark))
 
 
+def stage_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``stage`` the rows, and take an aggregate of them on the way, which saves a job.
+
+    Rows of a task that ran twice may count twice, so rely only on extremes and on whether a count is 0.
+    """
+    observation = Observation()
+    staged = stage(rows.observe(observation, aggregate.alias("value")))
+    return staged, observation.get.get("value")
+
+
 class Stages:
     """The successive states of a loop, of which only the latest takes up storage."""
 
@@ -98,11 +108,12 @@ def _written(rows: DataFrame, spark: SparkSession, folder: ScratchFolder) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Run independent steps side by side, so that one's small stages do not leave the cluster idle.
 
-    Returns their results in order. If one fails, its error is raised after all have ended.
+    At most ``at_once`` run at a time. Returns their results in order. If one fails, its error is raised after all
+    have ended.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
