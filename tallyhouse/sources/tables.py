@@ -2,7 +2,10 @@
 
 Every write goes to a folder of its own, such as ``commit=00000003-append-january``, and counts only once Spark
 has marked it finished. A stopped write is thus invisible, a reader never sees half a replacement, and a batch
-that is offered again is recognized by its name. Nothing is ever deleted. One job writes to a table at a time.
+that is offered again is recognized by its name. One job writes to a table at a time.
+
+Nothing is ever deleted. What a replacement supersedes is kept in the subfolder ``_retired``, which Parquet readers
+skip, so a table that is only replaced and appended to can be read by any tool.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +26,9 @@ from tallyhouse.operators.staging import scratch_path
 # Readers resolve upserts on the fly, so a table is rewritten once this many have piled up.
 MAX_PENDING_UPSERTS = 32
 
+# Readers skip whole pages by their smallest and largest key, so small pages make a lookup read little.
+_KEYED_PAGE_ROWS = 2000
+_RETIRED = "_retired"
 _BATCH_NAME = r"[A-Za-z0-9_.-]*"
 
 
@@ -55,12 +61,26 @@ class Table:
         """The names under which writes have finished since the table was last replaced."""
         return {commit.batch for commit in self._since("replace") if commit.batch}
 
-    def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return it read back."""
+    def replace(
+        self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = (), retire: bool = True
+    ) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return it read back.
+
+        Without ``retire``, earlier readers can go on until ``retire_superseded`` is called.
+        """
         self._schema = rows.schema
         self._write(rows, "replace", batch, partition_by)
+        if retire:
+            self.retire_superseded()
         return self.read().select(*rows.columns)
 
+    def retire_superseded(self) -> None:
+        """Take the writes before the last replacement, finished or not, out of sight of plain Parquet readers."""
+        first = self._since("replace")[0]
+        for commit in self._started():
+            if commit.number < first.number:
+                self._folder.shelve(commit.folder, _RETIRED)
+
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add rows by column name. A named batch is added once, however often it is offered."""
         if batch not in self.batches():
@@ -72,17 +92,25 @@ class Table:
         if batch in self.batches():
             return
         if sum(commit.mode == "upsert" for commit in self._current()) >= MAX_PENDING_UPSERTS:
-            self._write(self.read(), "compact", "")
+            self.rewrite(self.read())
         self._write(self._conform(rows), "upsert", batch)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._current()
-        rows = self._scan(commits)
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. Unlike after ``replace``, earlier batches still count as applied."""
+        self._write(self._conform(rows), "compact", "")
+
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The table as it is now. Later appends and upserts do not change the returned DataFrame.
+
+        ``keys`` is a condition on key columns. It reaches the scans before upserts are resolved, and since files are
+        sorted by key, they skip the pages that it rules out.
+        """
+        commits, wanted = self._current(), F.lit(True) if keys is None else keys
+        rows = self._scan(commits).where(wanted)
         if upserts := [commit for commit in commits[1:] if commit.mode == "upsert"]:
             self._require_key()
             number = F.substring_index("commit", "-", 1).cast("int")
-            latest = self._scan(upserts).groupBy(*self.key).agg(F.max(number).alias("_latest"))
+            latest = self._scan(upserts).where(wanted).groupBy(*self.key).agg(F.max(number).alias("_latest"))
             rows = lookup(rows, latest, self.key).where(F.col("_latest").isNull() | (number >= F.col("_latest")))
         return rows.drop("commit", "_latest")
 
@@ -104,7 +132,8 @@ class Table:
         """
         current, newest = self._current(), self.version()
         stale = [commit for commit in self._started() if commit.number < newest and commit not in current]
-        return [f"{self.path}/{commit.folder}/[a-zA-Z]*" for commit in stale]
+        retired = [f"{self.path}/{_RETIRED}/*"] if self._folder.contains(_RETIRED) else []
+        return [*retired, *(f"{self.path}/{commit.folder}/[a-zA-Z]*" for commit in stale)]
 
     def _require_key(self) -> None:
         if not self.key:
@@ -126,7 +155,10 @@ class Table:
             raise ValueError(f"a batch name may hold letters, digits, dots, hyphens and underscores, not {batch!r}")
         number = 1 + max((commit.number for commit in self._started()), default=0)
         folder = f"commit={number:08d}-{mode}" + (f"-{batch}" if batch else "")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.key:
+            writer = rows.sortWithinPartitions(*self.key).write.option("parquet.page.row.count.limit", _KEYED_PAGE_ROWS)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

@@ -50,9 +50,15 @@ class Warehouse:
     def store(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Create or replace the five tables with their declared schemas, parents before children, as one build."""
         build = f"{_BUILD}{uuid.uuid4().hex[:12]}"
+
+        def write(spec: TableSpec) -> None:
+            self.table(spec).replace(conform(tables[spec], spec), build, retire=False)
+
         for wave in LOAD_WAVES:
-            writes = [partial(self.table(spec).replace, conform(tables[spec], spec), build) for spec in wave]
-            in_parallel(self.spark, *writes)
+            in_parallel(self.spark, *(partial(write, spec) for spec in wave))
+        # Until now, one table's new content could still derive from another's old.
+        for spec in STAR_TABLES:
+            self.table(spec).retire_superseded()
 
     def check_build(self) -> None:
         """Fail if a build stopped after replacing only some tables, since keys hold only within a build."""

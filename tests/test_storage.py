@@ -4,8 +4,10 @@ from glob import glob
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.dataset as ds
 import pytest
 
+from tallyhouse.catalog import named_jobs
 from tallyhouse.errors import MissingTableError, TallyhouseError, TargetExistsError, UnfinishedBuildError
 from tallyhouse.filesystem import ScratchFolder
 from tallyhouse.operators import staging
@@ -69,10 +71,36 @@ def test_a_stopped_write_is_invisible_and_earlier_readers_are_undisturbed(spark,
     with stopping_at("pairs"):
         table.replace(pairs((1, "lost")))
     assert tuples(Table(spark, table.path).read()) == [(1, "old")]
-    assert tuples(table.replace(pairs((1, "new")))) == [(1, "new")]
+    assert tuples(table.replace(pairs((1, "new")), retire=False)) == [(1, "new")]
     assert tuples(before) == [(1, "old")]
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        ("export_flat_ledger", "flat_ledger"),
+        ("daily_balances", "mv_daily_balances"),
+        ("export_to_kpi_report", "kpi_report"),
+    ],
+)
+def test_plain_readers_see_one_version_of_a_replaced_output(spark, awkward_dir, tmp_path, job, name):
+    def run():
+        return named_jobs()[job](spark, awkward_dir, output=str(tmp_path))
+
+    first = run()
+    columns, rows, folder = first.columns, bag(first), str(tmp_path / name)
+    with stopping_at(name):
+        run()
+    assert bag(Table(spark, folder).read(), *columns) == rows
+    run()
+    assert bag(spark.read.parquet(folder), *columns) == rows
+    assert ds.dataset(folder).count_rows() == rows.total()
+    assert len(glob(Table(spark, folder).obsolete_files()[0])) == 2
+    if "event_month" in columns:
+        month, n_facts = spark.read.parquet(folder).groupBy("event_month").count().dropna().first()
+        assert spark.read.parquet(f"{folder}/commit=*/event_month={month}").count() == n_facts
+
+
 def test_a_fingerprint_sees_content_but_not_order(pairs):
     rows = [(1, "a"), (2, None), (2, None)]
     assert fingerprint(pairs(*rows)) == fingerprint(pairs(*rows[::-1]).repartition(2))
