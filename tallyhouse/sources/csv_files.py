@@ -6,24 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import BadInputError
 from tallyhouse.functions.binding import let
-from tallyhouse.functions.csv_fields import closes_quote, opens_quote, split_fields, unquote
+from tallyhouse.functions.csv_fields import count_separators, split_fields, unquote
 from tallyhouse.operators import ordering
-from tallyhouse.operators.ordering import PLACE_BITS, number_rows, place_in_partition, running
-from tallyhouse.operators.shaping import once, one_row
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import place_in_partition, running
+from tallyhouse.operators.shaping import once, spread
+from tallyhouse.operators.staging import stage, stage_measuring
 from tallyhouse.schema import EXPORT_COLUMNS
 
 # The text of a record that could not be split into its header's fields; null for a well-formed record.
 MALFORMED = "malformed_text"
 
-MAX_WHOLE_FILE_BYTES = 2**30
-# Two stray quotes further apart than this are reported as two malformed lines, not taken for one enormous value.
-MAX_LINES_PER_RECORD = 100_000
-
+# Work on neighbouring lines is dealt out in pages of this many.
+_PAGE_LINES = 2**16
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -40,20 +38,15 @@ def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     Columns are found by their header names and stay text, so that postcodes keep their zeros. ``src_pos`` is
     unique and rises with the file name and the position in the file.
 
-    With ``multiline``, quoted values may hold line breaks, and all files need the same complete header. Without
-    it, every line is a record, and each file may have a header of its own that lacks columns.
-
-    Spark's reader is the faster one, but gives each file with line breaks to a single task. It is used only if
-    no file is much larger than a task should be.
+    Each file has a header of its own, and is read by as many tasks as it has blocks. With ``multiline``, quoted
+    values may hold line breaks and a header must have all columns. Without it, every line is a record.
     """
-    if not multiline:
-        records = split_records(read_lines(spark, path))
-    elif _largest_file(spark, path) <= MAX_WHOLE_FILE_BYTES:
-        return _read_whole_files(spark, path)
-    else:
-        _complete_header(spark, path)
-        records = split_records(join_continued_lines(read_lines(spark, path, line_end="\n")))
-    return number_rows(records, ["file_name", "line_no"], "src_pos").select("src_pos", *EXPORT_COLUMNS, MALFORMED)
+    lines = _numbered_lines(spark, path, "\n" if multiline else None)
+    headers = _headers(lines.withColumn("line_text", _without_return(F.col("line_text"))), EXPORT_COLUMNS)
+    if multiline:
+        _refuse_incomplete(headers)
+        lines = _join_continued_lines(lines, headers)
+    return _split(lines, headers, EXPORT_COLUMNS).select("src_pos", *EXPORT_COLUMNS, MALFORMED)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +68,20 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None
     Tasks read blocks of a file and know a line's place only within their own. The blocks' sizes, one row per
     block, supply the rest. Lines end in any of the usual ways, unless ``line_end`` names one.
     """
+    return _numbered_lines(spark, paths, line_end).drop("src_pos")
+
+
+def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
+    """Split every line after its file's header into ``columns``, with ``file_name``, ``line_no`` and ``MALFORMED``.
+
+    Empty lines are skipped, and the first other line is the header. Columns that it lacks are null and extra
+    ones are dropped. A line is malformed if its or the header's quoting is broken or their field counts differ.
+    """
+    return _split(lines, _headers(lines, columns), columns)
+
+
+def _numbered_lines(spark: SparkSession, paths: str | list[str], line_end: str | None) -> DataFrame:
+    """The rows of ``read_lines`` with ``src_pos``, which counts the lines of all files in the order of their names."""
     lines = stage(
         spark.read.text(paths, lineSep=line_end).select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
@@ -83,124 +90,112 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None
             F.col("value").alias("line_text"),
         )
     )
-    blocks = lines.groupBy("file_name", "_block").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-    last_line_no = F.sum("_size").over(Window.partitionBy("file_name").orderBy("_block"))
-    shifts = blocks.select("file_name", "_block", (last_line_no - F.col("_last")).alias("_shift"))
-    return lines.join(shifts, ["file_name", "_block"]).select(
-        "file_name", (F.col("_place") + F.col("_shift")).alias("line_no"), "line_text"
+    block = ["file_name", "_block"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+    orders = {"src_pos": Window.orderBy(*block), "line_no": Window.partitionBy("file_name").orderBy("_block")}
+    shifts = blocks.withColumns({name: F.sum("_size").over(order) - F.col("_last") for name, order in orders.items()})
+    numbers = [(F.col("_place") + F.col(name)).alias(name) for name in orders]
+    return lookup(lines, stage(shifts), block, "inner").select("file_name", *numbers, "line_text")
+
+
+def _split(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    body = lines.join(headers, "file_name").where((F.col("line_text") != "") & (F.col("line_no") > F.col("_header_no")))
+    fields = let(split_fields(F.col("line_text")), lambda found: F.when(F.array_size(found) == F.col("_width"), found))
+    return body.select("*", once(fields.alias("_fields"))).select(
+        *(name for name in lines.columns if name != "line_text"),
+        *(unquote(F.get("_fields", F.col("_at")[index])).alias(name) for index, name in enumerate(columns)),
+        F.when(F.col("_fields").isNull(), F.col("line_text")).alias(MALFORMED),
     )
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record whose quoted values hold line breaks, under the number of its first line.
-
-    The lines must still have their carriage returns, since those inside a value belong to it. Lines that turn
-    out not to form a record stay as they are, so a stray quote costs only its own line.
-    """
-    place = ["file_name", "line_no"]
-    covered_lines = F.explode(F.sequence("first_no", "last_no"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    joined = stage(
-        lines.join(stage(_quoted_spans(lines).withColumn("line_no", covered_lines)), place)
-        .groupBy("file_name", "first_no", "last_no")
-        .agg(_without_return(text).alias("line_text"))
-        .where(split_fields(F.col("line_text")).isNotNull())
-    )
-    single = lines.join(joined.select("file_name", covered_lines.alias("line_no")), place, "left_anti")
-    return single.withColumn("line_text", _without_return(F.col("line_text"))).unionByName(
-        joined.select("file_name", F.col("first_no").alias("line_no"), "line_text")
-    )
+def _refuse_incomplete(headers: DataFrame) -> None:
+    if header := headers.where("_width IS NULL OR array_contains(_at, -1)").orderBy("file_name").first():
+        absent = [name for name, position in zip(EXPORT_COLUMNS, header["_at"]) if position in (None, -1)]
+        raise BadInputError(f"the header of {header.file_name} lacks {', '.join(absent)}")
 
 
-def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
-    """Split every line after its file's header into ``columns``, with ``file_name``, ``line_no`` and ``MALFORMED``.
+def _join_continued_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join the lines of each record whose quoted values hold line breaks, under the numbers of its first line.
 
-    Empty lines are skipped, and the first other line is the header. Columns that it lacks are null and extra
-    ones are dropped. A line is malformed if its or the header's quoting is broken or their field counts differ.
+    The lines must still have their carriage returns, since those inside a value belong to it. Lines form a record
+    only if its quoting is sound and it has its header's number of fields. That is settled by adding up counts, before
+    any text is gathered. All other lines stay as they are, so a stray quote costs only its own line.
     """
-    filled = lines.where(F.col("line_text") != "")
-    body = filled.join(_headers(filled, columns), "file_name").where(F.col("line_no") > F.col("_header_no"))
-
-    def pick(fields: Column) -> Column:
-        wanted = F.transform("_at", lambda position: unquote(F.get(fields, position)))
-        return F.when(F.array_size(fields) == F.col("_width"), wanted)
-
-    return body.select("*", once(let(split_fields(F.col("line_text")), pick).alias("_values"))).select(
-        "file_name",
-        "line_no",
-        *(F.col("_values")[index].alias(name) for index, name in enumerate(columns)),
-        F.when(F.col("_values").isNull(), F.col("line_text")).alias(MALFORMED),
+    place, span = ["file_name", "line_no"], ["file_name", "first_no", "last_no"]
+    number, text = F.col("line_no"), _without_return(F.col("line_text"))
+    members = stage(lines.join(_lines_of(_quoted_spans(lines, headers)), place))
+    separators = count_separators(text, number > F.col("first_no"), number < F.col("last_no"))
+    sound = (
+        members.select(*span, "_width", once(separators.alias("separators")))
+        .groupBy(*span, "_width")
+        .agg(F.sum("separators").alias("total"), F.bool_and(F.isnotnull("separators")).alias("is_sound"))
+        .where("is_sound AND total + 1 = _width")
     )
+    members = lookup(members, _without_overlaps(sound.select(*span)), span, "left_semi")
 
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    joined = members.groupBy(*span).agg(F.min("src_pos").alias("src_pos"), whole.alias("line_text"))
+    records = joined.withColumnRenamed("first_no", "line_no").drop("last_no")
+    return lines.join(members, place, "left_anti").unionByName(records).withColumn("line_text", text)
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return list_files(spark, path).agg(F.max("length")).first()[0] or 0
-
-
-def _complete_header(spark: SparkSession, path: str) -> list[str]:
-    header = spark.read.csv(path, multiLine=True, **_RFC_4180).columns
-    if absent := [name for name in EXPORT_COLUMNS if name not in header]:
-        raise BadInputError(f"the header of {path} lacks {', '.join(absent)}")
-    return header
-
-
-def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    all_text = StructType([StructField(name, StringType()) for name in [*_complete_header(spark, path), MALFORMED]])
-    records = spark.read.csv(
-        path, all_text, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **_RFC_4180
-    )
-    # The scan's own file list ranks the files, which saves a pass over their content.
-    ranked_files = F.posexplode(F.split(F.lit("\n".join(sorted(records.inputFiles()))), "\n"))
-    files = one_row(spark).select(ranked_files.alias("_file_no", "_file"))
-    located = records.select("*", F.col("_metadata.file_path").alias("_path"), place_in_partition().alias("_place"))
-    position = F.shiftleft(F.col("_file_no").cast("bigint"), PLACE_BITS) + F.col("_place")
-    return located.join(files, _without_scheme("_path") == _without_scheme("_file"), "left").select(
-        F.coalesce(position, F.raise_error(F.concat(F.lit("cannot rank the file "), "_path"))).alias("src_pos"),
-        *EXPORT_COLUMNS,
-        MALFORMED,
-    )
 
-
-def _quoted_spans(lines: DataFrame) -> DataFrame:
+def _quoted_spans(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The ``first_no`` and ``last_no`` of the lines that may form a record together.
 
-    Of such a record's lines, the first and the last have an odd number of quotes and no other does. So only
-    the lines with an odd number are sorted, and each that can open a record is paired with the next.
+    Of such a record's lines, the first and the last have an odd number of quotes and no other does. So each line with
+    an odd number is paired with the next: within its page, or else among the first and last ones of all pages.
     """
     text = _without_return(F.col("line_text"))
     n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    as_last = F.struct("line_no", count_separators(text, True, False).alias("separators"))
     odd = lines.where(n_quotes.bitwiseAND(1) == 1).select(
-        "file_name", "line_no", opens_quote(text).alias("opens"), closes_quote(text).alias("closes")
+        "file_name", "line_no", count_separators(text, False, True).alias("separators"), as_last.alias("as_last")
     )
-    neighbours = running(
-        odd,
-        ["file_name"],
-        ["line_no"],
-        number=ordering.row_count(),
-        after_opening=ordering.previous("opens"),
-        before_closing=ordering.following("closes"),
-        last_no=ordering.following("line_no"),
+    in_page = Window.partitionBy("file_name", F.floor(F.col("line_no") / _PAGE_LINES)).orderBy("line_no")
+    paged = odd.withColumns({"next": F.lead("as_last").over(in_page), "before": F.lag("line_no").over(in_page)})
+    across_pages = (
+        paged.where("next IS NULL OR before IS NULL")
+        .withColumn("beyond", F.lead("as_last").over(Window.partitionBy("file_name").orderBy("line_no")))
+        .where("next IS NULL")
+        .withColumn("next", F.col("beyond"))
     )
-    # A line may look like both an opening and a closing. Counting from the last that cannot close settles it.
-    fresh = F.when(F.col("closes") & F.col("after_opening"), None).otherwise(F.col("number"))
-    counted = running(
-        neighbours.withColumn("fresh", fresh), ["file_name"], ["line_no"], origin=ordering.last_known_before("fresh")
+    return (
+        paged.unionByName(across_pages.drop("beyond"))
+        .join(headers, "file_name")
+        .where("separators + next.separators < _width AND line_no > _header_no")
+        .select("file_name", F.col("line_no").alias("first_no"), F.col("next.line_no").alias("last_no"), "_width")
     )
-    is_outside_quotes = (F.col("number") - F.coalesce("fresh", "origin")).bitwiseAND(1) == 0
-    is_short = F.col("last_no") - F.col("line_no") < MAX_LINES_PER_RECORD
-    spans = counted.where(is_outside_quotes & F.col("opens") & F.col("before_closing") & is_short)
-    return spans.select("file_name", F.col("line_no").alias("first_no"), "last_no")
+
+
+def _lines_of(spans: DataFrame) -> DataFrame:
+    """A row for each ``line_no`` of each span. Two stray quotes can be any distance apart, so this goes by pages."""
+    pages = spans.withColumn("page", F.explode(F.sequence("first_no", "last_no", F.lit(_PAGE_LINES))))
+    numbers = F.sequence("page", F.least("last_no", F.col("page") + _PAGE_LINES - 1))
+    return stage(spread(pages, "file_name", "page").select(*spans.columns, F.explode(numbers).alias("line_no")))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line can look like both the end of a record and the start of one. Of such a chain, every other span is real."""
+    ends = spans.select("file_name", F.col("last_no").alias("first_no"), F.lit(True).alias("is_chained"))
+    spans, n_chained = stage_measuring(spans.join(ends, ["file_name", "first_no"], "left"), F.count("is_chained"))
+    if not n_chained:
+        return spans
+    counted = running(spans, ["file_name"], ["first_no"], number=ordering.row_count())
+    starts = counted.withColumn("start", F.when(F.isnull("is_chained"), F.col("number")))
+    chains = running(starts, ["file_name"], ["first_no"], origin=ordering.last_known_before("start"))
+    return stage(chains.where((F.col("number") - F.coalesce("start", "origin")).bitwiseAND(1) == 0))
 
 
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _headers(filled_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file: its header's line number and field count, and where each column stands (-1 if nowhere).
 
     Both steps are staged, so that Spark knows their size and need not shuffle the lines to join them.
     """
+    filled_lines = lines.where(F.col("line_text") != "")
     firsts = stage(filled_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
     names = F.transform(split_fields(F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")), unquote)
     headers = filled_lines.join(firsts, ["file_name", "line_no"]).withColumn("_names", names)
@@ -213,8 +208,3 @@ def _headers(filled_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             positions.alias("_at"),
         )
     )
-
-
-def _without_scheme(path: str) -> Column:
-    """Spark spells the same file as ``file:/a`` in one place and ``file:///a`` in another."""
-    return F.ltrim(F.substring_index(path, ":/", -1), F.lit("/"))

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 
 from tallyhouse.errors import BadInputError
+from tallyhouse.plans.load.build import build_from_csv
 from tallyhouse.plans.load.deliveries import DeliveryStore, balances_from_lines, scan_folder, scan_lines
 from tallyhouse.schema import EXPORT_COLUMNS
 from tallyhouse.sources import csv_files
@@ -32,14 +33,7 @@ def deliver(lines, folder, keep=lambda name: True):
     return str(folder)
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, monkeypatch):
-    """Read as usual, and as if the files were too large for one task each."""
-    if request.param == "split files":
-        monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
-
-
-def test_an_export_survives_being_written_and_read(spark, awkward_dir, tmp_path, either_reader):
+def test_an_export_survives_being_written_and_read(spark, awkward_dir, tmp_path):
     export = Dataset(spark, awkward_dir).export
     path = str(tmp_path / "an export+%20é")
     write_export(export, path)
@@ -64,7 +58,7 @@ def test_columns_are_found_by_name_and_short_records_are_marked(spark, tmp_path,
     assert (first[MALFORMED], second[MALFORMED].strip()) == (None, "cut,line")
 
 
-def test_a_header_without_all_columns_is_refused(spark, tmp_path, either_reader):
+def test_a_header_without_all_columns_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER.replace(",email", "") + "\n")
     with pytest.raises(BadInputError, match="lacks email"):
         read_export(spark, str(tmp_path))
@@ -88,15 +82,15 @@ def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path,
         csv.writer(file, quoting=csv.QUOTE_MINIMAL).writerows([EXPORT_COLUMNS, *rows[:300]])
         csv.writer(file, quoting=csv.QUOTE_ALL).writerows(rows[300:])
 
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 4096)
+    monkeypatch.setattr(csv_files, "_PAGE_LINES", 3)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert len(read_lines(spark, str(tmp_path)).inputFiles()) > 10
         assert tuples(read_export(spark, str(tmp_path)).orderBy("src_pos"), *EXPORT_COLUMNS) == rows
 
 
-def test_stray_quotes_in_a_large_file_cost_only_their_own_lines(spark, tmp_path, monkeypatch):
+def test_stray_quotes_cost_only_their_own_lines(spark, tmp_path):
     lines = [HEADER, 'cut,"', record(city="a"), 'cut too,"', record(city="b\nc"), 'stray"quote', record(city="d")]
     (tmp_path / "export.csv").write_text("\n".join(lines))
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
     read = read_export(spark, str(tmp_path)).orderBy("src_pos")
     assert [city or malformed for city, malformed in tuples(read, "city", MALFORMED)] == [
         *('cut,"', "a", 'cut too,"'),
@@ -104,6 +98,30 @@ def test_stray_quotes_in_a_large_file_cost_only_their_own_lines(spark, tmp_path,
     ]
 
 
+def test_a_build_keeps_every_sound_row_around_cut_lines_in_files_with_different_headers(spark, tmp_path):
+    values = list((EXPORT_ROW | {"available_balance_delta": "10", "available_balance": "10"}).values())
+    plain, backwards = ",".join(values), ",".join(reversed(values))
+    files = {
+        "one cut line.csv": [HEADER, plain, 'AC-1,"cut', *[plain] * 99],
+        "two stray quotes.csv": [",".join(EXPORT_COLUMNS[::-1]), 'AC-1,"cut', *[backwards] * 20, 'end",x', backwards],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    summary = build_from_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert dict(tuples(summary, "table_name", "n_rows"))["fact_transactions"] == 121
+    quarantined = Table(spark, str(tmp_path / "out/quarantine/rows")).read().orderBy("src_pos")
+    assert tuples(quarantined, MALFORMED) == [('AC-1,"cut',), ('AC-1,"cut',), ('end",x',)]
+
+
+def test_records_of_any_length_and_lines_that_could_both_end_and_start_one(spark, tmp_path):
+    rows = [("v",) * 9 + (middle,) + ("v",) * 9 for middle in ("\n", "\n", "x\n" * 150_000, "\n")]
+    rows += [("v",) * 18 + ("\n",), ("," * 18 + "\n",) + ("v",) * 18] * 2
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([EXPORT_COLUMNS, *rows])
+    assert tuples(read_export(spark, str(tmp_path)).orderBy("src_pos"), *EXPORT_COLUMNS) == rows
+
+
 def test_a_folder_scans_like_its_table_of_lines(spark, awkward_dir, tmp_path):
     lines = Dataset(spark, awkward_dir).export_lines
     one, other = (Table(spark, str(tmp_path / name)) for name in ("one", "other"))
