@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_RANGES_PER_COLUMN = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equally named columns, with null matching null.
@@ -35,3 +39,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
     others = [name for name in rows.columns if name not in keys]
     firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
     return firsts.select(*(name if name in keys else f"_first.{name}" for name in rows.columns))
+
+
+def within_ranges_of(rows: DataFrame, name: str) -> Column:
+    """A condition that a scan can push down, and that holds for every value of an integer or date column of ``rows``.
+
+    The column's span is cut into a fixed number of parts, and each part is narrowed to the values that occur in it,
+    so a few keys give a few points. Null is in no range.
+    """
+    number = (F.unix_date(name) if dict(rows.dtypes)[name] == "date" else F.col(name)).cast("double")
+    low, high = rows.agg(F.min(number), F.max(number)).first()
+    part = F.width_bucket(number, F.lit(low), F.lit(high), _RANGES_PER_COLUMN)
+    ranges = rows.dropna(subset=name).groupBy(part).agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(first, last) for _, first, last in ranges), F.lit(False))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import within_ranges_of
 from tallyhouse.operators.staging import scratch_scope, stage
-from tallyhouse.plans.reports.balances import balances_by_day, daily_changes, restate_balances
+from tallyhouse.plans.reports.balances import ACCOUNT, balances_by_day, daily_changes, restate_balances
 from tallyhouse.schema import DAILY_BALANCES, DATES, FACTS, TIMED_FACTS
-from tallyhouse.sources.dataset import Dataset, account_events, timed_facts
+from tallyhouse.sources.dataset import Dataset, account_events, batch_events, timed_facts
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -36,22 +37,27 @@ def store_timed_facts(warehouse: Warehouse) -> None:
     write(timed_facts(facts, warehouse.read(DATES)).orderBy(*layout), coverage)
 
 
-def store_daily_balances(warehouse: Warehouse) -> None:
-    """Store the daily balances of the warehouse's facts, restating only what changed if that is possible."""
+def store_daily_balances(warehouse: Warehouse, dates: DataFrame | None = None) -> None:
+    """Store the daily balances of the warehouse's facts, restating only what changed if that is possible.
+
+    The facts are dated by ``dates``, by default the warehouse's own.
+    """
     snapshot, coverage = warehouse.table(DAILY_BALANCES), warehouse.coverage()
     missing = warehouse.facts_missing_from(DAILY_BALANCES)
     if missing is None:
-        events = Dataset(warehouse.spark, warehouse.path).account_events
+        data = Dataset(warehouse.spark, warehouse.path)
+        events = data.account_events if dates is None else account_events(data.facts, dates)
         snapshot.replace(balances_by_day(daily_changes(events)), coverage)
     elif coverage not in snapshot.batches():
         with scratch_scope():
-            refresh_snapshot(snapshot, account_events(missing, warehouse.read(DATES)), coverage)
+            refresh_snapshot(snapshot, batch_events(missing, dates or warehouse.read(DATES)), coverage)
 
 
 def refresh_snapshot(snapshot: Table, new_events: DataFrame, batch: str) -> DataFrame:
     """Merge further account events into stored daily balances, once, and return the new and restated days."""
     if batch in snapshot.batches():
         new_events = new_events.limit(0)
-    changes = stage(restate_balances(snapshot.read(), stage(daily_changes(new_events))))
+    moved = stage(daily_changes(new_events))
+    changes = stage(restate_balances(snapshot.read(within_ranges_of(moved, ACCOUNT)), moved))
     snapshot.upsert(changes.drop("change"), batch)
     return changes

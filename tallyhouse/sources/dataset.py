@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schema
+from tallyhouse.operators.joins import within_ranges_of
 from tallyhouse.operators.shaping import on_all_cores
 from tallyhouse.operators.staging import in_parallel, scratch_path
 from tallyhouse.schema import TableSpec
@@ -66,6 +67,12 @@ class Dataset:
         ddl = f"dim_account_id bigint, initial_balance {schema.MONEY}, recorded_at {schema.TIMESTAMP}"
         return self._parquet("initial_balances", ddl)
 
+    @property
+    def exchange_rates(self) -> DataFrame:
+        """Quotes of what one unit of a currency is worth in euros, with ids that rise in order of arrival."""
+        ddl = f"rate_id bigint, currency_code string, quoted_at {schema.TIMESTAMP}, eur_per_unit decimal(18,6)"
+        return self._parquet("exchange_rates", ddl)
+
     @property
     def clients(self) -> DataFrame:
         return self.table(schema.CLIENTS)
@@ -135,3 +142,8 @@ def timed_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def account_events(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The facts that have both a time and an account, with that time as ``event_date``."""
     return timed_facts(facts, dates).where(_IS_ACCOUNT_EVENT)
+
+
+def batch_events(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """The ``account_events`` of a batch of facts, from only those stretches of the dates that its keys lie in."""
+    return account_events(facts, dates.where(within_ranges_of(facts, "dim_date_id")))

@@ -34,8 +34,9 @@ class EventDeduplication(StreamJob):
 
     Rows that are unreadable or lack an account or a time go to ``quarantine``.
 
-    ``dropDuplicates`` would shuffle every copy of an event to one task. An aggregation merges them first, and
-    an event that it has seen in only one batch is new. A faulty row passes through it as a key of its own.
+    ``dropDuplicates`` would shuffle every copy of an event to one task. An aggregation merges them first: the state
+    holds each event's identity and how often it has been seen, and an event is new if all those sightings are in the
+    current batch. The arrivals themselves, faulty ones included, pass by the state.
     """
 
     table_name = "events"
@@ -44,16 +45,14 @@ class EventDeduplication(StreamJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         parsed = parse_export(arrivals, required=["substring", "balance_event_date"])
         fault = F.when(F.col("problems") != "", F.struct("src_pos", "problems", "raw"))
-        return (
-            parsed.select(*EVENT_IDENTITY, fault.alias("fault"), F.current_timestamp().alias("batch_time"))
-            .groupBy(*EVENT_IDENTITY, "fault")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        seen_so_far = sound_rows(parsed).groupBy(*EVENT_IDENTITY).agg(F.count("*").alias("sightings"))
+        seen_now = parsed.select(*EVENT_IDENTITY, F.lit(-1).alias("sightings"), fault.alias("fault"))
+        return seen_so_far.unionByName(seen_now, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.table("quarantine").append(faulty_rows(rows.select("fault.*")), batch)
-        self.target.append(rows.where("fault IS NULL").select(*EVENT_IDENTITY), batch)
+        events = rows.where("fault IS NULL").groupBy(*EVENT_IDENTITY).agg(F.sum("sightings").alias("seen_before"))
+        self.target.append(events.where("seen_before = 0").select(*EVENT_IDENTITY), batch)
 
 
 class FundMovement(StreamJob):

@@ -1,11 +1,13 @@
 """Streams over arriving facts, whose times come from a static date dimension.
 
 A late fact can change any part of an account's past, so these jobs keep their state in tables, and each batch
-reworks only the accounts that it touches.
+reworks only the accounts that it touches. The ranges of its date keys, accounts and days are pushed into the scans
+of the dates and of that state, so that what a batch reads follows the batch rather than the history.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import to_micros
 from tallyhouse.functions.money import total
 from tallyhouse.operators.gaps import count_instants, day_bucket, merge_stretches, summarize_instants
-from tallyhouse.operators.joins import with_keys_in
+from tallyhouse.operators.joins import with_keys_in, within_ranges_of
+from tallyhouse.operators.staging import stage
 from tallyhouse.plans.reports.balances import ACCOUNT, balances_by_day, daily_changes, restate_balances
 from tallyhouse.schema import DAILY_BALANCES
-from tallyhouse.sources.dataset import Dataset, account_events
+from tallyhouse.sources.dataset import Dataset, batch_events
 from tallyhouse.streaming.base import StreamJob
 
 
@@ -32,7 +35,15 @@ class FactStream(StreamJob):
         self.dates = dates
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return account_events(arrivals, self.dates).select(ACCOUNT, "event_date", "available_balance_delta")
+        return arrivals.select(ACCOUNT, "dim_date_id", "available_balance_delta")
+
+    def store(self, rows: DataFrame, batch: str) -> None:
+        events = batch_events(rows, self.dates).select(ACCOUNT, "event_date", "available_balance_delta")
+        self.apply(stage(events), batch)
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Apply one micro-batch of account events to the tables."""
 
 
 class DailyBalances(FactStream):
@@ -41,9 +52,12 @@ class DailyBalances(FactStream):
     table_name = DAILY_BALANCES.name
     key = DAILY_BALANCES.key
 
-    def store(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         changes = daily_changes(rows)
-        days = restate_balances(self.target.read(), changes) if self.target.exists() else balances_by_day(changes)
+        if self.target.exists():
+            days = restate_balances(self.target.read(within_ranges_of(rows, ACCOUNT)), changes)
+        else:
+            days = balances_by_day(changes)
         self.target.upsert(days.select(*DAILY_BALANCES.columns), batch)
 
 
@@ -57,15 +71,16 @@ class Inactivity(FactStream):
     table_name = "inactivity"
     key = (ACCOUNT,)
 
-    def store(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         account_day = [ACCOUNT, "event_day"]
-        instants, days = self.table("instants"), self.table("days", account_day)
+        instants, days = self.table("instants", account_day), self.table("days", account_day)
         events = rows.withColumn("event_day", F.to_date("event_date"))
+        its_accounts, its_days = (within_ranges_of(events, name) for name in account_day)
 
         instants.append(count_instants(events, account_day, "event_date"), batch)
-        touched = with_keys_in(instants.read(), events, account_day)
+        touched = with_keys_in(instants.read(its_accounts & its_days), events, account_day)
         days.upsert(summarize_instants(touched, account_day, "event_date"), batch)
-        accounts = merge_stretches(with_keys_in(days.read(), events, [ACCOUNT]), [ACCOUNT]).select(
+        accounts = merge_stretches(with_keys_in(days.read(its_accounts), events, [ACCOUNT]), [ACCOUNT]).select(
             ACCOUNT,
             F.col("n_events").alias("n_facts"),
             "first_event",
@@ -88,7 +103,7 @@ class ActivitySpells(FactStream):
         super().__init__(spark, dates, folder)
         self.silence_days = silence_days
 
-    def store(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         # No silence fits into a period of its own length, so each period's facts belong to one spell.
         pieces = rows.groupBy(ACCOUNT, day_bucket("event_date", self.silence_days).alias("period")).agg(
             F.min("event_date").alias("first_event"),
@@ -98,7 +113,8 @@ class ActivitySpells(FactStream):
         )
         pieces = pieces.drop("period")
         if self.target.exists():
-            pieces = pieces.unionByName(with_keys_in(self.target.read(), rows, [ACCOUNT]))
+            stored = self.target.read(within_ranges_of(rows, ACCOUNT))
+            pieces = pieces.unionByName(with_keys_in(stored, rows, [ACCOUNT]))
         self.target.upsert(join_spells(pieces, timedelta(days=self.silence_days)), batch)
 
 

@@ -2,17 +2,21 @@
 
 import os
 import random
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import plain_sql
 from tallyhouse.errors import TargetExistsError
-from tallyhouse.schema import CLIENT_ATTRIBUTES, EXPORT_DDL, FACTS
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.operators.staging import stage
+from tallyhouse.plans.load.derived import refresh_snapshot
+from tallyhouse.schema import CLIENT_ATTRIBUTES, EVENT_IDENTITY, EXPORT_DDL, FACTS
+from tallyhouse.sources.dataset import Dataset, batch_events
 from tallyhouse.streaming import exports, facts
 from tallyhouse.streaming.base import arriving_files
-from tests.helpers import assert_matches_sql, export, stopping_at, tuples
+from tests.helpers import assert_matches_sql, export, settings, stopping_at, tuples
 
 
 class Deliveries:
@@ -112,3 +116,43 @@ def test_a_replay_uses_several_batches_and_only_a_new_folder(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     with pytest.raises(TargetExistsError):
         job.replay(rows)
+
+
+def test_the_deduplication_state_holds_only_event_identities(spark, tmp_path):
+    rows = export(spark, {}, {"is_active": "maybe"}, {}, {"substring": None}, {"available_balance": "20"}, {})
+    job = exports.EventDeduplication(spark, str(tmp_path))
+    assert job.replay(rows).count() == job.table("quarantine").read().count() == 2
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert state.select("key.*").columns == EVENT_IDENTITY
+    assert sorted(tuples(state.select("value.*"))) == [(1,), (3,)]
+
+
+def rows_scanned_by(spark, action):
+    """The rows that an action's tasks read from files, by Spark's own record of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(number).inputRecords() for number in stages)
+
+
+@pytest.mark.parametrize("job_class", [facts.DailyBalances, facts.Inactivity, facts.ActivitySpells])
+def test_a_batch_for_one_account_reads_a_small_part_of_the_state(spark, tmp_path, job_class):
+    n_accounts, time = 400_000, "timestamp_ntz'2024-01-01' + id % 50 * interval 1 day"
+    dates = stage(spark.range(n_accounts, numPartitions=40).selectExpr("id AS dim_date_id", f"{time} AS event_date"))
+    history = spark.range(n_accounts).selectExpr(
+        "id AS dim_account_id", "id AS dim_date_id", "CAST(1 AS decimal(18,2)) AS available_balance_delta"
+    )
+    job, one = job_class(spark, dates, str(tmp_path)), stage(history.where("dim_account_id = 123456"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.store(history, "history")
+        job.store(history.where("dim_account_id % 4 = 0"), "restated")
+        n_stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) + dates.count()
+        assert 0 < rows_scanned_by(spark, lambda: job.store(one, "small")) < n_stored / 10
+        if job_class is facts.DailyBalances:
+            scanned = rows_scanned_by(spark, lambda: refresh_snapshot(job.target, batch_events(one, dates), "refresh"))
+            assert 0 < scanned < n_stored / 10
+            assert tuples(job.target.read(F.col("dim_account_id") == 123456), "closing_balance") == [(4,)]
