@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import exceeds_length
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.shaping import as_rows, union_all
+from tallyhouse.schema import TableSpec
 
 
-def key_violations(rows: DataFrame, key: str, allow_null: bool = False) -> DataFrame:
-    """Each ``key_value`` that is null or repeated, with its ``n_rows``. ``allow_null`` lets a single null pass."""
+def key_violations(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key_value`` that is null or repeated, with its ``n_rows``."""
     counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("n_rows"))
-    return counts.where((F.col("n_rows") > 1) | (F.col("key_value").isNull() & F.lit(not allow_null)))
-
-
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The children whose ``key`` is not null and belongs to no parent."""
-    return lookup(children.where(F.col(key).isNotNull()), parents.select(key), [key], "left_anti")
+    return counts.where("n_rows > 1 OR key_value IS NULL")
 
 
 def mark_orphans(children: DataFrame, parents: Mapping[str, DataFrame], name: str) -> DataFrame:
@@ -31,9 +30,41 @@ def mark_orphans(children: DataFrame, parents: Mapping[str, DataFrame], name: st
     return marked.select(*children.columns, F.array_compact(F.array(*broken)).alias(name))
 
 
-def overlong_rows(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """The rows in which some text is longer than its column's limit."""
-    exceeded = F.lit(False)
-    for name, limit in limits.items():
-        exceeded |= exceeds_length(F.col(name), limit)
-    return rows.where(exceeded)
+def count_violations(tables: Mapping[TableSpec, DataFrame], unique: Mapping[TableSpec, str]) -> dict[str, int]:
+    """The constraints that tables with integer ids break, each with the number of values that break it.
+
+    Checked are primary keys, references, text lengths, and one ``unique`` text column per table. Every row makes a
+    claim about each of its values, and all claims about a value meet in one aggregation, so each table is read once.
+    """
+    counters: list[tuple[str, str]] = []
+
+    def claims(spec: TableSpec) -> Column:
+        excesses = (exceeds_length(F.col(name), limit) for name, limit in spec.text_limits.items())
+        is_overlong = reduce(or_, excesses, F.lit(False))
+        made = [("is_key", spec.id_column, F.lit(True)), ("is_overlong", spec.id_column, is_overlong)]
+        made += [(parent.id_column, parent.id_column, F.isnotnull(parent.id_column)) for parent in spec.parents]
+        made += [("is_unique", unique[spec], F.lit(True))] if spec in unique else []
+        records = []
+        for claim, name, holds in made:
+            value = {"number": None, "text": None, "text" if claim == "is_unique" else "number": F.col(name)}
+            records.append({"column": name, **value, "counter": F.when(holds, len(counters))})
+            counters.append((spec.name, claim))
+        return as_rows(records)
+
+    def times(spec: TableSpec, claim: str) -> Column:
+        return F.col(f"{spec.name}_{claim}")
+
+    claimed = union_all([rows.select(claims(spec)) for spec, rows in tables.items()]).dropna(subset="counter")
+    values = claimed.groupBy("column", "number", "text").agg(
+        *(F.count_if(F.col("counter") == number).alias("_".join(name)) for number, name in enumerate(counters))
+    )
+    checks = {f"{spec.name}: repeated {name}": times(spec, "is_unique") > 1 for spec, name in unique.items()}
+    for spec in tables:
+        allowed = F.isnotnull("number").cast("int")
+        checks[f"{spec.name}: null or repeated {spec.id_column}"] = times(spec, "is_key") > allowed
+        checks[f"{spec.name}: text too long"] = times(spec, "is_overlong") > 0
+        for parent in spec.parents:
+            is_orphan = (times(spec, parent.id_column) > 0) & (times(parent, "is_key") == 0)
+            checks[f"{spec.name}: unknown {parent.id_column}"] = is_orphan
+    counts = values.agg(*map(F.count_if, checks.values())).first()
+    return {check: count for check, count in zip(checks, counts) if count}

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import first_per_key, lookup
+from tallyhouse.operators.joins import first_per_key, lookup, with_keys_in, without_keys_in
 from tallyhouse.operators.ordering import previous, row_count, running
-from tallyhouse.operators.shaping import as_rows
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.shaping import as_rows, union_all
+from tallyhouse.operators.staging import Stages, stage, stage_measuring
 
 
 def trace_trails(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,7 +26,6 @@ def trace_trails(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``priority``. The result gives each ``step`` its ``position`` from 0 and its ``trail``, named by the priority of
     the trail's first step. A trail that returns to its start begins with its smallest priority.
     """
-    largest_group = steps.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
     ends = as_rows([{"point": F.col("target"), "arrives": True}, {"point": F.col("source"), "arrives": False}])
     ends = steps.select(*keys, "step", ends).where("point IS NOT NULL")
     visits = (
@@ -37,54 +36,74 @@ def trace_trails(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max(F.when(~F.col("arrives"), F.col("step"))).alias("departure"),
         )
     )
-    while True:
-        visits = stage(visits)
-        placed = _measure(steps, visits, largest_group)
-        visits = _splice_loops(visits, placed)
-        if visits is None:
-            return placed.select("step", F.col("head.priority").alias("trail"), "position")
+    placings, pairings, queues = (Stages(steps.sparkSession) for _ in range(3))
+    visits = pairings.advance(visits)
+    placed = placings.advance_by(_measure, steps, visits, keys)
+
+    def measured_again(groups: DataFrame) -> DataFrame:
+        others = without_keys_in(placed, groups, keys)
+        return others.unionByName(_measure(with_keys_in(steps, groups, keys), visits, keys))
 
+    # Only groups with a loop are searched for splices, and only those that had one are measured again.
+    while not (loops := placed.where("head.in_loop")).isEmpty():
+        queue = queues.advance_by(_splice_queue, _in_groups_of(visits, loops, keys), placed)
+        if queue.isEmpty():
+            break
+        groups = queue.select("place.*")
+        visits = pairings.advance_by(_spliced, _in_groups_of(visits, groups, keys), queue)
+        placed = placings.advance_by(measured_again, groups)
+    pairings.release()
+    queues.release()
+    return placed.select("step", F.col("head.priority").alias("trail"), "position")
 
-def _measure(steps: DataFrame, visits: DataFrame, longest: int) -> DataFrame:
+
+def _measure(steps: DataFrame, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each step's ``head``, the best start among the steps behind it, and its ``position`` after that head.
 
-    A step without a predecessor beats all others, so ``head.in_loop`` stays true only on a closed loop.
+    A step without a predecessor beats all others, so ``head.in_loop`` stays true only on a closed loop. A step is
+    finished once it has reached its trail's start or met its head again, and only unfinished ones are written anew.
     """
     links = visits.select(F.col("departure").alias("step"), F.col("arrival").alias("behind"))
-    head = F.struct(F.col("behind").isNotNull().alias("in_loop"), "priority")
-    start = F.lit(0).cast("bigint")
-    known = steps.join(links, "step", "left").select("step", "behind", head.alias("head"), start.alias("position"))
-    reach = 1
-    while reach < longest:
-        earlier = known.select(F.col("step").alias("behind"), F.struct("behind", "head", "position").alias("earlier"))
-        is_better = F.col("earlier.head") < F.col("head")
-        extended = known.join(earlier, "behind").select(
+    head = F.struct(F.col("behind").isNotNull().alias("in_loop"), "priority").alias("head")
+    known = steps.join(links, "step", "left").select(*keys, "step", "behind", head, F.expr("0L AS position"))
+    finished, reach = [], 1
+    while True:
+        known, n_unfinished = stage_measuring(known, F.count("behind"))
+        everything = union_all([*finished, known])
+        if not n_unfinished:
+            return everything
+        finished.append(known.where("behind IS NULL"))
+        earlier = everything.select(F.col("step").alias("behind"), F.struct("behind", "head", "position").alias("was"))
+        is_better = F.col("was.head") < F.col("head")
+        known = known.join(earlier, "behind").select(
+            *keys,
             "step",
-            "earlier.behind",
-            F.least("head", "earlier.head").alias("head"),
-            F.when(is_better, F.col("earlier.position") + reach).otherwise(F.col("position")).alias("position"),
+            F.when(F.col("was.head") != F.col("head"), F.col("was.behind")).alias("behind"),
+            F.least("head", "was.head").alias("head"),
+            F.when(is_better, F.col("was.position") + reach).otherwise(F.col("position")).alias("position"),
         )
-        known = stage(known.where("behind IS NULL").unionByName(extended))
         reach *= 2
-    return known
 
 
-def _splice_loops(visits: DataFrame, placed: DataFrame) -> DataFrame | None:
-    """The visits after every loop that touches a trail with a better head has joined one; None if no loop does."""
-    if placed.where("head.in_loop").isEmpty():
-        return None
+def _splice_queue(visits: DataFrame, placed: DataFrame) -> DataFrame:
+    """One visit of each loop that touches a trail with a better head, and at each such place that ``host``'s visit."""
     labelled = visits.withColumn("step", F.coalesce("departure", "arrival")).join(placed.select("step", "head"), "step")
+    labelled = stage(labelled)
     hosts = first_per_key(labelled, ["place"], F.struct("head", "turn"))
-    host = F.struct("head", "turn", "arrival").alias("host")
-    meetings = lookup(labelled, hosts.select("place", host), ["place"], "inner")
-    guests = stage(first_per_key(meetings.where("head.in_loop AND head != host.head"), ["head"], "step"))
-    if guests.isEmpty():
-        return None
-
-    # The host's arrival enters the first guest, each guest's enters the next, and the last one's resumes the host.
-    receiving = lookup(meetings.where("turn = host.turn"), guests.select("place").distinct(), ["place"], "left_semi")
-    queue = guests.unionByName(receiving)
+    host = F.struct("head", "turn", "arrival", "departure").alias("host")
+    meetings = lookup(labelled.where("head.in_loop"), hosts.select("place", host), ["place"], "inner")
+    guests = stage(first_per_key(meetings.where("head != host.head"), ["head"], "step").drop("step"))
+    return guests.unionByName(guests.select("place", "host", "host.*").distinct())
+
+
+def _spliced(visits: DataFrame, queue: DataFrame) -> DataFrame:
+    """The host's arrival enters the first guest, each guest's enters the next, and the last one's resumes the host."""
     queue = running(queue, ["place"], [F.desc("head")], number=row_count(), handed=previous("arrival"))
     arrival = F.when(F.col("number") == 1, F.col("host.arrival")).otherwise(F.col("handed"))
-    relinked = queue.select("place", "turn", arrival.alias("arrival"), "departure")
-    return lookup(visits, relinked.select("place", "turn"), ["place", "turn"], "left_anti").unionByName(relinked)
+    relinked = queue.select("place", "turn", F.struct(arrival.alias("arrival")).alias("relinked"))
+    current = F.when(F.isnull("relinked"), F.col("arrival")).otherwise(F.col("relinked.arrival"))
+    return lookup(visits, relinked, ["place", "turn"]).withColumn("arrival", current).drop("relinked")
+
+
+def _in_groups_of(visits: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_keys_in(visits.select("*", *(f"place.{key}" for key in keys)), groups, keys).drop(*keys)

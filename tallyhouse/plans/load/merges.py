@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import mark_orphans
-from tallyhouse.operators.joins import first_per_key, lookup, with_keys_in, without_keys_in
+from tallyhouse.operators.joins import first_per_key, lookup, with_keys_in, within_ranges_of, without_keys_in
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.staging import in_parallel, scratch_scope, stage
 from tallyhouse.plans.load import star
@@ -108,17 +108,20 @@ def load_export(
     return facts.read_batches(batch)
 
 
-def append_facts(warehouse: Warehouse, staged: DataFrame, batch: str | None = None) -> DataFrame:
+def append_facts(
+    warehouse: Warehouse, staged: DataFrame, batch: str | None = None, dimensions: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Append keyed facts in the order of ``load_pos``, once, and return them with their new ids.
 
     A fact with a key that points to nothing goes to the quarantine with its ``broken_references`` and uses no id.
+    Keys are looked up in ``dimensions``, by default the warehouse's own.
     """
     warehouse.check_build()
     facts = warehouse.table(FACTS)
     batch = batch or fingerprint(staged)
     with scratch_scope():
         if batch not in facts.batches():
-            checked = _check_references(staged, [warehouse.read(parent) for parent in FACTS.parents])
+            checked = _check_references(staged, dimensions or [warehouse.read(parent) for parent in FACTS.parents])
             is_rejected = F.size("broken_references") > 0
             numbered = number_rows(checked, [is_rejected, "load_pos"], FACTS.id_column, warehouse.next_id(FACTS))
             warehouse.quarantine("facts").append(numbered.where(is_rejected).drop(FACTS.id_column), batch)
@@ -165,8 +168,8 @@ def incremental_load(spark: SparkSession, data_dir: str, output: str | None = No
 def append_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the staged facts to a copy of the stored ones, enforcing references, and return the whole table."""
     data = Dataset(spark, data_dir)
-    warehouse = data.working_copy([*FACTS.parents, FACTS], output)
-    append_facts(warehouse, data.staged_facts)
+    warehouse = data.working_copy([FACTS], output)
+    append_facts(warehouse, data.staged_facts, dimensions=[data.table(parent) for parent in FACTS.parents])
     return warehouse.read(FACTS)
 
 
@@ -176,9 +179,10 @@ def refresh_daily_balances(spark: SparkSession, data_dir: str, output: str | Non
     snapshot = output_table(spark, output, DAILY_BALANCES.name, DAILY_BALANCES.key)
     if not snapshot.exists():
         snapshot.replace(balances_by_day(daily_changes(data.account_events)))
-    checked = _check_references(data.staged_facts, [data.table(parent) for parent in FACTS.parents])
-    accepted = checked.where(F.size("broken_references") == 0)
-    return refresh_snapshot(snapshot, account_events(accepted, data.dates), fingerprint(data.staged_facts))
+    staged = data.staged_facts
+    dates = data.dates.where(within_ranges_of(staged, DATES.id_column))
+    accepted = _check_references(staged, [dates, data.accounts, data.clients]).where(F.size("broken_references") == 0)
+    return refresh_snapshot(snapshot, account_events(accepted, dates), fingerprint(staged))
 
 
 def _check_references(facts: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:

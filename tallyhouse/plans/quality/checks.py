@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import combined_flows, flows
 from tallyhouse.functions.timestamps import has_year_last
-from tallyhouse.operators.constraints import key_violations, orphans
+from tallyhouse.operators.constraints import key_violations, mark_orphans
 from tallyhouse.operators.ordering import last_known_before, running
 from tallyhouse.operators.shaping import as_rows, once, union_all
 from tallyhouse.plans.load.cleaning import Dialect, is_too_long, readable_rows, typed_value
@@ -36,14 +36,13 @@ def primary_key_report(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
 
 def foreign_key_report(name: str, children: DataFrame, parents: Sequence[DataFrame]) -> DataFrame:
     """One row per child and reference that points to nothing. Every table's first column is its key."""
-    return union_all(
-        orphans(children, parent, parent.columns[0]).select(
-            F.lit(name).alias("table_name"),
-            F.col(children.columns[0]).alias("row_key"),
-            F.lit(parent.columns[0]).alias("column_name"),
-            F.col(parent.columns[0]).alias("missing_key"),
-        )
-        for parent in parents
+    by_key = {parent.columns[0]: parent for parent in parents}
+    broken = mark_orphans(children, by_key, "broken").withColumn("column_name", F.explode("broken"))
+    return broken.select(
+        F.lit(name).alias("table_name"),
+        F.col(children.columns[0]).alias("row_key"),
+        "column_name",
+        F.coalesce(*(F.when(F.col("column_name") == key, F.col(key)) for key in by_key)).alias("missing_key"),
     )
 
 
