@@ -190,7 +190,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     return frequent_values(Dataset(spark, data_dir).export_scan, share)
 
 
-def client_lookup(spark: SparkSession, data_dir: str, name: str = "Quorrel Vandisk Payments") -> DataFrame:
+def client_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Pull one client's raw events out of the export for a spot check."""
     return events_of_client(Dataset(spark, data_dir).export_scan, name)
 

@@ -13,7 +13,7 @@ from tallyhouse.operators.gaps import activity_summary, long_gaps
 from tallyhouse.operators.ordering import rank_rows
 from tallyhouse.plans.reports.dimensions import newest_addresses
 from tallyhouse.plans.reports.kpis import with_inactivity_rank
-from tallyhouse.plans.reports.periods import WAREHOUSE_CLOSE, month_starts, next_cutoff
+from tallyhouse.plans.reports.periods import month_starts, next_cutoff
 from tallyhouse.schema import TIMESTAMP
 from tallyhouse.sources.dataset import Dataset
 
@@ -66,27 +66,27 @@ def quiet_clients(clients: DataFrame, addresses: DataFrame, events: DataFrame, s
     )
 
 
-def client_inactivity_ranks(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_CLOSE) -> DataFrame:
+def client_inactivity_ranks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Rank clients, rather than accounts, by their longest silence and by the time since their last event."""
     return client_silences(Dataset(spark, data_dir).events, as_of)
 
 
 def dormancy_spells(
-    spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_CLOSE, days: int = DORMANCY_DAYS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, days: int = DORMANCY_DAYS
 ) -> DataFrame:
     """List every silence of at least ``days`` of every account, including those still running at ``as_of``."""
     return long_gaps(Dataset(spark, data_dir).account_events, "dim_account_id", "event_date", days, moment(as_of))
 
 
-def inactivity_rank_history(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_CLOSE) -> DataFrame:
+def inactivity_rank_history(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Backfill the inactivity ranking as it stood at the start of each of the twelve months up to ``as_of``."""
     data = Dataset(spark, data_dir)
-    return past_inactivity_ranks(data.accounts, data.account_events, month_starts(as_of, count=12))
+    return past_inactivity_ranks(data.accounts, data.account_events, month_starts(as_of or date.today(), count=12))
 
 
 def reengagement_list(
-    spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_CLOSE, days: int = DORMANCY_DAYS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, days: int = DORMANCY_DAYS
 ) -> DataFrame:
     """List active, consenting clients without an event since ``days`` before ``as_of``, with their contact details."""
     data = Dataset(spark, data_dir)
-    return quiet_clients(data.clients, data.addresses, data.events, as_of - timedelta(days=days))
+    return quiet_clients(data.clients, data.addresses, data.events, (as_of or date.today()) - timedelta(days=days))

@@ -1,4 +1,4 @@
-"""The dates for which the named reports are drawn up, unless they are given others."""
+"""Series of dates for which reports are drawn up."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first day after the period that the stored warehouse covers, and after the one that the export covers.
-WAREHOUSE_CLOSE = date(2024, 1, 1)
-EXPORT_CLOSE = date(2025, 7, 1)
-
 
 def month_starts(last: date, count: int, step: int = 1) -> list[date]:
     """The first days of ``count`` months, ``step`` months apart, that end with the month of ``last``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.ordering import previous, row_count, running, sum_through
-from tallyhouse.plans.reports.periods import WAREHOUSE_CLOSE, month_starts, next_cutoff
+from tallyhouse.plans.reports.periods import month_starts, next_cutoff
 from tallyhouse.schema import MONEY_TOTAL
 from tallyhouse.sources.dataset import Dataset
 
@@ -71,7 +71,7 @@ def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_lines(Dataset(spark, data_dir).account_events)
 
 
-def balances_as_of(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_CLOSE) -> DataFrame:
+def balances_as_of(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Give every account's computed and last reported balance at the four quarterly closes up to ``as_of``."""
     data = Dataset(spark, data_dir)
-    return balances_at(data.accounts, data.account_events, month_starts(as_of, count=4, step=3))
+    return balances_at(data.accounts, data.account_events, month_starts(as_of or date.today(), count=4, step=3))

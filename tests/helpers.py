@@ -2,7 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.catalog import named_jobs
 from tallyhouse.schema import EXPORT_COLUMNS, EXPORT_DDL
 from tallyhouse.sources.tables import Table
 
@@ -46,6 +47,22 @@ EXPORT_ROW = {
     "country": "DE",
 }
 
+_REPORTS_AS_OF = (
+    "kpi_inactivity_rank client_inactivity_ranks dormancy_spells inactivity_rank_history reengagement_list "
+    "balances_as_of database_kpi_report"
+)
+# The dates and the invented client for which the jobs' plain SQL is written.
+JOB_ARGUMENTS = dict.fromkeys(_REPORTS_AS_OF.split(), {"as_of": date(2024, 1, 1)}) | {
+    "export_to_kpi_report": {"as_of": date(2025, 7, 1)},
+    "predict_dormancy": {"cutoff": date(2023, 10, 1)},
+    "forecast_daily_activity": {"start": date(2023, 11, 1)},
+    "client_lookup": {"name": "Quorrel Vandisk Payments"},
+}
+
+
+def run_job(name, spark, data_dir):
+    return named_jobs()[name](spark, data_dir, **JOB_ARGUMENTS.get(name, {}))
+
 
 def at(text):
     return datetime.fromisoformat(text)
