@@ -1,79 +1,91 @@
-"""Which accounts will stay silent? A logistic regression that learns from how earlier silences went on."""
+"""Which accounts will stay silent? A gap model, fitted on finished gaps and on those that are still open.
+
+An account has a *habit*: a daily chance of being active, and a daily chance of lapsing for good. What is learned is
+how common each habit is, by expectation maximisation from an even prior. An account's own history then says which
+habits it is likely to have, and they say how likely its current silence is to go on. The model needs no outcome
+that took a whole horizon to settle, so it is the same for a month of history as for ten years.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.shaping import literal_table
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.reports.inactivity import DORMANCY_DAYS
 from tallyhouse.sources.dataset import Dataset
 
-# The model learns from the accounts as they stood this many days before the latest date whose outcome is known.
-_LESSON_OFFSETS = (0, 45, 90)
-_MIN_EXAMPLES_PER_OUTCOME = 10
-
-
-def account_snapshots(events: DataFrame, moments: Sequence[date], horizon_days: int) -> DataFrame:
-    """Each account as it stood at each moment (``as_of``), and whether it ``went_dormant`` for the days after it."""
-    days = events.groupBy("dim_account_id", F.to_date("event_date").alias("day")).agg(F.count("*").alias("n"))
-    age = F.datediff("as_of", "day")
-    past_age = F.when(age > 0, age)
-    return (
-        days.withColumn("as_of", F.explode(F.lit(list(moments))))
-        .groupBy("dim_account_id", "as_of")
-        .agg(
-            F.min(past_age).alias("idle_days"),
-            F.max(past_age).alias("known_days"),
-            F.count(past_age).alias("active_days"),
-            F.count_if(past_age <= 90).alias("recent_days"),
-            F.sum(F.when(age > 0, F.col("n"))).alias("n_facts"),
-            (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("went_dormant"),
-        )
-        .where("active_days > 0")
+# The habits: active between every other month and almost daily, and lapsing between never and within about a year.
+_ACTIVITY, _LAPSE = map(np.ravel, np.meshgrid(1 / (1 + np.exp(np.linspace(4, -4, 16))), np.geomspace(1e-5, 3e-3, 6)))
+_PRIOR_ACCOUNTS = 50
+_ITERATIONS = 100
+# Day counts are rounded to steps of this ratio, so a century of history has fewer than 50 values of each.
+_STEP = 1.25
+_HISTORY = ("returns", "skipped_days", "idle_days")
+
+
+def account_histories(events: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each account that was active before the cutoff, and whether it ``went_dormant`` for the days after it.
+
+    It has finished ``returns`` gaps, in which it had ``skipped_days`` in all, and has ``idle_days`` in an open one.
+    """
+    days = events.select("dim_account_id", F.datediff(F.lit(cutoff), F.to_date("event_date")).alias("age")).distinct()
+    past = F.when(F.col("age") > 0, F.col("age"))
+    histories = days.groupBy("dim_account_id").agg(
+        _rounded(F.count(past) - 1).alias("returns"),
+        _rounded(F.max(past) - F.min(past) + 1 - F.count(past)).alias("skipped_days"),
+        _rounded(F.min(past) - 1).alias("idle_days"),
+        (F.count_if(F.col("age").between(1 - horizon_days, 0)) == 0).alias("went_dormant"),
     )
+    return histories.where("idle_days IS NOT NULL")
 
 
 def dormancy_risk(events: DataFrame, cutoff: date, horizon_days: int = DORMANCY_DAYS) -> DataFrame:
     """Each known account's chance of having no event in the days from ``cutoff`` on, beside what did happen.
 
-    The training examples lie so far back that their outcomes were settled before the cutoff, so no later event
-    affects the estimate. Where there is too little history to learn from, the chance simply grows with idle time.
+    No later event affects the estimate. All accounts are learned from, as a count for each distinct rounded history.
     """
-    lessons = [cutoff - timedelta(days=horizon_days + offset) for offset in _LESSON_OFFSETS]
-    snapshots = stage(account_snapshots(events, [*lessons, cutoff], horizon_days))
-    examples = snapshots.where(F.col("as_of") < F.lit(cutoff))
-
-    outcomes = examples.agg(F.count_if("went_dormant"), F.count_if(~F.col("went_dormant"))).first()
-    if min(outcomes) >= _MIN_EXAMPLES_PER_OUTCOME:
-        chance = _learn_chance(examples)
-    else:
-        chance = F.col("idle_days") / (F.col("idle_days") + horizon_days)
-    return snapshots.where(F.col("as_of") == F.lit(cutoff)).select(
-        "dim_account_id", F.round(chance, 6).alias("dormancy_probability"), "went_dormant"
+    accounts = stage(account_histories(events, cutoff, horizon_days))
+    kinds = np.array(sorted(accounts.groupBy(*_HISTORY).count().collect()), int).reshape(-1, len(_HISTORY) + 1)
+    chances = _chances(*kinds.T[:, :, None], horizon_days).round(6)
+    records = (dict(zip(_HISTORY, kind), chance=chance) for kind, chance in zip(kinds.tolist(), chances.tolist()))
+    model = literal_table(events.sparkSession, records, "returns int, skipped_days int, idle_days int, chance double")
+    return lookup(accounts, model, _HISTORY).select(
+        "dim_account_id", F.col("chance").alias("dormancy_probability"), "went_dormant"
     )
 
 
 def predict_dormancy(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), days: int = DORMANCY_DAYS
+    spark: SparkSession, data_dir: str, cutoff: date | None = None, days: int = DORMANCY_DAYS
 ) -> DataFrame:
-    """Learn from past activity which accounts will stay silent for the ``days`` that start at ``cutoff``."""
-    return dormancy_risk(Dataset(spark, data_dir).account_events, cutoff, days)
+    """Learn from past activity which accounts will stay silent for the ``days`` that start at ``cutoff``, or today."""
+    return dormancy_risk(Dataset(spark, data_dir).account_events, cutoff or date.today(), days)
 
 
-def _learn_chance(examples: DataFrame) -> Column:
-    """Fit the model and return it as an expression. Reweighted least squares needs only a few passes."""
-    usual_gap = (F.col("known_days") - F.col("idle_days") + 30) / F.col("active_days")
-    signals = ["idle_days", "known_days", "active_days", "recent_days", "n_facts", F.col("idle_days") / usual_gap]
-    features = [F.log1p(signal) for signal in signals]
-    training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("went_dormant").cast("double").alias("label")
-    )
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(training)
-    log_odds = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
-    return 1 / (1 + F.exp(-log_odds - model.intercept))
+def _rounded(days: Column) -> Column:
+    return F.round(F.pow(F.lit(_STEP), F.round(F.log(_STEP, days + 1))) - 1).cast("int")
+
+
+def _silent_for(days: np.ndarray) -> np.ndarray:
+    """Per habit, the chance of so many days without activity: by lapsing on one of them, or by skipping them all."""
+    skips = (1 - _ACTIVITY) * (1 - _LAPSE)
+    lapses_first = _LAPSE / (1 - skips)
+    return lapses_first + (1 - lapses_first) * skips**days
+
+
+def _chances(
+    returns: np.ndarray, skipped: np.ndarray, idle: np.ndarray, counts: np.ndarray, horizon: int
+) -> np.ndarray:
+    """For columns of histories and their numbers of accounts, the chance that each open gap lasts ``horizon`` more."""
+    finished = returns * np.log(_ACTIVITY) + skipped * np.log1p(-_ACTIVITY) + (returns + skipped) * np.log1p(-_LAPSE)
+    fits = np.exp(finished - finished.max(axis=1, keepdims=True))
+    likelihoods = fits * _silent_for(idle)
+    shares = np.ones(len(_ACTIVITY))
+    for _ in range(_ITERATIONS):
+        shares = shares * (counts.ravel() / (likelihoods @ shares) @ likelihoods) + _PRIOR_ACCOUNTS / len(shares)
+    return (fits * _silent_for(idle + horizon)) @ shares / (likelihoods @ shares)

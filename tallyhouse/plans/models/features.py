@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sums of doubles vary in their last bits with the order of the rows. Keeping fewer digits makes runs repeatable.
-_STABLE_DIGITS = 9
+STABLE_DIGITS = 9
 
 
 def standardized(rows: DataFrame, features: Mapping[str, Column]) -> dict[str, Column]:
@@ -16,6 +16,6 @@ def standardized(rows: DataFrame, features: Mapping[str, Column]) -> dict[str, C
     moments = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in features.values())).first()
     scaled = {}
     for (name, value), pair in zip(features.items(), moments, strict=True):
-        mean, deviation = (round(moment or 0.0, _STABLE_DIGITS) for moment in pair)
+        mean, deviation = (round(moment or 0.0, STABLE_DIGITS) for moment in pair)
         scaled[name] = (value - mean) / deviation if deviation else value * 0.0
     return scaled

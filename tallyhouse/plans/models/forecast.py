@@ -1,44 +1,44 @@
 """The bank's daily number of events and outflow, some weeks ahead.
 
-Spark reduces the facts to one row per day. The model sees at most a year of those: a trend, scaled by the
-rhythm of the week and by that of the month, in which salaries and standing orders fall on fixed days.
+Spark reduces the facts to one row per day. The model sees all of those: a trend, scaled by the rhythm of the week
+and by that of the month, in which salaries and standing orders fall on fixed days.
+
+A week weighs more the larger the share of all facts that had happened by its end. Recent weeks thus count most, and
+the empty years between a mistyped date and the real beginning count next to nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import each_day, moment
+from tallyhouse.functions.calendar import each_day
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.shaping import one_row
 from tallyhouse.operators.staging import stage
 from tallyhouse.sources.dataset import Dataset
 
-HISTORY_WEEKS = 52
 # The pull of every calendar effect towards "no effect", in days of evidence.
 _SHRINKAGE = 1.0
 
 
-def daily_activity(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per ``event_day`` of a period, idle days included: its facts, its outflows' number and their sum."""
+def active_days(events: DataFrame) -> DataFrame:
+    """Per ``event_day`` with events: its facts, its outflows' number and their sum."""
     is_outflow = F.col("available_balance_delta") < 0
-    time = F.col("event_date")
-    in_period = (time >= moment(first_day)) & (time < moment(last_day + timedelta(days=1)))
-    active = (
-        events.where(in_period)
-        .groupBy(F.to_date("event_date").alias("event_day"))
-        .agg(
-            F.count("*").alias("actual_facts"),
-            F.count_if(is_outflow).alias("n_outflows"),
-            total(F.when(is_outflow, F.col("available_balance_delta"))).alias("actual_outflow"),
-        )
+    return events.groupBy(F.to_date("event_date").alias("event_day")).agg(
+        F.count("*").alias("actual_facts"),
+        F.count_if(is_outflow).alias("n_outflows"),
+        total(F.when(is_outflow, F.col("available_balance_delta"))).alias("actual_outflow"),
     )
-    calendar = one_row(events.sparkSession).select(each_day(F.lit(first_day), F.lit(last_day)).alias("event_day"))
+
+
+def daily_activity(active: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The rows of ``active_days`` for every day of a period, idle ones included."""
+    calendar = one_row(active.sparkSession).select(each_day(F.lit(first_day), F.lit(last_day)).alias("event_day"))
     days = calendar.join(active, "event_day", "left").fillna(0, ["actual_facts", "n_outflows"])
     return days.withColumn("actual_outflow", or_zero("actual_outflow"))
 
@@ -48,50 +48,68 @@ def activity_forecast(events: DataFrame, start: date, days: int = 28) -> DataFra
 
     Outflow is forecast as a number of outflows times their usual size, so that one huge payment bends nothing.
     """
-    daily = stage(daily_activity(events, start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=days - 1)))
-    history = sorted(daily.where(F.col("event_day") < F.lit(start)).collect())
-    past, n_facts, n_outflows, outflow = zip(*history, strict=True)
-    calendar = [*past, *(start + timedelta(days=ahead) for ahead in range(days))]
+    active = stage(active_days(events))
+    age = F.datediff(F.lit(start), "event_day")
+    history = active.where(age > 0).select(age, "actual_facts", "n_outflows", "actual_outflow").collect()
+    n_past = 7 * ceil(max((row[0] for row in history), default=1) / 7)
+    n_facts, n_outflows, outflow = series = np.zeros((3, n_past))
+    for days_ago, *values in history:
+        series[:, -days_ago] = values
+    calendar = np.datetime64(start, "D") + np.arange(-n_past, days)
     forecasts = {
-        "forecast_facts": _project(np.array(n_facts, float), calendar),
-        "forecast_outflow": _project(np.array(n_outflows, float), calendar) * _usual_size(n_outflows, outflow),
+        "forecast_facts": _project(n_facts, calendar),
+        "forecast_outflow": _project(n_outflows, calendar) * _usual_size(n_outflows, outflow),
     }
     ahead = F.datediff("event_day", F.lit(start))
-    return daily.where(ahead >= 0).drop("n_outflows").withColumns(
+    period = daily_activity(active, start, start + timedelta(days=days - 1)).drop("n_outflows")
+    return period.withColumns(
         {name: F.get(F.lit(values.round(2).tolist()), ahead) for name, values in forecasts.items()}
     )
 
 
-def forecast_daily_activity(
-    spark: SparkSession, data_dir: str, start: date = date(2023, 11, 1), days: int = 28
-) -> DataFrame:
-    """Forecast the bank's daily number of events and outflow for the ``days`` from ``start`` on."""
-    return activity_forecast(Dataset(spark, data_dir).events, start, days)
+def forecast_daily_activity(spark: SparkSession, data_dir: str, start: date | None = None, days: int = 28) -> DataFrame:
+    """Forecast the bank's daily number of events and outflow for the ``days`` from ``start``, or today, on."""
+    return activity_forecast(Dataset(spark, data_dir).events, start or date.today(), days)
 
 
-def _project(counts: np.ndarray, calendar: Sequence[date]) -> np.ndarray:
-    """Continue whole weeks of daily counts over the rest of ``calendar``. Weeks before the first count are ignored."""
-    weeks = counts.reshape(-1, 7)
-    first_week = int(np.argmax(weeks.any(axis=1)))
-    levels, counts, calendar = weeks[first_week:].mean(axis=1), counts[first_week * 7 :], calendar[first_week * 7 :]
+def _project(counts: np.ndarray, calendar: np.ndarray) -> np.ndarray:
+    """Continue whole weeks of daily counts over the rest of ``calendar``."""
+    levels = counts.reshape(-1, 7).mean(axis=1)
+    weights, middles = _week_weights(levels), np.arange(len(levels)) * 7 + 3
 
     # A line through the weekly levels by median slope (Theil-Sen), which a few unusual weeks cannot tilt.
-    middles = np.arange(len(levels)) * 7 + 3
-    earlier, later = np.triu_indices(len(levels), 1)
-    slopes = (levels[later] - levels[earlier]) / (middles[later] - middles[earlier])
-    slope = np.median(slopes) if len(levels) >= 8 else 0.0
-    trend = np.maximum(np.median((levels - slope * middles)[-13:]) + slope * np.arange(len(calendar)), 0)
+    lags = [lag for lag in (round(8 * 1.3**power) for power in range(40)) if lag < len(levels)]
+    slopes = np.concatenate([[], *((levels[lag:] - levels[:-lag]) / (7 * lag) for lag in lags)])
+    slope = _weighted_median(slopes, np.concatenate([[], *(weights[:-lag] for lag in lags)]))
+    trend = np.maximum(_weighted_median(levels - slope * middles, weights**4) + slope * np.arange(len(calendar)), 0)
+
+    def rhythm(days: np.ndarray) -> np.ndarray:
+        dates = calendar[days]
+        weekdays, month_days = dates.astype(int) % 7, (dates - dates.astype("datetime64[M]")).astype(int)
+        return np.hstack([np.eye(7)[weekdays], np.eye(31)[month_days]]) * trend[days, None]
 
-    weekdays, month_days = zip(*((day.weekday(), day.day - 1) for day in calendar), strict=True)
-    rhythm = np.hstack([np.eye(7)[list(weekdays)], np.eye(31)[list(month_days)]]) * trend[:, None]
-    known = len(counts)
-    penalty = np.eye(rhythm.shape[1]) * (_SHRINKAGE * np.mean(trend[:known] ** 2) + 1e-9)
-    effects = np.linalg.solve(rhythm[:known].T @ rhythm[:known] + penalty, rhythm[:known].T @ (counts - trend[:known]))
-    return np.maximum(trend[known:] + rhythm[known:] @ effects, 0)
+    # Weeks without any event show no rhythm.
+    past, future = np.flatnonzero(np.repeat(levels, 7)), np.arange(len(counts), len(calendar))
+    weighted = rhythm(past).T * np.sqrt(weights[past // 7])
+    penalty = np.eye(len(weighted)) * (_SHRINKAGE * trend[len(counts) - 1] ** 2 + 1e-9)
+    effects = np.linalg.pinv(weighted @ rhythm(past) + penalty) @ weighted @ (counts[past] - trend[past])
+    return np.maximum(trend[future] + rhythm(future) @ effects, 0)
 
 
-def _usual_size(counts: Sequence[int], amounts: Sequence[float]) -> float:
+def _usual_size(counts: np.ndarray, amounts: np.ndarray) -> float:
     """The median, over the weeks, of the mean amount."""
-    weekly_counts, weekly_amounts = (np.array(values, float).reshape(-1, 7).sum(axis=1) for values in (counts, amounts))
+    weekly_counts, weekly_amounts = (values.reshape(-1, 7).sum(axis=1) for values in (counts, amounts))
     active = weekly_counts > 0
-    return float(np.median(weekly_amounts[active] / weekly_counts[active])) if active.any() else 0.0
+    return _weighted_median(weekly_amounts[active] / weekly_counts[active], _week_weights(weekly_counts)[active])
+
+
+def _week_weights(levels: np.ndarray) -> np.ndarray:
+    return (np.cumsum(levels) / (levels.sum() or 1)) ** 2
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The value that halves the weight; 0 if there is none."""
+    if not len(values):
+        return 0.0
+    order = np.argsort(values, kind="stable")
+    return float(values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]])

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import stage
-from tallyhouse.plans.models.features import standardized
+from tallyhouse.plans.models.features import STABLE_DIGITS, standardized
 from tallyhouse.sources.dataset import Dataset
 
-# The model goes to every task, so it has classes for the commonest labels only, should free text fill the column.
-MAX_SEGMENTS = 256
+# Clients meet the segments in blocks of about this many, so no task holds them all if free text fills the column.
+_SEGMENTS_PER_BLOCK = 128
 # Every segment starts out with this many average clients, which steadies the estimates of small ones.
 _PRIOR_CLIENTS = 2
 
@@ -45,19 +46,16 @@ def likeliest_segments(behaviour: DataFrame) -> DataFrame:
         value = F.col(name)
         return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
 
-    segments = (
+    segments = stage(
         clients.where("customer_segment IS NOT NULL")
         .groupBy(F.col("customer_segment").alias("label"))
         .agg(F.count("*").alias("size"), *(sums(name).alias(name) for name in traits))
-        .orderBy(F.desc("size"), "label")
-        .limit(MAX_SEGMENTS)
-    )
-    model = segments.agg(F.collect_list(F.struct("*"))).scalar()
-    verdicts = (
-        clients.withColumn("model", model)
-        .withColumn("segment", F.explode_outer("model"))
-        .select("client_id", "customer_segment", _fit(F.col("segment"), traits).alias("fit"), "segment.label")
     )
+    n_blocks = segments.count() // _SEGMENTS_PER_BLOCK + 1
+    model = segments.select(F.struct("*").alias("segment"), F.pmod(F.hash("label"), F.lit(n_blocks)).alias("block"))
+    fit = F.round(_fit(F.col("segment"), traits), STABLE_DIGITS)
+    visits = clients.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    verdicts = lookup(visits, model, ["block"]).withColumns({"fit": fit, "label": F.col("segment.label")})
     best = F.max(F.when(F.col("fit").isNotNull(), F.struct("fit", "label")))
     return verdicts.groupBy("client_id", "customer_segment").agg(best["label"].alias("predicted_segment"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.models import anomalies, clusters, dormancy, forecast, segments
 from tallyhouse.sources.dataset import Dataset
-from tests.helpers import bag, events, frame, tuples
+from tests.helpers import bag, events, frame, run_job, tuples
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -31,7 +31,7 @@ def area_under_curve(scores, outcomes):
 def test_dormancy_ranks_as_well_as_idle_time_and_beats_any_constant(spark, data):
     past = data.account_events.where("event_date < '2023-10-01'")
     latest = past.groupBy("dim_account_id").agg(F.max("event_date").alias("latest"))
-    result = dormancy.predict_dormancy(spark, data.data_dir).join(latest, "dim_account_id", "full").toPandas()
+    result = run_job("predict_dormancy", spark, data.data_dir).join(latest, "dim_account_id", "full").toPandas()
     assert not result.isna().any(axis=None)
 
     chance, outcome = result.dormancy_probability.to_numpy(), result.went_dormant.to_numpy()
@@ -41,6 +41,13 @@ def test_dormancy_ranks_as_well_as_idle_time_and_beats_any_constant(spark, data)
     assert np.mean((chance - outcome) ** 2) < outcome.var()
 
 
+def test_dormancy_beats_any_constant_on_a_single_month_of_history(spark, test_data):
+    recent = Dataset(spark, str(test_data / "sf0.1")).account_events.where("event_date >= '2023-09-01'")
+    result = dormancy.dormancy_risk(recent, date(2023, 10, 1)).toPandas()
+    chance, outcome = result.dormancy_probability.to_numpy(), result.went_dormant.to_numpy()
+    assert np.mean((chance - outcome) ** 2) < outcome.var()
+
+
 def test_dormancy_estimates_ignore_everything_after_the_cutoff(typical):
     cutoff, columns = date(2023, 10, 1), ("dim_account_id", "dormancy_probability")
     blind = typical.account_events.where("event_date < '2023-10-01'").repartition(3)
@@ -77,6 +84,19 @@ def test_a_clients_own_label_never_affects_its_prediction(spark):
     assert predict("b", "a", "a", "b", "b")[0] == predict("a", "a", "a", "b", "b")[0] == "a"
 
 
+def test_each_of_many_labels_can_be_predicted_whatever_a_clients_own_label_is(spark):
+    def predict(first_label):
+        rows = [
+            (client, f"label {client // 8}" if client else first_label, *map(float, f"{client // 8:09b}"))
+            for client in range(300 * 8)
+        ]
+        ddl = "client_id bigint, customer_segment string, " + ", ".join(f"bit_{bit} double" for bit in range(9))
+        return dict(tuples(segments.likeliest_segments(frame(spark, ddl, rows)), "client_id", "predicted_segment"))
+
+    expected = {client: f"label {client // 8}" for client in range(300 * 8)}
+    assert predict("label 0") == predict("label 299") == predict("only me") == expected
+
+
 def test_clusters_are_compact_and_converged(spark, data):
     result = clusters.cluster_accounts(spark, data.data_dir).toPandas()
     points = np.log1p(np.abs(result[["n_facts", "positive_flows", "negative_flows", "span_days"]].to_numpy(float)))
@@ -98,9 +118,12 @@ def test_clusters_are_repeatable_and_cope_with_identical_accounts(spark, typical
     assert bag(clusters.account_clusters(twins).drop("dim_account_id")) == {(2, 5, -2, 2, 0): 2}
 
 
-def test_the_forecast_beats_the_recent_mean(spark, data):
-    result = forecast.forecast_daily_activity(spark, data.data_dir).toPandas()
-    recent = forecast.daily_activity(data.events, date(2023, 10, 4), date(2023, 10, 31)).toPandas()
+@pytest.mark.parametrize("mistyped_year", [2013, 1723])
+def test_the_forecast_beats_the_recent_mean(spark, data, mistyped_year):
+    # The fact with the wrong year is made up for the test.
+    history = data.events.unionByName(events(spark, (1, f"{mistyped_year}-05-05", -9, 1)), allowMissingColumns=True)
+    result = forecast.activity_forecast(history, date(2023, 11, 1)).toPandas()
+    recent = forecast.daily_activity(forecast.active_days(history), date(2023, 10, 4), date(2023, 10, 31)).toPandas()
     assert sorted(result.event_day) == [date(2023, 11, day) for day in range(1, 29)]
     forecast_period = data.events.where("event_date >= '2023-11-01' AND event_date < '2023-11-29'")
     assert result.actual_facts.sum() == forecast_period.count()
@@ -112,6 +135,14 @@ def test_the_forecast_beats_the_recent_mean(spark, data):
         assert (actual - result[f"forecast_{measure}"]).abs().sum() < (actual - baseline).abs().sum()
 
 
+def test_the_forecast_learns_from_facts_of_any_age(spark):
+    start = date(2024, 1, 1)
+    days = [datetime(2024, 1, 1) - timedelta(ago) for ago in range(1, 3 * 364)]
+    rows = [(1, day, -1, 0) for day in days for _ in range(22 if day.day == 15 and day.year < 2023 else 2)]
+    result = dict(tuples(forecast.activity_forecast(events(spark, *rows), start), "event_day", "forecast_facts"))
+    assert result.pop(date(2024, 1, 15)) > 2 * max(result.values())
+
+
 def test_the_forecast_ignores_everything_after_its_start(typical):
     start, columns = date(2023, 11, 1), ("event_day", "forecast_facts", "forecast_outflow")
     blind = forecast.activity_forecast(typical.events.where("event_date < '2023-11-01'"), start)
