@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import calendar_attributes
 from tallyhouse.operators.joins import first_per_key, lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.shaping import as_rows
-from tallyhouse.operators.staging import in_parallel, stage
+from tallyhouse.operators.shaping import as_rows, spread
+from tallyhouse.operators.staging import in_parallel, stage, stage_measuring
 from tallyhouse.plans.load.cleaning import parse_export, quarantine_faulty, readable_rows
 from tallyhouse.schema import (
     ACCOUNTS,
@@ -40,6 +40,9 @@ CLIENT_VARIANT = ["account_holder", *CLIENT_ATTRIBUTES]
 ACCOUNT_VARIANT = ["account_id", "account_holder", "registration_date", "acc_currency_code"]
 ADDRESS_VARIANT = ["account_holder", *ADDRESS_ATTRIBUTES]
 
+_FACT_SOURCES = ["src_pos", *ACCOUNT_VARIANT, "balance_event_date", *AMOUNT_COLUMNS]
+_FACTS_PER_TILE = 2_000_000
+
 
 def first_seen(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of ``columns``, each with the ``src_pos`` at which it first appears."""
@@ -101,42 +104,27 @@ def keyed_facts(
     accounts: DataFrame,
     dates: DataFrame,
     account_columns: Sequence[str] = ("account_id",),
-    by_time: bool = False,
     start: int = 1,
 ) -> DataFrame:
-    """Turn ledger rows that have their ``client_id`` into numbered facts.
-
-    A row gives one fact for every account that equals it in ``account_columns``. An export lists its last event
-    first, so facts are numbered from its end, or by event time if ``by_time`` is set.
-    """
-    dated = lookup(
-        ledger.withColumnRenamed("balance_event_date", "event_date"),
-        dates.select("event_date", "dim_date_id"),
-        ["event_date"],
-    )
-    facts = lookup(dated, accounts.select(*account_columns, "dim_account_id"), account_columns)
-    if by_time:
-        facts = facts.select("event_date", "src_pos", *FACTS.attributes)
-        order = [F.asc_nulls_last("event_date"), "src_pos", "dim_account_id"]
-    else:
-        facts = facts.select("src_pos", *FACTS.attributes)
-        order = [F.desc("src_pos"), F.desc("dim_account_id")]
-    return number_rows(facts, order, FACTS.id_column, start).select(*FACTS.columns)
+    """Turn ledger rows that have their ``client_id`` into facts, given accounts unique in ``account_columns``."""
+    facts = lookup(_with_date_id(ledger, dates), accounts.select(*account_columns, "dim_account_id"), account_columns)
+    return _numbered_facts(facts, start=start).select(*FACTS.columns)
 
 
 def fact_table(ledger: DataFrame, by_time: bool = False) -> DataFrame:
-    """The facts that go with this module's dimensions.
+    """The facts that go with this module's dimensions, numbered by event time if ``by_time`` is set.
 
     Accounts are matched by number alone, so one that is described in two ways has each of its facts twice.
     """
-    ledger = stage(ledger.select("src_pos", *ACCOUNT_VARIANT, "balance_event_date", *AMOUNT_COLUMNS))
-    clients, accounts, dates = in_parallel(
-        ledger.sparkSession,
-        lambda: client_keys(ledger),
-        lambda: first_seen_keys(ledger, ACCOUNT_VARIANT, ACCOUNTS.id_column),
-        lambda: date_dimension(event_times(ledger)),
-    )
-    return keyed_facts(with_client_id(ledger, clients), accounts, dates, by_time=by_time)
+    return _facts_with_origin(stage(ledger.select(*_FACT_SOURCES)), by_time).select(*FACTS.columns)
+
+
+def client_trace(ledger: DataFrame, client_id: int) -> DataFrame:
+    """One client's rows of ``fact_table``, each with the ledger row that it came from."""
+    ledger = stage(ledger.select(*_FACT_SOURCES))
+    facts = _facts_with_origin(ledger).where(F.col("client_id") == client_id).drop(*AMOUNT_COLUMNS)
+    keys = ["transaction_id", "client_id", "dim_date_id", "dim_account_id"]
+    return facts.join(ledger, "src_pos").select(*keys, *_FACT_SOURCES).drop("acc_currency_code")
 
 
 def model_shapes(parsed: DataFrame) -> DataFrame:
@@ -216,3 +204,59 @@ def fact_transactions_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the shape of every table that the export would give, and store nothing."""
     return model_shapes(parse_export(Dataset(spark, data_dir).export))
+
+
+def trace_client_facts(spark: SparkSession, data_dir: str, client_id: int = 1) -> DataFrame:
+    """Look up one client by id: every fact with its warehouse keys, and the cleaned export row behind it."""
+    return client_trace(readable_rows(Dataset(spark, data_dir).export), client_id)
+
+
+def _facts_with_origin(ledger: DataFrame, by_time: bool = False) -> DataFrame:
+    clients, accounts, dates, (tiled, n_tiled) = in_parallel(
+        ledger.sparkSession,
+        lambda: client_keys(ledger),
+        lambda: first_seen_keys(ledger, ACCOUNT_VARIANT, ACCOUNTS.id_column).select("account_id", "dim_account_id"),
+        lambda: date_dimension(event_times(ledger)),
+        lambda: stage_measuring(_multiplying_accounts(ledger), F.count("*")),
+    )
+    dated = _with_date_id(with_client_id(ledger, clients), dates)
+    facts = _joined_in_tiles(dated, accounts, tiled) if n_tiled else lookup(dated, accounts, ["account_id"])
+    return _numbered_facts(facts, by_time)
+
+
+def _joined_in_tiles(rows: DataFrame, accounts: DataFrame, tiled: DataFrame) -> DataFrame:
+    """Join by account number, with its rows dealt out over its tiles by ``src_pos`` and its descriptions in each."""
+    tiles = F.coalesce("tiles", F.lit(1))
+
+    def dealt(side: DataFrame, number: Column) -> DataFrame:
+        numbered = lookup(side, tiled, ["account_id"]).withColumn("tile", number)
+        return spread(numbered.withColumn("tile", F.struct("account_id", "tile")).drop("account_id", "tiles"), "tile")
+
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    return dealt(rows, F.pmod(F.xxhash64("src_pos"), tiles)).join(dealt(accounts, every_tile), "tile")
+
+
+def _multiplying_accounts(ledger: DataFrame) -> DataFrame:
+    """The account numbers whose rows times descriptions need several ``tiles``, each the work of one task.
+
+    Adaptive execution splits a join by what goes in, and would not see how much comes out.
+    """
+    descriptions = ledger.groupBy(*ACCOUNT_VARIANT).count()
+    tiles = F.ceil(F.sum("count").cast("double") * F.count("*") / _FACTS_PER_TILE)
+    return descriptions.groupBy("account_id").agg(tiles.alias("tiles")).where("tiles > 1")
+
+
+def _with_date_id(ledger: DataFrame, dates: DataFrame) -> DataFrame:
+    timed = ledger.withColumnRenamed("balance_event_date", "event_date")
+    return lookup(timed, dates.select("event_date", "dim_date_id"), ["event_date"])
+
+
+def _numbered_facts(facts: DataFrame, by_time: bool = False, start: int = 1) -> DataFrame:
+    """An export lists its last event first, so facts are numbered from its end, unless ``by_time`` is set."""
+    if by_time:
+        facts = facts.select("event_date", "src_pos", *FACTS.attributes)
+        order = [F.asc_nulls_last("event_date"), "src_pos", "dim_account_id"]
+    else:
+        facts = facts.select("src_pos", *FACTS.attributes)
+        order = [F.desc("src_pos"), F.desc("dim_account_id")]
+    return number_rows(facts, order, FACTS.id_column, start)

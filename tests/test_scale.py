@@ -6,15 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import session
-from tallyhouse.catalog import named_jobs
+from tallyhouse.catalog import named_jobs, plain_sql
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.load import derived
+from tallyhouse.plans.load import derived, star
 from tallyhouse.plans.load.publish import flat_ledger
 from tallyhouse.plans.reports.balances import daily_changes
 from tallyhouse.plans.reports.statements import statement_lines
 from tallyhouse.schema import DATES, FACTS
 from tallyhouse.sources.dataset import Dataset, account_events, timed_facts
-from tests.helpers import bag, settings
+from tests.helpers import assert_matches_sql, bag, run_job, settings
 
 # As on a cluster: no dimension is small enough to broadcast, and a dominant key's partition counts as oversized.
 LARGE_TABLES = {
@@ -81,7 +81,7 @@ def test_statement_lines_of_a_dominant_account_come_from_many_tasks(spark, skewe
     ],
 )
 def test_work_is_cut_down_early(spark, typical_dir, job, expected):
-    assert re.search(expected, executed_plan(named_jobs()[job](spark, typical_dir)))
+    assert re.search(expected, executed_plan(run_job(job, spark, typical_dir)))
 
 
 def test_stored_timed_facts_spare_the_join_and_are_never_stale(spark, awkward_dir):
@@ -119,3 +119,9 @@ def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark, tmp_path
     other.conf.unset("spark.sql.shuffle.partitions")
     session.fit_shuffles_to(other, str(tmp_path), str(tmp_path / "not written yet"))
     assert session.shuffle_partitions(other) == 500
+
+
+def test_accounts_that_multiply_their_facts_are_joined_in_tiles(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(star, "_FACTS_PER_TILE", 200)
+    facts = star.fact_transactions(spark, awkward_dir)
+    assert_matches_sql(facts.toArrow(), plain_sql("fact_transactions"), awkward_dir)
