@@ -104,10 +104,13 @@ def surplus_facts(events: DataFrame) -> DataFrame:
 
 
 def foreign_bookings(facts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account and client: the facts booked in the name of a client who holds no account with that number."""
-    pairs = facts.groupBy(ACCOUNT, "client_id").agg(F.count("*").alias("n_facts"), *flows())
+    """Per account and client: the facts booked in the name of a client who holds no account with that number.
+
+    If the account has no known holder, every client is such a stranger. Facts that name no client are not listed.
+    """
+    pairs = facts.dropna(subset="client_id").groupBy(ACCOUNT, "client_id").agg(F.count("*").alias("n_facts"), *flows())
     holders = accounts.select(ACCOUNT, "account_id", F.col("client_id").alias("holder_id"))
-    strangers = lookup(pairs, holders, [ACCOUNT], "inner").where("client_id != holder_id")
+    strangers = lookup(pairs, holders, [ACCOUNT], "inner").where("client_id IS DISTINCT FROM holder_id")
     return without_keys_in(strangers, accounts.where("account_id IS NOT NULL"), ["account_id", "client_id"]).select(
         ACCOUNT, "account_id", "holder_id", *pairs.columns[1:]
     )

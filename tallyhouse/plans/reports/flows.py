@@ -118,28 +118,36 @@ def turnover_leaders(events: DataFrame, accounts: DataFrame, top: int = 10) -> D
     )
 
 
-def monthly_repeats(events: DataFrame, min_months: int = 3) -> DataFrame:
-    """Each run of at least ``min_months`` consecutive months in which an account moved one and the same amount.
+def monthly_repeats(events: DataFrame, min_months: int = 3, slack_days: int = 3) -> DataFrame:
+    """Each run of at least ``min_months`` payments of one amount, a month apart give or take ``slack_days``.
 
-    These are salaries, rents and subscriptions. ``is_fixed_day`` marks runs that keep to one day of the month.
+    These are salaries, rents and subscriptions. The same amount on any day in between ends a run. ``is_fixed_day``
+    marks runs that keep to one day of the month.
+
+    An amount that recurs at random keeps that beat at most about one time in ten. So for every tenfold of off-beat
+    repeats that an account has, its runs need one month more, and coincidences stay rare however busy it is.
     """
-    series, day = ["dim_account_id", "available_balance_delta"], F.to_date("event_date")
-    days = events.where("available_balance_delta != 0").groupBy(*series, day.alias("day")).count()
-    # Along consecutive months, the month less its rank stays the same.
-    month = F.year("day") * 12 + F.month("day")
-    runs = days.withColumn("run", month - F.dense_rank().over(Window.partitionBy(*series).orderBy(month)))
-    return (
-        runs.groupBy(*series, "run")
+    account, series = "dim_account_id", ["dim_account_id", "available_balance_delta"]
+    days = events.where("available_balance_delta != 0").groupBy(*series, F.to_date("event_date").alias("day")).count()
+    in_time = Window.partitionBy(*series).orderBy("day")
+    is_off_beat = F.abs(F.datediff("day", F.add_months(F.lag("day").over(in_time), 1))) > slack_days
+    runs = stage(
+        days.withColumn("is_off_beat", is_off_beat)
+        .withColumn("run", F.count_if("is_off_beat").over(in_time))
+        .groupBy(*series, "run")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            (F.max(month) - F.min(month) + 1).alias("n_months"),
+            F.count("*").cast("int").alias("n_months"),
             F.sum("count").alias("n_facts"),
             (F.min(F.dayofmonth("day")) == F.max(F.dayofmonth("day"))).alias("is_fixed_day"),
         )
-        .where(F.col("n_months") >= min_months)
-        .drop("run")
+        .where((F.col("run") > 0) | (F.col("n_months") >= min_months))
     )
+    extra_months = F.floor(F.log10(F.greatest(F.count_if(F.col("run") > 0), F.lit(1))))
+    needed = runs.groupBy(account).agg((min_months + extra_months).alias("needed"))
+    long_runs = runs.where(F.col("n_months") >= min_months)
+    return lookup(long_runs, needed, [account]).where("n_months >= needed").drop("run", "needed")
 
 
 def amount_quantiles(facts: DataFrame, accounts: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
