@@ -25,6 +25,7 @@ TABLE_DDL = {
     "wh_transactions": schema.FACTS.ddl,
     "staged_transactions": schema.FACTS.ddl.replace("transaction_id", "load_pos"),
     "initial_balances": "dim_account_id bigint, initial_balance decimal(18,2), recorded_at timestamp_ntz",
+    "exchange_rates": "rate_id bigint, currency_code string, quoted_at timestamp_ntz, eur_per_unit decimal(18,6)",
 }
 
 NAMES = [
@@ -207,4 +208,8 @@ def awkward_tables(seed=7):
         "initial_balances": [
             (maybe(account_ids[:12] + unknown), maybe(AMOUNTS), maybe(anchors[:2], 0.3)) for _ in range(40)
         ],
+        "exchange_rates": [
+            (key, maybe([*CURRENCIES, " usd ", "USD"]), maybe(times[20:70]), maybe(["0", "-1", "0.5", "1.234567"]))
+            for key in ids(120)
+        ],
     }
