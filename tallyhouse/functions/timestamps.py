@@ -52,11 +52,44 @@ def parse_timestamp(text: Column, day_first: bool = False) -> Column:
     return let(text, read)
 
 
+def parse_wider_timestamp(
+    text: Column, day_first: bool, twelve_hour: bool, zone_offsets: bool, two_digit_years_from: int | None
+) -> Column:
+    """``parse_timestamp`` with further spellings, which may combine.
+
+    - ``twelve_hour``: a time with an hour from 1 to 12 may end in AM or PM, in any case, after one optional space.
+    - ``zone_offsets``: ``Z``, ``+HH:mm`` or ``-HH:mm``, up to 18:00, may follow a time, which is converted to UTC.
+    - ``two_digit_years_from``: a year that comes last may have two digits, and lies in the century from this year on.
+    """
+    meridiem = "(?: ?([AaPp])[Mm])?" if twelve_hour else "()"
+    offset = "(?:Z|([+-])(0[0-9]|1[0-7]|18(?=:00)):([0-5][0-9]))?" if zone_offsets else "()()()"
+    ending = rf"([ T]([0-9]{{1,2}}):[0-9:.]++){meridiem}{offset} *+\z"
+
+    def read(value: Column) -> Column:
+        hour, half, sign, hours, minutes = (F.regexp_extract(value, ending, group) for group in range(2, 7))
+        hour, hours, minutes = (F.concat(F.lit("0"), number).cast("int") for number in (hour, hours, minutes))
+        on_24_hour_clock = F.when(hour.between(1, 12), hour % 12 + F.when(F.lower(half) == "p", 12).otherwise(0))
+        ahead_of_utc = F.when(sign == "-", -1).otherwise(1) * (60 * hours + minutes)
+        shift = 60 * F.when(half == "", 0).otherwise(on_24_hour_clock - hour) - ahead_of_utc
+        plain = F.regexp_replace(value, ending, "$1")
+        if two_digit_years_from is not None:
+            plain = let(plain, lambda short: _with_century(short, two_digit_years_from))
+        return parse_timestamp(plain, day_first) + F.make_dt_interval(mins=shift)
+
+    return let(text, read)
+
+
 def has_year_last(text: Column) -> Column:
     """Whether a date is three separated numbers ending in the year, so that day and month may be confused."""
     return text.rlike("^ *[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}")
 
 
+def _with_century(text: Column, first_year: int) -> Column:
+    short_year = r"^( *+[0-9]{1,2}+[-/.][0-9]{1,2}+)([-/.])([0-9]{2})(?![0-9])"
+    year = first_year + F.pmod(F.regexp_extract(text, short_year, 3).try_cast("int") - first_year, F.lit(100))
+    return F.coalesce(F.regexp_replace(text, F.lit(short_year), F.concat(F.lit("$1$2"), year)), text)
+
+
 def _compile(layouts: Sequence[str]) -> tuple[str, str]:
     """A regular expression for a whole value in any of the layouts, and the replacement that makes it ISO text.
 

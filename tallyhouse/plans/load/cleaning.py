@@ -6,7 +6,7 @@ no date, amount or flag where one belongs. Rows with an unreadable value are set
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import BadInputError
 from tallyhouse.functions.money import amount_overflows, parse_amount
 from tallyhouse.functions.text import MISSING_TOKENS, exceeds_length, is_present, parse_flag
-from tallyhouse.functions.timestamps import parse_timestamp
+from tallyhouse.functions.timestamps import parse_timestamp, parse_wider_timestamp
 from tallyhouse.operators.shaping import as_rows, once
 from tallyhouse.operators.staging import stage
 from tallyhouse.schema import (
@@ -36,12 +36,21 @@ from tallyhouse.sources.tables import Table, output_table
 
 @dataclass(frozen=True)
 class Dialect:
-    """How an export spells its values."""
+    """How an export spells its values. ``timestamps.parse_wider_timestamp`` explains the last three settings."""
 
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     thousands: str = "."
     decimal_mark: str = ","
     day_first: bool = False
+    twelve_hour: bool = False
+    zone_offsets: bool = False
+    two_digit_years_from: int | None = None
+
+    def timestamp(self, text: Column) -> Column:
+        further = (self.twelve_hour, self.zone_offsets, self.two_digit_years_from)
+        if any(further):
+            return parse_wider_timestamp(text, self.day_first, *further)
+        return parse_timestamp(text, self.day_first)
 
 
 DEFAULT_DIALECT = Dialect()
@@ -59,7 +68,7 @@ def typed_value(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     """The raw column in its cleaned type; null if missing or unreadable."""
     value = F.col(name)
     if EXPORT_TYPES[name] == TIMESTAMP:
-        value = parse_timestamp(value, dialect.day_first)
+        value = dialect.timestamp(value)
     elif EXPORT_TYPES[name] == MONEY:
         value = parse_amount(value, dialect.thousands, dialect.decimal_mark)
     elif EXPORT_TYPES[name] == "boolean":
@@ -75,13 +84,18 @@ def is_too_long(name: str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
 
 
 def parse_export(
-    export: DataFrame, dialect: Dialect = DEFAULT_DIALECT, check_lengths: bool = False, required: Sequence[str] = ()
+    export: DataFrame,
+    dialect: Dialect = DEFAULT_DIALECT,
+    check_lengths: bool = False,
+    required: Sequence[str] = (),
+    exceeds: Callable[[Column, int], Column] = exceeds_length,
 ) -> DataFrame:
     """Type every row of a batch or a stream, and say what is wrong with it.
 
     The 19 columns come back typed and under their ledger names; other columns pass through. ``problems`` lists
     a row's faults and is empty text for a sound row. ``raw`` keeps a faulty row's original values.
     Unreadable values and malformed records are always faults; overlong text and missing values are on request.
+    ``exceeds`` says whether a text is longer than a limit.
     """
     converted = [name for name, kind in EXPORT_TYPES.items() if kind != "string"]
     values = {name: _typed(name) if name in converted else typed_value(name, dialect) for name in EXPORT_COLUMNS}
@@ -89,7 +103,7 @@ def parse_export(
     flaws = {"malformed": F.col(MALFORMED).isNotNull() if MALFORMED in export.columns else F.lit(False)}
     flaws |= {f"missing {name}": F.col(name).isNull() | ~has_value(name, dialect) for name in required}
     if check_lengths:
-        flaws |= {f"too long {name}": is_too_long(name, dialect) for name in EXPORT_TEXT_LIMITS}
+        flaws |= {f"too long {name}": exceeds(F.col(name), limit) for name, limit in EXPORT_TEXT_LIMITS.items()}
     inspected = export.withColumn("_flaws", F.array(*(F.when(found, flaw) for flaw, found in flaws.items())))
 
     unreadable = [F.when(_is_unreadable(name, dialect), f"unreadable {name}") for name in converted]

@@ -10,18 +10,18 @@ from tallyhouse.operators.components import connected_components, edges_by_share
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.shaping import as_rows
 from tallyhouse.operators.similarity import similar_pairs
+from tallyhouse.operators.staging import stage
 from tallyhouse.sources.dataset import Dataset
 
+_CONTACT = ["channel", "contact"]
+
 
 def contact_groups(clients: DataFrame) -> DataFrame:
     """Each client's group of clients connected by chains of shared emails or phone numbers.
 
     ``group_id`` is the group's smallest client id. A client who shares nothing is a group of one.
     """
-    channels = {"email": normalize_email(F.col("email")), "phone": normalize_phone(F.col("phone_number"))}
-    per_channel = as_rows({"channel": name, "contact": value} for name, value in channels.items())
-    contacts = clients.select("client_id", per_channel)
-    edges = edges_by_shared_value(contacts.where("contact != ''"), "client_id", ["channel", "contact"])
+    edges = edges_by_shared_value(_with_contacts(clients).select("client_id", *_CONTACT), "client_id", _CONTACT)
     members = connected_components(edges).toDF("client_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -37,6 +37,21 @@ def near_namesakes(clients: DataFrame) -> DataFrame:
     return pairs.toDF("client_id_a", "client_id_b", "distance")
 
 
+def duplicate_clients(clients: DataFrame) -> DataFrame:
+    """Each ``client_id`` that is one person with a smaller one, and the smallest of those as ``surviving_id``.
+
+    Two records are one person if they are ``near_namesakes`` and share an email or a phone number, and so are chains
+    of such pairs. Records that agree in all of that are linked to their first, and only that one is compared further.
+    """
+    block = ["birth_date", *_CONTACT]
+    named = _with_contacts(clients).select("client_id", *block, normalize_name(F.col("name")).alias("name"))
+    named = stage(named.where("birth_date IS NOT NULL AND name != ''"))
+    spellings = named.groupBy(*block, "name").agg(F.min("client_id").alias("client_id"))
+    similar = similar_pairs(spellings, "client_id", "name", block).toDF("node", "neighbour", "distance")
+    edges = edges_by_shared_value(named, "client_id", [*block, "name"]).unionByName(similar.drop("distance"))
+    return connected_components(edges).toDF("client_id", "surviving_id")
+
+
 def linked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group client records that are connected through shared emails or phone numbers."""
     return contact_groups(Dataset(spark, data_dir).clients)
@@ -45,3 +60,10 @@ def linked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of clients that are probably one person entered under slightly different names."""
     return near_namesakes(Dataset(spark, data_dir).clients)
+
+
+def _with_contacts(clients: DataFrame) -> DataFrame:
+    """A row per client and ``channel`` on which the client has a ``contact``, which is normalized."""
+    channels = {"email": normalize_email(F.col("email")), "phone": normalize_phone(F.col("phone_number"))}
+    per_channel = as_rows({"channel": name, "contact": value} for name, value in channels.items())
+    return clients.select("*", per_channel).where("contact != ''")
