@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import named_jobs
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.staging import stage
-from tallyhouse.plans.load import build, deliveries, derived, merges, publish, star
+from tallyhouse.plans.load import build, database, deliveries, derived, merges, publish, repairs, star
 from tallyhouse.plans.load.cleaning import DEFAULT_DIALECT, Dialect, parse_export
 from tallyhouse.plans.quality import profiling
 from tallyhouse.plans.reports import kpis
-from tallyhouse.schema import DAILY_BALANCES, EXPORT_DDL, FACTS, STAR_TABLES, TIMED_FACTS
+from tallyhouse.schema import DAILY_BALANCES, EXPORT_DDL, FACTS, TIMED_FACTS
 from tallyhouse.session import build_session, fit_shuffles_to
 from tallyhouse.sources.csv_files import read_export, read_lines
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.jdbc import CONNECTIONS, TRANSACTION_ROWS, Database
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import exports, facts
 from tallyhouse.streaming.base import arriving_files
@@ -45,12 +45,18 @@ _HELP = {
     "warehouse": "the warehouse's folder",
     "data_dir": "a warehouse, or a folder of Parquet tables",
     "output": "the folder for what the job stores; without it, that is discarded at the end",
-    "multiline": "whether values may hold line breaks; if not, each file may have a header of its own",
+    "multiline": "whether values may hold line breaks; if not, a header may lack columns",
     "overwrite": "replace a finished warehouse",
     "strict": "fail on a bad row instead of setting it aside",
     "batch": "a name under which the load is applied once; by default its content's fingerprint",
     "properties": "a JSON file of connection properties, such as user and password",
     "enforce": "also declare references and text lengths",
+    "declared_types": "give text columns their sizes, and let the database number rows that are added later",
+    "balances": "also send the daily balances",
+    "transaction_rows": "commit after at most so many rows",
+    "twelve_hour": "accept times that end in AM or PM",
+    "zone_offsets": "accept times that end in Z or an offset, and convert them to UTC",
+    "two_digit_years_from": "accept two-digit years, as years of the century that starts with this one",
     "resume": "fill up the tables of a run that stopped, instead of creating them",
     "interval": 'keep running, with a batch every so often, such as "1 minute"',
     "export_stream": f"one of {', '.join(EXPORT_STREAMS)}",
@@ -157,14 +163,49 @@ def to_database(
     data_dir: str,
     url: str,
     properties: Mapping[str, str] | None = None,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
+    transaction_rows: int = TRANSACTION_ROWS,
+    balances: bool = False,
     enforce: bool = False,
+    declared_types: bool = False,
     resume: bool = False,
 ) -> DataFrame:
     """Create and fill the five tables in the database at a JDBC URL."""
-    data = Dataset(spark, data_dir)
-    tables = {spec: data.table(spec) for spec in STAR_TABLES}
-    return publish.publish(tables, Database(spark, url, properties, connections), enforce, resume)
+    tables = publish.star_tables(Dataset(spark, data_dir), balances)
+    target = Database(spark, url, properties, connections, transaction_rows)
+    return publish.publish(tables, target, enforce=enforce, resume=resume, declared_types=declared_types)
+
+
+def load_database(
+    spark: SparkSession,
+    csv_folder: str,
+    url: str,
+    quarantine: str,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
+    dialect: Dialect = DEFAULT_DIALECT,
+) -> DataFrame:
+    """Load a folder of CSV files into a database as the star schema and its daily balances."""
+    target = Database(spark, url, properties, connections)
+    return database.load_lines(read_lines(spark, csv_folder), target, quarantine, dialect)
+
+
+def database_report(
+    spark: SparkSession, url: str, folder: str, properties: Mapping[str, str] | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Store the four indicators of a warehouse in a database, as of today unless a date is given."""
+    return database.write_database_report(Database(spark, url, properties), folder, as_of)
+
+
+def delete_repeats(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Take doubled and redelivered facts out of a warehouse, and show them."""
+    data = Dataset(spark, warehouse)
+    return repairs.delete_repeated_facts(Warehouse(spark, warehouse), data.accounts, data.dates)
+
+
+def unite_clients(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Merge a warehouse's client records that are one person, and show which id became which."""
+    return repairs.unite_clients(Warehouse(spark, warehouse))
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
@@ -213,6 +254,10 @@ COMMANDS = {
     "kpis": indicators,
     "kpi-report": kpi_report,
     "publish": to_database,
+    "load-database": load_database,
+    "database-report": database_report,
+    "delete-repeats": delete_repeats,
+    "unite-clients": unite_clients,
     "sql": sql,
     "stream-exports": stream_exports,
     "stream-facts": stream_facts,
