@@ -189,3 +189,8 @@ def test_stream_commands_process_what_has_arrived(spark, data, csv_path, capsys,
 def test_a_missing_input_is_reported_without_a_traceback(spark, capsys, tmp_path):
     assert cli.main(["dry-run", str(tmp_path / "absent.csv")]) == 1
     assert "absent.csv" in capsys.readouterr().err
+
+
+def test_a_named_report_runs_up_to_today_by_default(spark, data, capsys):
+    idle = (date.today() - date(2024, 3, 1)).days
+    assert f"|A-2|2|{micros(days=idle)}|1|" in printed(capsys, "run", "kpi_inactivity_rank", data.data_dir)
