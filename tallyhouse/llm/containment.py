@@ -19,8 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.rows import literal_table
-from tallyhouse.operators.shaping import once
+from tallyhouse.operators.shaping import literal_table, once
 from tallyhouse.operators.staging import stage
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.containment import containment_join, template_tokens
-from tallyhouse.llm.rows import column, identity, literal_array
+from tallyhouse.llm.rows import column, identity
 from tallyhouse.llm.text import lower_ascii, or_empty, positions, words_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.shaping import once
+from tallyhouse.operators.shaping import literal_array, once
 from tallyhouse.operators.staging import stage
 
 THRESHOLD = 0.8

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
-from tallyhouse.llm.rows import Carried, column, literal_array
-from tallyhouse.operators.shaping import once
+from tallyhouse.llm.rows import Carried, column
+from tallyhouse.operators.shaping import literal_array, once
 from tallyhouse.operators.staging import scratch_scope, stage
 from tallyhouse.session import fixed_partitions
 

@@ -18,10 +18,10 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.buffers import expand, slices
 from tallyhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
-from tallyhouse.llm.rows import Carried, column, identity, literal_array
+from tallyhouse.llm.rows import Carried, column, identity
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.shaping import spread
+from tallyhouse.operators.shaping import literal_array, spread
 from tallyhouse.operators.staging import stage
 
 SHINGLE_WORDS = 3

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import let
 from tallyhouse.llm.reputation import PUBLIC_SUFFIXES, site_reputations, with_levels
-from tallyhouse.llm.rows import Carried, column, literal_array
+from tallyhouse.llm.rows import Carried, column
 from tallyhouse.llm.text import lower_ascii, or_empty
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.shaping import literal_array
 from tallyhouse.operators.staging import stage
 
 MAX_BAD_RATE = 0.5
