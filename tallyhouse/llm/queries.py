@@ -49,7 +49,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the runs of lines that occurred earlier, and say which those were."""
     cleaned = remove_repeated_runs(_documents(spark, data_dir).select("doc_id", "text"))
     lines = F.aggregate("removed_runs", F.lit(0), lambda total, run: total + run["last_line"] - run["first_line"] + 1)
-    return cleaned.withColumn("n_removed_lines", lines.cast("long"))
+    runs = F.transform("removed_runs", lambda run: F.concat_ws("-", run["first_line"], run["last_line"]))
+    return cleaned.withColumns({"removed_runs": F.array_join(runs, ","), "n_removed_lines": lines.cast("long")})
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_items"),
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
-        "matches",
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
     )
 
 
