@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, and building small inputs."""
 
+import threading
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -169,3 +170,24 @@ def stopping_at(table_name, after_writes=0):
     stopped = pytest.raises((SimulatedStop, StreamingQueryException), match=f"stopped at {table_name}")
     with mock.patch.object(Table, "_write", interrupted), stopped:
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, max_losses=20):
+    """Make Spark forget all shuffle output every so often, as it does when an executor goes away."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(max_losses):
+            if finished.wait(0.3):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
