@@ -22,7 +22,7 @@ AWKWARD = bytes(range(256)) + b"\nhttp://x.example/ 192.0.2.9 20010101000000 tex
 
 def record(url, block, version=1, date="19961104142103", mime="text/html", length=None):
     extras = " 200 fac069150613fe55599cc7fa88aa089d - 209 old.arc" if version == 2 else ""
-    return f"{url} 192.0.2.1 {date} {mime}{extras} {len(block) if length is None else length}\n".encode() + block + b"\n"
+    return f"{url} 192.0.2.1 {date} {mime}{extras} {length or len(block)}\n".encode() + block + b"\n"
 
 
 def description(version=1):
@@ -69,7 +69,7 @@ def test_both_versions_plain_or_compressed(spark, version, pack):
 def test_damage_costs_only_the_damaged_records(spark):
     sound = [record(f"http://a.example/{key}", HTTP + b"text") for key in range(5)]
     too_short, too_long, absurd = (record("http://bad.example/", b"one\ntwo", length=size) for size in (2, 30, 10**17))
-    damaged = b"".join([sound[0], b"\xff junk\nmore\n", sound[1], too_short, sound[2], too_long, sound[3], absurd, sound[4]])
+    damaged = b"".join(map(bytes.__add__, sound, [b"\xff junk\nmore\n", too_short, too_long, absurd, b""]))
     cut = gzip.compress(sound[0]) + gzip.compress(sound[1])[:30]
     parsed = parse_arc(files(spark, damaged, cut, None, b"").coalesce(1))
     assert [row.fault or row.url[-1] for row in parsed.collect()] == [
@@ -93,7 +93,7 @@ def test_converted_records_have_valid_headers_and_the_same_blocks(spark, tmp_pat
 
     stored = {headers["WARC-Type"]: (headers, block) for headers, block in stored_records(tmp_path / "out")}
     assert stored == {headers["WARC-Type"]: (headers, block) for headers, block in stored_records(tmp_path / "again")}
-    assert {kind: (headers["WARC-Date"], headers["Content-Type"], block) for kind, (headers, block) in stored.items()} == {
+    assert {kind: (head["WARC-Date"], head["Content-Type"], block) for kind, (head, block) in stored.items()} == {
         "warcinfo": ("1996-11-04T14:21:03Z", "text/plain", b"1 0 Example\nURL IP-address\n"),
         "revisit": ("2002-02-02T02:02:02Z", "application/http;msgtype=response", HTTP),
         "response": ("2001-01-01T01:01:00Z", "application/http;msgtype=response", HTTP + AWKWARD),

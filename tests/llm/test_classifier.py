@@ -84,7 +84,8 @@ def test_odd_texts_get_a_score_and_the_end_of_a_long_one_counts(spark):
     labels = frame(spark, LABEL_DDL, [(key, 1 - key % 2) for key in range(60)])
     model = train_classifier(documents(spark, enumerate(examples)), labels)
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " ###" * 30_000]
-    scored = score_documents(with_clashes(documents(spark, enumerate(texts)), "score"), model).orderBy("doc_id").collect()
+    docs = with_clashes(documents(spark, enumerate(texts)), "score")
+    scored = score_documents(docs, model).orderBy("doc_id").collect()
     assert all(0 < row.score < 1 for row in scored)
     assert scored[0].score == scored[1].score
     assert scored[-2].score > 0.5 > scored[-1].score

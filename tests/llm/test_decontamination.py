@@ -104,7 +104,7 @@ def test_odd_texts_and_items(spark):
 
 
 def test_dropping_keeps_repeated_rows_and_all_columns(spark):
-    docs = with_clashes(documents(spark, [(1, ITEMS[1]), (1, ITEMS[1]), (2, "clean"), (2, "clean"), (3, None)]), "matches")
+    docs = with_clashes(documents(spark, [(1, ITEMS[1]), (2, "clean")] * 2 + [(3, None)]), "matches")
     kept = drop_contaminated(docs, benchmark(spark))
     assert bag(kept, "doc_id") == {(2,): 2, (3,): 1}
     assert_clashes_survive(kept.collect(), "matches")

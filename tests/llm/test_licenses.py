@@ -38,7 +38,8 @@ def test_the_join_finds_exactly_the_pairs_that_meet_the_threshold(spark, thresho
     templates = [*(set(some(16)) for _ in range(25)), {"t0", "t1", "t2", "t3", "unseen"}, set()]
     blocks = [some(60) for _ in range(400)]
     rows = frame(spark, "block int, words array<string>", list(enumerate(blocks)))
-    joined = containment_join(rows.withColumn("tokens", template_tokens(F.col("words"), templates)), templates, threshold)
+    rows = rows.withColumn("tokens", template_tokens(F.col("words"), templates))
+    joined = containment_join(rows, templates, threshold)
     expected = [
         (block, number, len(template & set(words)) / len(template))
         for block, words in enumerate(blocks)

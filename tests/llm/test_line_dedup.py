@@ -63,7 +63,7 @@ def test_winnowing_picks_few_lines_but_one_in_every_window(spark):
 
 def test_missing_ids_repeated_rows_and_clashing_columns(spark, no_broadcasts):
     run = "a\nb\nc"
-    rows = [(None, f"{run}\nnone"), (2, run), (2, run), (3, f"{run}\nthree"), (3, f"{run}\nthree"), (4, None, None, None)]
+    rows = [(None, f"{run}\nnone"), *[(2, run), (3, f"{run}\nthree")] * 2, (4, None, None, None)]
     result = remove_repeated_runs(with_clashes(documents(spark, rows), "removed_runs"))
     assert bag(result, "doc_id", "text") == {(None, "none"): 1, (2, run): 2, (3, "three"): 2, (4, None): 1}
     assert result.columns.count("removed_runs") == 1

@@ -17,7 +17,8 @@ from tests.llm.helpers import (
 from tests.llm.test_packing import assert_packs
 
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
-CLEAN = {key: f"{prose(key, 300)}\n{prose(f'second {key}', 40)}" for key in range(40)} | {40: f"{prose(40, 80)}\n{PASSAGE}"}
+CLEAN = {key: f"{prose(key, 300)}\n{prose(f'second {key}', 40)}" for key in range(40)}
+CLEAN[40] = f"{prose(40, 80)}\n{PASSAGE}"
 PLANTED = {
     41: prose(41, 200).replace(" ", "### "),
     42: "too short",

@@ -20,7 +20,8 @@ def test_documents_match_the_sql_and_the_labels(spark, typical_dir, assert_nativ
     assert_native(result)
     assert_matches_sql(result.drop("kept", "failed_rules").toArrow(), plain_sql("text_counts"), typical_dir)
 
-    judged = bag(result.join(queries.read_table(spark, typical_dir, "labels"), "doc_id"), "quality", "base_failed", "kept")
+    labels = queries.read_table(spark, typical_dir, "labels")
+    judged = bag(result.join(labels, "doc_id"), "quality", "base_failed", "kept")
     assert judged[0, True, True] == judged[1, True, True] == 0
     assert judged[1, False, False] <= 0.01 * judged[1, False, True]
     assert judged[0, False, True] <= 0.15 * judged[0, False, False]
@@ -67,7 +68,7 @@ def test_a_measure_that_ties_with_its_threshold_passes(spark):
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     text = prose(1, 40)
-    rows = [(None, text, None, None), (2, text, "en", None), (2, text, "en", None), (3, None, "xx", "only null"), (4, "")]
+    rows = [(None, text, None, None), *[(2, text, "en", None)] * 2, (3, None, "xx", "only null"), (4, "")]
     docs = with_clashes(documents(spark, rows), "kept", "n_words")
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

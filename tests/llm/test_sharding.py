@@ -30,7 +30,8 @@ def assert_balanced_and_gapless(rows, shards, tolerance=0.01):
 
 def test_every_document_gets_a_place(spark, typical_dir):
     rows = assert_balanced_and_gapless(queries.shard_slots(spark, typical_dir).collect(), 40)
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in pq.read_table(f"{typical_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{typical_dir}/documents.parquet").to_pylist()
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}
     assert sorted((row.doc_id, row["size"], row.text_crc32, row.law, row.grown_shard) for row in rows) == sorted(
         (key, len(text) + 16, crc32(text), "bytes", None) for key, text in texts.items()
     )
