@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import first_per_key, lookup, with_keys_in, without_keys_in
-from tallyhouse.operators.ordering import previous, row_count, running
+from tallyhouse.operators.ordering import previous, row_count, running, sum_through
 from tallyhouse.operators.shaping import as_rows, union_all
 from tallyhouse.operators.staging import Stages, stage, stage_measuring
 
@@ -27,9 +27,13 @@ def trace_trails(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     the trail's first step. A trail that returns to its start begins with its smallest priority.
     """
     ends = as_rows([{"point": F.col("target"), "arrives": True}, {"point": F.col("source"), "arrives": False}])
-    ends = steps.select(*keys, "step", ends).where("point IS NOT NULL")
+    moves = (~F.col("source").eqNullSafe(F.col("target"))).cast("int").alias("moves")
+    ends = steps.select(*keys, "step", "priority", moves, ends).where("point IS NOT NULL")
+    # A step that stays at its point departs early and arrives at least a turn later, so it is no loop to be spliced.
+    order = [F.col("arrives") == (F.col("moves") == 0), "priority"]
     visits = (
-        running(ends, [*keys, "point", "arrives"], ["step"], turn=row_count())
+        running(ends, [*keys, "point", "arrives"], order, turn=row_count(), moved=sum_through("moves"))
+        .withColumn("turn", F.col("turn") + F.expr("arrives AND moved = 0").cast("int"))
         .groupBy(F.struct(*keys, "point").alias("place"), "turn")
         .agg(
             F.max(F.when(F.col("arrives"), F.col("step"))).alias("arrival"),
