@@ -47,7 +47,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     if last_slice:
         # One row per slice, and so at most one per shuffle partition.
         earlier = F.coalesce(F.sum("count").over(_before(Window.orderBy(_SLICE))), F.lit(0))
-        offsets = stage(slices.groupBy(_SLICE).count().select(_SLICE, earlier.alias("_offset")))
+        offsets = stage(slices.groupBy(_SLICE).count().coalesce(1).select(_SLICE, earlier.alias("_offset")))
         slices, number = slices.join(F.broadcast(offsets), _SLICE), number + F.col("_offset")
     return slices.withColumn(name, number).drop(_SLICE, _PLACE, "_offset")
 

@@ -8,12 +8,13 @@ added under a batch name, which is the fingerprint of the input unless the calle
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import mark_orphans
-from tallyhouse.operators.joins import first_per_key, lookup, with_keys_in, within_ranges_of, without_keys_in
+from tallyhouse.operators.joins import first_per_key, lookup, within_ranges_of
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.staging import in_parallel, scratch_scope, stage
 from tallyhouse.plans.load import star
@@ -44,8 +45,10 @@ from tallyhouse.sources.dataset import Dataset, account_events
 from tallyhouse.sources.tables import fingerprint, output_table
 from tallyhouse.sources.warehouse import Warehouse
 
+_DATE_KEY = ["dim_date_id", "event_date"]
 
-def merge_clients(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
+
+def merge_clients(warehouse: Warehouse, ledger: DataFrame, next_id: int | None = None) -> DataFrame:
     """Upsert each name's newest attributes, and return the written rows with their ``change``.
 
     Of several stored clients with one name, the one with the smallest id is updated.
@@ -57,7 +60,7 @@ def merge_clients(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
     changed = compared.where(~attributes.eqNullSafe(F.col("stored"))).drop("stored")
 
     is_known = F.col("client_id").isNotNull()
-    changes = number_rows(changed, [is_known, "src_pos"], "new_id", warehouse.next_id(CLIENTS)).select(
+    changes = number_rows(changed, [is_known, "src_pos"], "new_id", next_id or warehouse.next_id(CLIENTS)).select(
         F.coalesce("client_id", "new_id").alias("client_id"),
         *CLIENTS.attributes,
         F.when(is_known, "updated").otherwise("inserted").alias("change"),
@@ -68,22 +71,12 @@ def merge_clients(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
 
 def add_accounts(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
     """Append and return the ledger's unseen account descriptions. Its clients must have been merged."""
-    return _add_variants(warehouse, ledger, star.ACCOUNT_VARIANT, ACCOUNTS)
-
-
-def add_addresses(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
-    """Append and return the ledger's unseen addresses. Its clients must have been merged."""
-    return _add_variants(warehouse, ledger, star.ADDRESS_VARIANT, ADDRESSES)
+    return _add_variants(warehouse, ledger, _stored_client_keys(warehouse), ACCOUNTS, warehouse.next_id(ACCOUNTS))
 
 
 def add_dates(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
     """Append and return the ledger's unseen event timestamps."""
-    times = stage(star.event_times(ledger))
-    # Probing the stored dates with the few new ones, not the reverse, lets Spark leave the history unshuffled.
-    known = lookup(warehouse.read(DATES), times, ["event_date"], "left_semi")
-    added = star.date_dimension(without_keys_in(times, known, ["event_date"]), warehouse.next_id(DATES))
-    warehouse.table(DATES).append(added)
-    return added
+    return _add_times(warehouse, ledger, warehouse.next_id(DATES))[1]
 
 
 def load_export(
@@ -198,48 +191,60 @@ def _stored_client_keys(warehouse: Warehouse) -> DataFrame:
     return _smallest_ids(warehouse.read(CLIENTS), CLIENTS, ["name"]).withColumnRenamed("name", "account_holder")
 
 
-def _add_variants(warehouse: Warehouse, ledger: DataFrame, variant: Sequence[str], spec: TableSpec) -> DataFrame:
-    seen = star.with_client_id(star.first_seen(ledger, variant), _stored_client_keys(warehouse))
-    unseen = without_keys_in(seen, warehouse.read(spec), spec.attributes)
-    added = number_rows(unseen, ["src_pos"], spec.id_column, warehouse.next_id(spec)).select(*spec.columns)
+def _add_variants(
+    warehouse: Warehouse, ledger: DataFrame, clients: DataFrame, spec: TableSpec, next_id: int
+) -> DataFrame:
+    variant = {ACCOUNTS: star.ACCOUNT_VARIANT, ADDRESSES: star.ADDRESS_VARIANT}[spec]
+    seen = star.with_client_id(star.first_seen(ledger, variant), clients)
+    unseen = lookup(seen, warehouse.read(spec), spec.attributes, "left_anti")
+    added = number_rows(unseen, ["src_pos"], spec.id_column, next_id).select(*spec.columns)
     warehouse.table(spec).append(added)
     return added
 
 
-def _already_stored(ledger: DataFrame, facts: DataFrame, accounts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The ``src_pos`` of ledger rows that equal a stored fact in account number, time and amounts.
+def _add_times(warehouse: Warehouse, ledger: DataFrame, next_id: int) -> tuple[DataFrame, DataFrame]:
+    """The stored dates that the ledger uses, and those appended for it. No other step needs to read the stored ones."""
+    times = stage(star.event_times(ledger))
+    # Probing the stored dates with the few new ones, not the reverse, lets Spark leave the history unshuffled.
+    known = stage(lookup(warehouse.read(DATES).select(*_DATE_KEY), times, ["event_date"], "left_semi"))
+    added = star.date_dimension(lookup(times, known, ["event_date"], "left_anti"), next_id)
+    warehouse.table(DATES).append(added)
+    return known, added
+
+
+def _stored_events(facts: DataFrame, accounts: DataFrame, shared_dates: DataFrame) -> DataFrame:
+    """The identities of the stored events that have an account number and one of these times.
 
-    An export shares few timestamps with the history. Once those are staged and their size is known, Spark can
-    pick the candidate facts in a scan instead of shuffling the fact table.
+    An export shares few timestamps with the history. Since those are staged and their size is known, Spark can
+    pick the facts in a scan instead of shuffling the fact table.
     """
-    identified = ledger.dropna(subset=["account_id", "balance_event_date"])
-    times = dates.select("dim_date_id", F.col("event_date").alias("balance_event_date"))
-    shared_times = stage(with_keys_in(times, identified, ["balance_event_date"]))
-    candidates = facts.join(shared_times, "dim_date_id").join(accounts.drop("client_id"), "dim_account_id")
-    return stage(with_keys_in(identified, candidates, EVENT_IDENTITY).select("src_pos"))
+    times = shared_dates.withColumnRenamed("event_date", "balance_event_date").dropna()
+    numbers = accounts.select("dim_account_id", "account_id").dropna()
+    return stage(facts.join(times, "dim_date_id").join(numbers, "dim_account_id").select(*EVENT_IDENTITY).distinct())
 
 
 def _extend_dimensions_and_key(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
     """Write the ledger's clients, accounts, addresses and timestamps, and return its new facts, not yet written."""
-    spark = warehouse.spark
-    history = [warehouse.read(spec) for spec in (FACTS, ACCOUNTS, DATES)]
-
-    def clients_and_their_children() -> None:
-        merge_clients(warehouse, ledger)
-        in_parallel(spark, lambda: add_accounts(warehouse, ledger), lambda: add_addresses(warehouse, ledger))
-
-    repeats, first_id, *_ = in_parallel(
-        spark,
-        lambda: _already_stored(ledger, *history),
-        lambda: warehouse.next_id(FACTS),
-        lambda: add_dates(warehouse, ledger),
-        clients_and_their_children,
-    )
-    used_dates = with_keys_in(warehouse.read(DATES), star.event_times(ledger), ["event_date"])
+    spark, next_ids = warehouse.spark, warehouse.next_ids(STAR_TABLES)
+    history = [warehouse.read(spec) for spec in (FACTS, ACCOUNTS)]
+
+    def clients_and_their_children() -> DataFrame:
+        merge_clients(warehouse, ledger, next_ids[CLIENTS])
+        keys = stage(_stored_client_keys(warehouse))
+        add = partial(_add_variants, warehouse, ledger, keys)
+        in_parallel(spark, *(partial(add, spec, next_ids[spec]) for spec in (ACCOUNTS, ADDRESSES)))
+        return keys
+
+    def dates_and_their_events() -> tuple[DataFrame, DataFrame]:
+        known, added = _add_times(warehouse, ledger, next_ids[DATES])
+        used = _smallest_ids(known, DATES, ["event_date"]).unionByName(added.select(*_DATE_KEY))
+        return used, _stored_events(*history, known)
+
+    clients, (dates, stored_events) = in_parallel(spark, clients_and_their_children, dates_and_their_events)
     return star.keyed_facts(
-        star.with_client_id(ledger.join(repeats, "src_pos", "left_anti"), _stored_client_keys(warehouse)),
+        star.with_client_id(lookup(ledger, stored_events, EVENT_IDENTITY, "left_anti"), clients),
         accounts=_smallest_ids(warehouse.read(ACCOUNTS), ACCOUNTS, ACCOUNTS.attributes),
-        dates=_smallest_ids(used_dates, DATES, ["event_date"]),
+        dates=dates,
         account_columns=ACCOUNTS.attributes,
-        start=first_id,
+        start=next_ids[FACTS],
     )

@@ -42,9 +42,14 @@ def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     values may hold line breaks and a header must have all columns. Without it, every line is a record.
     """
     lines = _numbered_lines(spark, path, "\n" if multiline else None)
-    headers = _headers(lines.withColumn("line_text", _without_return(F.col("line_text"))), EXPORT_COLUMNS)
+    header_lines = lines.where("_is_header").withColumn("line_text", _without_return(F.col("line_text")))
+    incomplete = F.when(F.expr("_width IS NULL OR array_contains(_at, -1)"), F.struct("file_name", "_at"))
+    headers, refused = stage_measuring(_headers(header_lines, EXPORT_COLUMNS), F.min(incomplete))
+    lines = lines.drop("_is_header")
     if multiline:
-        _refuse_incomplete(headers)
+        if refused:
+            absent = [name for name, position in zip(EXPORT_COLUMNS, refused["_at"]) if position in (None, -1)]
+            raise BadInputError(f"the header of {refused.file_name} lacks {', '.join(absent)}")
         lines = _join_continued_lines(lines, headers)
     return _split(lines, headers, EXPORT_COLUMNS).select("src_pos", *EXPORT_COLUMNS, MALFORMED)
 
@@ -68,7 +73,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None
     Tasks read blocks of a file and know a line's place only within their own. The blocks' sizes, one row per
     block, supply the rest. Lines end in any of the usual ways, unless ``line_end`` names one.
     """
-    return _numbered_lines(spark, paths, line_end).drop("src_pos")
+    return _numbered_lines(spark, paths, line_end).drop("src_pos", "_is_header")
 
 
 def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
@@ -77,11 +82,13 @@ def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMN
     Empty lines are skipped, and the first other line is the header. Columns that it lacks are null and extra
     ones are dropped. A line is malformed if its or the header's quoting is broken or their field counts differ.
     """
-    return _split(lines, _headers(lines, columns), columns)
+    # Both small tables are staged, so that Spark knows their size and need not shuffle the lines to join them.
+    firsts = stage(lines.where(F.col("line_text") != "").groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    return _split(lines, stage(_headers(lines.join(firsts, ["file_name", "line_no"]), columns)), columns)
 
 
 def _numbered_lines(spark: SparkSession, paths: str | list[str], line_end: str | None) -> DataFrame:
-    """The rows of ``read_lines`` with ``src_pos``, which counts the lines of all files in the order of their names."""
+    """The rows of ``read_lines`` with ``src_pos``, which counts through all files, and with each header marked."""
     lines = stage(
         spark.read.text(paths, lineSep=line_end).select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
@@ -91,11 +98,20 @@ def _numbered_lines(spark: SparkSession, paths: str | list[str], line_end: str |
         )
     )
     block = ["file_name", "_block"]
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-    orders = {"src_pos": Window.orderBy(*block), "line_no": Window.partitionBy("file_name").orderBy("_block")}
-    shifts = blocks.withColumns({name: F.sum("_size").over(order) - F.col("_last") for name, order in orders.items()})
-    numbers = [(F.col("_place") + F.col(name)).alias(name) for name in orders]
-    return lookup(lines, stage(shifts), block, "inner").select("file_name", *numbers, "line_text")
+    first_filled = F.min(F.when(~F.col("line_text").isin("", "\r"), F.col("_place"))).alias("_first_filled")
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("_size"), F.max("_place").alias("_last"), first_filled)
+    in_file = Window.partitionBy("file_name")
+    orders = {"src_pos": Window.orderBy(*block), "line_no": in_file.orderBy("_block")}
+    shifts = (
+        blocks.coalesce(1)
+        .withColumns({name: F.sum("_size").over(order) - F.col("_last") for name, order in orders.items()})
+        .withColumn("_header_no", F.min(F.col("_first_filled") + F.col("line_no")).over(in_file))
+    )
+    return (
+        lookup(lines, stage(shifts), block, "inner")
+        .withColumns({name: F.col("_place") + F.col(name) for name in orders})
+        .select("file_name", *orders, "line_text", (F.col("line_no") == F.col("_header_no")).alias("_is_header"))
+    )
 
 
 def _split(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,12 +124,6 @@ def _split(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Data
     )
 
 
-def _refuse_incomplete(headers: DataFrame) -> None:
-    if header := headers.where("_width IS NULL OR array_contains(_at, -1)").orderBy("file_name").first():
-        absent = [name for name, position in zip(EXPORT_COLUMNS, header["_at"]) if position in (None, -1)]
-        raise BadInputError(f"the header of {header.file_name} lacks {', '.join(absent)}")
-
-
 def _join_continued_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Join the lines of each record whose quoted values hold line breaks, under the numbers of its first line.
 
@@ -190,21 +200,13 @@ def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file: its header's line number and field count, and where each column stands (-1 if nowhere).
-
-    Both steps are staged, so that Spark knows their size and need not shuffle the lines to join them.
-    """
-    filled_lines = lines.where(F.col("line_text") != "")
-    firsts = stage(filled_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+def _headers(header_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file: its header's line number and field count, and where each column stands (-1 if nowhere)."""
     names = F.transform(split_fields(F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")), unquote)
-    headers = filled_lines.join(firsts, ["file_name", "line_no"]).withColumn("_names", names)
     positions = F.transform(F.lit(list(columns)), lambda name: (F.array_position("_names", name) - 1).cast("int"))
-    return stage(
-        headers.select(
-            "file_name",
-            F.col("line_no").alias("_header_no"),
-            F.array_size("_names").alias("_width"),
-            positions.alias("_at"),
-        )
+    return header_lines.withColumn("_names", names).select(
+        "file_name",
+        F.col("line_no").alias("_header_no"),
+        F.array_size("_names").alias("_width"),
+        positions.alias("_at"),
     )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TargetExistsError, UnfinishedBuildError
-from tallyhouse.operators.shaping import one_row
+from tallyhouse.operators.shaping import one_row, union_all
 from tallyhouse.operators.staging import in_parallel
 from tallyhouse.schema import DAILY_BALANCES, FACTS, LOAD_WAVES, STAR_TABLES, TIMED_FACTS, TableSpec
 from tallyhouse.sources.tables import Table
@@ -37,8 +37,15 @@ class Warehouse:
 
     def next_id(self, spec: TableSpec) -> int:
         """The id that a serial column would give next: one above the greatest stored, or 1."""
-        greatest = self.read(spec).agg(F.max(spec.id_column)).first()[0]
-        return 1 if greatest is None else greatest + 1
+        return self.next_ids([spec])[spec]
+
+    def next_ids(self, specs: Sequence[TableSpec]) -> dict[TableSpec, int]:
+        """The ``next_id`` of several tables, from one pass over their keys."""
+        ids = union_all(
+            self.read(spec).select(F.lit(spec.name).alias("table"), F.col(spec.id_column).alias("id")) for spec in specs
+        )
+        greatest = dict(ids.groupBy("table").max("id").collect())
+        return {spec: greatest.get(spec.name, 0) + 1 for spec in specs}
 
     def create(self) -> None:
         """Create the five tables, empty. Fails if one of them exists."""
