@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from tallyhouse.sources.csv_files import MALFORMED, list_files, read_lines, spli
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Table, output_table
 
+FILES_PER_LOAD = 50_000
+
 
 def scan_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
     """The well-formed records as a raw export, with file and line; malformed lines go to ``quarantine``."""
@@ -85,10 +88,17 @@ class DeliveryStore:
         return self.manifest.read()
 
     def load_folder(self, folder: str) -> DataFrame:
-        """``load`` the CSV files in a folder, without even opening the finished ones."""
+        """``load`` the CSV files in a folder, ``FILES_PER_LOAD`` at a time, without opening the finished ones."""
         listed = list_files(self.spark, folder)
         pending = without_keys_in(listed, self.manifest.read(), ["file_name"]) if self.manifest.exists() else listed
-        return self.load(read_lines(self.spark, [file.pattern for file in pending.collect()]))
+        with scratch_scope():
+            patterns = (file.pattern for file in stage(pending.select("pattern")).toLocalIterator())
+            while True:
+                some = list(islice(patterns, FILES_PER_LOAD))
+                with scratch_scope():
+                    manifest = self.load(read_lines(self.spark, some))
+                if len(some) < FILES_PER_LOAD:
+                    return manifest
 
     def _unlisted_runs(self, table: Table) -> set[str]:
         return table.batches() - self.manifest.batches()
