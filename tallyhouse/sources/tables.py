@@ -92,8 +92,8 @@ class Table:
         if batch in self.batches():
             return
         if sum(commit.mode == "upsert" for commit in self._current()) >= MAX_PENDING_UPSERTS:
-            self.rewrite(self.read())
-        self._write(self._conform(rows), "upsert", batch)
+            self.rewrite(self.read().sortWithinPartitions(*self.key))
+        self._write(self._conform(rows).sortWithinPartitions(*self.key), "upsert", batch)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. Unlike after ``replace``, earlier batches still count as applied."""
@@ -102,8 +102,8 @@ class Table:
     def read(self, keys: Column | None = None) -> DataFrame:
         """The table as it is now. Later appends and upserts do not change the returned DataFrame.
 
-        ``keys`` is a condition on key columns. It reaches the scans before upserts are resolved, and since files are
-        sorted by key, they skip the pages that it rules out.
+        ``keys`` is a condition on key columns. It reaches the scans before upserts are resolved, and in files that
+        are sorted by key, as those of upserts are, they skip the pages that it rules out.
         """
         commits, wanted = self._current(), F.lit(True) if keys is None else keys
         rows = self._scan(commits).where(wanted)
@@ -155,10 +155,9 @@ class Table:
             raise ValueError(f"a batch name may hold letters, digits, dots, hyphens and underscores, not {batch!r}")
         number = 1 + max((commit.number for commit in self._started()), default=0)
         folder = f"commit={number:08d}-{mode}" + (f"-{batch}" if batch else "")
-        writer = rows.write
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.key:
-            writer = rows.sortWithinPartitions(*self.key).write.option("parquet.page.row.count.limit", _KEYED_PAGE_ROWS)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = writer.option("parquet.page.row.count.limit", _KEYED_PAGE_ROWS)
         writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

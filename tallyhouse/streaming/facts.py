@@ -77,7 +77,7 @@ class Inactivity(FactStream):
         events = rows.withColumn("event_day", F.to_date("event_date"))
         its_accounts, its_days = (within_ranges_of(events, name) for name in account_day)
 
-        instants.append(count_instants(events, account_day, "event_date"), batch)
+        instants.append(count_instants(events, account_day, "event_date").sortWithinPartitions(*account_day), batch)
         touched = with_keys_in(instants.read(its_accounts & its_days), events, account_day)
         days.upsert(summarize_instants(touched, account_day, "event_date"), batch)
         accounts = merge_stretches(with_keys_in(days.read(its_accounts), events, [ACCOUNT]), [ACCOUNT]).select(
