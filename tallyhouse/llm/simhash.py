@@ -45,8 +45,10 @@ def near_duplicate_groups(
     are each listed. A row without an id takes part, and a group of only such rows has no ``component_id``. Other
     columns are ignored, and an empty table stays empty.
     """
-    prints, keepers = _fingerprints_and_keepers(docs, shingle_words, max_distance, id_col, text_col)
-    return lookup(prints, keepers, ["fingerprint"]).select(
+    prints = _fingerprints(docs, shingle_words, id_col, text_col)
+    components = _components(prints, max_distance)
+    named = lookup(components, _keepers(components), ["component"], "inner")
+    return lookup(prints, named, ["fingerprint"]).select(
         F.col("doc.id").alias(id_col), "fingerprint", F.col("keeper.id").alias("component_id")
     )
 
@@ -64,7 +66,7 @@ def drop_near_duplicates(
     It is the row with the smallest id. Different texts under that id are decided by their hash, and of rows that
     agree in both id and text any one stays.
     """
-    _, keepers = _fingerprints_and_keepers(docs, shingle_words, max_distance, id_col, text_col)
+    keepers = _keepers(_components(_fingerprints(docs, shingle_words, id_col, text_col), max_distance))
     carried = Carried(docs)
     rows = docs.select(*carried.hidden(), identity(id_col, text_col).alias("keeper"))
     return carried.restored(rows.join(keepers, "keeper", "left_semi").dropDuplicates(["keeper"]))
@@ -122,17 +124,20 @@ def fingerprint_links(
     return buckets.where(F.size("members") > 1).select("members").mapInArrow(verified, "node long, neighbour long")
 
 
-def _fingerprints_and_keepers(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``doc`` and ``fingerprint``; and for each distinct fingerprint, its group's first document."""
+def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
     hashed = fingerprint(column(text_col), shingle_words).alias("fingerprint")
-    prints = stage(docs.select(identity(id_col, text_col).alias("doc"), hashed))
+    return stage(docs.select(identity(id_col, text_col).alias("doc"), hashed))
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` document and its ``component``'s smallest fingerprint."""
     firsts = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"))
     roots = connected_components(fingerprint_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
-    grouped = firsts.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
-    return prints, lookup(grouped, keepers, ["component"], "inner").select("fingerprint", "keeper")
+    return firsts.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _keepers(components: DataFrame) -> DataFrame:
+    return components.groupBy("component").agg(F.min("first").alias("keeper"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
