@@ -193,8 +193,8 @@ class _Search:
                 ceiling = (known[ends] - known[firsts]) / (total[ends] - total[firsts])
                 firsts = firsts[is_unbroken & (ceiling >= self._min_similarity)]
                 if len(firsts):
-                    for window, stored, distance in zip(*index.search(window_fingerprints(votes, firsts, size))):
-                        yield places[firsts[window]], size + self._width - 1, self._items[size][stored], int(distance)
+                    for window, stored, distance in index.search(window_fingerprints(votes, firsts, size)):
+                        yield places[firsts[window]], size + self._width - 1, self._items[size][stored], distance
 
     def _known_among(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that some item has. A table of leading bits spares most of them the search."""

@@ -7,6 +7,8 @@ lists a fingerprint under all values so near to its own, and a search looks up o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tallyhouse.llm.buffers import expand
@@ -14,6 +16,7 @@ from tallyhouse.llm.buffers import expand
 # The lowest bit and the width of each block.
 _BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 _CELLS_PER_BLOCK = 1 << 11
+_PAIRS_PER_STEP = 2**20
 
 
 class HammingIndex:
@@ -31,15 +34,18 @@ class HammingIndex:
         sizes = np.bincount(cells.ravel(), minlength=len(_BLOCKS) * _CELLS_PER_BLOCK)
         self._bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All pairs within the radius, each once: the probe's position, the stored position and their distance."""
-        cells = _cells(probes).ravel()
-        lookups, steps = expand(self._bounds[cells + 1] - self._bounds[cells])
-        asked, stored = lookups // len(_BLOCKS), self._entries[self._bounds[cells[lookups]] + steps]
-        distances = np.bitwise_count(probes[asked] ^ self._fingerprints[stored])
-        close = np.flatnonzero(distances <= self._radius)
-        once = close[np.unique(asked[close] * len(self._fingerprints) + stored[close], return_index=True)[1]]
-        return asked[once], stored[once], distances[once]
+    def search(self, probes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """All pairs within the radius, in order and each once: the probe's position, the stored one, their distance."""
+        n_stored = len(self._fingerprints)
+        at_once = max(_PAIRS_PER_STEP // n_stored, 1)
+        for start in range(0, len(probes), at_once):
+            cells = _cells(probes[start : start + at_once]).ravel()
+            lookups, steps = expand(self._bounds[cells + 1] - self._bounds[cells])
+            asked, stored = start + lookups // len(_BLOCKS), self._entries[self._bounds[cells[lookups]] + steps]
+            distances = np.bitwise_count(probes[asked] ^ self._fingerprints[stored])
+            close = np.flatnonzero(distances <= self._radius)
+            once = close[np.unique(asked[close] * n_stored + stored[close], return_index=True)[1]]
+            yield from zip(asked[once].tolist(), stored[once].tolist(), distances[once].tolist())
 
 
 def _cells(fingerprints: np.ndarray) -> np.ndarray:

@@ -50,12 +50,12 @@ def plain_best_windows(texts):
 @pytest.mark.parametrize("radius", [0, 3, 6, 11, 17])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     draw = random.Random(radius)
-    stored = [draw.getrandbits(64) for _ in range(40)]
+    stored = [draw.getrandbits(64) for _ in range(400)]
     flips = (draw.sample(range(64), radius + draw.randint(0, 1)) for _ in range(3000))
     probes = [draw.choice(stored) ^ sum(1 << bit for bit in bits) for bits in flips]
     found = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(probes, np.uint64))
     pairs = ((a, b, (probe ^ value).bit_count()) for a, probe in enumerate(probes) for b, value in enumerate(stored))
-    assert list(zip(*found)) == [pair for pair in pairs if pair[2] <= radius]
+    assert list(found) == [pair for pair in pairs if pair[2] <= radius]
 
 
 def test_edited_items_match_brute_force(spark):
