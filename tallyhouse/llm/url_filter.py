@@ -45,7 +45,8 @@ def filter_urls(
 
     ``is_bad`` labels pages as true or false, and is null for the unlabelled. The longest rule that fits decides, and
     between equally long ones the longer host, then a block. Without a rule, a page is blocked if even ``bad_rate_low``,
-    the lower posterior bound on its host's ``bad_rate``, exceeds ``max_bad_rate``; see ``reputation``.
+    the lower posterior bound on its host's ``bad_rate``, exceeds ``max_bad_rate``; see ``reputation``. Every
+    page is compared with every rule, so they suit curated exceptions; give a long blocklist as labels instead.
 
     A URL that is null, empty or without ``://`` has an empty host and path, and all such pages share one reputation.
     Long URLs are read whole. Repeated rows are each counted and judged. Without any label, only rules block. Namesakes
