@@ -89,7 +89,8 @@ def pack_documents(
 
     pieces = _cut_into_pieces(texts, definition, window, end_id)
     draw = F.xxhash64("doc", "start", "ids")
-    tasks = min(lanes, fixed_partitions(docs.sparkSession))
+    # Ids can take that many times the room of their text, for which the session's partitions are sized.
+    tasks = min(lanes, _ID_BYTES * fixed_partitions(docs.sparkSession))
     dealt = (
         pieces.select(F.pmod(draw, F.lit(lanes)).alias("lane"), draw.alias("draw"), "*")
         .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, filterfalse, pairwise
+from collections.abc import Iterable
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.buffers import flat_bytes, from_flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 512
+_CACHE_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 128
 
 
 def encodes_words_alone(definition: str) -> bool:
@@ -25,7 +25,7 @@ def encodes_words_alone(definition: str) -> bool:
     That holds for plain byte-level BPE, whose splitting pattern never joins a visible character to a following blank.
     """
     settings = json.loads(definition)
-    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    splitter, model, added = settings.get("pre_tokenizer") or {}, settings["model"], settings["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -34,7 +34,7 @@ def encodes_words_alone(definition: str) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(added["rstrip"] or {" ", "\n"} & set(added["content"]) for added in settings["added_tokens"])
+        and not any(token["rstrip"] or token["single_word"] or set(" \n.,") & set(token["content"]) for token in added)
     )
 
 
@@ -52,8 +52,8 @@ class Encoder:
         """The ids of each text, without special tokens added. No text may be null."""
         return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()], pa.large_binary())
 
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: Iterable[str]) -> np.ndarray:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
 
@@ -66,8 +66,7 @@ class WordEncoder(Encoder):
         sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
         sizes |= {key: len(added.content.encode()) for key, added in self._tokenizer.get_added_tokens_decoder().items()}
         self._token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
@@ -75,33 +74,36 @@ class WordEncoder(Encoder):
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
 
-        words = from_flat_bytes(data, word_bounds).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._ids_of(words.dictionary.to_numpy(False).tolist()).take(words.indices))
+        # Listed first, the known words keep their numbers, and the dictionary goes on with the new ones.
+        n_known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, from_flat_bytes(data, word_bounds)]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._known_ids, self._ids_of(words.dictionary[n_known:])])
+        ids, id_bounds = flat_bytes(word_ids.take(words.indices[n_known:]))
+        # Common words turn up early, so little is lost by remembering no more once the memory for that is used.
+        if words.dictionary.nbytes + word_ids.nbytes <= _CACHE_BYTES:
+            self._known_words, self._known_ids = words.dictionary, word_ids
         return from_flat_bytes(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = list(filterfalse(self._known.__contains__, words))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode the words as running text, broken only where two would grow together, and part the ids by size."""
-        joined, bounds = b"".join(words), np.cumsum([0, *map(len, words)])
-        breaks = bounds[~_word_bounds(np.frombuffer(joined, np.uint8))[bounds]].tolist()
-        ids = self._ids([joined[start:end].decode() for start, end in pairwise(breaks)])
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right") * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
-        self._known_bytes += len(packed) + len(joined) + _BYTES_PER_ENTRY * len(words)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Encode words as running text, broken where two would grow together, and part the ids again by their sizes."""
+        data, bounds = flat_bytes(words)
+        is_break = ~_word_bounds(data)[bounds]
+        is_break[::_WORDS_PER_CALL] = True
+        ids = self._ids(data[start:end].tobytes().decode() for start, end in pairwise(bounds[is_break].tolist()))
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return from_flat_bytes(ids.view(np.uint8), cuts * ID_TYPE.itemsize)
 
 
 def _word_bounds(data: np.ndarray) -> np.ndarray:
-    """Per offset, the end included: does a space or line feed follow visible ASCII or one of U+00C0 to U+07FF?"""
+    """Per offset, the end included, whether no token can span it.
+
+    That is so where a space or line feed follows visible ASCII or one of U+00C0 to U+07FF, and where a full stop or
+    comma follows one of a to z.
+    """
     before_last, last, byte = data[:-2], data[1:-1], data[2:]
     is_visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    is_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_blank, is_stop = ((byte == ord(one)) | (byte == ord(other)) for one, other in (" \n", ".,"))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[2:-1] = ((byte == 0x20) | (byte == 0x0A)) & is_visible
+    is_bound[2:-1] = (is_visible & is_blank) | (is_letter & is_stop)
     return is_bound
