@@ -36,12 +36,12 @@ def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     """Read a CSV file or a folder of them as ``src_pos``, the 19 columns and ``MALFORMED``.
 
     Columns are found by their header names and stay text, so that postcodes keep their zeros. ``src_pos`` is
-    unique and rises with the file name and the position in the file.
+    unique and rises with the file's path and the position in the file.
 
     Each file has a header of its own, and is read by as many tasks as it has blocks. With ``multiline``, quoted
     values may hold line breaks and a header must have all columns. Without it, every line is a record.
     """
-    lines = _numbered_lines(spark, path, "\n" if multiline else None)
+    lines = _numbered_lines(spark, path, "\n" if multiline else None, named_by="file_path")
     header_lines = lines.where("_is_header").withColumn("line_text", _without_return(F.col("line_text")))
     incomplete = F.when(F.expr("_width IS NULL OR array_contains(_at, -1)"), F.struct("file_name", "_at"))
     headers, refused = stage_measuring(_headers(header_lines, EXPORT_COLUMNS), F.min(incomplete))
@@ -87,11 +87,13 @@ def split_records(lines: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMN
     return _split(lines, stage(_headers(lines.join(firsts, ["file_name", "line_no"]), columns)), columns)
 
 
-def _numbered_lines(spark: SparkSession, paths: str | list[str], line_end: str | None) -> DataFrame:
+def _numbered_lines(
+    spark: SparkSession, paths: str | list[str], line_end: str | None, named_by: str = "file_name"
+) -> DataFrame:
     """The rows of ``read_lines`` with ``src_pos``, which counts through all files, and with each header marked."""
     lines = stage(
         spark.read.text(paths, lineSep=line_end).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.url_decode(F.replace(f"_metadata.{named_by}", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             place_in_partition().alias("_place"),
             F.col("value").alias("line_text"),

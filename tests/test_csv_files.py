@@ -122,6 +122,14 @@ def test_records_of_any_length_and_lines_that_could_both_end_and_start_one(spark
     assert tuples(read_export(spark, str(tmp_path)).orderBy("src_pos"), *EXPORT_COLUMNS) == rows
 
 
+def test_files_of_one_name_in_several_folders_are_kept_apart(spark, tmp_path):
+    for month in ("06", "07"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "export.csv").write_text("\n".join([HEADER, record(city=month), record(city="a\nb")]))
+    read = read_export(spark, f"{tmp_path}/*/export.csv").orderBy("src_pos")
+    assert tuples(read, "city") == [("06",), ("a\nb",), ("07",), ("a\nb",)]
+
+
 def test_a_folder_scans_like_its_table_of_lines(spark, awkward_dir, tmp_path):
     lines = Dataset(spark, awkward_dir).export_lines
     one, other = (Table(spark, str(tmp_path / name)) for name in ("one", "other"))
