@@ -22,12 +22,12 @@ class Folder:
     def contains(self, relative_path: str) -> bool:
         return self._files.exists(self._new_path(self._path, relative_path))
 
-    def shelve(self, child: str, shelf: str) -> None:
-        """Put an entry, with all its content, into the subfolder ``shelf``."""
-        target = self._new_path(self._path, shelf)
-        self._files.mkdirs(target)
-        if not self._files.rename(self._new_path(self._path, child), self._new_path(target, child)):
-            raise OSError(f"cannot move {child} to {target.toString()}")
+    def rename(self, child: str, relative_path: str) -> None:
+        """Give an entry an unused name within this folder, which may be in a new subfolder."""
+        target = self._new_path(self._path, relative_path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._new_path(self._path, child), target):
+            raise OSError(f"cannot rename {child} to {target.toString()}")
 
     def size(self) -> int:
         """The bytes in all files under the path, which may hold wildcards; 0 if there are none."""

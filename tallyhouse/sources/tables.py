@@ -79,7 +79,7 @@ class Table:
         first = self._since("replace")[0]
         for commit in self._started():
             if commit.number < first.number:
-                self._folder.shelve(commit.folder, _RETIRED)
+                self._folder.rename(commit.folder, f"{_RETIRED}/{commit.folder}")
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add rows by column name. A named batch is added once, however often it is offered."""
