@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import Folder
 from tallyhouse.llm.arc import DESCRIPTION_SCHEME, parse_arc
 from tallyhouse.llm.archive_files import Record, parse_files, read_declared, split_http
 from tallyhouse.llm.buffers import text_slices
@@ -59,7 +60,7 @@ def convert_arc(
     and no files give an empty folder.
 
     The files are read twice, so that only digests need to be staged. Output files hold about ``file_bytes`` before
-    compression, with a gzip member per record. Spark names and commits them, so a lost task leaves none behind.
+    compression, with a gzip member per record. Spark commits them, so a lost task leaves none behind.
     """
     records = _described(parse_arc(files), min_revisit_bytes)
     order = F.col("warc_date") if precedence is None else precedence
@@ -79,11 +80,11 @@ def convert_arc(
 
 
 def write_records(records: DataFrame, path: str, records_per_file: int) -> None:
-    """Write the binary column ``record`` as files of gzip members, to any storage that Spark can reach.
+    """Write the binary column ``record`` as ``.warc.gz`` files in a new folder, on any storage that Spark can reach.
 
-    Spark's text writer passes bytes through and ends each row with a separator. A member ends in the high byte of its
-    size, so with a zero as separator, each is handed over without that byte. One of 16 MiB or more may end in another
-    byte, and is then followed by an empty member.
+    Spark's text writer passes bytes through and ends each row with a separator. A record's gzip member ends in the
+    high byte of its size, so with a zero as separator, it is handed over without that byte. One of 16 MiB or more may
+    end in another byte, and is then followed by an empty member.
     """
 
     def member(record: bytes) -> bytes:
@@ -97,6 +98,10 @@ def write_records(records: DataFrame, path: str, records_per_file: int) -> None:
 
     members = records.select("record").mapInArrow(compressed, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
+    folder = Folder(records.sparkSession, path)
+    for name in folder.children():
+        if name.endswith(".txt"):
+            folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def parse_warc(files: DataFrame) -> DataFrame:

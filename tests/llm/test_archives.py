@@ -35,7 +35,7 @@ def files(spark, *contents):
 
 def stored_records(folder):
     """Headers and block of every record, read without the library: each must be a gzip member of its own."""
-    for file in sorted(folder.glob("part-*")):
+    for file in sorted(folder.glob("*.warc.gz")):
         data = file.read_bytes()
         while data:
             member = zlib.decompressobj(31)
@@ -125,7 +125,7 @@ def test_round_trip_of_empty_small_shared_and_huge_payloads(spark, tmp_path, no_
 def test_tied_dates_and_a_file_that_is_listed_twice(spark, tmp_path):
     one = files(spark, record("http://a.example/1", HTTP + AWKWARD) + record("http://a.example/2", HTTP + AWKWARD))
     convert_arc(one.union(one), str(tmp_path / "out"), file_bytes=1)
-    assert len(list((tmp_path / "out").glob("part-*"))) == 4
+    assert len(list((tmp_path / "out").glob("*.warc.gz"))) == 4
     index = payload_index(parse_warc(read_files(spark, str(tmp_path / "out"))), F.right("url", F.lit(1)))
     assert bag(index, "label", "original_label") == {("1", None): 2, ("2", "1"): 2}
 
