@@ -18,7 +18,18 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_data import write_tables
-from tests.helpers import assert_matches_sql, at, bag, events, export, export_rows, frame, stopping_at, tuples
+from tests.helpers import (
+    JOB_ARGUMENTS,
+    assert_matches_sql,
+    at,
+    bag,
+    events,
+    export,
+    export_rows,
+    frame,
+    stopping_at,
+    tuples,
+)
 
 
 def as_csv(spark, folder, *changes):
@@ -210,7 +221,8 @@ def test_a_refreshed_snapshot_equals_a_rebuilt_one(spark, awkward_dir, tmp_path)
     assert changes[0] > 0 and changes[1] == 0
 
     merges.append_load(spark, awkward_dir, output=str(tmp_path / "appended"))
-    refreshed, appended = (Warehouse(spark, str(tmp_path / name)) for name in ("refreshed", "appended"))
+    refreshed = Warehouse(spark, str(tmp_path / "refreshed"))
+    appended = Dataset(spark, awkward_dir).working_copy([DATES], str(tmp_path / "appended"))
     assert bag(refreshed.read(DAILY_BALANCES)) == rebuilt_balances(spark, appended)
 
 
@@ -235,7 +247,7 @@ def test_restating_keeps_an_opening_balance(spark):
 )
 def test_running_again_replaces_the_stored_result(spark, typical_dir, awkward_dir, tmp_path, job, table):
     job(spark, typical_dir, output=str(tmp_path))
-    job(spark, awkward_dir, output=str(tmp_path))
+    job(spark, awkward_dir, output=str(tmp_path), **JOB_ARGUMENTS.get(job.__name__, {}))
     stored = Table(spark, str(tmp_path / table)).read()
     assert_matches_sql(
         stored.toArrow(), f"SELECT {', '.join(stored.columns)} FROM ({plain_sql(job.__name__)})", awkward_dir
