@@ -72,7 +72,7 @@ def find_contamination(
     and the ``similarity``. Of equally similar windows the first is given, and matches are sorted.
 
     Null and empty texts and items match nothing. An item shorter than a shingle must occur word for word, and a text
-    shorter than an item has no window for it. Long texts are searched whole. Repeated rows are each searched, and
+    shorter than an item is itself the window. Long texts are searched whole. Repeated rows are each searched, and
     repeated items each reported. A column named ``matches`` is replaced. An empty benchmark leaves all rows clean,
     and an empty table stays empty.
     """
@@ -185,16 +185,21 @@ class _Search:
             weights = words.shingle_weights(places, self._width)
             votes = running_votes(hashes[places], weights)
             total, known = (np.cumsum(np.append(0, part)) for part in (weights, weights * np.isin(places, hits)))
-            room = words.text_starts[words.text_of(places) + 1] - places - (self._width - 1)
+            starts = places[:_WINDOWS_PER_STEP]
+            texts = words.text_of(starts)
+            room = words.text_starts[texts + 1] - starts - (self._width - 1)
+            whole_text = np.where((starts == words.text_starts[texts]) & (room > 0), room, longest)
+            reach = np.minimum(room, _unbroken(places)[:_WINDOWS_PER_STEP])
             for size, index in self._indexes.items():
-                firsts = np.flatnonzero(room[: min(max(len(places) - size + 1, 0), _WINDOWS_PER_STEP)] >= size)
-                ends = firsts + size
-                is_unbroken = places[ends - 1] - places[firsts] == size - 1
+                sizes = np.minimum(whole_text, size)
+                firsts = np.flatnonzero(sizes <= reach)
+                ends = firsts + sizes[firsts]
                 ceiling = (known[ends] - known[firsts]) / (total[ends] - total[firsts])
-                firsts = firsts[is_unbroken & (ceiling >= self._min_similarity)]
+                firsts = firsts[ceiling >= self._min_similarity]
                 if len(firsts):
-                    for window, stored, distance in index.search(window_fingerprints(votes, firsts, size)):
-                        yield places[firsts[window]], size + self._width - 1, self._items[size][stored], distance
+                    for window, stored, distance in index.search(window_fingerprints(votes, firsts, sizes[firsts])):
+                        first = firsts[window]
+                        yield places[first], sizes[first] + self._width - 1, self._items[size][stored], distance
 
     def _known_among(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that some item has. A table of leading bits spares most of them the search."""
@@ -208,3 +213,10 @@ def _within_reach(hits: np.ndarray, reach: int, count: int) -> np.ndarray:
     starts = np.maximum(hits - reach, np.append(0, ends)[:-1])
     owners, steps = expand(ends - starts)
     return starts[owners] + steps
+
+
+def _unbroken(places: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``places``, how many follow one another without a gap from it on."""
+    numbers = np.arange(len(places))
+    stretch = places - numbers
+    return np.searchsorted(stretch, stretch, side="right") - numbers

@@ -66,7 +66,7 @@ def running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.cumsum(votes, axis=0, dtype=np.int32, out=votes)
 
 
-def window_fingerprints(votes: np.ndarray, firsts: np.ndarray, count: int) -> np.ndarray:
+def window_fingerprints(votes: np.ndarray, firsts: np.ndarray, count: int | np.ndarray) -> np.ndarray:
     """The SimHash of the ``count`` shingles from each of ``firsts`` on, at a cost that does not depend on ``count``."""
     return np.packbits(votes[firsts + count] - votes[firsts] > 0, axis=1).view(np.uint64).ravel()
 

@@ -39,7 +39,7 @@ def plain_best_windows(texts):
     for item_id, item in enumerate(map(str.split, ITEMS)):
         wanted = weights(item)
         for doc_id, words in enumerate(map(str.split, texts)):
-            for first in range(len(words) - len(item) + 1):
+            for first in range(max(len(words) - len(item), 0) + 1):
                 window = weights(words[first : first + len(item)])
                 similarity = (window & wanted).total() / (window | wanted).total()
                 if similarity >= 0.8 and similarity > best.get((doc_id, item_id), (0, 0))[1]:
@@ -88,6 +88,14 @@ def test_a_window_never_spans_two_documents(spark):
     assert best_windows(find_contamination(halves, benchmark(spark))) == {}
 
 
+def test_a_text_that_is_most_of_an_item_matches_as_a_whole(spark):
+    words = ITEMS[4].split()
+    texts = [" ".join(part) for part in (words[:-1], words[3:], words[2:-2], words[:30], words[:4], [])]
+    found = find_contamination(documents(spark, enumerate(texts)).coalesce(1), benchmark(spark))
+    assert best_windows(found) == plain_best_windows(texts)
+    assert sorted(tuples(found, "doc_id", "matches.n_words")) == list(enumerate([[59], [57], [56], [], [], []]))
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     items = [prose(f"many {number}", 20 + number % 7) for number in range(800)]
     text = " ".join([prose("lead", 250_000), *items])
