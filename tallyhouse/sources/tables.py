@@ -25,6 +25,8 @@ from tallyhouse.operators.staging import scratch_path
 
 # Readers resolve upserts on the fly, so a table is rewritten once this many have piled up.
 MAX_PENDING_UPSERTS = 32
+# Reading a table uses these names, so its rows cannot have them.
+RESERVED_COLUMNS = ("commit", "_latest")
 
 # Readers skip whole pages by their smallest and largest key, so small pages make a lookup read little.
 _KEYED_PAGE_ROWS = 2000
@@ -112,7 +114,7 @@ class Table:
             number = F.substring_index("commit", "-", 1).cast("int")
             latest = self._scan(upserts).where(wanted).groupBy(*self.key).agg(F.max(number).alias("_latest"))
             rows = lookup(rows, latest, self.key).where(F.col("_latest").isNull() | (number >= F.col("_latest")))
-        return rows.drop("commit", "_latest")
+        return rows.drop(*RESERVED_COLUMNS)
 
     def read_batches(self, *batches: str) -> DataFrame:
         """The rows that were written under these batch names."""
@@ -153,6 +155,8 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, batch: str, partition_by: Sequence[str] = ()) -> None:
         if not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"a batch name may hold letters, digits, dots, hyphens and underscores, not {batch!r}")
+        if reserved := [name for name in rows.columns if name.lower() in RESERVED_COLUMNS]:
+            raise ValueError(f"a stored table cannot have a column named {reserved[0]}")
         number = 1 + max((commit.number for commit in self._started()), default=0)
         folder = f"commit={number:08d}-{mode}" + (f"-{batch}" if batch else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -41,6 +41,12 @@ def test_a_named_batch_is_appended_once_and_by_column_name(table, pairs):
         table.append(pairs(), "../elsewhere")
 
 
+def test_a_column_that_reading_would_lose_is_refused(table, pairs):
+    with pytest.raises(ValueError, match="named Commit"):
+        table.replace(pairs((1, "a")).withColumnRenamed("value", "Commit"))
+    assert not table.exists()
+
+
 def test_an_upsert_replaces_all_earlier_rows_of_its_keys(spark, table, pairs):
     table.replace(pairs((1, "a"), (1, "b"), (2, "c"), (None, "d")))
     table.upsert(pairs((1, "e"), (3, "f")))
