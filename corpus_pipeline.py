@@ -2,10 +2,17 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given, extra ones included, and all turn no rows into no rows.
+
+To keep every stage's result, and to go on where an earlier run stopped::
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +25,9 @@ from tallyhouse.llm.rows import spare_name
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.text import WORD
 from tallyhouse.operators.shaping import on_all_cores
-from tallyhouse.operators.staging import Stages
+from tallyhouse.operators.staging import Stages, scratch_scope
+from tallyhouse.session import build_session, fit_shuffles_to
+from tallyhouse.sources.tables import RESERVED_COLUMNS, fingerprint, output_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +90,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = results.advance_by(step, spark, docs, sf_dir)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but each stage's result is kept under its name in ``output``, and all are returned.
+
+    A stage that has finished for these input files is not run again, so even a lost application costs one stage at
+    most. Once a file of ``documents`` or ``benchmark`` changes, all results are replaced. A column whose name stored
+    tables reserve is kept under that name with an underscore before it.
+    """
+    docs, inputs, results = read_table(spark, sf_dir, "documents"), _input_version(spark, sf_dir), {}
+    docs = docs.withColumnsRenamed({name: spare_name(docs, name) for name in RESERVED_COLUMNS})
+    for name, step in STAGES:
+        table = output_table(spark, output, name)
+        if inputs not in table.batches():
+            with scratch_scope():
+                table.replace(step(spark, docs, sf_dir), inputs)
+        docs = results[name] = table.read()
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline resumably, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results of all stages")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    fit_shuffles_to(spark, f"{arguments.data_dir}/documents.parquet")
+    for name, rows in run_resumably(spark, arguments.data_dir, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with the path, size or time of any input file. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")])
+    return fingerprint(files.select("path", "length", "modificationTime"))
+
+
+if __name__ == "__main__":
+    main()

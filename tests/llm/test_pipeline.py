@@ -1,13 +1,17 @@
 """The corpus pipeline, on documents with planted faults."""
 
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
 from tallyhouse.operators.staging import stage
 from tests.helpers import bag, tuples
 from tests.llm.helpers import (
+    DOCUMENT_DDL,
     ODD_TEXTS,
     assert_clashes_survive,
+    document_rows,
     documents,
     prose,
     with_clashes,
@@ -49,6 +53,27 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, folder):
     assert_packs(corpus_pipeline.run(spark, folder).collect(), expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_until_an_input_changes(spark, tmp_path, monkeypatch):
+    texts, output = {1: CLEAN[1], 46: PLANTED[46]}, str(tmp_path / "output")
+    rows = [(*row, "extra") for row in document_rows(texts.items())]
+    write_table(tmp_path, "documents", f"{DOCUMENT_DDL}, commit string", rows)
+    inputs = write_table(tmp_path, "benchmark", "item_id bigint, text string", [(1, prose("other item", 20))])
+    steps = {name: mock.Mock(wraps=step) for name, step in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(steps.items()))
+
+    steps["packing"].side_effect = InterruptedError
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, inputs, output)
+    steps["packing"].side_effect = None
+    results = corpus_pipeline.run_resumably(spark, inputs, output)
+    assert [step.call_count for step in steps.values()] == [1, 1, 1, 1, 2]
+    assert bag(results["decontamination"], "_commit") == {("extra",): 2}
+    assert_packs(results["packing"].collect(), texts)
+
+    write_table(tmp_path, "benchmark", "item_id bigint, text string", [(1, ITEM)])
+    assert_packs(corpus_pipeline.run_resumably(spark, inputs, output)["packing"].collect(), {1: CLEAN[1]})
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"), [("quality_rules", 4), ("line_dedup", 15), ("near_dedup", 11), ("decontamination", 15)]
 )
