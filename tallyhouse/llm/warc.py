@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tallyhouse.llm.arc import DESCRIPTION_SCHEME, parse_arc
 from tallyhouse.llm.archive_files import Record, parse_files, read_declared, split_http
 from tallyhouse.llm.buffers import text_slices
 from tallyhouse.operators.joins import first_per_key, lookup
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import in_parallel, stage
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 128 * 2**20
@@ -38,6 +39,7 @@ _NAMED_HEADERS = {
     "declared_digest": "warc-payload-digest",
 }
 _BYTES_PER_STEP = 4 * 2**20
+_RENAMES_AT_ONCE = 32
 _GZIP = 16 + zlib.MAX_WBITS
 
 
@@ -99,9 +101,14 @@ def write_records(records: DataFrame, path: str, records_per_file: int) -> None:
     members = records.select("record").mapInArrow(compressed, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     folder = Folder(records.sparkSession, path)
-    for name in folder.children():
-        if name.endswith(".txt"):
-            folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    stems = [name.removesuffix(".txt") for name in folder.children() if name.endswith(".txt")]
+
+    def rename_share(first: int) -> None:
+        for stem in stems[first::_RENAMES_AT_ONCE]:
+            folder.rename(f"{stem}.txt", f"{stem}.warc.gz")
+
+    shares = range(min(_RENAMES_AT_ONCE, len(stems)))
+    in_parallel(records.sparkSession, *(partial(rename_share, first) for first in shares))
 
 
 def parse_warc(files: DataFrame) -> DataFrame:
