@@ -35,10 +35,10 @@ def parse_arc(files: DataFrame) -> DataFrame:
     It gives the ``archive``, the ``offset`` in its uncompressed bytes, the ``version``, the header's fields as text,
     and the content as ``http_headers``, if it has any, and ``payload``. Fields given as ``-`` are null.
 
-    Damage loses no sound record. A stretch that cannot be read, or a record whose declared length does not end at a
-    line feed, becomes one row with a ``fault``, and reading goes on at the next header line. Null and empty files have
-    no records, records of any length are read whole, and a file that is listed twice is read twice. Other columns
-    are ignored, and an empty table stays empty.
+    A stretch that cannot be read or unpacked, or a record whose declared length does not end at a line feed, becomes
+    one row with a ``fault``, and reading goes on at the next header line. A wrong length that happens to end at a line
+    feed cannot be told from a right one. Null and empty files have no records, records of any length are read whole,
+    and a file that is listed twice is read twice. Other columns are ignored, and an empty table stays empty.
     """
     return parse_files(files, _records, _FIELDS)
 

@@ -6,8 +6,10 @@ import gzip
 import io
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from typing import Any, BinaryIO
+from operator import itemgetter
+from typing import Any, BinaryIO, Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,11 @@ from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
 
-_GZIP_MAGIC = b"\x1f\x8b"
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_MAGIC = re.compile(b"\x1f\x8b")
+_PADDING = re.compile(b"\0*")
+# Deflate packs at most about a thousandfold, which bounds what one step unpacks.
+_PACKED_BYTES_PER_STEP = 2**14
 _BATCH_BYTES = 4 * 2**20
 _RECORD_OVERHEAD = 1024
 _HEADERS_END = re.compile(rb"\n\r?\n")
@@ -30,18 +36,16 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_files(files: DataFrame, records_in: Callable[[BinaryIO], Iterator[Record]], fields: str) -> DataFrame:
     """The records of all files, plain or gzipped: ``archive``, ``fields``, ``http_headers``, ``payload`` and ``fault``.
 
-    A null or empty file has none. Where compressed data is damaged, one row with a ``fault`` stands for the rest.
+    A null or empty file has none. Gzip members that are cut or fail their checksum become one row with a ``fault``,
+    and reading goes on at the next sound member; offsets do not count them. A file that merely ends early keeps
+    the records before the cut, even if it is a single member.
     """
     schema = StructType.fromDDL(f"archive string, {fields}, http_headers binary, payload binary, fault string")
     arrow_schema = to_arrow_schema(schema)
 
     def records(path: str, content: bytes) -> Iterator[Record]:
-        stream = io.BytesIO(content)
-        try:
-            for record in records_in(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream):
-                yield record | {"archive": path}
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"archive": path, "fault": "damaged compression"}
+        found = _gzipped_records(content, records_in) if _GZIP_MAGIC.match(content) else records_in(io.BytesIO(content))
+        return (record | {"archive": path} for record in found)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -73,3 +77,74 @@ def split_http(block: bytes) -> Record:
         return {"payload": block}
     end = found.end() if (found := _HEADERS_END.search(block)) else len(block)
     return {"http_headers": block[:end], "payload": block[end:]}
+
+
+def _gzipped_records(content: bytes, records_in: Callable[[BinaryIO], Iterator[Record]]) -> Iterator[Record]:
+    """The records in each stretch of sound members. Members are verified first, so no corrupt payload gets out."""
+    first = offset = 0
+    while first < len(content):
+        end, entries = first, [(offset, 0)]
+        while (member := _verified(content, end)).state == "sound":
+            end, offset = member.end, offset + member.size
+            entries.append((offset, end - first))
+        starts = (found.start() for found in _GZIP_MAGIC.finditer(content, end + 1))
+        resume = next((start for start in starts if _verified(content, start).state == "sound"), len(content))
+        ends_early = member.state == "cut" and resume == len(content)
+        yield from records_in(_Unpacked(content[first : resume if ends_early else end], entries))
+        if end < len(content):
+            yield {"offset": offset, "fault": "damaged compression"}
+        first = resume
+
+
+class _Member(NamedTuple):
+    state: Literal["sound", "cut", "corrupt"]
+    end: int = 0
+    size: int = 0
+
+
+def _verified(content: bytes, start: int) -> _Member:
+    """The state of the gzip member at ``start`` and, if it is sound, where it ends and how much it unpacks to."""
+    unpacker, end, size = zlib.decompressobj(GZIP_FORMAT), start, 0
+    while not unpacker.eof:
+        if not (piece := content[end : end + _PACKED_BYTES_PER_STEP]):
+            return _Member("cut")
+        try:
+            size += len(unpacker.decompress(piece))
+        except zlib.error:
+            return _Member("corrupt")
+        end += len(piece)
+    return _Member("sound", _PADDING.match(content, end - len(unpacker.unused_data)).end(), size)
+
+
+class _Unpacked(io.BufferedIOBase):
+    """Gzip members as a stream that simply ends where they are cut.
+
+    ``entries`` say where each member begins, unpacked and packed. Going back thus unpacks one member again, where
+    ``GzipFile`` would start over from the first.
+    """
+
+    def __init__(self, packed: bytes, entries: list[tuple[int, int]]):
+        self._packed, self._entries = io.BytesIO(packed), entries
+        self.seek(entries[0][0])
+
+    def seek(self, offset: int) -> int:
+        self._base, start = self._entries[bisect_right(self._entries, offset, key=itemgetter(0)) - 1]
+        self._packed.seek(start)
+        self._file = gzip.GzipFile(fileobj=self._packed)
+        return self._base + self._file.seek(offset - self._base)
+
+    def tell(self) -> int:
+        return self._base + self._file.tell()
+
+    def read(self, size: int = -1) -> bytes:
+        return self._unless_cut(self._file.read, size)
+
+    def readline(self, size: int = -1) -> bytes:
+        return self._unless_cut(self._file.readline, size)
+
+    @staticmethod
+    def _unless_cut(read: Callable[[int], bytes], size: int) -> bytes:
+        try:
+            return read(size)
+        except (EOFError, gzip.BadGzipFile):
+            return b""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
 from tallyhouse.llm.arc import DESCRIPTION_SCHEME, parse_arc
-from tallyhouse.llm.archive_files import Record, parse_files, read_declared, split_http
+from tallyhouse.llm.archive_files import GZIP_FORMAT, Record, parse_files, read_declared, split_http
 from tallyhouse.llm.buffers import text_slices
 from tallyhouse.operators.joins import first_per_key, lookup
 from tallyhouse.operators.staging import in_parallel, stage
@@ -40,7 +40,6 @@ _NAMED_HEADERS = {
 }
 _BYTES_PER_STEP = 4 * 2**20
 _RENAMES_AT_ONCE = 32
-_GZIP = 16 + zlib.MAX_WBITS
 
 
 def convert_arc(
@@ -200,7 +199,7 @@ def _serialized() -> Column:
 
 
 def _gzipped(data: bytes) -> bytes:
-    packer = zlib.compressobj(1, wbits=_GZIP)
+    packer = zlib.compressobj(1, wbits=GZIP_FORMAT)
     return packer.compress(data) + packer.flush()
 
 

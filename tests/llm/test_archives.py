@@ -78,6 +78,29 @@ def test_damage_costs_only_the_damaged_records(spark):
     ]
 
 
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark):
+    sound = [record(f"http://a.example/{key}", HTTP + b"text") for key in range(7)]
+    members = [gzip.compress(one, compresslevel=0) for one in sound]
+    members[1] = members[1].replace(b"\ntext", b"\ntest")
+    members[3] = members[3][:40]
+    members[4] += bytes(9)
+    members[6] = members[6].replace(b"\ntext", b"\ntest")
+    rows = parse_arc(files(spark, b"".join(members))).collect()
+    fault = "damaged compression"
+    assert [row.fault or row.url[-1] for row in rows] == ["0", fault, "2", fault, "4", "5", fault]
+    assert [(row.offset, row.payload) for row in rows if not row.fault] == [
+        (number * len(sound[0]), b"text") for number in range(4)
+    ]
+
+
+def test_a_single_member_that_ends_early_keeps_the_records_before_the_cut(spark):
+    sound = [record(f"http://a.example/{key}", HTTP + b"text") for key in range(3)]
+    too_long = record("http://bad.example/", b"one", length=10**6)
+    cut = gzip.compress(too_long + b"".join(sound), compresslevel=0)[:-12]
+    outcomes = [row.fault or row.url[-1] for row in parse_arc(files(spark, cut)).collect()]
+    assert outcomes == ["wrong length", "0", "1", "wrong length", "damaged compression"]
+
+
 def test_converted_records_have_valid_headers_and_the_same_blocks(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "old.arc").write_bytes(
