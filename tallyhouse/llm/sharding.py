@@ -5,8 +5,8 @@ thousandfold. Here every pass counts the exact bytes between *probes*, which are
 no probe is yet close enough to a wanted split, new ones are spaced between the smallest and largest key of the
 stretch that holds it. The passes read only keys and sizes; the documents are exchanged once, at the end.
 
-A shard is cut into *parts* in the same way, so that the exchange has as many tasks as the cluster needs even if
-there are few shards. The exact row counts tell each part at which slot it begins.
+A shard is cut into *parts* in the same way, so that the exchange has as many tasks as the cluster and the data need
+even if there are few shards. The exact row counts tell each part at which slot it begins.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tallyhouse.session import fixed_partitions
 
 ROW_OVERHEAD = 16
 TOLERANCE = 0.01
+PART_BYTES = 2**30
 _PART_TOLERANCE = 0.2
 _PROBES_PER_SPLIT = 32
 _PROBES_PER_PASS = 2**16
@@ -60,27 +61,32 @@ def assign_shards(
     order: Sequence[Column | str] | None = None,
     tolerance: float = TOLERANCE,
     *,
+    part_bytes: int = PART_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every row, with its ``size``, its ``shard`` from 0, and its ``slot`` there, which counts from 0 without gaps.
 
     A row's size is its text's UTF-8 bytes plus 16. Shards and slots follow ``order``: integer, string or binary
-    columns, ascending with nulls first. The default is the text's hash and then the id's, which mixes the corpus and
+    columns, ascending with nulls first. Ties in it go by the id's hash, or the text's in a table without ids, so that
+    even a dominant value can be cut. The default is the text's hash and then the id's, which mixes the corpus and
     keeps equal texts in one shard unless the balance requires cutting between them.
 
-    Every boundary lies within ``tolerance`` times a mean shard of its ideal place, or as near as whole rows allow.
-    Rows that tie in the whole order, such as repeated ones, stay in one shard and take adjacent slots. A null text
-    weighs as an empty one. A text larger than a shard stays whole and can leave other shards empty. Namesakes of the
-    added columns are replaced, and an empty table stays empty.
+    Every boundary lies within ``tolerance`` times a mean shard of its ideal place, or as near as whole rows allow, and
+    a task sorts about ``part_bytes`` at most. Rows that tie even in that hash, such as repeated ones, stay in one
+    shard and take adjacent slots. A null text weighs as an empty one. A text larger than a shard stays whole and can
+    leave other shards empty. Namesakes of the added columns are replaced, and an empty table stays empty.
     """
-    if shards < 1 or tolerance < 0:
-        raise ValueError("there must be at least one shard, and the tolerance cannot be negative")
-    key = _sort_key(docs, order or [F.xxhash64(column(text_col)), F.xxhash64(column(id_col))]).alias("key")
+    if shards < 1 or part_bytes < 1 or tolerance < 0:
+        raise ValueError("shards and part_bytes must be positive, and the tolerance cannot be negative")
+    tie_break = column(id_col if not order or id_col in docs.columns else text_col)
+    key = _sort_key(docs, [*(order or [F.xxhash64(column(text_col))]), F.xxhash64(tie_break)]).alias("key")
     size = (F.coalesce(F.octet_length(column(text_col)), F.lit(0)).cast("long") + ROW_OVERHEAD).alias("size")
-    parts = math.ceil(fixed_partitions(docs.sparkSession) / shards)
     with scratch_scope():
-        splitters = find_splitters(stage(docs.select(key, size)), shards, parts, tolerance)
+        keys = stage(docs.select(key, size))
+        total = keys.agg(F.sum("size")).first()[0] or 0
+        parts = math.ceil(max(fixed_partitions(docs.sparkSession), total / part_bytes) / shards)
+        splitters = find_splitters(keys, shards, parts, tolerance)
     first_slots = [splitter.rows - splitters[part - part % parts].rows for part, splitter in enumerate(splitters)]
 
     carried = Carried(docs)

@@ -7,6 +7,7 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.sharding import assign_shards, write_shards
@@ -47,6 +48,17 @@ def test_a_dominant_text_is_split_while_small_groups_stay_together(spark):
     assert {len(shards) for shards in shards_of.values()} == {1}
 
 
+def test_a_dominant_source_is_cut_into_even_shards_and_small_tasks(spark):
+    rows = [(key, prose(key, 10), "en", "dominant" if key % 2 else f"source {key % 50}") for key in range(3000)]
+    sharded = assign_shards(documents(spark, rows), 6, ["source"], part_bytes=8000)
+    result = assert_balanced_and_gapless(sharded.withColumn("task", F.spark_partition_id()).collect(), 6)
+    assert [row.source for row in result] == sorted(row[3] for row in rows)
+    loads = Counter()
+    for row in result:
+        loads[row.task] += row["size"]
+    assert max(loads.values()) < 1.5 * 8000
+
+
 def test_skewed_keys_are_sorted_and_split_as_well_as_whole_rows_allow(spark):
     draw = random.Random(1)
     names = [None, "", "a", "a\0", "a\0\0", "a\1", "ab", "é", "\N{GRINNING FACE}", *("p" * 50 + end for end in "0123")]
