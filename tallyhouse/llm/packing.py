@@ -41,6 +41,7 @@ _TEXT_BYTES_PER_STEP = 4 * 2**20
 _PIECES_PER_BATCH = 2048
 _BYTES_PER_ROW = 64
 _MAX_OPEN_TOKENS = 2**24
+_TEXT_BYTES_PER_TASK = 512 * 2**20
 
 
 class Piece(NamedTuple):
@@ -84,13 +85,14 @@ def pack_documents(
         raise ValueError("window and lane_bytes must be positive")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     texts = docs.select(column(id_col).alias("doc"), or_empty(column(text_col)).alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW)).first()[0]
-    lanes = math.ceil((total_bytes or 1) / lane_bytes)
+    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW)).first()[0] or 1
+    lanes = math.ceil(total_bytes / lane_bytes)
 
     pieces = _cut_into_pieces(texts, definition, window, end_id)
     draw = F.xxhash64("doc", "start", "ids")
     # Ids can take that many times the room of their text, for which the session's partitions are sized.
-    tasks = min(lanes, _ID_BYTES * fixed_partitions(docs.sparkSession))
+    for_session = _ID_BYTES * fixed_partitions(docs.sparkSession)
+    tasks = min(lanes, max(for_session, math.ceil(total_bytes / _TEXT_BYTES_PER_TASK)))
     dealt = (
         pieces.select(F.pmod(draw, F.lit(lanes)).alias("lane"), draw.alias("draw"), "*")
         .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
