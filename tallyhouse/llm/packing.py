@@ -5,7 +5,8 @@ windows at each fill level, and every piece goes to the level that leaves the su
 That keeps a few windows of every level at hand, so that later pieces often fill one exactly.
 
 The rule is sequential, so pieces are dealt by hash into lanes of bounded size that are packed independently. Lanes
-and their order follow from the data alone: any cluster, and any retried task, arrives at the same windows.
+and their order follow from the data alone: any cluster, and any retried task, arrives at the same windows. Equal
+rows hash alike, so a *crowd* of them that would overfill a lane is tokenized once and dealt out as numbered copies.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from pathlib import Path
 from typing import Any, NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +30,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.buffers import text_slices
-from tallyhouse.llm.rows import column
+from tallyhouse.llm.rows import column, identity
 from tallyhouse.llm.text import or_empty
 from tallyhouse.llm.tokens import ID_TYPE, Encoder, WordEncoder, encodes_words_alone
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.shaping import spread
+from tallyhouse.operators.staging import stage
 from tallyhouse.session import fixed_partitions
 
 WINDOW = 1024
 LANE_BYTES = 16 * 2**20
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_PIECE_FIELDS = "start long, length long, ids binary, doc_tokens long"
+_PIECE_FIELDS = "start long, length long, ids binary, doc_tokens long, doc_crc32 long"
 _ID_BYTES = ID_TYPE.itemsize
 _TEXT_BYTES_PER_STEP = 4 * 2**20
 _PIECES_PER_BATCH = 2048
+_COPIES_PER_PAGE = 2**14
 _BYTES_PER_ROW = 64
 _MAX_OPEN_TOKENS = 2**24
 _TEXT_BYTES_PER_TASK = 512 * 2**20
@@ -85,21 +92,23 @@ def pack_documents(
         raise ValueError("window and lane_bytes must be positive")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     texts = docs.select(column(id_col).alias("doc"), or_empty(column(text_col)).alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW)).first()[0] or 1
+    sizes = _sizes(texts, lane_bytes)
+    total_bytes, n_crowds = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.count("crowd")).first()
     lanes = math.ceil(total_bytes / lane_bytes)
 
-    pieces = _cut_into_pieces(texts, definition, window, end_id)
-    draw = F.xxhash64("doc", "start", "ids")
+    cut = partial(_cut_into_pieces, definition=definition, window=window, end_id=end_id)
+    pieces = _with_numbered_copies(texts, sizes, cut) if n_crowds else cut(texts).withColumn("copy", F.lit(0))
+    draw = F.xxhash64("doc", "start", "ids", "doc_crc32", "copy")
     # Ids can take that many times the room of their text, for which the session's partitions are sized.
     for_session = _ID_BYTES * fixed_partitions(docs.sparkSession)
     tasks = min(lanes, max(for_session, math.ceil(total_bytes / _TEXT_BYTES_PER_TASK)))
     dealt = (
-        pieces.select(F.pmod(draw, F.lit(lanes)).alias("lane"), draw.alias("draw"), "*")
+        pieces.select(F.pmod(draw, F.lit(lanes)).alias("lane"), draw.alias("draw"), *Piece._fields)
         .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
         .sortWithinPartitions("lane", "draw", "doc", "start", "doc_tokens")
         .drop("draw")
     )
-    schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([pieces.schema[name] for name in Piece._fields]).add("sequence_id", "long").add("offset", "long")
     arrow_schema = to_arrow_schema(schema)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -184,6 +193,29 @@ def _closed(open_windows: dict[int, list[list[Piece]]], window: int, top_up: boo
         yield fullest
 
 
+def _sizes(texts: DataFrame, lane_bytes: int) -> DataFrame:
+    """The ``copies`` and ``bytes`` of each ``crowd``, and those of all other rows under null."""
+    size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
+    rows = texts.select(identity("doc", "text").alias("crowd"), F.lit(1).alias("copies"), size.alias("bytes"))
+    totals = [F.sum(name).alias(name) for name in ("copies", "bytes")]
+    crowd = F.when((F.col("copies") > 1) & (F.col("bytes") > lane_bytes), F.col("crowd"))
+    return stage(rows.groupBy("crowd").agg(*totals).groupBy(crowd.alias("crowd")).agg(*totals))
+
+
+def _with_numbered_copies(texts: DataFrame, sizes: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pieces of all texts, with a ``copy`` that tells those of a crowd apart. Copies are made page by page."""
+    crowds = sizes.select("crowd", "copies").dropna()
+    keyed = texts.withColumn("crowd", identity("doc", "text"))
+    others = cut(lookup(keyed, crowds, ["crowd"], "left_anti").drop("crowd")).withColumn("copy", F.lit(0))
+
+    originals = lookup(keyed, crowds, ["crowd"], "inner").dropDuplicates(["crowd"])
+    pieces = cut(originals.select(F.struct(F.col("doc").alias("id"), "copies").alias("doc"), "text"))
+    pages = pieces.withColumn("page", F.explode(F.sequence(F.lit(1), "doc.copies", F.lit(_COPIES_PER_PAGE))))
+    numbers = F.sequence("page", F.least("doc.copies", F.col("page") + _COPIES_PER_PAGE - 1))
+    copies = spread(pages, "doc_crc32", "start", "page").withColumn("copy", F.explode(numbers))
+    return others.unionByName(copies.withColumn("doc", F.col("doc.id")).drop("page"))
+
+
 def _cut_into_pieces(texts: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
     schema = StructType([texts.schema["doc"], *StructType.fromDDL(_PIECE_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
@@ -197,10 +229,10 @@ def _cut_into_pieces(texts: DataFrame, definition: str, window: int, end_id: int
             parts = text_slices(batch["text"], _TEXT_BYTES_PER_STEP)
             encoded = (ids + end for part in parts for ids in encoder.encode(part).to_pylist())
             for doc, ids in zip(batch["doc"].to_pylist(), encoded):
-                tokens = len(ids) // _ID_BYTES
+                tokens, checksum = len(ids) // _ID_BYTES, crc32(ids)
                 for start in range(0, tokens, window):
                     length = min(window, tokens - start)
-                    yield doc, start, length, ids[start * _ID_BYTES : (start + length) * _ID_BYTES], tokens
+                    yield doc, start, length, ids[start * _ID_BYTES : (start + length) * _ID_BYTES], tokens, checksum
 
     valid = texts.withColumn("text", F.make_valid_utf8("text"))
     return valid.mapInArrow(lambda batches: _batches_of(pieces(batches), arrow_schema), schema)

@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import packing, queries
@@ -113,6 +114,28 @@ def test_lanes_give_the_same_sequences_under_any_partitioning(spark):
         assert sequence.ids[4 * sum(sequence.lengths) :] == b"\7\0\0\0" * (128 - sum(sequence.lengths))
 
 
+def test_a_crowd_of_equal_rows_is_packed_whole_and_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_COPIES_PER_PAGE", 7)
+    monkeypatch.setattr(packing, "_TEXT_BYTES_PER_TASK", 20_000)
+    rows = [(None, prose("crowd", 5))] * 2000 + [(-1, None)] * 400 + [(-2, prose("long", 60))] * 50
+    rows += [(key % 500, prose(key % 500, 5)) for key in range(600)]
+    docs = documents(spark, rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        pieces = pack_documents(docs, window=128, top_up=False, lane_bytes=20_000)
+        placed = pieces.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(piece.task for piece in placed)
+    assert len(per_task) > 10 and max(per_task.values()) < 2 * min(per_task.values())
+
+    encoded = zip((key for key, _ in rows), plain_ids(text for _, text in rows))
+    expected = Counter((key, at // 4, ids[at : at + 512]) for key, ids in encoded for at in range(0, len(ids), 512))
+    assert Counter((piece.doc_id, piece.start, piece.ids) for piece in placed) == expected
+    assert max(tiled_lengths(placed, "sequence_id", "offset").values()) <= 128
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        again = pack_documents(docs.repartition(3), window=128, top_up=False, lane_bytes=20_000)
+        assert set(tuples(again)) == {piece[:-1] for piece in placed}
+
+
 def test_a_tokenizer_that_needs_whole_texts_gets_them(spark):
     other, texts = "word_bpe_49k.json", ["Hello,  World\nagain", None]
     assert not encodes_words_alone(tokenizer_path(other).read_text("utf-8"))
