@@ -57,7 +57,7 @@ def remove_repeated_runs(
 
     carried = Carried(docs)
     text = carried.aliases[docs.columns.index(text_col)]
-    marked = docs.select(*carried.hidden(), doc).join(_later_lines(extended), "doc", "left")
+    marked = lookup(docs.select(*carried.hidden(), doc), _later_lines(extended), ["doc"])
     deleted = F.coalesce("deleted", F.array().cast("array<int>"))
     shortened = F.when(F.col("deleted").isNull(), F.col(text)).otherwise(_without_lines(F.col(text), deleted))
     return carried.restored(marked.withColumns({text: shortened, runs_col: let(deleted, _as_runs)}), runs_col)

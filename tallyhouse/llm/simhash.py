@@ -68,8 +68,10 @@ def drop_near_duplicates(
     """
     keepers = _keepers(_components(_fingerprints(docs, shingle_words, id_col, text_col), max_distance))
     carried = Carried(docs)
-    rows = docs.select(*carried.hidden(), identity(id_col, text_col).alias("keeper"))
-    return carried.restored(rows.join(keepers, "keeper", "left_semi").dropDuplicates(["keeper"]))
+    # Equal rows collapse ahead of the shuffle. The join reuses that only if both keys have the very same type.
+    keeper = identity(id_col, text_col).cast(keepers.schema["keeper"].dataType)
+    rows = docs.select(*carried.hidden(), keeper.alias("keeper"))
+    return carried.restored(rows.dropDuplicates(["keeper"]).join(keepers, "keeper", "left_semi"))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
