@@ -135,7 +135,10 @@ def _join_continued_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     place, span = ["file_name", "line_no"], ["file_name", "first_no", "last_no"]
     number, text = F.col("line_no"), _without_return(F.col("line_text"))
-    members = stage(lines.join(_lines_of(_quoted_spans(lines, headers)), place))
+    spanned, n_spanned = stage_measuring(_lines_of(_quoted_spans(lines, headers)), F.count("*"))
+    if not n_spanned:
+        return lines.withColumn("line_text", text)
+    members = stage(lines.join(spanned, place))
     separators = count_separators(text, number > F.col("first_no"), number < F.col("last_no"))
     sound = (
         members.select(*span, "_width", once(separators.alias("separators")))
@@ -183,7 +186,7 @@ def _lines_of(spans: DataFrame) -> DataFrame:
     """A row for each ``line_no`` of each span. Two stray quotes can be any distance apart, so this goes by pages."""
     pages = spans.withColumn("page", F.explode(F.sequence("first_no", "last_no", F.lit(_PAGE_LINES))))
     numbers = F.sequence("page", F.least("last_no", F.col("page") + _PAGE_LINES - 1))
-    return stage(spread(pages, "file_name", "page").select(*spans.columns, F.explode(numbers).alias("line_no")))
+    return spread(pages, "file_name", "page").select(*spans.columns, F.explode(numbers).alias("line_no"))
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
