@@ -110,7 +110,9 @@ def fingerprint_links(
     # By the fingerprint itself, Spark would reuse the grouping before this step, whose tasks it merges.
     dealt = spread(fingerprints.select("fingerprint"), F.xxhash64("fingerprint"))
     keyed = dealt.mapInArrow(with_keys, "key long, fingerprint long")
-    shared = stage(lookup(keyed, keyed.groupBy("key").count().where("count > 1"), ["key"], "inner"))
+    # Spark takes the keys to be as few as the fingerprints, and would broadcast 37 times the rows that it expects.
+    sizes = keyed.groupBy("key").count().where("count > 1").hint("merge")
+    shared = stage(lookup(keyed, sizes, ["key"], "inner"))
 
     is_crowded = F.col("count") > crowded_bucket
     blanks = np.array([sum(15 << 4 * digit for digit in digits) for digits in combinations(range(16), 3)], np.uint64)

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and building small inputs."""
 
 import threading
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -129,6 +130,20 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def plans_run_by(spark, action):
+    """The plans, both as begun and as ended, of all queries that an action runs, by Spark's own record."""
+    context, label = spark.sparkContext, uuid.uuid4().hex
+    context.setJobDescription(label)
+    try:
+        action()
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+    queries = map(queries.apply, range(queries.size()))
+    return [query.physicalPlanDescription() for query in queries if query.description() == label]
+
+
 def duckdb_over(data_dir):
     """A DuckDB connection with a view of every Parquet table in the folder."""
     connection = duckdb.connect()

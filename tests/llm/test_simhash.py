@@ -12,7 +12,8 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import golay, queries
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
-from tests.helpers import bag, frame, tuples
+from tallyhouse.operators.staging import stage
+from tests.helpers import bag, frame, plans_run_by, tuples
 from tests.llm.helpers import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes, write_documents
 
 
@@ -124,6 +125,13 @@ def test_missing_and_repeated_ids(spark, no_broadcasts):
     assert_clashes_survive(kept.collect())
 
 
+def test_keys_are_not_broadcast_although_their_fingerprints_could_be(spark):
+    fingerprints = stage(spark.range(2000).select(F.xxhash64("id").alias("fingerprint")))
+    plans = "".join(plans_run_by(spark, lambda: fingerprint_links(fingerprints).count()))
+    assert "MapInArrow" in plans
+    assert "Broadcast" not in plans
+
+
 def test_no_documents(spark):
     assert tuples(near_duplicate_groups(documents(spark, []))) == []
 
