@@ -72,10 +72,10 @@ def restate_balances(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The days that further ``daily_changes`` insert into, or update in, a result of ``balances_by_day``.
 
     The snapshot holds each day's net change and each account's opening, so no earlier fact is read again. Only
-    the accounts that changed are taken from it, and their idle days collapse into one row before the shuffle.
+    the accounts that changed are taken from it. Idle days collapse before any shuffle, that of this join included.
     """
     day = F.col("balance_date")
-    old = _stored_changes(with_keys_in(snapshot, changes, [ACCOUNT]))
+    old = with_keys_in(_stored_changes(snapshot), changes, [ACCOUNT])
     both = old.unionByName(changes.withColumnRenamed("balance_delta", "new"), allowMissingColumns=True)
     days = (
         spread(both, ACCOUNT)

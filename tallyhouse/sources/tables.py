@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
 from tallyhouse.filesystem import Folder
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import scratch_path
 
 # Readers resolve upserts on the fly, so a table is rewritten once this many have piled up.
@@ -30,6 +29,8 @@ RESERVED_COLUMNS = ("commit", "_latest")
 
 # Readers skip whole pages by their smallest and largest key, so small pages make a lookup read little.
 _KEYED_PAGE_ROWS = 2000
+# A long has a bit for each of 2 ** 6 days.
+_DAY_BITS = 6
 _RETIRED = "_retired"
 _BATCH_NAME = r"[A-Za-z0-9_.-]*"
 
@@ -108,13 +109,17 @@ class Table:
         are sorted by key, as those of upserts are, they skip the pages that it rules out.
         """
         commits, wanted = self._current(), F.lit(True) if keys is None else keys
-        rows = self._scan(commits).where(wanted)
-        if upserts := [commit for commit in commits[1:] if commit.mode == "upsert"]:
-            self._require_key()
-            number = F.substring_index("commit", "-", 1).cast("int")
-            latest = self._scan(upserts).where(wanted).groupBy(*self.key).agg(F.max(number).alias("_latest"))
-            rows = lookup(rows, latest, self.key).where(F.col("_latest").isNull() | (number >= F.col("_latest")))
-        return rows.drop(*RESERVED_COLUMNS)
+        upserts = [commit for commit in commits[1:] if commit.mode == "upsert"]
+        if not upserts:
+            return self._scan(commits).where(wanted).drop("commit")
+        self._require_key()
+        # Nothing replaces the rows from the last upsert on, so they stay out of the join.
+        last, number = commits.index(upserts[-1]), F.substring_index("commit", "-", 1).cast("int")
+        earlier, final, replacing = (
+            self._scan(some).where(wanted).withColumn("commit", number)
+            for some in (commits[:last], commits[last:], upserts)
+        )
+        return _not_replaced(earlier, replacing, self.key).unionByName(final).drop("commit")
 
     def read_batches(self, *batches: str) -> DataFrame:
         """The rows that were written under these batch names."""
@@ -200,3 +205,22 @@ def fingerprint(rows: DataFrame) -> str:
 def output_table(spark: SparkSession, output: str | None, name: str, key: Sequence[str] = ()) -> Table:
     """The table ``name`` in a job's ``output`` folder. Without a folder, it lasts only as long as the application."""
     return Table(spark, f"{output.rstrip('/')}/{name}" if output else scratch_path(spark, name), key)
+
+
+def _not_replaced(rows: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in none of the ``upserts`` with a greater ``commit`` number.
+
+    Keys that end in a date are matched in stretches of 64 days, with a bit for each. An upsert then shuffles one row
+    per stretch instead of one per day, and neighbouring days, which are much alike, stay together and compress.
+    """
+    parts, bit = [F.col(name) for name in key], F.lit(1).cast("long")
+    if rows.select(parts[-1]).dtypes[0][1] == "date":
+        day = F.unix_date(parts.pop())
+        parts.append(F.shiftright(day, _DAY_BITS))
+        bit = F.call_function("shiftleft", bit, F.coalesce(day.bitwiseAND(2**_DAY_BITS - 1), F.lit(0)))
+    named = {f"part_{at}": part for at, part in enumerate(parts)}
+    stretches = upserts.groupBy("commit", *(part.alias(name) for name, part in named.items()))
+    written = stretches.agg(F.bit_or(bit).alias("bits")).select(F.struct("*").alias("_latest"))
+    latest = F.col("_latest")
+    same_key = [*(part.eqNullSafe(latest[name]) for name, part in named.items()), latest["bits"].bitwiseAND(bit) != 0]
+    return rows.join(written, [*same_key, latest["commit"] > F.col("commit")], "left_anti")

@@ -144,6 +144,26 @@ def plans_run_by(spark, action):
     return [query.physicalPlanDescription() for query in queries if query.description() == label]
 
 
+def stages_run_by(spark, action):
+    """Spark's own record of every stage that an action completed. It soon forgets the stages that it skipped."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    completed = [stage for stage in stages if stage.status().name() == "COMPLETE"]
+    assert len(completed) == sum(store.job(job).numCompletedStages() for job in jobs)
+    return completed
+
+
+def rows_shuffled_by(spark, action):
+    return sum(stage.shuffleWriteRecords() for stage in stages_run_by(spark, action))
+
+
 def duckdb_over(data_dir):
     """A DuckDB connection with a view of every Parquet table in the folder."""
     connection = duckdb.connect()

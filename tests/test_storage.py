@@ -1,5 +1,7 @@
 """Stored tables and staged results."""
 
+import random
+from datetime import date, timedelta
 from glob import glob
 from pathlib import Path
 from unittest import mock
@@ -57,6 +59,17 @@ def test_an_upsert_replaces_all_earlier_rows_of_its_keys(spark, table, pairs):
         Table(spark, table.path).read()
 
 
+def test_upserts_by_day_replace_exactly_their_days(spark, tmp_path):
+    table, rng, expected = Table(spark, str(tmp_path), key=["account", "day"]), random.Random(4), {}
+    days = [None, *(date(1970, 1, 1) + timedelta(offset) for offset in range(-130, 130))]
+    keys = [(account, day) for account in (None, 1, 2) for day in days]
+    for version in range(4):
+        written = dict.fromkeys([*rng.sample(keys, 300), (None, None)], version)
+        table.upsert(frame(spark, "account bigint, day date, bits int", [(*key, version) for key in written]))
+        expected |= written
+    assert bag(table.read()) == {(*key, version): 1 for key, version in expected.items()}
+
+
 def test_piled_up_upserts_are_compacted_and_still_recognized(table, pairs, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     for number in range(4):

@@ -2,7 +2,6 @@
 
 import os
 import random
-import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,16 @@ from tallyhouse.schema import CLIENT_ATTRIBUTES, EVENT_IDENTITY, EXPORT_DDL, FAC
 from tallyhouse.sources.dataset import Dataset, batch_events
 from tallyhouse.streaming import exports, facts
 from tallyhouse.streaming.base import arriving_files
-from tests.helpers import assert_matches_sql, export, settings, stopping_at, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    events,
+    export,
+    rows_shuffled_by,
+    settings,
+    stages_run_by,
+    stopping_at,
+    tuples,
+)
 
 
 class Deliveries:
@@ -129,14 +137,7 @@ def test_the_deduplication_state_holds_only_event_identities(spark, tmp_path):
 
 def rows_scanned_by(spark, action):
     """The rows that an action's tasks read from files, by Spark's own record of its stages."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(number).inputRecords() for number in stages)
+    return sum(record.inputRecords() for record in stages_run_by(spark, action))
 
 
 @pytest.mark.parametrize("job_class", [facts.DailyBalances, facts.Inactivity, facts.ActivitySpells])
@@ -156,3 +157,20 @@ def test_a_batch_for_one_account_reads_a_small_part_of_the_state(spark, tmp_path
             scanned = rows_scanned_by(spark, lambda: refresh_snapshot(job.target, batch_events(one, dates), "refresh"))
             assert 0 < scanned < n_stored / 10
             assert tuples(job.target.read(F.col("dim_account_id") == 123456), "closing_balance") == [(4,)]
+
+
+def test_idle_days_are_shuffled_only_to_find_out_whether_they_were_restated(spark, tmp_path):
+    n_accounts, n_days = 20, 3653
+    job = facts.DailyBalances(spark, None, str(tmp_path))
+
+    def facts_on(*days):
+        return events(spark, *((account, day, 1, None) for account in range(n_accounts) for day in days))
+
+    def read():
+        days = dict(tuples(job.result().groupBy("closing_balance").count()))
+        assert days == {2: n_accounts * (n_days - 1), 3: n_accounts}
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.apply(facts_on("2010-01-01", "2020-01-01"), "history")
+        assert rows_shuffled_by(spark, lambda: job.apply(facts_on("2010-01-01"), "late")) < n_accounts * n_days / 100
+        assert rows_shuffled_by(spark, read) < 1.1 * n_accounts * n_days
