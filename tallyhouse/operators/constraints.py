@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -34,7 +34,8 @@ def count_violations(tables: Mapping[TableSpec, DataFrame], unique: Mapping[Tabl
     """The constraints that tables with integer ids break, each with the number of values that break it.
 
     Checked are primary keys, references, text lengths, and one ``unique`` text column per table. Every row makes a
-    claim about each of its values, and all claims about a value meet in one aggregation, so each table is read once.
+    claim about each of its values, and all claims meet in one aggregation, so sound tables are read once. There, 64
+    neighbouring ids share a row, with a bit each. Only if that shows a violation are the values counted one by one.
     """
     counters: list[tuple[str, str]] = []
 
@@ -55,6 +56,8 @@ def count_violations(tables: Mapping[TableSpec, DataFrame], unique: Mapping[Tabl
         return F.col(f"{spec.name}_{claim}")
 
     claimed = union_all([rows.select(claims(spec)) for spec, rows in tables.items()]).dropna(subset="counter")
+    if _all_hold(claimed, [claim for _, claim in counters]):
+        return {}
     values = claimed.groupBy("column", "number", "text").agg(
         *(F.count_if(F.col("counter") == number).alias("_".join(name)) for number, name in enumerate(counters))
     )
@@ -68,3 +71,19 @@ def count_violations(tables: Mapping[TableSpec, DataFrame], unique: Mapping[Tabl
             checks[f"{spec.name}: unknown {parent.id_column}"] = is_orphan
     counts = values.agg(*map(F.count_if, checks.values())).first()
     return {check: count for check, count in zip(checks, counts) if count}
+
+
+def _all_hold(claimed: DataFrame, claims: Sequence[str]) -> bool:
+    """Whether no constraint is broken by the ``claimed`` values, whose ``counter`` is a position in ``claims``."""
+
+    def makes(*kinds: str) -> Column:
+        return F.col("counter").isin([number for number, claim in enumerate(claims) if claim in kinds])
+
+    is_key, is_reference = makes("is_key"), ~makes("is_key", "is_overlong", "is_unique")
+    bit = F.expr("coalesce(shiftleft(1L, int(number & 63)), 0L)")
+    keys, references = (F.bit_or(F.when(made, bit).otherwise(0)) for made in (is_key, is_reference))
+    # A null or repeated key adds to the count but sets no further bit.
+    is_broken = (F.count_if(is_key) > F.bit_count(keys)) | (references.bitwiseOR(keys) != keys)
+    is_broken |= F.bool_or(makes("is_overlong")) | (F.count_if(makes("is_unique")) > 1)
+    stretches = claimed.groupBy("column", F.shiftright("number", 6), "text").agg(is_broken.alias("is_broken"))
+    return not stretches.where("is_broken").count()

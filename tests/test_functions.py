@@ -5,6 +5,7 @@ import io
 import random
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,16 @@ def test_csv_fields_agree_with_the_standard_library(spark):
     assert found == expected
 
 
+def test_lines_cut_at_their_separators_have_the_fields_that_the_pattern_finds(spark):
+    alphabet = [b'"', b",", "é".encode(), b"\xff"]
+    lines = [b"".join(parts) for size in range(7) for parts in product(alphabet, repeat=size)]
+    lines += [b"".join(parts) for size in range(7, 13) for parts in product(alphabet[:2], repeat=size)]
+    line = F.col("line").cast("string")
+    by_pattern = F.transform(csv_fields.split_fields(line), csv_fields.unquote)
+    rows = frame(spark, "line binary", [(value,) for value in (None, *lines)])
+    assert tuples(rows.where(~csv_fields.field_values(line).eqNullSafe(by_pattern))) == []
+
+
 def test_durations_and_calendars_ignore_the_session_zone(spark):
     # Samoa skipped 30 December 2011 altogether.
     rows = frame(spark, "time timestamp_ntz", [("2011-12-30 12:00:00.000001",), (None,)])

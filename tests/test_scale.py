@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse import session
 from tallyhouse.catalog import named_jobs, plain_sql
+from tallyhouse.operators.constraints import count_violations
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.load import derived, star
 from tallyhouse.plans.load.publish import flat_ledger
 from tallyhouse.plans.reports.balances import daily_changes
 from tallyhouse.plans.reports.statements import statement_lines
-from tallyhouse.schema import DATES, FACTS
+from tallyhouse.schema import DATES, FACTS, TableSpec
 from tallyhouse.sources.dataset import Dataset, account_events, timed_facts
-from tests.helpers import assert_matches_sql, bag, run_job, settings
+from tests.helpers import assert_matches_sql, bag, frame, rows_shuffled_by, run_job, settings
 
 # As on a cluster: no dimension is small enough to broadcast, and a dominant key's partition counts as oversized.
 LARGE_TABLES = {
@@ -125,3 +126,35 @@ def test_accounts_that_multiply_their_facts_are_joined_in_tiles(spark, awkward_d
     monkeypatch.setattr(star, "_FACTS_PER_TILE", 200)
     facts = star.fact_transactions(spark, awkward_dir)
     assert_matches_sql(facts.toArrow(), plain_sql("fact_transactions"), awkward_dir)
+
+
+OWNERS = TableSpec("owners", {"owner_id": "bigint", "name": "varchar(3)"})
+ITEMS = TableSpec("items", {"item_id": "bigint", "owner_id": "bigint"}, (OWNERS,))
+
+
+def test_sound_keys_are_checked_without_shuffling_each(spark):
+    items = spark.range(64_000).selectExpr("id AS item_id", "1L AS owner_id")
+
+    def check():
+        assert count_violations({OWNERS: frame(spark, OWNERS.ddl, [(1, "a")]), ITEMS: items}, {OWNERS: "name"}) == {}
+
+    assert rows_shuffled_by(spark, check) < 2000
+
+
+@pytest.mark.parametrize(
+    ("spec", "row", "expected"),
+    [
+        (ITEMS, (63, 0), "items: null or repeated item_id"),
+        (ITEMS, (None, 0), "items: null or repeated item_id"),
+        (ITEMS, (5, 1), "items: unknown owner_id"),
+        (ITEMS, (5, 64), "items: unknown owner_id"),
+        (OWNERS, (5, "a"), "owners: repeated name"),
+        (OWNERS, (5, None), "owners: repeated name"),
+        (OWNERS, (5, "long"), "owners: text too long"),
+    ],
+)
+def test_a_single_violation_is_found_among_its_sound_neighbours(spark, spec, row, expected):
+    rows = {OWNERS: [(0, "a"), (-1, None)], ITEMS: [(0, None), (63, 0), (64, -1)]}
+    rows[spec].append(row)
+    tables = {table: frame(spark, table.ddl, content) for table, content in rows.items()}
+    assert count_violations(tables, {OWNERS: "name"}) == {expected: 1}
